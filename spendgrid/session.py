@@ -1,0 +1,44 @@
+"""Starting a Spark session, and running independent jobs on it side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a Python call site for every Column operation more than doubles planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "spendgrid", settings: dict[str, str] | None = None
+) -> SparkSession:
+    """A session with the library's defaults; master and sizing are left to ``spark-submit``."""
+    merged = {**SESSION_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = 10
+) -> list[T]:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    One action's planning and last stragglers then overlap with another's work. The threads keep
+    the caller's job group and scheduler pool, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(at_most) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return [future.result() for future in futures]

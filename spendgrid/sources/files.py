@@ -1,0 +1,91 @@
+"""Small files on any file system that Spark can reach: JSON documents and completion markers."""
+
+import json
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+_FINISHED_MARKER = "_FINISHED"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the entries of ``folder``; empty if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one file at or below ``path`` that Spark would read, if there is any."""
+    file_system, location = locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a UTF-8 file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a UTF-8 file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a JSON document. Floating-point numbers keep every digit."""
+    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a JSON document."""
+    return json.loads(read_text(spark, path))
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare that everything in ``folder`` has been written."""
+    write_text(spark, f"{folder}/{_FINISHED_MARKER}", "")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` was completed, as opposed to absent or left by a run that stopped."""
+    return exists(spark, f"{folder}/{_FINISHED_MARKER}")
+
+
+def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the completed folders directly inside ``folder``."""
+    return [name for name in list_names(spark, folder) if is_finished(spark, f"{folder}/{name}")]

@@ -1,0 +1,81 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+
+A staged table cuts lineage, survives the loss of any executor, lets later passes read only the
+columns they need, and has a known size, which is what broadcast decisions are based on.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spendgrid.sources.files import locate
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A location on shared storage that nothing has used yet."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid4().hex[:12]}"
+
+
+def stage(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of that table.
+
+    The scan belongs to ``spark`` if given. That takes a micro-batch out of its stream's private
+    session, in which adaptive execution is off.
+    """
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables staged inside the block when it ends; they must not be used afterwards."""
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give iterative MLlib fits a place on shared storage where they can cut their lineage."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return f"file:{Path(tempfile.gettempdir()).resolve()}"
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+
+
+@cache
+def _application_name() -> str:
+    return f"spendgrid-{uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own folder, made on first use and freed when the application ends."""
+    folder = f"{_shared_folder(spark)}/{_application_name()}"
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return folder
