@@ -4,6 +4,8 @@ Spark's own CSV parser repairs broken quoting and turns what it cannot read into
 has to account for every line needs to know about both.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,26 +25,24 @@ def is_skipped(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, missing values as null; null if its quoting is broken."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, raw_fields)
-    return F.transform(F.transform(fields, _unquote), missing_to_null)
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(as_written, _unquote)
+    )
+    return F.transform(fields, missing_to_null)
 
 
 def decimal_number(field: Column) -> Column:
     """The value of a finite decimal number; null for anything else, such as ``12 days``."""
-    return F.when(field.rlike(_DECIMAL), _finite(field.cast("double")))
+    value = F.when(field.rlike(_DECIMAL), field).cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def whole_number(field: Column) -> Column:
     """The value of a 64-bit integer written without a point or an exponent; otherwise null."""
-    return F.when(field.rlike(r"\A *+[+-]?[0-9]++ *+\z"), field.try_cast("bigint"))
+    return F.when(field.rlike(r"\A *+[+-]?[0-9]++ *+\z"), field).try_cast("bigint")
 
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _finite(value: Column) -> Column:
-    return F.when(F.abs(value) < float("inf"), value)

@@ -24,10 +24,10 @@ class Draws:
     key: str
     seed: int = DEFAULT_SEED
 
-    def uniform(self, tag: str) -> Column:
-        """Uniform on the open interval (0, 1)."""
-        bits = f"shiftrightunsigned(xxhash64({self.seed}L, {tag!r}, `{self.key}`), 12)"
-        return F.expr(f"({bits} + 0.5D) / {2**_UNIFORM_BITS}D")
+    def uniform(self, tag: str, *nth: Column) -> Column:
+        """Uniform on the open interval (0, 1). ``nth`` tells several draws under one tag apart."""
+        hashed = F.xxhash64(F.lit(f"{self.seed}:{tag}"), self.key, *nth)
+        return (F.shiftrightunsigned(hashed, 64 - _UNIFORM_BITS) + 0.5) / 2.0**_UNIFORM_BITS
 
     def index(self, tag: str, size: int | Column) -> Column:
         """A uniform integer from 0 to ``size - 1``."""
@@ -37,10 +37,10 @@ class Draws:
         """One of ``options``, all equally likely."""
         return F.get(F.lit(list(options)), self.index(tag, len(options)))
 
-    def normal(self, tag: str) -> Column:
+    def normal(self, tag: str, *nth: Column) -> Column:
         """Standard normal, by the Box-Muller transform."""
-        radius = F.sqrt(-2.0 * F.log(self.uniform(f"{tag}:radius")))
-        return radius * F.cos(math.tau * self.uniform(f"{tag}:angle"))
+        radius = F.sqrt(-2.0 * F.log(self.uniform(f"{tag}:radius", *nth)))
+        return radius * F.cos(math.tau * self.uniform(f"{tag}:angle", *nth))
 
     def exponential(self, tag: str) -> Column:
         """Exponential with mean 1."""
@@ -48,7 +48,7 @@ class Draws:
 
     def beta(self, tag: str, a: int, b: int) -> Column:
         """Beta with whole parameters: the ``a``-th smallest of ``a + b - 1`` uniform draws."""
-        uniforms = F.array(*[self.uniform(f"{tag}:{i}") for i in range(a + b - 1)])
+        uniforms = F.transform(_one_to(a + b - 1), lambda nth: self.uniform(tag, nth))
         return F.get(F.sort_array(uniforms), a - 1)
 
     def gamma(self, tag: str, shape: float) -> Column:
@@ -57,13 +57,17 @@ class Draws:
         The method accepts over 95% of its attempts. The fewer than one in 50 million rows for
         which all of them fail get the mean.
         """
-        if shape == 1:
-            return self.exponential(tag)
         d = shape - 1 / 3
-        attempts = []
-        for attempt in range(_GAMMA_ATTEMPTS):
-            x = self.normal(f"{tag}:{attempt}")
+
+        def first_accepted(accepted: Column, nth: Column) -> Column:
+            x = self.normal(tag, nth)
             v = F.pow(1 + x / math.sqrt(9 * d), 3)
             bound = F.pow(x, 2) / 2 + d * (1 - v + F.log(v))
-            attempts.append(F.when(F.log(self.uniform(f"{tag}:{attempt}")) < bound, d * v))
-        return F.coalesce(*attempts, F.lit(shape))
+            return F.coalesce(accepted, F.when(F.log(self.uniform(tag, nth)) < bound, d * v))
+
+        found = F.aggregate(_one_to(_GAMMA_ATTEMPTS), F.lit(None).cast("double"), first_accepted)
+        return F.coalesce(found, F.lit(shape))
+
+
+def _one_to(n: int) -> Column:
+    return F.sequence(F.lit(1), F.lit(n))

@@ -19,7 +19,7 @@ FENCE_WIDTH = 3.0
 
 def double(value: float | None) -> Column:
     """A literal that has the type double even if it is null."""
-    return F.lit(None).cast("double") if value is None else F.lit(float(value))
+    return F.expr("double(NULL)") if value is None else F.lit(float(value))
 
 
 def look_up(constants: Mapping[Hashable, Any], key: Column) -> Column:
@@ -35,11 +35,6 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
-def clamp(value: Column, low: Column, high: Column) -> Column:
-    """``value`` moved into ``[low, high]``. A null value stays null; a null bound is no bound."""
-    return F.when(value.isNotNull(), F.least(F.greatest(value, low), high))
-
-
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient in which 0/0 counts as 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

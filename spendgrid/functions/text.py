@@ -1,12 +1,15 @@
 """Standardizing free-typed categorical text."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that have the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+# The characters that have the Unicode White_Space property: six controls and all separators.
+WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    character
+    for character in map(chr, range(0x3001))
+    if unicodedata.category(character) in ("Zs", "Zl", "Zp")
 )
 
 # The words that exports write for a missing value, the empty field included.
@@ -46,5 +49,4 @@ def is_missing_text(text: Column) -> Column:
 
 def missing_to_null(text: Column) -> Column:
     """Null if ``text`` is exactly one of ``MISSING_TOKENS``, otherwise unchanged."""
-    tokens = F.expr(f"array({', '.join(map(repr, MISSING_TOKENS))})")
-    return F.when(~F.array_contains(tokens, text), text)
+    return F.when(~text.isin(*MISSING_TOKENS), text)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.functions.quadrants import class_code
-from spendgrid.schema import LABEL, MEASURES, present, require_columns
+from spendgrid.schema import LABEL, MEASURES, present, quoted, require_columns
 from spendgrid.sources.output import Output
 from spendgrid.sources.tables import small_table
 
@@ -136,13 +136,6 @@ class Vocabulary:
         at = features.columns.index("indicators")
         return features.selectExpr(*features.columns[:at], *spread, *features.columns[at + 1 :])
 
-    def gather_indicators(self, table: DataFrame) -> DataFrame:
-        """The reverse of ``spread_indicators``."""
-        names = self._column_names()
-        at = table.columns.index(NUMERIC_FEATURES[-1]) + 1
-        gathered = f"cast(array({', '.join(names)}) AS array<int>) AS indicators"
-        return table.selectExpr(*table.columns[:at], gathered, *table.columns[at + len(names) :])
-
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The features and classes as rows of ``(kind, position, name, n_items)``."""
         features = dict.fromkeys(NUMERIC_FEATURES) | self.indicator_sizes
@@ -160,7 +153,7 @@ class Vocabulary:
         for name in self.indicator_sizes:
             seen[name.lower()] += 1
             unique = name if seen[name.lower()] == 1 else f"{name} #{seen[name.lower()]}"
-            names.append("`" + unique.replace("`", "``") + "`")
+            names.append(quoted(unique))
         return names
 
 

@@ -15,7 +15,7 @@ from spendgrid.operators.joins import attach
 from spendgrid.operators.quantiles import Quantile, aggregate_quantiles
 from spendgrid.schema import SPEND
 from spendgrid.session import concurrently
-from spendgrid.sources.scratch import stage
+from spendgrid.sources.scratch import stage_summary
 
 
 def impute_within(rows: DataFrame, group: str, row_id: str) -> tuple[DataFrame, DataFrame]:
@@ -28,7 +28,7 @@ def impute_within(rows: DataFrame, group: str, row_id: str) -> tuple[DataFrame,
     group_medians, overall = concurrently(
         rows.sparkSession,
         [
-            lambda: stage(aggregate_quantiles(grouped, per_group, [group]), "group-medians"),
+            lambda: stage_summary(aggregate_quantiles(grouped, per_group, [group]), "group-medians"),
             lambda: medians(rows, IMPUTED_MEASURES),
         ],
     )
@@ -60,7 +60,7 @@ def spend_fences(rows: DataFrame, group: str) -> DataFrame:
     also = [F.count(SPEND).alias("n_values"), F.max(SPEND).alias("largest")]
     quartiles = aggregate_quantiles(_with_spend(rows, group), SPEND_QUARTILES, [group], also)
     fence = upper_fence(F.col("q1"), F.col("q3"))
-    return stage(quartiles.select(group, fence.alias("fence"), "n_values", "largest"), "fences")
+    return stage_summary(quartiles.select(group, fence.alias("fence"), "n_values", "largest"), "fences")
 
 
 def spend_outliers(rows: DataFrame, group: str) -> DataFrame:

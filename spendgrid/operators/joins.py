@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendgrid.sources.scratch import stage
+from spendgrid.sources.scratch import stage_summary
 
 # A key is spread over one task for each of this many rows.
 ROWS_PER_SALT = 250_000
@@ -16,10 +16,15 @@ MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.001
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's size estimate, which for a plain scan comes from the sizes of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``, by its file sizes."""
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -53,7 +58,7 @@ def attach(
     if key_counts is None:
         sample = rows.select(*on).sample(_PROBE_FRACTION, seed=0)
         key_counts = sample.groupBy(*on).agg((F.count("*") / _PROBE_FRACTION).alias("n_rows"))
-    hot_keys = stage(
+    hot_keys = stage_summary(
         key_counts.where(F.col("n_rows") > rows_per_salt)
         .orderBy(F.desc("n_rows"))
         .limit(MAX_HOT_KEYS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendgrid.functions.csv_fields import decimal_number, is_skipped, split_fields, whole_number
 from spendgrid.operators.ranking import number_rows
 from spendgrid.schema import LABELLED_ITEM_COLUMNS, MEASURES
-from spendgrid.sources.scratch import stage
+from spendgrid.sources.scratch import stage, stage_summary
 
 # Measures are all read as doubles, because a fractional count still takes part in the medians.
 RECORD_TYPES = {
@@ -24,7 +24,7 @@ REJECT_TYPES = {
     "line_text": "string",
 }
 
-_FIELD_OF = {name: f"_fields[{i}]" for i, name in enumerate(LABELLED_ITEM_COLUMNS)}
+_FIRST_MEASURE = LABELLED_ITEM_COLUMNS.index(MEASURES[0])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -34,25 +34,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     wrong number of fields, ``bad_number`` if the measure ``bad_column`` is neither missing nor a
     finite decimal number, and otherwise ``accepted``.
     """
-    parsed = _with_fields(lines).withColumns(
-        {
-            name: decimal_number(F.expr(field)) if name in MEASURES else F.expr(field)
-            for name, field in _FIELD_OF.items()
-        }
-    )
-    unreadable = " ".join(
-        f"WHEN {_FIELD_OF[name]} IS NOT NULL AND {name} IS NULL THEN '{name}'" for name in MEASURES
+    measures = f"slice(_fields, {_FIRST_MEASURE + 1}, {len(MEASURES)})"
+    unreadable = f"zip_with({measures}, _numbers, (text, x) -> text IS NOT NULL AND x IS NULL)"
+    # Passing the result through a generator makes Spark parse each line once. A plain projection
+    # would be copied into every later filter on the status.
+    parsed = (
+        _with_fields(lines)
+        .withColumn("_numbers", F.transform(F.expr(measures), decimal_number))
+        .selectExpr(
+            *lines.columns,
+            f"inline(array((_fields, _numbers, int(array_position({unreadable}, true)) AS _bad)))",
+        )
     )
-    status = (
-        F.when(is_skipped(F.col("line_text")), "skipped")
-        .when(F.col("_fields").isNull(), "bad_shape")
-        .when(F.col("bad_column").isNotNull(), "bad_number")
-        .otherwise("accepted")
-    )
-    return (
-        parsed.withColumn("bad_column", F.expr(f"CASE {unreadable} END"))
-        .withColumn("status", status)
-        .drop("_fields")
+    record = [
+        f"_numbers[{i - _FIRST_MEASURE}] AS {name}" if name in MEASURES else f"_fields[{i}] AS {name}"
+        for i, name in enumerate(LABELLED_ITEM_COLUMNS)
+    ]
+    verdict = "CASE WHEN _fields IS NULL THEN 'bad_shape' WHEN _bad > 0 THEN 'bad_number' ELSE 'accepted' END"
+    status = F.when(is_skipped(F.col("line_text")), "skipped").otherwise(F.expr(verdict))
+    return parsed.withColumn("status", status).selectExpr(
+        *lines.columns, *record, f"get(array{MEASURES}, _bad - 1) AS bad_column", "status"
     )
 
 
@@ -125,7 +126,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "accepted").alias("n_accepted"),
         F.concat_ws(":", *[F.sum(word) for word in words]).alias("content"),
     )
-    files = stage(files, "files")
+    files = stage_summary(files, "files")
     originals = files.groupBy("content").agg(F.min("file_name").alias("original"))
     new_items = (
         numbered.where("status = 'accepted'")
@@ -152,11 +153,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields``, which is null unless the line is well quoted and has one field per column.
-
-    Exploding a one-element array makes Spark split each line once; a plain projection would be
-    copied into every later filter, once for each field that the filter looks at.
-    """
-    split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text")))))
-    complete = F.size("_fields") == len(LABELLED_ITEM_COLUMNS)
-    return split.withColumn("_fields", F.when(complete, F.col("_fields")))
+    """Add ``_fields``, which is null unless the line is well quoted and has a field per column."""
+    split = lines.withColumn("_fields", split_fields(F.col("line_text")))
+    complete = F.expr(f"if(size(_fields) = {len(LABELLED_ITEM_COLUMNS)}, _fields, NULL)")
+    return split.withColumn("_fields", complete)

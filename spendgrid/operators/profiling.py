@@ -140,14 +140,13 @@ def estimated_frequent_values(
     ``min_share - count_error`` is reported.
     """
     reported_share = min_share - count_error / 2
-    most_reported = math.ceil(1 / (min_share - count_error))
+    # Null takes one place in the list, though none of the sketch's counters.
+    most_reported = math.ceil(1 / (min_share - count_error)) + 1
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
     counters = max(math.ceil(3.5 / (count_error / 2)), most_reported)
+    top = f"approx_top_k(`{column}`, {most_reported}, {counters}) AS top"
     return (
-        rows.where(F.col(column).isNotNull())
-        .selectExpr(
-            f"approx_top_k(`{column}`, {most_reported}, {counters}) AS top", "count(*) AS total_rows"
-        )
+        rows.selectExpr(top, f"count(`{column}`) AS total_rows")
         .selectExpr(f"inline(top) AS (`{column}`, approx_rows)", "total_rows")
-        .where(F.col("approx_rows") >= reported_share * F.col("total_rows"))
+        .where(f"`{column}` IS NOT NULL AND approx_rows >= {reported_share!r}D * total_rows")
     )

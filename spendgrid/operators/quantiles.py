@@ -1,10 +1,10 @@
 """Exact quantiles of tables and groups of any size.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task. Clamping the values to a
-bracket around the wanted quantile leaves that quantile unchanged but removes nearly all distinct
-values. So a large group is first narrowed to such a bracket with histograms: each pass is a scan
-that shuffles only bucket counts and shrinks the bracket a few thousand times. The rows themselves
-are never sorted.
+Spark's ``percentile`` gathers every distinct value of a group in one task. Here a task never holds
+more than ``MAX_BUFFERED_VALUES`` per quantile. A larger group is first narrowed, with histograms,
+to a bracket around the wanted position; each pass is a scan that shuffles only bucket counts and
+shrinks the bracket a few thousand times. Values outside the bracket are then merely counted, and
+only the few inside it are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendgrid.functions.numbers import clamp, double
+from spendgrid.functions.numbers import double
 from spendgrid.operators.joins import attach
-from spendgrid.sources.scratch import stage
+from spendgrid.sources.scratch import stage_summary
 
-# The most distinct values that one task holds for one quantile of one group.
 MAX_BUFFERED_VALUES = 250_000
 
 # The share of a group by which the rank of an estimated quantile may be off.
@@ -34,6 +33,11 @@ class Quantile(NamedTuple):
     column: str
     p: float = 0.5
 
+    @property
+    def value(self) -> str:
+        """The column as a double, in SQL."""
+        return f"double(`{self.column}`)"
+
 
 def aggregate_quantiles(
     rows: DataFrame,
@@ -50,25 +54,23 @@ def aggregate_quantiles(
     by at most that share of the group. ``rows`` is scanned more than once and should be cheap to
     read.
     """
-    if rank_error is None and rows.count() > max_buffered:
-        bracketed = _with_brackets(rows, list(quantiles.values()), by, max_buffered)
-        clamped = [
-            F.percentile(_clamped(quantile, i), quantile.p).alias(name)
-            for i, (name, quantile) in enumerate(quantiles.items())
+    if rank_error is not None:
+        ps = sorted({quantile.p for quantile in quantiles.values()})
+        estimates = [
+            estimated_quantiles(column, ps, rank_error)[ps.index(p)].alias(name)
+            for name, (column, p) in quantiles.items()
         ]
-        return bracketed.groupBy(*by).agg(*clamped, *also)
-
-    aggregates = []
-    for name, (column, p) in quantiles.items():
-        # Asking for all of a column's quantiles at once makes them share one buffer.
-        shared = sorted({other.p for other in quantiles.values() if other.column == column})
-        values = (
-            F.percentile(column, shared)
-            if rank_error is None
-            else estimated_quantiles(column, shared, rank_error)
-        )
-        aggregates.append(values[shared.index(p)].alias(name))
-    return rows.groupBy(*by).agg(*aggregates, *also)
+        return rows.groupBy(*by).agg(*estimates, *also)
+
+    is_large = rows.count() > max_buffered
+    if is_large:
+        rows = _with_brackets(rows, list(quantiles.values()), by, max_buffered)
+    buffers = [
+        (_bracket_content(quantile, i) if is_large else _whole_content(quantile)).alias(name)
+        for i, (name, quantile) in enumerate(quantiles.items())
+    ]
+    buffered = rows.groupBy(*by).agg(*buffers, *also)
+    return buffered.withColumns({name: _interpolate(name, p) for name, (_, p) in quantiles.items()})
 
 
 def estimated_quantiles(column: str, ps: Sequence[float], rank_error: float) -> Column:
@@ -80,6 +82,36 @@ def estimated_quantiles(column: str, ps: Sequence[float], rank_error: float) ->
     return F.expr(f"percentile_approx(double(`{column}`), array({points}), {int(4 / rank_error)})")
 
 
+def _whole_content(quantile: Quantile) -> Column:
+    """``_bracket_content`` for a table that is known to fit the buffer as it is."""
+    value = quantile.value
+    return F.expr(
+        f"struct(count({value}) AS n, 0L AS n_low, double(NULL) AS low, double(NULL) AS high,"
+        f" sort_array(collect_list({value})) AS inside)"
+    )
+
+
+def _bracket_content(quantile: Quantile, i: int) -> Column:
+    """The bracket's ends, how many values reach no higher than its low end, and those inside it."""
+    value, low, high = quantile.value, f"_low_{i}", f"_high_{i}"
+    return F.expr(
+        f"struct(count({value}) AS n, count_if({value} <= {low}) AS n_low,"
+        f" max({low}) AS low, max({high}) AS high, sort_array(collect_list("
+        f"if({value} <= {low} OR {value} >= {high}, NULL, {value}))) AS inside)"
+    )
+
+
+def _interpolate(content: str, p: float) -> Column:
+    position = f"({p!r}D * ({content}.n - 1))"
+    lower, upper = (
+        f"if({rank} < {content}.n_low, {content}.low,"
+        f" coalesce(get({content}.inside, int({rank} - {content}.n_low)), {content}.high))"
+        for rank in (f"floor{position}", f"ceil{position}")
+    )
+    fraction = f"({position} - floor{position})"
+    return F.expr(f"if({lower} = {upper}, {lower}, (1 - {fraction}) * {lower} + {fraction} * {upper})")
+
+
 def _with_brackets(
     rows: DataFrame, quantiles: Sequence[Quantile], by: Sequence[str], max_buffered: int
 ) -> DataFrame:
@@ -96,69 +128,69 @@ def _with_brackets(
         return bracketed
 
     sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
-    large = stage(sizes.where(F.col("n_rows") > max_buffered), "large-groups")
+    large = stage_summary(sizes.where(F.col("n_rows") > max_buffered), "large-groups")
     brackets = large.withColumnRenamed("n_rows", "_undecided").withColumns(unbounded)
     while not brackets.where(F.col("_undecided") > max_buffered).isEmpty():
         bracketed = attach(rows, brackets, by, "inner", key_counts=large)
-        brackets = stage(_narrow(bracketed, quantiles, by), "brackets")
+        brackets = stage_summary(_narrow(bracketed, quantiles, by), "brackets")
     return attach(rows, brackets, by, key_counts=large)
 
 
 def _narrow(bracketed: DataFrame, quantiles: Sequence[Quantile], by: Sequence[str]) -> DataFrame:
     """Per group, tighter brackets and ``_undecided``, the most unequal values left in any."""
-    cells = [
-        F.struct(
-            F.lit(i).alias("_quantile"),
-            _bucket(quantile, i).alias("_bucket"),
-            _clamped(quantile, i).alias("_value"),
-        )
-        for i, quantile in enumerate(quantiles)
-    ]
+    cells = ", ".join(_histogram_cell(quantile, i) for i, quantile in enumerate(quantiles))
     histogram = (
-        bracketed.select(*by, F.inline(F.array(*cells)))
-        .where("_value IS NOT NULL")
+        bracketed.select(*by, F.expr(f"inline(array({cells}))"))
+        .where("_bucket IS NOT NULL")
         .groupBy(*by, "_quantile", "_bucket")
         .agg(F.count("*").alias("_n"), F.min("_value").alias("_min"), F.max("_value").alias("_max"))
     )
 
     buckets = Window.partitionBy(*by, "_quantile")
-    last = F.sum("_n").over(buckets.orderBy("_bucket")) - 1
-    p = F.get(F.lit([float(quantile.p) for quantile in quantiles]), "_quantile")
-    position = p * (F.sum("_n").over(buckets) - 1)
-    located = histogram.withColumns(
-        {
-            "_has_lower": F.floor(position).between(last - F.col("_n") + 1, last),
-            "_has_upper": F.ceil(position).between(last - F.col("_n") + 1, last),
-        }
+    ps = ", ".join(f"{quantile.p!r}D" for quantile in quantiles)
+    located = histogram.select(
+        "*",
+        F.sum("_n").over(buckets.orderBy("_bucket")).alias("_through"),
+        F.sum("_n").over(buckets).alias("_total"),
+    )
+    has_lower, has_upper = (
+        f"{rounded}(array({ps})[_quantile] * (_total - 1)) BETWEEN _through - _n AND _through - 1"
+        for rounded in ("floor", "ceil")
     )
 
     # If the two values around the position lie in different buckets, they are those buckets'
     # facing ends, and nothing is left to decide.
-    both = "_has_lower AND _has_upper"
+    both = f"{has_lower} AND {has_upper}"
     ends = {
-        "low": f"CASE WHEN {both} THEN _min WHEN _has_lower THEN _max END",
-        "high": f"CASE WHEN {both} THEN _max WHEN _has_upper THEN _min END",
+        "low": f"CASE WHEN {both} THEN _min WHEN {has_lower} THEN _max END",
+        "high": f"CASE WHEN {both} THEN _max WHEN {has_upper} THEN _min END",
+        "undecided": f"if({both} AND _min < _max, _n, 0)",
     }
-    return located.groupBy(*by).agg(
-        F.expr(f"max(if({both} AND _min < _max, _n, 0)) AS _undecided"),
-        *[
-            F.expr(f"max({value}) FILTER (WHERE _quantile = {i}) AS _{end}_{i}")
-            for i in range(len(quantiles))
-            for end, value in ends.items()
-        ],
+    return (
+        located.select(*by, "_quantile", *[F.expr(f"{sql} AS _{end}") for end, sql in ends.items()])
+        .groupBy(*by)
+        .agg(
+            F.max("_undecided").alias("_undecided"),
+            *[
+                F.expr(f"max(_{end}) FILTER (WHERE _quantile = {i}) AS _{end}_{i}")
+                for i in range(len(quantiles))
+                for end in ("low", "high")
+            ],
+        )
     )
 
 
-def _clamped(quantile: Quantile, i: int) -> Column:
-    return clamp(F.col(quantile.column).cast("double"), F.col(f"_low_{i}"), F.col(f"_high_{i}"))
-
+def _histogram_cell(quantile: Quantile, i: int) -> str:
+    """A value with an order-preserving bucket: logarithmic at first, then even within the bracket.
 
-def _bucket(quantile: Quantile, i: int) -> Column:
-    """An order-preserving bucket: logarithmic at first, then of equal width within the bracket."""
-    value = f"double(`{quantile.column}`)"
+    Values outside the bracket are moved to its ends, so that a settled bracket stays as it is.
+    """
+    value, low, high = quantile.value, f"_low_{i}", f"_high_{i}"
     magnitude = f"floor((log2(abs({value})) - ({_SMALLEST_EXPONENT})) * {_BUCKETS_PER_DOUBLING})"
-    return F.expr(
-        f"CASE WHEN _low_{i} IS NOT NULL"
-        f" THEN width_bucket({value}, _low_{i}, _high_{i}, {_BUCKETS_PER_BRACKET})"
-        f" WHEN {value} > 0 THEN {magnitude} WHEN {value} < 0 THEN -{magnitude} ELSE 0 END"
+    bucket = (
+        f"CASE WHEN {low} IS NULL THEN if({value} = 0, 0, bigint(sign({value})) * {magnitude})"
+        f" WHEN {value} <= {low} THEN 0 WHEN {value} >= {high} THEN {_BUCKETS_PER_BRACKET + 2}"
+        f" ELSE width_bucket({value}, {low}, {high}, {_BUCKETS_PER_BRACKET}) END"
     )
+    clamped = f"least(greatest({value}, {low}), {high})"
+    return f"({i} AS _quantile, {bucket} AS _bucket, {clamped} AS _value)"

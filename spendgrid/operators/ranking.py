@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from spendgrid.functions.numbers import double
 from spendgrid.operators.joins import attach, join_null_safe
 from spendgrid.operators.quantiles import estimated_quantiles
-from spendgrid.sources.scratch import stage
+from spendgrid.sources.scratch import stage, stage_summary
 
-# A column's table of ranks, two doubles per distinct value, is broadcast up to this many values.
+# Up to this many distinct values of a column are ranked in one task, and their ranks broadcast.
 MAX_BROADCAST_VALUES = 1_000_000
 
 
@@ -64,7 +64,7 @@ def number_blocks(
         )
     )
     return (
-        attach(blocks, stage(offsets, "offsets"), [*by, "_block"])
+        attach(blocks, stage_summary(offsets, "offsets"), [*by, "_block"])
         .withColumn(name, F.col("_serial") + F.col("_offset"))
         .drop("_block", "_serial", "_offset")
     )
@@ -92,17 +92,26 @@ def with_percentile_ranks(
     sorted, so a value held by a third of the rows costs no more than any other.
     """
     values = [value.cast("double") for value in ranked.values()]
-    ranks = stage(_ranks_of_distinct_values(rows, values), "ranks")
-    n_distinct = dict(ranks.groupBy("_column").count().collect())
+    counts = stage(
+        rows.select(F.posexplode(F.array(*values)).alias("_column", "_value"))
+        .groupBy("_column", "_value")
+        .agg(F.count("*").alias("n_rows")),
+        "value-counts",
+    )
+    known = counts.where("_value IS NOT NULL")
+    sizes = dict(known.groupBy("_column").agg(F.struct(F.count("*"), F.sum("n_rows"))).collect())
 
     for i, name in enumerate(ranked):
-        own = ranks.where(f"_column = {i}")
-        lookup = own.selectExpr("_value", f"_rank AS `{name}`")
+        n_distinct, n_values = sizes.get(i, (0, 1))
+        own = known.where(f"_column = {i}")
         keyed = rows.withColumn("_value", values[i])
-        if n_distinct.get(i, 0) <= max_broadcast:
-            rows = keyed.join(F.broadcast(lookup), "_value", "left")
+        rank = f"100 * (_through - (n_rows - 1) / 2) / {n_values} AS `{name}`"
+        if n_distinct <= max_broadcast:
+            running = own.selectExpr("*", f"{_running_count('_column')} AS _through")
+            rows = keyed.join(F.broadcast(running.selectExpr("_value", rank)), "_value", "left")
         else:
-            rows = attach(keyed, lookup, ["_value"], key_counts=own)
+            lookup = stage(_running_count_in_blocks(own).selectExpr("_value", rank), "ranks")
+            rows = attach(keyed, lookup, ["_value"], key_counts=counts.where(f"_column = {i}"))
     return rows.drop("_value")
 
 
@@ -138,35 +147,22 @@ def with_estimated_percentile_ranks(
     return rows.drop(*inputs.values())
 
 
-def _ranks_of_distinct_values(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """``(_column, _value, n_rows, _rank)`` for each distinct non-null value of each column."""
-    counts = stage(
-        rows.select(F.posexplode(F.array(*values)).alias("_column", "_value"))
-        .where("_value IS NOT NULL")
-        .groupBy("_column", "_value")
-        .agg(F.count("*").alias("n_rows"))
-        .repartitionByRange("_column", "_value")
-        .withColumn("_block", F.spark_partition_id()),
-        "value-counts",
-    )
-    column = Window.partitionBy("_column")
+def _running_count(within: str) -> str:
+    return f"sum(n_rows) OVER (PARTITION BY {within} ORDER BY _value ROWS UNBOUNDED PRECEDING)"
+
+
+def _running_count_in_blocks(counts: DataFrame) -> DataFrame:
+    """Add ``_through``, the rows up to and including each value, to the counts of many values."""
+    ranged = counts.repartitionByRange("_value").withColumn("_block", F.spark_partition_id())
+    blocks = stage(ranged, "blocks")
+    # One row per shuffle partition.
     offsets = (
-        counts.groupBy("_column", "_block")
+        blocks.groupBy("_block")
         .agg(F.sum("n_rows").alias("_n"))
-        .select(
-            "_column",
-            "_block",
-            (F.sum("_n").over(column.orderBy("_block")) - F.col("_n")).alias("_before"),
-            F.sum("_n").over(column).alias("_total"),
-        )
-    )
-    block = Window.partitionBy("_column", "_block").orderBy("_value")
-    last_rank = F.col("_before") + F.sum("n_rows").over(block)
-    mean_rank = last_rank - (F.col("n_rows") - 1) / 2
-    # The offsets have at most one row per shuffle partition, plus one per column.
-    return counts.join(F.broadcast(offsets), ["_column", "_block"]).select(
-        "_column", "_value", "n_rows", (100 * mean_rank / F.col("_total")).alias("_rank")
+        .selectExpr("_block", "sum(_n) OVER (ORDER BY _block) - _n AS _before")
     )
+    through = f"_before + {_running_count('_block')} AS _through"
+    return blocks.join(F.broadcast(offsets), "_block").selectExpr("_value", "n_rows", through)
 
 
 def _rank_steps(points: Sequence[float], n_values: int) -> tuple[list[float], list[float]]:

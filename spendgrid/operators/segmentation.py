@@ -21,7 +21,7 @@ from spendgrid.operators.quantiles import Quantile, aggregate_quantiles
 from spendgrid.operators.ranking import with_estimated_percentile_ranks, with_percentile_ranks
 from spendgrid.schema import LABEL
 from spendgrid.sources.output import Output
-from spendgrid.sources.scratch import stage
+from spendgrid.sources.scratch import stage_summary
 
 SCORES = ("risk_score", "impact_score")
 PROXIES = ("risk_proxy", "impact_proxy")
@@ -119,12 +119,12 @@ def segment(items: DataFrame) -> DataFrame:
 
 def segment_within(items: DataFrame, group: str) -> DataFrame:
     """Like ``segment``, with a separate matrix for each value of ``group``."""
-    moments = stage(items.groupBy(group).agg(*_moments(DRIVER_COLUMNS)), "group-moments")
+    moments = stage_summary(items.groupBy(group).agg(*_moments(DRIVER_COLUMNS)), "group-moments")
     scored = _with_scores(
         attach(items, moments, [group]),
         lambda name: zscore(F.col(name), F.col(f"_mean_{name}"), F.col(f"_deviation_{name}")),
     ).select(*items.columns, *SCORES)
-    cuts = stage(_medians(scored, SCORES, [group]), "group-cuts")
+    cuts = stage_summary(_medians(scored, SCORES, [group]), "group-cuts")
     quadrant = quadrant_of(*[F.col(score) > F.col(f"_median_{score}") for score in SCORES])
     return attach(scored, cuts, [group]).withColumn(LABEL, quadrant).drop(*cuts.columns[1:])
 

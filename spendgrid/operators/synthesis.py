@@ -155,7 +155,7 @@ def _measures(draws: Draws, is_risky: Column, is_costly: Column) -> dict[str, Co
     def by_value(high: float, low: float) -> Column:
         return F.when(is_costly, high).otherwise(low)
 
-    suppliers = by_risk(1.4 * draws.gamma("suppliers", 1.0), 3.2 * draws.gamma("suppliers", 3.2))
+    suppliers = by_risk(1.4 * draws.exponential("suppliers"), 3.2 * draws.gamma("suppliers", 3.2))
     is_single = draws.uniform("single_source") < by_risk(0.45, 0.03)
     unlimited = math.inf
     # Per measure: its distribution, its lowest and highest value, and its number of decimals.

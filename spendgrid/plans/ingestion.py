@@ -16,7 +16,7 @@ from spendgrid.session import concurrently
 from spendgrid.sources.csv import read_csv
 from spendgrid.sources.output import job_output
 from spendgrid.sources.scratch import stage
-from spendgrid.sources.tables import Source, read_table
+from spendgrid.sources.tables import Source, read_table, spread
 
 
 def read_extract_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def read_extract_csv(spark: SparkSession, source: Source, output: str | None = N
 
     Writes ``records.parquet``. A line that cannot be read is left out, never repaired.
     """
-    parsed = parse_lines(read_table(spark, source, "extract_lines"))
+    parsed = parse_lines(_lines(spark, source))
     with job_output(spark, output) as out:
         return out.write_table("records", accepted_records(parsed))
 
@@ -34,19 +34,19 @@ def quarantine_bad_lines(spark: SparkSession, source: Source, output: str | None
 
     Writes ``rejected_lines.parquet``.
     """
-    parsed = parse_lines(read_table(spark, source, "extract_lines"))
+    parsed = parse_lines(_lines(spark, source))
     with job_output(spark, output) as out:
         return out.write_table("rejected_lines", rejected_lines(parsed))
 
 
 def infer_csv_types(spark: SparkSession, source: Source) -> DataFrame:
     """Tell the type of each column in each export, to find files that depart from the schema."""
-    return infer_file_types(read_table(spark, source, "extract_lines"))
+    return infer_file_types(_lines(spark, source))
 
 
 def file_load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every line of every export, and name the files that were delivered twice."""
-    return audit_files(read_table(spark, source, "extract_lines"))
+    return audit_files(_lines(spark, source))
 
 
 def clean_csv_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def clean_csv_files(spark: SparkSession, source: Source, output: str | None = No
     from a missing value.
     """
     with job_output(spark, output) as out:
-        lines = read_table(spark, source, "extract_lines")
+        lines = _lines(spark, source)
         parsed = stage(without_accepted_text(parse_lines(lines)), "parsed-lines")
         cleaned = clean_items(accepted_records(parsed), order_by=["file_name", "line_id"])
         items = cleaned.items().select(*LABELLED_ITEM_COLUMNS)
@@ -73,5 +73,9 @@ def clean_csv_files(spark: SparkSession, source: Source, output: str | None = No
 def csv_round_trip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the raw extract to ``export.csv`` and return what a reader of those files gets."""
     with job_output(spark, output) as out:
-        path = out.write_csv("export", read_table(spark, source, "raw_extract"))
+        path = out.write_csv("export", spread(read_table(spark, source, "raw_extract")))
     return read_csv(spark, path, TABLES["raw_extract"])
+
+
+def _lines(spark: SparkSession, source: Source) -> DataFrame:
+    return spread(read_table(spark, source, "extract_lines"))

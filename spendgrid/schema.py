@@ -67,9 +67,14 @@ class SchemaError(ValueError):
     """A table lacks a needed column, or holds it under another type."""
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, for names that come from data and may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """Render column types as a schema string for Spark's readers."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
 
 def present(rows: DataFrame, columns: Iterable[str]) -> list[str]:

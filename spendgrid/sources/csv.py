@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.functions.csv_fields import decimal_number, whole_number
-from spendgrid.functions.text import missing_to_null
+from spendgrid.functions.csv_fields import decimal_number
+from spendgrid.functions.text import MISSING_TOKENS
 from spendgrid.operators.lines import infer_types
 from spendgrid.operators.ranking import number_blocks
-from spendgrid.schema import require_columns
+from spendgrid.schema import quoted, require_columns
 
 # Quotes are doubled rather than escaped with a backslash, and padding is part of a value.
 _DIALECT = {
@@ -17,9 +17,9 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
 }
 
 # A file whose values may hold line breaks is read by a single task, so files are kept small.
@@ -28,7 +28,7 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing an earlier one."""
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer = rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     writer.mode("overwrite").csv(path)
 
 
@@ -44,12 +44,16 @@ def read_csv(
     A value that does not fit its declared type fails the read. If the files lack the column
     ``order_as``, it is made by numbering the records in file order.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(
-        path
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    records = reader.csv(path)
+    if order_as and order_as not in records.columns:
+        records = _number_records(records, order_as)
+    text = records.selectExpr(
+        *[
+            f"if({name} IN {MISSING_TOKENS}, NULL, {name}) AS {name}"
+            for name in map(quoted, records.columns)
+        ]
     )
-    if order_as and order_as not in text.columns:
-        text = number_blocks(_with_file_blocks(text), order_as)
-    text = text.select([missing_to_null(text[name].cast("string")).alias(name) for name in text.columns])
     if types is None:
         types = _inferred_types(text)
     require_columns(text, types, path)
@@ -57,7 +61,7 @@ def read_csv(
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_id, file_name, line_text)`` for a folder of text files, large files read in parallel.
+    """``(line_id, file_name, line_text)`` for a folder of text files; large files are split.
 
     ``line_id`` is the line's number in its file, counted from 1.
     """
@@ -66,42 +70,42 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag each line of a batch or streaming text scan with its file and its split of that file."""
-    return text.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.regexp_replace("value", "\\A\\x{FEFF}", "").alias("line_text"),
+    return text.selectExpr(
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS _block",
+        "value AS line_text",
     )
 
 
 def number_lines(located: DataFrame) -> DataFrame:
     """Give the output of ``locate_lines``, still in scan order, its line numbers."""
     blocks = located.withColumn("_serial", F.monotonically_increasing_id())
-    return number_blocks(blocks, "line_id", ["file_name"]).select("line_id", "file_name", "line_text")
+    numbered = number_blocks(blocks, "line_id", by=["file_name"])
+    return numbered.select("line_id", "file_name", "line_text")
 
 
-def _with_file_blocks(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_block"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
+def _number_records(scan: DataFrame, name: str) -> DataFrame:
+    place = ["_metadata.file_path AS _block", "monotonically_increasing_id() AS _serial"]
+    numbered = number_blocks(scan.selectExpr("*", *place), name)
+    return numbered.withColumn(name, F.col(name).cast("string"))
 
 
 def _inferred_types(text: DataFrame) -> dict[str, str]:
-    fields = text.unpivot([], None, "column_name", "field")
-    found = dict(infer_types(fields, ["column_name"]).select("column_name", "inferred_type").collect())
+    per_column = infer_types(text.unpivot([], None, "name", "field"), ["name"])
+    found = dict(per_column.select("name", "inferred_type").collect())
     return {name: found.get(name, "string") for name in text.columns}
 
 
 def _typed(name: str, data_type: str) -> Column:
-    field = F.col(f"`{name}`")
+    field = F.col(quoted(name))
     if data_type == "string":
         return field
     if data_type == "double":
         value = decimal_number(field)
     elif data_type in ("int", "bigint"):
-        value = whole_number(F.regexp_replace(field, r"\.0* *\z", "")).try_cast(data_type)
+        value = F.regexp_replace(field, r"\.0* *\z", "").try_cast(data_type)
     else:
         value = field.try_cast(data_type)
     complaint = F.concat(F.lit(f"column {name} holds a value that is no {data_type}: "), field)
-    return F.when(field.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
+    return F.coalesce(value, F.when(field.isNotNull(), F.raise_error(complaint)))

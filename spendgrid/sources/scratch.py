@@ -18,6 +18,8 @@ from spendgrid.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+MAX_SUMMARY_ROWS = 20_000
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -38,6 +40,18 @@ def stage(rows: DataFrame, name: str, spark: SparkSession | None = None) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_summary(rows: DataFrame, name: str, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
+    """``stage`` for an aggregate that is usually tiny, such as one row per category.
+
+    Up to ``max_rows`` are kept as constants in the plan, which saves writing and rescanning them.
+    A larger result is staged like any other table.
+    """
+    first_rows = rows.limit(max_rows + 1).toArrow()
+    if first_rows.num_rows > max_rows:
+        return stage(rows, name)
+    return rows.sparkSession.createDataFrame(first_rows, rows.schema)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the tables staged inside the block when it ends; they must not be used afterwards."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendgrid.sources.files import is_folder
 from spendgrid.sources.output import Output
 from spendgrid.sources.scratch import scratch_scope
-from spendgrid.sources.tables import Source, conform, holds_csv, read_table, table_path
+from spendgrid.sources.tables import Source, conform, holds_csv, read_table, spread, table_path
 
 # A backlog is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
@@ -48,7 +48,9 @@ def open_feed(source: Source, name: str, out: Output, files_per_batch: int | Non
 
 def default_files_per_batch(arrived: DataFrame) -> int:
     """A batch size for a stream over the files of the scan ``arrived``."""
-    return min(max(len(arrived.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    n_files = len(arrived._jdf.inputFiles())
+    even, largest_allowed = math.ceil(n_files / MIN_BATCHES), (n_files - 1) // (MIN_BATCHES - 1)
+    return max(min(even, largest_allowed, MAX_FILES_PER_BATCH), 1)
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
@@ -113,5 +115,5 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def _cut_up(rows: DataFrame, name: str, folder: Output) -> None:
     rows_per_file = max(math.ceil(rows.count() / MIN_BATCHES), 1)
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    writer = spread(rows).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     writer.parquet(folder.path(f"{name}.parquet"))

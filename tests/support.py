@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -70,13 +72,28 @@ def column(rows, name, order_by="row_id"):
     return [row[name] for row in rows.orderBy(order_by).collect()]
 
 
+def evaluate(spark, function, values, data_type="string"):
+    """The result of a column function for each of ``values``."""
+    rows = small_table(spark, enumerate(values), {"row_id": "int", "value": data_type})
+    return column(rows.withColumn("value", function(rows.value)), "value")
+
+
+def read_rows(spark, folder, name):
+    return spark.read.parquet(f"{folder}/{name}.parquet").collect()
+
+
+def read_document(folder, name):
+    return json.loads((Path(folder) / f"{name}.json").read_text(encoding="utf-8"))
+
+
 def run_sql(sql, folder):
     """The result of DuckDB SQL over the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
@@ -111,6 +128,24 @@ def without_broadcasts(spark):
     return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner, name, when=lambda *arguments: True):
+    """Make the function ``name`` of ``owner`` raise ``Stopped`` for the chosen arguments."""
+    original = getattr(owner, name)
+
+    def stopping(*arguments, **options):
+        if when(*arguments):
+            raise Stopped(name)
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, stopping):
+        yield
+
+
 def _sorted_rows(table):
     exact = [not pa.types.is_floating(t) and not pa.types.is_list(t) for t in table.schema.types]
     rows = [list(row.values()) for row in table.to_pylist()]
