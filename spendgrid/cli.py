@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parameters = inspect.signature(job).parameters
     if "source" in parameters:
-        command.add_argument("--input", metavar="FOLDER", help="holds <table>.parquet or <table>.csv")
+        command.add_argument("--input", metavar="FOLDER", help="holds <table>.parquet or .csv")
         command.add_argument(
             "--table",
             action="append",

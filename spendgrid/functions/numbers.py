@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 Number = TypeVar("Number", Column, float)
 
-# Added to a standard deviation before dividing, so that a constant column scores 0.
-DEVIATION_FLOOR = 1e-9
-
 # How many interquartile ranges above the third quartile a value may lie.
 FENCE_WIDTH = 3.0
 
@@ -40,20 +37,6 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def zscore(value: Column, mean: Column, deviation: Column) -> Column:
-    """How many standard deviations ``value`` lies above the mean."""
-    return (value - mean) / (deviation + DEVIATION_FLOOR)
-
-
 def upper_fence(q1: Number, q3: Number) -> Number:
     """The limit above which a value counts as an outlier, from the first and third quartile."""
     return q3 + FENCE_WIDTH * (q3 - q1)
-
-
-def bounded_mean(column: str) -> Column:
-    """The mean as an aggregate, kept within the range of the values.
-
-    Summing rounds, so the plain mean of a constant column can miss the constant by a few bits, and
-    dividing that by ``DEVIATION_FLOOR`` would give a z-score far from 0.
-    """
-    return F.expr(f"least(greatest(avg(`{column}`), min(`{column}`)), max(`{column}`))")

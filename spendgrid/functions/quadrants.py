@@ -6,8 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendgrid.functions.numbers import total
-
 
 class Driver(NamedTuple):
     """A measure that moves an item along one axis of the matrix."""
@@ -18,6 +16,10 @@ class Driver(NamedTuple):
     weight: float
     inverted: bool = False
 
+    def oriented(self, value: str) -> str:
+        """SQL for ``value`` with the sign that makes it rise along the axis."""
+        return f"(-{value})" if self.inverted else value
+
 
 AXES = ("risk", "impact")
 
@@ -43,14 +45,15 @@ HIGH_RISK_QUADRANTS = (BOTTLENECK, STRATEGIC)
 NEW, UNSCORED, UNLABELLED = "New", "Unscored", "Unlabelled"
 
 
-def axis_position(axis: str, scaled: Callable[[Driver], Column]) -> Column:
-    """The weighted sum of an axis's drivers, each put on a common scale by ``scaled``."""
-    return total(driver.weight * scaled(driver) for driver in DRIVERS if driver.axis == axis)
+def axis_position(axis: str, scaled: Callable[[Driver], str]) -> Column:
+    """The weighted sum of an axis's drivers; ``scaled`` gives SQL for one on a common scale."""
+    terms = [f"{driver.weight}D * {scaled(driver)}" for driver in DRIVERS if driver.axis == axis]
+    return F.expr(" + ".join(terms))
 
 
 def quadrant_of(high_risk: Column, high_impact: Column) -> Column:
     """The quadrant for the two sides an item is on; null if either side is unknown."""
-    by_sides = F.lit([NON_CRITICAL, LEVERAGE, BOTTLENECK, STRATEGIC])
+    by_sides = F.expr(f"array{(NON_CRITICAL, LEVERAGE, BOTTLENECK, STRATEGIC)}")
     return F.get(by_sides, high_risk.cast("int") * 2 + high_impact.cast("int"))
 
 

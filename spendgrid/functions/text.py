@@ -17,6 +17,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL",
 
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
+# Text in which anything but an ASCII letter or a hyphen is followed by a space or by nothing.
+_PLAIN_WORDS = r"\A(?:[a-z A-Z-]++|.(?![^ ]))*+\z"
+
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space. ``trim`` would leave tabs and no-break spaces."""
@@ -34,7 +37,7 @@ def title_case(text: Column) -> Column:
     plain = F.replace(F.initcap(F.replace(text, hyphen, spaced_hyphen)), spaced_hyphen, hyphen)
     spaced_words = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
     general = F.regexp_replace(F.initcap(spaced_words), f" ({_CASED_LETTER})", "$1")
-    return F.when(text.rlike("[^A-Za-z -][^ ]"), general).otherwise(plain)
+    return F.when(text.rlike(_PLAIN_WORDS), plain).otherwise(general)
 
 
 def standard_form(text: Column) -> Column:

@@ -7,13 +7,14 @@ selects those first and pays for no others.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendgrid.functions.moments import constant
 from spendgrid.functions.numbers import double, upper_fence
 from spendgrid.functions.text import standard_form
-from spendgrid.operators.duplicates import keep_first_counted
-from spendgrid.operators.quantiles import Quantile, aggregate_quantiles
+from spendgrid.operators.duplicates import keep_first
+from spendgrid.operators.quantiles import Quantile, medians, table_quantiles
 from spendgrid.schema import (
     CATEGORICALS,
     LABELLED_ITEM_COLUMNS,
@@ -38,16 +39,6 @@ def standardize_text(rows: DataFrame, columns: Sequence[str] = CATEGORICALS) ->
     return rows.withColumns({name: standard_form(F.col(name)) for name in present(rows, columns)})
 
 
-def medians(
-    rows: DataFrame, columns: Sequence[str], rank_error: float | None = None
-) -> dict[str, float | None]:
-    """The median of each column; ``None`` for a column without values."""
-    if not columns:
-        return {}
-    wanted = {name: Quantile(name) for name in columns}
-    return aggregate_quantiles(rows, wanted, rank_error=rank_error).first().asDict()
-
-
 def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """The commonest value of each text column, the smallest of them in a tie.
 
@@ -116,11 +107,12 @@ class CleaningStatistics:
             name: F.coalesce(name, F.lit(self.modes[name])) for name in present(rows, self.modes)
         }
         for name in present(rows, MEASURES):
-            data_type = MEASURE_TYPES[name]
-            fill = double(self.medians.get(name)).try_cast(data_type)
-            repaired[name] = F.coalesce(F.expr(f"try_cast({name} AS {data_type})"), fill)
-        if SPEND in repaired:
-            repaired[SPEND] = cap(repaired[SPEND], double(self.fence))
+            data_type, median = MEASURE_TYPES[name], constant(self.medians.get(name))
+            value = f"coalesce(try_cast({name} AS {data_type}), try_cast({median} AS {data_type}))"
+            if name == SPEND:
+                # Unlike least, this leaves a spend that is still missing as it is.
+                value = f"if({value} > {constant(self.fence)}, {constant(self.fence)}, {value})"
+            repaired[name] = F.expr(value)
         return rows.withColumns(repaired)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
@@ -140,34 +132,30 @@ class CleaningStatistics:
         return small_table(spark, rows, types)
 
 
-def cap(value: Column, limit: Column) -> Column:
-    """Lower ``value`` to ``limit``. Unlike with ``least``, a null value stays null."""
-    return F.when(value > limit, limit).otherwise(value)
-
-
 @dataclass(frozen=True)
 class CleanedExtract:
     """An extract after cleaning, with the means to tell what cleaning did to it.
 
-    ``kept`` holds the first row of each item with standardized text, the text as it was in
-    ``_raw_<column>``, and the item's ``n_copies``.
+    ``kept`` holds the first row of each item with standardized text, and the text as it was in
+    ``_raw_<column>``.
     """
 
+    raw: DataFrame
     kept: DataFrame
-    columns: Sequence[str]
     statistics: CleaningStatistics
 
     def items(self) -> DataFrame:
         """The clean rows."""
-        return self.statistics.repair(self.kept.select(*self.columns))
+        return self.statistics.repair(self.kept.select(*self.raw.columns))
 
     def report(self) -> DataFrame:
         """Counts of what was dropped, changed and left, as ``(metric, column_name, value)``."""
         columns = present(self.kept, LABELLED_ITEM_COLUMNS)
         remaining_nulls = " + ".join(f"count_if({name} IS NULL)" for name in columns)
+        n_raw = self.raw.count()
         metrics = [
-            ("raw_rows", "*", "coalesce(sum(n_copies), 0)"),
-            ("duplicates_removed", "*", "coalesce(sum(n_copies), 0) - count(*)"),
+            ("raw_rows", "*", n_raw),
+            ("duplicates_removed", "*", f"{n_raw} - count(*)"),
             *[
                 ("standardized", name, f"count_if(NOT _raw_{name} <=> _unfilled_{name})")
                 for name in present(self.kept, CATEGORICALS)
@@ -192,23 +180,11 @@ class CleanedExtract:
 
     def audit(self, row_id: str) -> DataFrame:
         """One row for every cell that cleaning changed, with both values and the reason."""
-        text_changes = [
-            f"if(_raw_{name} <=> {name}, NULL, struct('{name}' AS column_name,"
-            f" if(_unfilled_{name} IS NULL AND {name} IS NOT NULL, 'imputed', 'standardized')"
-            f" AS action, _raw_{name} AS old_text, {name} AS new_text,"
-            f" double(NULL) AS old_number, double(NULL) AS new_number))"
-            for name in present(self.kept, CATEGORICALS)
-        ]
-        number_changes = [
-            f"if(_unfilled_{name} <=> {name}, NULL, struct('{name}' AS column_name,"
-            f" if(_unfilled_{name} IS NULL, 'imputed', '{'capped' if name == SPEND else 'truncated'}')"
-            f" AS action, string(NULL) AS old_text, string(NULL) AS new_text,"
-            f" double(_unfilled_{name}) AS old_number, double({name}) AS new_number))"
-            for name in present(self.kept, MEASURES)
-        ]
+        columns = present(self.kept, (*CATEGORICALS, *MEASURES))
+        changes = ", ".join(map(_change, columns))
         return (
-            self._before_and_after(present(self.kept, (*CATEGORICALS, *MEASURES)))
-            .selectExpr(row_id, f"inline(array({', '.join(text_changes + number_changes)}))")
+            self._before_and_after(columns)
+            .selectExpr(row_id, f"inline(array({changes}))")
             .where("action IS NOT NULL")
         )
 
@@ -226,14 +202,28 @@ def clean_items(
     The first row of each ``item_id`` in ``order_by`` is kept. That is the only shuffle of the rows;
     its result is staged, and each statistic then reads just the columns it needs.
     """
-    first = keep_first_counted(raw, ["item_id"], order_by)
+    first = keep_first(raw, ["item_id"], order_by)
     raw_text = [f"{name} AS _raw_{name}" for name in present(raw, CATEGORICALS)]
     kept = stage(standardize_text(first.selectExpr("*", *raw_text)), "kept-items")
-    return CleanedExtract(kept, raw.columns, CleaningStatistics.fit(kept, rank_error))
+    return CleanedExtract(raw, kept, CleaningStatistics.fit(kept, rank_error))
+
+
+def _change(name: str) -> str:
+    """SQL for the audit entry of one column of a row; null if cleaning left the cell alone."""
+    if name in CATEGORICALS:
+        old, otherwise = f"_raw_{name}", "standardized"
+        texts, numbers = (old, name), ("NULL", "NULL")
+    else:
+        old, otherwise = f"_unfilled_{name}", "capped" if name == SPEND else "truncated"
+        texts, numbers = ("NULL", "NULL"), (old, name)
+    action = f"if(_unfilled_{name} IS NULL AND {name} IS NOT NULL, 'imputed', '{otherwise}')"
+    return f"""if({old} <=> {name}, NULL, struct('{name}' AS column_name, {action} AS action,
+        string({texts[0]}) AS old_text, string({texts[1]}) AS new_text,
+        double({numbers[0]}) AS old_number, double({numbers[1]}) AS new_number))"""
 
 
 def _spend_statistics(rows: DataFrame, rank_error: float | None) -> tuple[float | None, ...]:
     """The median of spend, and its quartiles once the gaps hold that median."""
     median = medians(rows, [SPEND], rank_error)[SPEND]
     filled = rows.select(F.coalesce(SPEND, double(median)).alias(SPEND))
-    return median, *aggregate_quantiles(filled, SPEND_QUARTILES, rank_error=rank_error).first()
+    return median, *table_quantiles(filled, list(SPEND_QUARTILES.values()), rank_error)

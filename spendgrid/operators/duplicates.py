@@ -14,7 +14,7 @@ from spendgrid.operators.joins import attach
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """The first row of each key. Spark plans this as a partial top-1 on both sides of the shuffle."""
+    """The first row of each key. Spark plans this as a top-1 on both sides of the shuffle."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
@@ -42,13 +42,9 @@ def discarded_copies(rows: DataFrame, survivors: DataFrame, key: str, row_id: st
     """
     compared = [column for column in rows.columns if column not in (key, row_id)]
     repeated = survivors.where("n_copies > 1")
-    paired = attach(
-        rows,
-        repeated.select(key, F.col(row_id).alias("kept_row_id"), F.struct(*compared).alias("_kept")),
-        [key],
-        "inner",
-        key_counts=repeated.select(key, F.col("n_copies").alias("n_rows")),
-    )
+    kept = [F.col(row_id).alias("kept_row_id"), F.struct(*compared).alias("_kept")]
+    key_counts = repeated.select(key, F.col("n_copies").alias("n_rows"))
+    paired = attach(rows, repeated.select(key, *kept), [key], "inner", key_counts)
     names_if_different = ", ".join(
         f"if(`{column}` <=> _kept.`{column}`, NULL, '{column}')" for column in compared
     )

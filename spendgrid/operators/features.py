@@ -108,8 +108,8 @@ class Vocabulary:
     def encode(self, items: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The feature table: ``keep``, the numeric features, ``indicators`` and ``target``.
 
-        A value outside the vocabulary sets none of its group's indicators. ``target`` is null for an
-        item without a known label, and for all items of a table without labels.
+        A value outside the vocabulary sets none of its group's indicators. ``target`` is null for
+        an item without a known label, and for all items of a table without labels.
         """
         require_columns(items, [*keep, *REQUIRED_COLUMNS], "the table to encode")
         codes = {
@@ -158,7 +158,7 @@ class Vocabulary:
 
 
 def feature_array(missing: float | None = None) -> Column:
-    """All features of a feature table's row as one array of doubles, with ``missing`` for a null."""
+    """All features of a feature table's row as one array of doubles; a null becomes ``missing``."""
     gap = "NULL" if missing is None else f"{missing!r}D"
     numeric = ", ".join(f"coalesce(double({name}), {gap})" for name in NUMERIC_FEATURES)
     return F.expr(f"concat(array({numeric}), cast(indicators AS array<double>))")

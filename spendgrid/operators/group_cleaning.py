@@ -6,29 +6,30 @@ one of them is limited.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions.numbers import double, upper_fence
-from spendgrid.operators.cleaning import IMPUTED_MEASURES, SPEND_QUARTILES, medians
+from spendgrid.operators.cleaning import IMPUTED_MEASURES, SPEND_QUARTILES
 from spendgrid.operators.joins import attach
-from spendgrid.operators.quantiles import Quantile, aggregate_quantiles
+from spendgrid.operators.quantiles import Quantile, aggregate_quantiles, interpolation, medians
+from spendgrid.operators.ranking import with_running_count
 from spendgrid.schema import SPEND
 from spendgrid.session import concurrently
-from spendgrid.sources.scratch import stage_summary
+from spendgrid.sources.scratch import stage, stage_summary
 
 
 def impute_within(rows: DataFrame, group: str, row_id: str) -> tuple[DataFrame, DataFrame]:
     """Fill measures with their group's median, or with the overall one where that is unknown.
 
-    Returns the filled rows, in which the filled measures are doubles, and a list of the filled cells.
+    Returns the rows, in which the filled measures are doubles, and a list of the filled cells.
     """
     per_group = {f"_median_{name}": Quantile(name) for name in IMPUTED_MEASURES}
     grouped = rows.where(F.col(group).isNotNull())
     group_medians, overall = concurrently(
         rows.sparkSession,
         [
-            lambda: stage_summary(aggregate_quantiles(grouped, per_group, [group]), "group-medians"),
+            lambda: stage_summary(aggregate_quantiles(grouped, per_group, [group]), "medians"),
             lambda: medians(rows, IMPUTED_MEASURES),
         ],
     )
@@ -55,45 +56,62 @@ def impute_within(rows: DataFrame, group: str, row_id: str) -> tuple[DataFrame,
     return filled.select(*rows.columns), cells
 
 
-def spend_fences(rows: DataFrame, group: str) -> DataFrame:
-    """Per group: the upper ``fence`` of its spend, its ``n_values`` and the ``largest`` of them."""
-    also = [F.count(SPEND).alias("n_values"), F.max(SPEND).alias("largest")]
-    quartiles = aggregate_quantiles(_with_spend(rows, group), SPEND_QUARTILES, [group], also)
-    fence = upper_fence(F.col("q1"), F.col("q3"))
-    return stage_summary(quartiles.select(group, fence.alias("fence"), "n_values", "largest"), "fences")
-
-
 def spend_outliers(rows: DataFrame, group: str) -> DataFrame:
     """The rows whose spend lies above their group's ``fence``, which is added to them."""
-    fences = spend_fences(rows, group).select(group, "fence")
+    quartiles = aggregate_quantiles(_with_spend(rows, group), SPEND_QUARTILES, [group])
+    fences = stage_summary(quartiles.select(group, _fence()), "fences")
     return attach(rows, fences, [group], "inner").where(F.col(SPEND) > F.col("fence"))
 
 
 def converged_spend_fences(rows: DataFrame, group: str) -> DataFrame:
     """Refit each group's fence without the spend above it until nothing more is removed.
 
-    What remains of a group is its spend up to the latest fence, so every round filters the same
-    table and the plan does not grow. A group drops out as soon as it has converged.
+    What remains of a group is always its smallest values, so the distinct values are ranked once
+    and a group's whole state is the number that remain. A refit only looks up ranks in that table,
+    and a group drops out as soon as it has converged.
     """
-    spend = rows.select(group, SPEND)
-    rounds = [spend_fences(spend, group)]
-    while not (moving := rounds[-1].where("largest > fence")).isEmpty():
-        limited = attach(spend, moving.select(group, "fence"), [group], "inner")
-        rounds.append(spend_fences(limited.where(F.col(SPEND) <= F.col("fence")), group))
-
-    numbered = [fences.withColumn("round", F.lit(i)) for i, fences in enumerate(rounds, start=1)]
+    counts = _with_spend(rows, group).groupBy(group, SPEND).agg(F.count("*").alias("n_rows"))
+    ranked = stage(with_running_count(counts, SPEND, [group]), "ranked-spend")
+    remaining = stage_summary(ranked.groupBy(group).agg(F.max("n_through").alias("n")), "sizes")
+
+    refits = []
+    while not refits or not remaining.isEmpty():
+        refit = _refit(ranked, remaining, group)
+        refits.append(refit.withColumn("refit", F.lit(len(refits) + 1)))
+        remaining = refit.where("n_within < n").select(group, F.col("n_within").alias("n"))
     return (
-        reduce(DataFrame.unionByName, numbered)
+        reduce(DataFrame.unionByName, refits)
         .groupBy(group)
         .agg(
-            F.max("n_values").alias("n_values"),
-            (F.max("n_values") - F.min("n_values")).alias("n_removed"),
-            F.max("round").alias("rounds"),
-            F.min_by("fence", "round").alias("first_fence"),
-            F.max_by("fence", "round").alias("final_fence"),
+            F.max("n").alias("n_values"),
+            (F.max("n") - F.min("n")).alias("n_removed"),
+            F.max("refit").alias("rounds"),
+            F.min_by("fence", "refit").alias("first_fence"),
+            F.max_by("fence", "refit").alias("final_fence"),
         )
     )
 
 
+def _refit(ranked: DataFrame, remaining: DataFrame, group: str) -> DataFrame:
+    """Per group, the ``fence`` of its ``n`` smallest values, and how many values lie within it."""
+
+    def value_at(rank: str) -> str:
+        return f"min(if(n_through > {rank}, {SPEND}, NULL))"
+
+    quartiles = [
+        F.expr(interpolation(quartile.p, "n", value_at)).alias(name)
+        for name, quartile in SPEND_QUARTILES.items()
+    ]
+    fitted = attach(ranked, remaining, [group], "inner").groupBy(group, "n").agg(*quartiles)
+    fences = stage_summary(fitted.select(group, "n", _fence()), "fences")
+    within = attach(ranked, fences, [group], "inner").where(f"{SPEND} <= fence")
+    counted = within.groupBy(*fences.columns).agg(F.max("n_through").alias("n_within"))
+    return stage_summary(counted, "refit")
+
+
+def _fence() -> Column:
+    return upper_fence(F.col("q1"), F.col("q3")).alias("fence")
+
+
 def _with_spend(rows: DataFrame, group: str) -> DataFrame:
     return rows.select(group, SPEND).where(F.col(group).isNotNull() & F.col(SPEND).isNotNull())

@@ -47,11 +47,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         )
     )
     record = [
-        f"_numbers[{i - _FIRST_MEASURE}] AS {name}" if name in MEASURES else f"_fields[{i}] AS {name}"
+        (f"_numbers[{i - _FIRST_MEASURE}]" if name in MEASURES else f"_fields[{i}]") + f" AS {name}"
         for i, name in enumerate(LABELLED_ITEM_COLUMNS)
     ]
-    verdict = "CASE WHEN _fields IS NULL THEN 'bad_shape' WHEN _bad > 0 THEN 'bad_number' ELSE 'accepted' END"
-    status = F.when(is_skipped(F.col("line_text")), "skipped").otherwise(F.expr(verdict))
+    status = (
+        F.when(is_skipped(F.col("line_text")), "skipped")
+        .when(F.col("_fields").isNull(), "bad_shape")
+        .when(F.col("_bad") > 0, "bad_number")
+        .otherwise("accepted")
+    )
     return parsed.withColumn("status", status).selectExpr(
         *lines.columns, *record, f"get(array{MEASURES}, _bad - 1) AS bad_column", "status"
     )
@@ -111,9 +115,8 @@ def infer_types(fields: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: what became of its lines, how many items it brought first, and which it repeats."""
-    digests = parse_lines(lines).select(
-        "file_name", "line_id", "status", "item_id", F.unhex(F.sha2("line_text", 256)).alias("digest")
-    )
+    digest = F.unhex(F.sha2("line_text", 256)).alias("digest")
+    digests = parse_lines(lines).select("file_name", "line_id", "status", "item_id", digest)
     numbered = number_rows(stage(digests, "digests"), ["line_id"], "line_number", by=["file_name"])
 
     # A sum of hashes of (line number, text) identifies a file's content without any task having

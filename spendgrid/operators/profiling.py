@@ -1,18 +1,15 @@
 """Describing a table before trusting it. Every profile is combined before it is shuffled."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendgrid.functions.moments import bounded_mean
 from spendgrid.functions.text import standard_form
-from spendgrid.operators.quantiles import Quantile, aggregate_quantiles, estimated_quantiles
+from spendgrid.operators.quantiles import Quantile, aggregate_quantiles
 from spendgrid.operators.segmentation import Scale
 
-# 2^16 registers give a standard error of 0.4%.
-_DISTINCT_SKETCH_BITS = 16
-
 
 def class_distribution(rows: DataFrame, label: str) -> DataFrame:
     """Per non-null class: ``n_rows``, their ``share``, and the class's ``position`` by size."""
@@ -78,75 +75,15 @@ def drift(rows: DataFrame, period: str, baseline: Scale) -> DataFrame:
     summaries = [
         F.expr(
             f"struct(count({name}) AS n_values, count_if({name} IS NULL) AS n_missing,"
-            f" least(greatest(avg({name}), min({name})), max({name})) AS mean) AS _summary_{name}"
+            f" {bounded_mean(name)} AS mean) AS _summary_{name}"
         )
         for name in columns
     ]
     medians = {f"_median_{name}": Quantile(name) for name in columns}
-    per_period = aggregate_quantiles(rows, medians, [period], summaries).withColumns(
-        {f"_shift_{name}": baseline.zscore(name, F.col(f"_summary_{name}.mean")) for name in columns}
-    )
     entries = ", ".join(
-        f"struct('{name}' AS column_name, _summary_{name}.*,"
-        f" _median_{name} AS median, _shift_{name} AS mean_shift)"
+        f"struct('{name}' AS column_name, _summary_{name}.*, _median_{name} AS median,"
+        f" {baseline.zscore(name, f'_summary_{name}.mean')} AS mean_shift)"
         for name in columns
     )
+    per_period = aggregate_quantiles(rows, medians, [period], summaries)
     return per_period.selectExpr(period, f"inline(array({entries}))")
-
-
-def estimated_distinct_counts(rows: DataFrame) -> DataFrame:
-    """Per column: its exact number of values and, within 3%, its number of distinct ones."""
-    entries = []
-    for name in rows.columns:
-        # The sketch takes neither doubles nor empty text, but it does take their hashes.
-        hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))"
-        entries.append(f"('{name}', count(`{name}`), least({estimate}, count(`{name}`)))")
-    return rows.agg(F.expr(f"array({', '.join(entries)}) AS entries")).selectExpr(
-        "inline(entries) AS (column_name, n_values, approx_distinct)"
-    )
-
-
-def estimated_quartiles(
-    rows: DataFrame, group: str, columns: Sequence[str], rank_error: float
-) -> DataFrame:
-    """Per group and column with values: exact count and range, and quartiles within the error."""
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.expr(f"double(min({name})) AS min_value"),
-            estimated_quantiles(name, (0.25, 0.5, 0.75), rank_error).alias("q"),
-            F.expr(f"double(max({name})) AS max_value"),
-        )
-        for name in columns
-    ]
-    quartiles = [f"q[{i}] AS q{i + 1}" for i in range(3)]
-    return (
-        rows.groupBy(group)
-        .agg(F.array(*summaries).alias("summaries"))
-        .selectExpr(group, "inline(summaries)")
-        .where("n_values > 0")
-        .selectExpr(group, "column_name", "n_values", "min_value", *quartiles, "max_value")
-    )
-
-
-def estimated_frequent_values(
-    rows: DataFrame, column: str, min_share: float, count_error: float
-) -> DataFrame:
-    """All values with at least ``min_share`` of the non-null rows, from a sketch of fixed size.
-
-    ``approx_rows`` is off by at most ``count_error`` of ``total_rows``, and no value below
-    ``min_share - count_error`` is reported.
-    """
-    reported_share = min_share - count_error / 2
-    # Null takes one place in the list, though none of the sketch's counters.
-    most_reported = math.ceil(1 / (min_share - count_error)) + 1
-    # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
-    counters = max(math.ceil(3.5 / (count_error / 2)), most_reported)
-    top = f"approx_top_k(`{column}`, {most_reported}, {counters}) AS top"
-    return (
-        rows.selectExpr(top, f"count(`{column}`) AS total_rows")
-        .selectExpr(f"inline(top) AS (`{column}`, approx_rows)", "total_rows")
-        .where(f"`{column}` IS NOT NULL AND approx_rows >= {reported_share!r}D * total_rows")
-    )

@@ -7,7 +7,7 @@ shrinks the bracket a few thousand times. Values outside the bracket are then me
 only the few inside it are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.numbers import double
 from spendgrid.operators.joins import attach
+from spendgrid.operators.sketches import estimated_quantiles
 from spendgrid.sources.scratch import stage_summary
 
 MAX_BUFFERED_VALUES = 250_000
 
-# The share of a group by which the rank of an estimated quantile may be off.
-DEFAULT_RANK_ERROR = 0.001
-
 _BUCKETS_PER_BRACKET = 4096
 _BUCKETS_PER_DOUBLING = 256
 _SMALLEST_EXPONENT = -1075
@@ -39,47 +37,60 @@ class Quantile(NamedTuple):
         return f"double(`{self.column}`)"
 
 
+def table_quantiles(
+    rows: DataFrame, quantiles: Sequence[Quantile], rank_error: float | None = None
+) -> list[float | None]:
+    """Quantiles of a whole table; ``None`` for a column without values.
+
+    They are exact unless ``rank_error`` allows estimates, which take a single scan.
+    """
+    if not quantiles:
+        return []
+    if rank_error is None:
+        named = {f"q{i}": quantile for i, quantile in enumerate(quantiles)}
+        return list(aggregate_quantiles(rows, named).first())
+    columns, ps = (sorted(set(parts)) for parts in zip(*quantiles, strict=True))
+    found = estimated_quantiles(rows, columns, ps, rank_error).first()
+    return [found[column].at[ps.index(p)] if found[column].at else None for column, p in quantiles]
+
+
+def medians(
+    rows: DataFrame, columns: Sequence[str], rank_error: float | None = None
+) -> dict[str, float | None]:
+    """The median of each of ``columns``, as ``table_quantiles`` finds it."""
+    values = table_quantiles(rows, [Quantile(name) for name in columns], rank_error)
+    return dict(zip(columns, values, strict=True))
+
+
 def aggregate_quantiles(
     rows: DataFrame,
     quantiles: Mapping[str, Quantile],
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
-    rank_error: float | None = None,
     max_buffered: int = MAX_BUFFERED_VALUES,
 ) -> DataFrame:
     """One row per group of ``by`` with a double per named quantile and the aggregates in ``also``.
 
-    Quantiles interpolate linearly at the zero-based position ``p * (n - 1)``. Given a
-    ``rank_error``, they are instead estimated in a single pass, each by a value whose rank is off
-    by at most that share of the group. ``rows`` is scanned more than once and should be cheap to
-    read.
+    Quantiles interpolate linearly at the zero-based position ``p * (n - 1)``. ``rows`` is scanned
+    more than once and should be cheap to read.
     """
-    if rank_error is not None:
-        ps = sorted({quantile.p for quantile in quantiles.values()})
-        estimates = [
-            estimated_quantiles(column, ps, rank_error)[ps.index(p)].alias(name)
-            for name, (column, p) in quantiles.items()
-        ]
-        return rows.groupBy(*by).agg(*estimates, *also)
-
-    is_large = rows.count() > max_buffered
-    if is_large:
-        rows = _with_brackets(rows, list(quantiles.values()), by, max_buffered)
-    buffers = [
-        (_bracket_content(quantile, i) if is_large else _whole_content(quantile)).alias(name)
-        for i, (name, quantile) in enumerate(quantiles.items())
-    ]
-    buffered = rows.groupBy(*by).agg(*buffers, *also)
+    wanted = list(quantiles.values())
+    if rows.count() <= max_buffered:
+        contents = [_whole_content(quantile) for quantile in wanted]
+    else:
+        rows = _sifted(_with_brackets(rows, wanted, by, max_buffered), wanted)
+        contents = [_bracket_content(i) for i in range(len(wanted))]
+    named = [content.alias(name) for content, name in zip(contents, quantiles, strict=True)]
+    buffered = rows.groupBy(*by).agg(*named, *also)
     return buffered.withColumns({name: _interpolate(name, p) for name, (_, p) in quantiles.items()})
 
 
-def estimated_quantiles(column: str, ps: Sequence[float], rank_error: float) -> Column:
-    """An aggregate giving, for each of ``ps``, a value whose rank is within ``rank_error`` of it.
-
-    The sketch is kept four times finer than asked for, as a margin for merging many of them.
-    """
-    points = ", ".join(f"{p!r}D" for p in ps)
-    return F.expr(f"percentile_approx(double(`{column}`), array({points}), {int(4 / rank_error)})")
+def interpolation(p: float, n: str, value_at: Callable[[str], str]) -> str:
+    """SQL for the quantile ``p`` of ``n`` values, given SQL for the value at a zero-based rank."""
+    position = f"({p!r}D * ({n} - 1))"
+    lower, upper = value_at(f"floor{position}"), value_at(f"ceil{position}")
+    fraction = f"({position} - floor{position})"
+    return f"if({lower} = {upper}, {lower}, (1 - {fraction}) * {lower} + {fraction} * {upper})"
 
 
 def _whole_content(quantile: Quantile) -> Column:
@@ -91,25 +102,30 @@ def _whole_content(quantile: Quantile) -> Column:
     )
 
 
-def _bracket_content(quantile: Quantile, i: int) -> Column:
-    """The bracket's ends, how many values reach no higher than its low end, and those inside it."""
-    value, low, high = quantile.value, f"_low_{i}", f"_high_{i}"
+def _sifted(bracketed: DataFrame, quantiles: Sequence[Quantile]) -> DataFrame:
+    """Per quantile, add ``_is_low_<i>``, and as ``_inside_<i>`` a value that has to be kept."""
+    added = []
+    for i, quantile in enumerate(quantiles):
+        value, low, high = quantile.value, f"_low_{i}", f"_high_{i}"
+        added.append(f"{value} <= coalesce({low}, double('-inf')) AS _is_low_{i}")
+        added.append(f"if({value} <= {low} OR {value} >= {high}, NULL, {value}) AS _inside_{i}")
+    return bracketed.selectExpr("*", *added)
+
+
+def _bracket_content(i: int) -> Column:
+    """A bracket's ends, the number of values up to its low end, and the values inside it."""
     return F.expr(
-        f"struct(count({value}) AS n, count_if({value} <= {low}) AS n_low,"
-        f" max({low}) AS low, max({high}) AS high, sort_array(collect_list("
-        f"if({value} <= {low} OR {value} >= {high}, NULL, {value}))) AS inside)"
+        f"struct(count(_is_low_{i}) AS n, count_if(_is_low_{i}) AS n_low, first(_low_{i}) AS low,"
+        f" first(_high_{i}) AS high, sort_array(collect_list(_inside_{i})) AS inside)"
     )
 
 
 def _interpolate(content: str, p: float) -> Column:
-    position = f"({p!r}D * ({content}.n - 1))"
-    lower, upper = (
-        f"if({rank} < {content}.n_low, {content}.low,"
-        f" coalesce(get({content}.inside, int({rank} - {content}.n_low)), {content}.high))"
-        for rank in (f"floor{position}", f"ceil{position}")
-    )
-    fraction = f"({position} - floor{position})"
-    return F.expr(f"if({lower} = {upper}, {lower}, (1 - {fraction}) * {lower} + {fraction} * {upper})")
+    def value_at(rank: str) -> str:
+        inside = f"get({content}.inside, int({rank} - {content}.n_low))"
+        return f"if({rank} < {content}.n_low, {content}.low, coalesce({inside}, {content}.high))"
+
+    return F.expr(interpolation(p, f"{content}.n", value_at))
 
 
 def _with_brackets(

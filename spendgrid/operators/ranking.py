@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.numbers import double
 from spendgrid.operators.joins import attach, join_null_safe
-from spendgrid.operators.quantiles import estimated_quantiles
+from spendgrid.operators.sketches import estimated_quantiles
 from spendgrid.sources.scratch import stage, stage_summary
 
 # Up to this many distinct values of a column are ranked in one task, and their ranks broadcast.
@@ -83,6 +83,20 @@ def with_previous(
     return join_null_safe(numbered, predecessors, ["_position", *by], "left").drop("_position")
 
 
+def with_running_count(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """To a table of ``n_rows`` per group and value, add ``n_through``, the rows up to the value."""
+    ranged = counts.repartitionByRange(*by, value).withColumn("_block", F.spark_partition_id())
+    blocks, block = stage(ranged, "blocks"), [*by, "_block"]
+    offsets = (
+        blocks.groupBy(*block)
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .select(*block, (_running_count(by, "_block") - F.col("n_rows")).alias("_offset"))
+    )
+    n_through = F.col("_offset") + _running_count(block, value)
+    located = attach(blocks, stage_summary(offsets, "offsets"), block)
+    return located.select(*counts.columns, n_through.alias("n_through"))
+
+
 def with_percentile_ranks(
     rows: DataFrame, ranked: Mapping[str, Column], max_broadcast: int = MAX_BROADCAST_VALUES
 ) -> DataFrame:
@@ -105,12 +119,12 @@ def with_percentile_ranks(
         n_distinct, n_values = sizes.get(i, (0, 1))
         own = known.where(f"_column = {i}")
         keyed = rows.withColumn("_value", values[i])
-        rank = f"100 * (_through - (n_rows - 1) / 2) / {n_values} AS `{name}`"
+        rank = f"100 * (n_through - (n_rows - 1) / 2) / {n_values} AS `{name}`"
         if n_distinct <= max_broadcast:
-            running = own.selectExpr("*", f"{_running_count('_column')} AS _through")
+            running = own.withColumn("n_through", _running_count(["_column"], "_value"))
             rows = keyed.join(F.broadcast(running.selectExpr("_value", rank)), "_value", "left")
         else:
-            lookup = stage(_running_count_in_blocks(own).selectExpr("_value", rank), "ranks")
+            lookup = stage(with_running_count(own, "_value").selectExpr("_value", rank), "ranks")
             rows = attach(keyed, lookup, ["_value"], key_counts=counts.where(f"_column = {i}"))
     return rows.drop("_value")
 
@@ -124,45 +138,26 @@ def with_estimated_percentile_ranks(
     quantiles rather than among all values; a heavily tied value fills as many of them as it should.
     """
     inputs = {name: f"_{name}_value" for name in ranked}
-    rows = rows.withColumns({inputs[name]: value.cast("double") + 0.0 for name, value in ranked.items()})
+    # Adding zero turns -0.0 into 0.0, which the binary search below would tell apart.
+    rows = rows.withColumns({inputs[name]: value + 0.0 for name, value in ranked.items()})
     n_points = math.ceil(100 / max_error)
     ps = [(i + 0.5) / n_points for i in range(n_points)]
-    sketches = rows.agg(
-        *[
-            F.struct(F.count(column), estimated_quantiles(column, ps, max_error / 400)).alias(name)
-            for name, column in inputs.items()
-        ]
-    ).first()
+    sketches = estimated_quantiles(rows, list(inputs.values()), ps, max_error / 400).first()
 
     for name, column in inputs.items():
-        n_values, points = sketches[name]
-        if not n_values:
+        if not sketches[column].n_values:
             rows = rows.withColumn(name, double(None))
             continue
-        edges, steps = _rank_steps(points, n_values)
-        step_of_value = Bucketizer(splits=edges, inputCol=column, outputCol="_step")
+        edges, steps = _rank_steps(sketches[column].at, sketches[column].n_values)
         ranks = ", ".join(f"{step!r}D" for step in steps)
-        rows = step_of_value.transform(rows)
-        rows = rows.withColumn(name, F.expr(f"get(array({ranks}), int(_step))")).drop("_step")
+        rows = Bucketizer(splits=edges, inputCol=column, outputCol=name).transform(rows)
+        rows = rows.withColumn(name, F.expr(f"get(array({ranks}), int(`{name}`))"))
     return rows.drop(*inputs.values())
 
 
-def _running_count(within: str) -> str:
-    return f"sum(n_rows) OVER (PARTITION BY {within} ORDER BY _value ROWS UNBOUNDED PRECEDING)"
-
-
-def _running_count_in_blocks(counts: DataFrame) -> DataFrame:
-    """Add ``_through``, the rows up to and including each value, to the counts of many values."""
-    ranged = counts.repartitionByRange("_value").withColumn("_block", F.spark_partition_id())
-    blocks = stage(ranged, "blocks")
-    # One row per shuffle partition.
-    offsets = (
-        blocks.groupBy("_block")
-        .agg(F.sum("n_rows").alias("_n"))
-        .selectExpr("_block", "sum(_n) OVER (ORDER BY _block) - _n AS _before")
-    )
-    through = f"_before + {_running_count('_block')} AS _through"
-    return blocks.join(F.broadcast(offsets), "_block").selectExpr("_value", "n_rows", through)
+def _running_count(within: Sequence[str], value: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("n_rows").over(so_far)
 
 
 def _rank_steps(points: Sequence[float], n_values: int) -> tuple[list[float], list[float]]:

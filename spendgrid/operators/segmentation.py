@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.functions.draws import Draws
-from spendgrid.functions.numbers import bounded_mean, double, zscore
+from spendgrid.functions.moments import bounded_mean, constant, zscore
+from spendgrid.functions.numbers import double
 from spendgrid.functions.quadrants import (
     AXES,
     DRIVER_COLUMNS,
@@ -17,7 +18,7 @@ from spendgrid.functions.quadrants import (
     quadrant_of,
 )
 from spendgrid.operators.joins import attach
-from spendgrid.operators.quantiles import Quantile, aggregate_quantiles
+from spendgrid.operators.quantiles import Quantile, aggregate_quantiles, medians
 from spendgrid.operators.ranking import with_estimated_percentile_ranks, with_percentile_ranks
 from spendgrid.schema import LABEL
 from spendgrid.sources.output import Output
@@ -53,10 +54,9 @@ class Scale:
             {name: moments[f"_deviation_{name}"] for name in columns},
         )
 
-    def zscore(self, name: str, value: Column | None = None) -> Column:
-        """The z-score of column ``name``, or of another ``value`` on that column's scale."""
-        value = F.col(name) if value is None else value
-        return zscore(value, double(self.means[name]), double(self.deviations[name]))
+    def zscore(self, name: str, value: str | None = None) -> str:
+        """SQL for the z-score of column ``name``, or of another ``value`` on the same scale."""
+        return zscore(value or name, constant(self.means[name]), constant(self.deviations[name]))
 
     def score(self, items: DataFrame) -> DataFrame:
         """Add ``risk_score`` and ``impact_score``; a null driver makes its score null."""
@@ -75,7 +75,7 @@ class Segmentation:
     def fit(cls, items: DataFrame, rank_error: float | None = None) -> "Segmentation":
         """Divide each axis at the median score, which is exact unless ``rank_error`` is given."""
         scale = Scale.fit(items)
-        return cls(scale, *_medians(scale.score(items), SCORES, rank_error=rank_error).first())
+        return cls(scale, *medians(scale.score(items), SCORES, rank_error).values())
 
     @classmethod
     def load(cls, folder: Output) -> "Segmentation":
@@ -122,9 +122,10 @@ def segment_within(items: DataFrame, group: str) -> DataFrame:
     moments = stage_summary(items.groupBy(group).agg(*_moments(DRIVER_COLUMNS)), "group-moments")
     scored = _with_scores(
         attach(items, moments, [group]),
-        lambda name: zscore(F.col(name), F.col(f"_mean_{name}"), F.col(f"_deviation_{name}")),
+        lambda name: zscore(name, f"_mean_{name}", f"_deviation_{name}"),
     ).select(*items.columns, *SCORES)
-    cuts = stage_summary(_medians(scored, SCORES, [group]), "group-cuts")
+    wanted = {f"_median_{score}": Quantile(score) for score in SCORES}
+    cuts = stage_summary(aggregate_quantiles(scored, wanted, [group]), "group-cuts")
     quadrant = quadrant_of(*[F.col(score) > F.col(f"_median_{score}") for score in SCORES])
     return attach(scored, cuts, [group]).withColumn(LABEL, quadrant).drop(*cuts.columns[1:])
 
@@ -137,8 +138,7 @@ def label_with_judgment(items: DataFrame, draws: Draws, noise: float = JUDGMENT_
     """
     noisy = {f"noisy_{axis}": F.col(f"{axis}_score") + noise * draws.normal(axis) for axis in AXES}
     scored = Scale.fit(items).score(items).withColumns(noisy)
-    cuts = _medians(scored, list(noisy)).first()
-    is_high = [F.col(name) > double(cut) for name, cut in zip(noisy, cuts, strict=True)]
+    is_high = [F.col(name) > double(cut) for name, cut in medians(scored, list(noisy)).items()]
     return scored.withColumn(LABEL, quadrant_of(*is_high))
 
 
@@ -147,7 +147,7 @@ def with_driver_ranks(items: DataFrame, max_error: float | None = None) -> DataF
 
     Ranks are exact unless ``max_error``, in percentile points, allows an estimate.
     """
-    ranked = {_rank_name(driver): _oriented(driver, F.col(driver.column)) for driver in DRIVERS}
+    ranked = {_rank_name(driver): F.expr(driver.oriented(driver.column)) for driver in DRIVERS}
     if max_error is None:
         return with_percentile_ranks(items, ranked)
     return with_estimated_percentile_ranks(items, ranked, max_error)
@@ -158,10 +158,7 @@ def with_chart_coordinates(items: DataFrame, max_error: float | None = None) ->
 
     Unlike the scores they run from 0 to 100, and a long tail of spend does not stretch them.
     """
-    proxies = [
-        axis_position(axis, lambda driver: F.col(_rank_name(driver))).alias(name)
-        for axis, name in zip(AXES, PROXIES, strict=True)
-    ]
+    proxies = [axis_position(axis, _rank_name).alias(f"{axis}_proxy") for axis in AXES]
     return with_driver_ranks(items, max_error).select(*items.columns, *proxies)
 
 
@@ -179,24 +176,13 @@ def _rank_name(driver: Driver) -> str:
     return f"rank_{driver.short_name}"
 
 
-def _oriented(driver: Driver, value: Column) -> Column:
-    return -value if driver.inverted else value
-
-
 def _moments(columns: Sequence[str]) -> list[Column]:
-    means = [bounded_mean(name).alias(f"_mean_{name}") for name in columns]
+    means = [F.expr(f"{bounded_mean(name)} AS _mean_{name}") for name in columns]
     return means + [F.expr(f"stddev_samp({name}) AS _deviation_{name}") for name in columns]
 
 
-def _with_scores(items: DataFrame, zscore_of: Callable[[str], Column]) -> DataFrame:
-    def scaled(driver: Driver) -> Column:
-        return _oriented(driver, zscore_of(driver.column))
+def _with_scores(items: DataFrame, zscore_of: Callable[[str], str]) -> DataFrame:
+    def scaled(driver: Driver) -> str:
+        return driver.oriented(zscore_of(driver.column))
 
     return items.withColumns({f"{axis}_score": axis_position(axis, scaled) for axis in AXES})
-
-
-def _medians(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float | None = None
-) -> DataFrame:
-    wanted = {f"_median_{name}": Quantile(name) for name in columns}
-    return aggregate_quantiles(rows.select(*by, *columns), wanted, by, rank_error=rank_error)

@@ -29,7 +29,7 @@ def class_sizes(rows: DataFrame, label: str = LABEL) -> dict[Hashable, int]:
 
 
 def proportional_quotas(sizes: Mapping[Hashable, int], share: Fraction) -> dict[Hashable, Quota]:
-    """Share ``ceil(share * n)`` places among classes by largest remainder, ties to the first name."""
+    """Divide ``ceil(share * n)`` places by largest remainder; a tie goes to the first class."""
     n_rows = sum(sizes.values())
     places = math.ceil(share * n_rows)
     whole = {name: places * size // n_rows for name, size in sizes.items()}
@@ -64,7 +64,9 @@ def with_split(
     )
 
 
-def stratified_subset(rows: DataFrame, draws: Draws, share: Fraction, label: str = LABEL) -> DataFrame:
+def stratified_subset(
+    rows: DataFrame, draws: Draws, share: Fraction, label: str = LABEL
+) -> DataFrame:
     """A random ``share`` of each class, rounded up. A larger share includes every smaller one."""
     if share == 1:
         return rows

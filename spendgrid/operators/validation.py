@@ -31,8 +31,11 @@ VALID_RANGES = {
     "switching_cost_score": "BETWEEN 1 AND 10",
 }
 
+# The columns that nothing can be filled in for.
+MANDATORY_COLUMNS = ("item_id", "single_source_flag", LABEL)
+
 ITEM_RULES = (
-    *[Rule("missing", name, f"{name} IS NULL") for name in ("item_id", "single_source_flag", LABEL)],
+    *[Rule("missing", name, f"{name} IS NULL") for name in MANDATORY_COLUMNS],
     Rule("unknown_label", LABEL, f"{LABEL} NOT IN {QUADRANTS}"),
     *[Rule("out_of_range", name, f"NOT ({name} {valid})") for name, valid in VALID_RANGES.items()],
 )

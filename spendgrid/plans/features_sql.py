@@ -3,7 +3,12 @@
 from spendgrid.plans.common_sql import CLEAN, CLEAN_UPDATES, each
 from spendgrid.schema import MEASURES
 
-_ENCODED = {"category": "cat", "region": "region", "contract_type": "contract", "bucket": "leadtime"}
+_ENCODED = {
+    "category": "cat",
+    "region": "region",
+    "contract_type": "contract",
+    "bucket": "leadtime",
+}
 _NUMERIC = [
     *MEASURES,
     "spend_per_supplier",

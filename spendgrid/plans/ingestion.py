@@ -29,7 +29,9 @@ def read_extract_csv(spark: SparkSession, source: Source, output: str | None = N
         return out.write_table("records", accepted_records(parsed))
 
 
-def quarantine_bad_lines(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """List the lines that cannot be loaded, with place and reason, for their sender to correct.
 
     Writes ``rejected_lines.parquet``.

@@ -89,9 +89,8 @@ def quadrant_migration(spark: SparkSession, source: Source) -> DataFrame:
         spark, [lambda: CleaningStatistics.fit(stored), lambda: Segmentation.fit(stored)]
     )
     drivers = F.struct(*DRIVER_COLUMNS)
-    before = matrix.apply(stored).select(
-        "item_id", F.coalesce(LABEL, F.lit(UNSCORED)).alias("from_quadrant"), drivers.alias("stored")
-    )
+    from_quadrant = F.coalesce(LABEL, F.lit(UNSCORED)).alias("from_quadrant")
+    before = matrix.apply(stored).select("item_id", from_quadrant, drivers.alias("stored"))
     latest = latest_updates(updates.select("item_id", *CHANGE_ORDER, *DRIVER_COLUMNS))
     changed = statistics.clean(latest).select("item_id", drivers.alias("changed"))
     merged = (

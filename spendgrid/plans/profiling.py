@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.operators import profiling
+from spendgrid.operators import profiling, sketches
 from spendgrid.operators.cleaning import standardize_text
 from spendgrid.operators.merging import distinct_updates
-from spendgrid.operators.quantiles import DEFAULT_RANK_ERROR
 from spendgrid.operators.segmentation import Scale
 from spendgrid.operators.validation import validate
 from spendgrid.schema import CATEGORICALS, LABEL, MEASURES
@@ -66,15 +65,16 @@ def measure_drift(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the number of distinct values in each column of the extract, in one scan."""
-    return profiling.estimated_distinct_counts(read_table(spark, source, "raw_extract").drop("row_id"))
+    rows = read_table(spark, source, "raw_extract")
+    return sketches.estimated_distinct_counts(rows.drop("row_id"))
 
 
 def approx_measure_quartiles(
-    spark: SparkSession, source: Source, rank_error: float = DEFAULT_RANK_ERROR
+    spark: SparkSession, source: Source, rank_error: float = sketches.DEFAULT_RANK_ERROR
 ) -> DataFrame:
     """Estimate the quartiles of every measure in every category of the extract, in one scan."""
     rows = standardize_text(read_table(spark, source, "raw_extract"), ["category"])
-    return profiling.estimated_quartiles(rows, "category", MEASURES, rank_error)
+    return sketches.estimated_quartiles(rows, "category", MEASURES, rank_error)
 
 
 def approx_frequent_suppliers(
@@ -82,4 +82,4 @@ def approx_frequent_suppliers(
 ) -> DataFrame:
     """Find the suppliers behind at least ``min_share`` of the extract without counting the rest."""
     rows = standardize_text(read_table(spark, source, "raw_extract"), ["supplier_name"])
-    return profiling.estimated_frequent_values(rows, "supplier_name", min_share, count_error)
+    return sketches.estimated_frequent_values(rows, "supplier_name", min_share, count_error)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from spendgrid.functions.draws import DEFAULT_SEED, Draws
 from spendgrid.functions.numbers import double
 from spendgrid.functions.quadrants import DRIVER_COLUMNS, DRIVERS
-from spendgrid.operators.quantiles import DEFAULT_RANK_ERROR
 from spendgrid.operators.segmentation import (
     JUDGMENT_NOISE,
     PROXIES,
@@ -18,6 +17,7 @@ from spendgrid.operators.segmentation import (
     with_chart_coordinates,
     with_driver_ranks,
 )
+from spendgrid.operators.sketches import DEFAULT_RANK_ERROR
 from spendgrid.schema import LABEL
 from spendgrid.sources.output import job_output
 from spendgrid.sources.tables import Source, read_table
@@ -34,7 +34,8 @@ def segment_items(spark: SparkSession, source: Source, output: str | None = None
         matrix.save(out)
         placed = matrix.apply(items).select("item_id", *SCORES, LABEL)
         segmented = out.write_table("segmented_items", placed)
-        out.write_table("quadrant_counts", segmented.groupBy(LABEL).agg(F.count("*").alias("n_items")))
+        counts = segmented.groupBy(LABEL).agg(F.count("*").alias("n_items"))
+        out.write_table("quadrant_counts", counts)
     return segmented
 
 
@@ -44,8 +45,8 @@ def approx_segment_items(
     """Divide the portfolio at estimated medians; only items next to a line can land differently."""
     items = read_table(spark, source, "item_master")
     matrix = Segmentation.fit(items, rank_error)
-    cuts = [double(matrix.risk_cut).alias("risk_cut"), double(matrix.impact_cut).alias("impact_cut")]
-    return matrix.apply(items).select("item_id", *SCORES, *cuts, LABEL)
+    cuts = {"risk_cut": double(matrix.risk_cut), "impact_cut": double(matrix.impact_cut)}
+    return matrix.apply(items).withColumns(cuts).select("item_id", *SCORES, *cuts, LABEL)
 
 
 def segment_within_category(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +55,9 @@ def segment_within_category(spark: SparkSession, source: Source) -> DataFrame:
     return segment_within(items, "category").drop(*DRIVER_COLUMNS)
 
 
-def borderline_items(spark: SparkSession, source: Source, margin: float = JUDGMENT_NOISE) -> DataFrame:
+def borderline_items(
+    spark: SparkSession, source: Source, margin: float = JUDGMENT_NOISE
+) -> DataFrame:
     """Find the items so near a dividing line that an analyst might place them across it."""
     items = read_table(spark, source, "item_master").select("item_id", *DRIVER_COLUMNS)
     return Segmentation.fit(items).borderline(items, margin).drop(*DRIVER_COLUMNS)
@@ -72,8 +75,8 @@ def standardize_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """Express the eight risk and impact drivers of every raw row as z-scores."""
     raw = read_table(spark, source, "raw_extract")
     scale = Scale.fit(raw)
-    zscores = [scale.zscore(driver.column).alias(f"z_{driver.short_name}") for driver in DRIVERS]
-    return raw.select("row_id", *zscores)
+    zscores = [f"{scale.zscore(driver.column)} AS z_{driver.short_name}" for driver in DRIVERS]
+    return raw.selectExpr("row_id", *zscores)
 
 
 def percentile_ranks(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,7 +85,9 @@ def percentile_ranks(spark: SparkSession, source: Source) -> DataFrame:
     return with_driver_ranks(raw).drop(*DRIVER_COLUMNS)
 
 
-def approx_matrix_coordinates(spark: SparkSession, source: Source, max_error: float = 0.5) -> DataFrame:
+def approx_matrix_coordinates(
+    spark: SparkSession, source: Source, max_error: float = 0.5
+) -> DataFrame:
     """Give the whole portfolio chart coordinates within ``max_error`` points, without a shuffle."""
     items = read_table(spark, source, "item_master").select("item_id", *DRIVER_COLUMNS)
     return with_chart_coordinates(items, max_error).select("item_id", *PROXIES)

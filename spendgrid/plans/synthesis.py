@@ -8,7 +8,7 @@ from spendgrid.operators.synthesis import invent_attributes, invent_items, make_
 from spendgrid.schema import LABEL
 from spendgrid.session import concurrently
 from spendgrid.sources.output import Output, job_output
-from spendgrid.sources.tables import Source, read_table
+from spendgrid.sources.tables import Source, read_table, spread
 
 
 def make_dirty_extract(
@@ -40,7 +40,7 @@ def synthesize_portfolio(
     them. Writes ``synthetic_items.parquet``.
     """
     with job_output(spark, output) as out:
-        items = invent_attributes(read_table(spark, source, "item_master"), seed)
+        items = invent_attributes(spread(read_table(spark, source, "item_master")), seed)
         return out.write_table("synthetic_items", items)
 
 

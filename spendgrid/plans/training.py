@@ -22,7 +22,7 @@ from spendgrid.schema import LABEL, SPEND
 from spendgrid.session import concurrently
 from spendgrid.sources.output import Output, job_output
 from spendgrid.sources.scratch import stage
-from spendgrid.sources.tables import Source, read_table, small_table
+from spendgrid.sources.tables import Source, has_table, read_table, small_table
 
 # A label that a forest contradicts is suspect if the forest gives it less than this probability.
 SUSPECT_PROBABILITY = 0.1
@@ -43,7 +43,9 @@ SUMMARY_TYPES = {
 }
 
 
-def train_baseline_forest(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_baseline_forest(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Fit the untuned forest on the training side, and predict every labelled item with it."""
     examples = split_portfolio(spark, source, seed)
     model = QuadrantModel.fit(examples.where("split = 'train'"), UNTUNED, balanced=False, seed=seed)
@@ -58,7 +60,7 @@ def grid_search_forest(
 
     Writes ``cv_results.csv``, best first, with fit and score times.
     """
-    candidates = search.read_candidates(read_table(spark, source, "grid_candidates"))
+    candidates = read_grid(spark, source)
     training = split_portfolio(spark, source, seed).where("split = 'train'")
     with job_output(spark, output) as out:
         results = _search_and_report(training, candidates, out, seed)
@@ -66,8 +68,8 @@ def grid_search_forest(
 
 
 def halving_search(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Pick among ``grid_candidates`` at a fraction of the full search's cost, by dropping losers."""
-    candidates = search.read_candidates(read_table(spark, source, "grid_candidates"))
+    """Pick among ``grid_candidates`` more cheaply than the full search, by dropping losers."""
+    candidates = read_grid(spark, source)
     training = split_portfolio(spark, source, seed).where("split = 'train'")
     return search.halving_search(training, candidates, seed)
 
@@ -80,7 +82,7 @@ def train_and_tune(
     Writes ``train.parquet``, ``test.parquet``, ``cv_results.csv``, the tuned ``model`` and
     ``training_summary.json``.
     """
-    candidates = search.read_candidates(read_table(spark, source, "grid_candidates"))
+    candidates = read_grid(spark, source)
     examples = split_portfolio(spark, source, seed)
     with job_output(spark, output) as out:
         train, test = write_sides(examples.rows, out)
@@ -139,25 +141,29 @@ def score_new_items(
         if model is None:
             save_scoring_model(items, out.subfolder("model"))
         scorer = QuadrantModel.load(Output(spark, model or out.path("model")))
-        predicted = scorer.predict_raw(latest.join(items, "item_id", "left_anti"), ["item_id", "update_id"])
+        new_items = latest.join(items, "item_id", "left_anti")
+        predicted = scorer.predict_raw(new_items, ["item_id", "update_id"])
         columns = ["item_id", "update_id", "predicted_quadrant", "confidence"]
         return out.write_table("predictions", predicted.select(*columns))
 
 
-def out_of_fold_label_check(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Find labels that are probably slips, by predicting each item with a forest that never saw it."""
+def out_of_fold_label_check(
+    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Find labels that are probably slips: predict each item with a forest that never saw it."""
     examples = labelled_examples(read_table(spark, source, "item_master"))
     folds = examples.with_rows(with_folds(examples.rows, ["item_id"]))
 
     def predict_fold(fold: int) -> DataFrame:
-        model = QuadrantModel.fit(folds.where(f"fold != {fold}"), seed=seed, concurrent_fits=N_FOLDS)
-        predicted = model.predict_features(folds.rows.where(f"fold = {fold}")).selectExpr(
-            "item_id", LABEL, "fold", "predicted_quadrant", "probabilities[target] AS label_probability"
-        )
-        return stage(predicted, "fold-predictions")
+        others = folds.where(f"fold != {fold}")
+        model = QuadrantModel.fit(others, seed=seed, concurrent_fits=N_FOLDS)
+        predicted = model.predict_features(folds.rows.where(f"fold = {fold}"))
+        verdict = ["predicted_quadrant", "probabilities[target] AS label_probability"]
+        return stage(predicted.selectExpr("item_id", LABEL, "fold", *verdict), "fold-predictions")
 
     predictions = concurrently(spark, [partial(predict_fold, fold) for fold in range(N_FOLDS)])
-    suspect = F.expr(f"predicted_quadrant != {LABEL} AND label_probability < {SUSPECT_PROBABILITY}D")
+    is_contradicted = F.col("predicted_quadrant") != F.col(LABEL)
+    suspect = is_contradicted & (F.col("label_probability") < SUSPECT_PROBABILITY)
     return reduce(DataFrame.union, predictions).withColumn("suspect", suspect)
 
 
@@ -176,7 +182,8 @@ def train_without_leakage(
 
         statistics = CleaningStatistics.fit(rows.where("split = 'train'"))
         clean = statistics.repair(rows)
-        model = QuadrantModel.fit(labelled_examples(clean.where("split = 'train'"), "row_id"), seed=seed)
+        examples = labelled_examples(clean.where("split = 'train'"), "row_id")
+        model = QuadrantModel.fit(examples, seed=seed)
         model.cleaning_with(statistics).save(out.subfolder("model"))
 
         shown = [SPEND, "geopolitical_risk_index", "region", "predicted_quadrant"]
@@ -184,6 +191,13 @@ def train_without_leakage(
         return out.write_table("predictions", predicted.select(*keep, *shown))
 
 
+def read_grid(spark: SparkSession, source: Source) -> search.Candidates:
+    """The settings in ``grid_candidates``, or the standard ones if there is no such table."""
+    if not has_table(spark, source, "grid_candidates"):
+        return search.STANDARD_GRID
+    return search.read_candidates(read_table(spark, source, "grid_candidates"))
+
+
 def labelled_examples(items: DataFrame, key: str = "item_id") -> Examples:
     """The features of the labelled ones among clean items, with a vocabulary fitted on them all."""
     vocabulary = Vocabulary.fit(items)
@@ -202,7 +216,10 @@ def save_scoring_model(items: DataFrame, folder: Output) -> None:
     """Fit a model on all labelled items and save it with the statistics for cleaning raw rows."""
     model, statistics = concurrently(
         folder.spark,
-        [lambda: QuadrantModel.fit(labelled_examples(items)), lambda: CleaningStatistics.fit(items)],
+        [
+            lambda: QuadrantModel.fit(labelled_examples(items)),
+            lambda: CleaningStatistics.fit(items),
+        ],
     )
     model.cleaning_with(statistics).save(folder)
 
@@ -222,11 +239,13 @@ def tune(
     winner = candidates[best.candidate_id]
 
     def fit_and_test(settings: ForestSettings, is_tuned: bool) -> Row:
-        model = QuadrantModel.fit(training, settings, balanced=is_tuned, seed=seed, concurrent_fits=2)
+        model = QuadrantModel.fit(
+            training, settings, balanced=is_tuned, seed=seed, concurrent_fits=2
+        )
         if is_tuned:
             model.cleaning_with(statistics).save(out.subfolder("model"))
-        f1 = macro_f1(len(training.vocabulary.classes))
-        return model.predict_features(test).agg(accuracy().alias("accuracy"), f1.alias("f1")).first()
+        f1 = macro_f1(len(training.vocabulary.classes)).alias("f1")
+        return model.predict_features(test).agg(accuracy().alias("accuracy"), f1).first()
 
     baseline, tuned = concurrently(
         out.spark, [partial(fit_and_test, UNTUNED, False), partial(fit_and_test, winner, True)]

@@ -84,8 +84,3 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` was completed, as opposed to absent or left by a run that stopped."""
     return exists(spark, f"{folder}/{_FINISHED_MARKER}")
-
-
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the completed folders directly inside ``folder``."""
-    return [name for name in list_names(spark, folder) if is_finished(spark, f"{folder}/{name}")]

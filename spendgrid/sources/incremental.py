@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendgrid.operators.duplicates import keep_last
 from spendgrid.operators.joins import join_null_safe
 from spendgrid.schema import ddl
-from spendgrid.sources.files import finished_subfolders, is_finished, list_names, mark_finished
+from spendgrid.sources.files import is_finished, list_names, mark_finished
 from spendgrid.sources.tables import small_table
 
 
@@ -27,23 +27,26 @@ class BatchLog:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, unless an earlier attempt already has."""
-        path = f"{self.folder}/batch={batch}"
         writer = rows.select(*self.types).write.mode("overwrite")
-        if is_finished(self.spark, path):
+        if self._is_finished(batch):
             # A stateful stream saves its state only if the replayed batch is computed in full.
             writer.format("noop").save()
         else:
-            writer.parquet(path)
-            mark_finished(self.spark, path)
+            writer.parquet(self._path(batch))
+            mark_finished(self.spark, self._path(batch))
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        return sorted(_number(name) for name in finished_subfolders(self.spark, self.folder))
+    def batches(self, since: int = 0) -> list[int]:
+        """The numbers of the finished batches from ``since`` on, in order."""
+        return [batch for batch in self._begun() if batch >= since and self._is_finished(batch)]
+
+    def newest(self, before: int | None = None) -> int | None:
+        """The number of the last finished batch, if there is one."""
+        earlier = [batch for batch in self._begun() if before is None or batch < before]
+        return next(filter(self._is_finished, reversed(earlier)), None)
 
     def next_batch(self) -> int:
         """A number above those of all batches begun so far, finished or not."""
-        begun = [name for name in list_names(self.spark, self.folder) if name.startswith("batch=")]
-        return max(map(_number, begun), default=-1) + 1
+        return max(self._begun(), default=-1) + 1
 
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all finished ones, with their ``batch``."""
@@ -52,12 +55,22 @@ class BatchLog:
         if not chosen:
             return small_table(self.spark, [], types)
         reader = self.spark.read.schema(ddl(types)).option("basePath", self.folder)
-        return reader.parquet(*[f"{self.folder}/batch={batch}" for batch in chosen])
+        return reader.parquet(*map(self._path, chosen))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest batch, for logs in which each batch is a whole new edition of a report."""
-        earlier = [batch for batch in self.batches() if before is None or batch < before]
-        return self.read(earlier[-1:]).drop("batch")
+        newest = self.newest(before)
+        return self.read([] if newest is None else [newest]).drop("batch")
+
+    def _path(self, batch: int) -> str:
+        return f"{self.folder}/batch={batch}"
+
+    def _begun(self) -> list[int]:
+        names = (name.partition("=") for name in list_names(self.spark, self.folder))
+        return sorted(int(number) for prefix, _, number in names if prefix == "batch")
+
+    def _is_finished(self, batch: int) -> bool:
+        return is_finished(self.spark, self._path(batch))
 
 
 @dataclass(frozen=True)
@@ -65,8 +78,8 @@ class KeyedTable:
     """A table with one row per key, kept as a snapshot plus the changes made since.
 
     An upsert writes only the changed rows, so its cost does not grow with the table. After
-    ``max_pending`` upserts they are folded into a new snapshot. Superseded folders are left in place
-    for readers that still use them.
+    ``max_pending`` upserts they are folded into a new snapshot. Superseded folders are left in
+    place for readers that still use them.
     """
 
     spark: SparkSession
@@ -86,29 +99,25 @@ class KeyedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a new table its first content; do nothing if the table exists."""
-        if not self._snapshots.batches() and not self._changes.batches():
+        if self._snapshots.newest() is None and self._changes.newest() is None:
             self._snapshots.append(0, rows)
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
-        """Insert or replace ``rows``, one per key; those that meet ``remove_if`` leave the table."""
+        """Insert or replace ``rows``, one per key; those that meet ``remove_if`` are removed."""
         batch = self._changes.next_batch()
         removed = F.lit(False) if remove_if is None else remove_if
         self._changes.append(batch, rows.withColumn("removed", removed))
-        if batch + 1 - max(self._snapshots.batches(), default=0) >= self.max_pending:
+        if batch + 1 - (self._snapshots.newest() or 0) >= self.max_pending:
             self._snapshots.append(batch + 1, self.read())
 
     def read(self) -> DataFrame:
         """The current content."""
-        newest = self._snapshots.batches()[-1:]
-        pending = [batch for batch in self._changes.batches() if batch >= max(newest, default=0)]
-        snapshot = self._snapshots.read(newest).drop("batch")
+        newest = self._snapshots.newest()
+        snapshot = self._snapshots.read([] if newest is None else [newest]).drop("batch")
+        pending = self._changes.batches(since=newest or 0)
         if not pending:
             return snapshot
         changes = self._changes.read(pending)
         latest = keep_last(changes, [self.key], ["batch"]) if len(pending) > 1 else changes
         untouched = join_null_safe(snapshot, changes.select(self.key), [self.key], "left_anti")
         return untouched.unionByName(latest.where("NOT removed").select(*self.types))
-
-
-def _number(folder_name: str) -> int:
-    return int(folder_name.removeprefix("batch="))

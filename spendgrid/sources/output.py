@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -20,6 +20,7 @@ class Output:
 
     spark: SparkSession
     folder: str
+    is_scratch: bool = False
 
     def path(self, name: str) -> str:
         """The location of the entry ``name``."""
@@ -27,7 +28,7 @@ class Output:
 
     def subfolder(self, name: str) -> "Output":
         """The folder ``name`` inside this one."""
-        return Output(self.spark, self.path(name))
+        return replace(self, folder=self.path(name))
 
     def once(self, name: str, fill: Callable[["Output"], object]) -> "Output":
         """The folder ``name``, which ``fill`` writes unless an earlier run has completed it."""
@@ -45,7 +46,8 @@ class Output:
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several tables at the same time and return their scans in the order given."""
-        return concurrently(self.spark, [partial(self.write_table, *each) for each in tables.items()])
+        writes = [partial(self.write_table, name, rows) for name, rows in tables.items()]
+        return concurrently(self.spark, writes)
 
     def read_table(self, name: str) -> DataFrame:
         """Scan ``<name>.parquet``."""
@@ -73,6 +75,6 @@ def job_output(spark: SparkSession, folder: str | None) -> Iterator[Output]:
     The job's intermediate tables are freed when the block ends, so what it returns has to be read
     from the output folder or from the inputs.
     """
-    output = Output(spark, str(folder).rstrip("/") if folder else scratch_path(spark, "output"))
+    output = Output(spark, folder or scratch_path(spark, "output"), is_scratch=not folder)
     with scratch_scope(spark):
         yield output

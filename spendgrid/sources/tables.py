@@ -22,16 +22,21 @@ _MIN_BYTES_PER_TASK = 200_000
 
 def tables_in(spark: SparkSession, folder: str, names: Iterable[str] = TABLES) -> dict[str, str]:
     """The locations of those of the named tables that ``folder`` holds. Parquet wins over CSV."""
-    candidates = [(name, f"{folder}/{name}.{kind}") for name in names for kind in ("csv", "parquet")]
-    return {name: path for name, path in candidates if exists(spark, path)}
+    places = [(name, f"{folder}/{name}.{kind}") for name in names for kind in ("csv", "parquet")]
+    return {name: path for name, path in places if exists(spark, path)}
+
+
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether ``source`` offers the table ``name``."""
+    return name in _locations(spark, source, name)
 
 
 def table_path(spark: SparkSession, source: Source, name: str) -> str:
     """Where ``source`` keeps the table ``name``."""
-    locations = source if isinstance(source, Mapping) else tables_in(spark, source, [name])
-    if name not in locations or not exists(spark, locations[name]):
+    path = _locations(spark, source, name).get(name)
+    if path is None or not exists(spark, path):
         raise FileNotFoundError(f"found no table {name} in {source}")
-    return locations[name]
+    return path
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
@@ -65,7 +70,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of table ``name``, in order. Spark sorts NaN last, so it becomes null."""
+    """The declared columns of table ``name``. NaN, which Spark takes for huge, becomes null."""
     types = TABLES[name]
     check_schema(rows, types, name)
     return rows.selectExpr(
@@ -76,8 +81,14 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]
+) -> DataFrame:
     """A DataFrame of a few fitted values. Passing them as Arrow starts no Python workers."""
     schema = StructType.fromDDL(ddl(types))
     records = [dict(zip(types, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _locations(spark: SparkSession, source: Source, name: str) -> Mapping[str, str]:
+    return source if isinstance(source, Mapping) else tables_in(spark, source, [name])

@@ -19,6 +19,7 @@ from spendgrid.sources.tables import Source, conform, holds_csv, read_table, spr
 # A backlog is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
+_MIN_ROWS_PER_FILE = 2_000
 
 # No job forgets a key with time, so state has to live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -29,7 +30,9 @@ STATE_SETTINGS = {
 }
 
 
-def open_feed(source: Source, name: str, out: Output, files_per_batch: int | None = None) -> DataFrame:
+def open_feed(
+    source: Source, name: str, out: Output, files_per_batch: int | None = None
+) -> DataFrame:
     """The table ``name`` as a stream, checked against its declared schema and with NaN as null.
 
     A folder of Parquet files is followed where it lies. A single file or a CSV table is a finished
@@ -37,7 +40,7 @@ def open_feed(source: Source, name: str, out: Output, files_per_batch: int | Non
     """
     spark = out.spark
     path = table_path(spark, source, name)
-    if holds_csv(spark, path) or not is_folder(spark, path):
+    if _is_backlog(path, out):
         backlog = out.once("backlog", lambda to: _cut_up(read_table(spark, source, name), name, to))
         path = backlog.path(f"{name}.parquet")
     arrived = spark.read.parquet(path)
@@ -48,7 +51,7 @@ def open_feed(source: Source, name: str, out: Output, files_per_batch: int | Non
 
 def default_files_per_batch(arrived: DataFrame) -> int:
     """A batch size for a stream over the files of the scan ``arrived``."""
-    n_files = len(arrived._jdf.inputFiles())
+    n_files = _count_files(arrived)
     even, largest_allowed = math.ceil(n_files / MIN_BATCHES), (n_files - 1) // (MIN_BATCHES - 1)
     return max(min(even, largest_allowed, MAX_FILES_PER_BATCH), 1)
 
@@ -102,7 +105,7 @@ def run_stream(
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session has not chosen itself. A stream copies them at start."""
+    """Apply those settings that the session has not chosen. A stream copies them when it starts."""
     added = [key for key in settings if spark.conf.get(key, None) is None]
     for key in added:
         spark.conf.set(key, settings[key])
@@ -113,7 +116,22 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _is_backlog(path: str, out: Output) -> bool:
+    """Whether no files can be added to the table, or none that a later run would pick up."""
+    spark = out.spark
+    if holds_csv(spark, path) or not is_folder(spark, path):
+        return True
+    return out.is_scratch and _count_files(spark.read.parquet(path)) < MIN_BATCHES
+
+
+def _count_files(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
 def _cut_up(rows: DataFrame, name: str, folder: Output) -> None:
-    rows_per_file = max(math.ceil(rows.count() / MIN_BATCHES), 1)
+    """Write enough files for several batches, each of which can occupy all cores."""
+    n_rows, cores = rows.count(), folder.spark.sparkContext.defaultParallelism
+    rows_per_batch = max(math.ceil(n_rows / MIN_BATCHES), 1)
+    rows_per_file = max(math.ceil(rows_per_batch / cores), min(rows_per_batch, _MIN_ROWS_PER_FILE))
     writer = spread(rows).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     writer.parquet(folder.path(f"{name}.parquet"))

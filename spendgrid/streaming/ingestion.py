@@ -24,7 +24,10 @@ from spendgrid.streaming.feed import default_files_per_batch, open_feed, run_str
 
 
 def stream_ingest_csv(
-    spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each arriving CSV line, exactly once, to the typed table or to the quarantine.
 
@@ -60,7 +63,10 @@ def stream_ingest_csv(
 
 
 def stream_first_seen_items(
-    spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each item's earliest row, and its number of rows, current while extracts arrive.
 

@@ -16,7 +16,9 @@ from spendgrid.sources.tables import Source, read_table
 from spendgrid.streaming.feed import is_new_key, open_feed, run_stream, stamp_batch
 
 _FLAWS = ("n_late", "n_missing_id", "n_missing_measure", "n_missing_text", "n_above_fence")
-QUALITY_TYPES = {"change_day": "date", **dict.fromkeys(("n_updates", "n_repeats", *_FLAWS), "bigint")}
+_COUNTERS = ("n_updates", "n_repeats", *_FLAWS)
+
+QUALITY_TYPES = {"change_day": "date", **dict.fromkeys(_COUNTERS, "bigint")}
 
 METRIC_TYPES = {
     "model_name": "string",
@@ -30,7 +32,10 @@ METRIC_TYPES = {
 
 
 def stream_daily_quality(
-    spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count, per day of change, the feed's repeats, late rows, gaps and spend above the fence.
 
@@ -59,7 +64,10 @@ def stream_daily_quality(
 
 
 def stream_model_metrics(
-    spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow each model's accuracy and macro-F1 by day, and its accuracy to date.
 
@@ -122,14 +130,14 @@ def _quality_tallies(updates: DataFrame, fence: float | None) -> DataFrame:
 
 
 def _next_edition(previous: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The quality report after one more batch. A day's row total replaces the old; the rest adds."""
+    """The report after one more batch. A day's row total replaces the old one; the rest adds."""
     additions = tallies.selectExpr(
         "change_day",
         "if(update_id IS NULL, n_rows, 0) AS n_rows",
         "if(update_id IS NULL, 0, 1) AS n_updates",
         *[f"if(update_id IS NOT NULL AND {name}, 1, 0) AS {name}" for name in _FLAWS],
     )
-    carried = previous.selectExpr("change_day", "n_updates + n_repeats AS n_rows", "n_updates", *_FLAWS)
+    carried = previous.withColumn("n_rows", F.expr("n_updates + n_repeats")).drop("n_repeats")
     return (
         carried.unionByName(additions)
         .groupBy("change_day")

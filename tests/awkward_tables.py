@@ -13,7 +13,7 @@ NAN = float("nan")
 LABELS = ["Bottleneck", "Leverage", "Non-Critical", "Strategic"]
 
 SOUND_VALUES = {
-    "item_name": ["Bolt", 'a "6" pipe, bent', "back\\slash\\", "two\nlines", " padded\t", "予備", None],
+    "item_name": ["Bolt", 'a "6" pipe, bent', "back\\slash\\", "two\nlines", " pad\t", "予備", None],
     "category": ["Electronics", "Electronics", "It Hardware", "Café", "R&D `Lab`", "Mro", "MRO"],
     "supplier_name": ["Acme", "Acme", "O'Neil 3M", "Завод", "工業 Ltd", "Zeta, Inc."],
     "region": ["Europe", "South-West", "Río Delta"],
@@ -33,7 +33,7 @@ BAD_DOUBLES = [None, NAN, -1.0, 4700.0]
 BAD_COUNTS = [None, -1, 11]
 
 HEADER = ",".join(LABELLED_ITEM_COLUMNS)
-NUMBER_FIELDS = ["58", "58.0", "+7", "1.2e3", " 2.7 ", "-2.7", ".5", "3.", '"4"', "", "NA", '"null"']
+NUMBER_FIELDS = ["58", "58.0", "+7", "1.2e3", " 2.7 ", "-2.7", ".5", "3.", '"4"', "", "NA", '"nan"']
 BAD_NUMBER_FIELDS = ['"1,450.00"', "12 days", "1e999", "Infinity", " ", "0x10", "1d", "٣", " NA"]
 TEXT_FIELDS = ["plain", '"a, ""b"""', '""', "back\\", '"\\"', " n/a", "#N/A", "ÉCOLE", '" nan "']
 BROKEN_LINES = ["", " \t\xa0", HEADER, "END OF EXPORT", '"open,' + "1," * 14 + "x", "," * 16]
@@ -59,10 +59,12 @@ def write_awkward_tables(folder):
 
 def _item(rng, dirt):
     item = {name: rng.choice(values) for name, values in SOUND_VALUES.items()}
-    item["annual_spend_usd"] = rng.choice([-1.0, 0.0, 500.0, *[round(2 ** rng.uniform(4, 22), 2)] * 6])
+    long_tail = round(2 ** rng.uniform(4, 22), 2)
+    item["annual_spend_usd"] = rng.choice([-1.0, 0.0, 500.0, *[long_tail] * 6])
     for name, value in item.items():
         if rng.random() < dirt:
-            item[name] = rng.choice({float: BAD_DOUBLES, int: BAD_COUNTS}.get(type(value), BAD_TEXT))
+            flaws = {float: BAD_DOUBLES, int: BAD_COUNTS}.get(type(value), BAD_TEXT)
+            item[name] = rng.choice(flaws)
     return item
 
 
@@ -97,7 +99,7 @@ def _extract_lines(rng):
         "B again.csv": first,
         "b reversed.csv": first[::-1],
         "only header.csv": [HEADER],
-        "whole numbers.csv": [f"7,,x,x,x,x,1,2,3,0,{2**63},5,6,+7, 8 ,", '8,,"x"y,x,x,x' + ",1" * 10],
+        "integers.csv": [f"7,,x,x,x,x,1,2,3,0,{2**63},5,6,+7, 8 ,", '8,,"x"y,x,x,x' + ",1" * 10],
     }
     lines = [(name, text) for name, texts in files.items() for text in texts]
     rows = [{"line_id": 3 * i, "file_name": n, "line_text": t} for i, (n, t) in enumerate(lines)]

@@ -42,9 +42,11 @@ PLAIN_ITEM = {
 
 def item_records(**columns):
     """Numbered rows that are like ``PLAIN_ITEM`` except in the given columns."""
+    rows = zip(*columns.values(), strict=True)
+    changes = [dict(zip(columns, values, strict=True)) for values in rows]
     return [
-        {"row_id": i, "item_id": f"ITM-{i}", **PLAIN_ITEM, **dict(zip(columns, values, strict=True))}
-        for i, values in enumerate(zip(*columns.values(), strict=True))
+        {"row_id": i, "item_id": f"ITM-{i}", **PLAIN_ITEM, **changed}
+        for i, changed in enumerate(changes)
     ]
 
 

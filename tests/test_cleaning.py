@@ -22,7 +22,9 @@ def test_the_first_copy_survives_even_if_it_is_the_wrong_one(spark):
     assert column(keep_first_counted(rows, ["item_id"], ["row_id"]), "n_copies") == [2, 2]
 
 
-@pytest.mark.parametrize(("keep", "step"), [(keep_first, "Partial"), (keep_first_counted, "partial_")])
+@pytest.mark.parametrize(
+    ("keep", "step"), [(keep_first, "Partial"), (keep_first_counted, "partial_")]
+)
 def test_copies_are_combined_before_the_shuffle(spark, keep, step):
     plan = physical_plan(keep(items(spark, row_id=[1, 2]), ["item_id"], ["row_id"]))
     assert step in plan[plan.index("Exchange") :]
@@ -50,7 +52,8 @@ def test_fence_is_taken_after_filling(spark):
 
 def test_what_cannot_be_filled_is_reported(spark):
     gaps = [None, None]
-    extract = clean_items(items(spark, region=gaps, annual_spend_usd=gaps, single_source_flag=[1, None]))
+    rows = items(spark, region=gaps, annual_spend_usd=gaps, single_source_flag=[1, None])
+    extract = clean_items(rows)
     report = {(row.metric, row.column_name): row.value for row in extract.report().collect()}
     assert report["remaining_nulls", "*"] == 5
     assert report["fence", SPEND] is None
@@ -59,7 +62,8 @@ def test_what_cannot_be_filled_is_reported(spark):
 
 def test_a_gross_error_does_not_hide_a_smaller_one(spark):
     rows = items(spark, annual_spend_usd=[1.0, 2.0, 3.0, 4.0, 50.0, 10_000.0])
-    assert tuple(converged_spend_fences(rows, "category").first()) == ("Packaging", 6, 2, 3, 147.25, 7.75)
+    fences = converged_spend_fences(rows, "category")
+    assert fences.collect() == [("Packaging", 6, 2, 3, 147.25, 7.75)]
 
 
 def test_a_second_run_replaces_the_output_and_nothing_else(spark, tmp_path):
@@ -67,7 +71,8 @@ def test_a_second_run_replaces_the_output_and_nothing_else(spark, tmp_path):
     output.mkdir()
     (output / "notes.txt").write_text("keep me")
     for n_rows in (3, 2):
-        source = write_tables(tmp_path / f"in{n_rows}", raw_extract=item_records(row_id=range(n_rows)))
+        records = item_records(row_id=range(n_rows))
+        source = write_tables(tmp_path / f"in{n_rows}", raw_extract=records)
         cleaning.clean_extract(spark, source, str(output))
     assert len(read_rows(spark, output, "clean_items")) == 2
     assert ("raw_rows", "*", 2) in read_rows(spark, output, "quality_report")
@@ -111,7 +116,7 @@ def test_filled_items_hold_the_listed_values(spark, awkward_tables, tmp_path):
     ("damage", "complaint"),
     [
         (lambda rows: rows.drop("region"), "lacks the column.*region"),
-        (lambda rows: rows.withColumn(SPEND, rows.item_name), f"{SPEND} is string, expected double"),
+        (lambda rows: rows.withColumn(SPEND, rows.region), f"{SPEND} is string, expected double"),
     ],
 )
 def test_a_wrong_schema_is_named(spark, tmp_path, damage, complaint):

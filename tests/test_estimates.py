@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from spendgrid.operators.profiling import estimated_distinct_counts, estimated_frequent_values
+from spendgrid.operators import sketches
 from spendgrid.plans import cleaning, common_sql, profiling, segmentation
 from spendgrid.schema import CATEGORICALS, MEASURES, SPEND
 from tests.support import read_document, run_sql
@@ -14,6 +14,12 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_merges(monkeypatch):
+    """Let a handful of tasks go through both levels of merging."""
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
+
+
 def exact(table, folder, key):
     return run_sql(f"FROM {table} ORDER BY {key}", folder).to_pandas()
 
@@ -42,7 +48,8 @@ def test_quartiles_per_category(spark, tables):
 
 
 def test_cleaning_with_estimates(spark, tables, tmp_path):
-    kept, clean = exact(common_sql.KEPT, tables, "row_id"), exact(common_sql.CLEAN, tables, "row_id")
+    kept = exact(common_sql.KEPT, tables, "row_id")
+    clean = exact(common_sql.CLEAN, tables, "row_id")
     result = estimated(cleaning.approx_clean_extract(spark, tables, str(tmp_path)), "row_id")
     used = read_document(tmp_path, "cleaning_statistics")
     assert used["rank_error"] == 0.001
@@ -57,7 +64,8 @@ def test_cleaning_with_estimates(spark, tables, tmp_path):
     for name, median in used["medians"].items():
         assert_estimates_quantile(median, kept[name], 0.5)
         filled = kept[name].fillna(int(median) if name in common_sql.COUNTS else median)
-        assert result[name].tolist() == (filled.clip(upper=fence) if name == SPEND else filled).tolist()
+        expected = filled.clip(upper=fence) if name == SPEND else filled
+        assert result[name].tolist() == expected.tolist()
 
 
 def test_segmenting_at_estimated_medians(spark, tables):
@@ -89,7 +97,7 @@ def test_distinct_counts(spark, tables):
 
 def test_distinct_counts_far_beyond_the_size_of_the_sketch(spark):
     rows = spark.range(2_000_000).selectExpr("id / 7 AS many", "'' AS one", "string(NULL) AS none")
-    counts = [row.approx_distinct for row in estimated_distinct_counts(rows).collect()]
+    counts = [row.approx_distinct for row in sketches.estimated_distinct_counts(rows).collect()]
     assert counts == pytest.approx([2_000_000, 1, 0], rel=0.03)
 
 
@@ -98,7 +106,8 @@ def test_frequent_suppliers(spark, tables):
     counts, n = names.value_counts(), names.count()
     found = profiling.approx_frequent_suppliers(spark, tables).collect()
     reported = {row.supplier_name for row in found}
-    assert set(counts[counts >= 0.005 * n].index) <= reported <= set(counts[counts >= 0.004 * n].index)
+    required, allowed = (set(counts[counts >= share * n].index) for share in (0.005, 0.004))
+    assert required <= reported <= allowed
     for name, estimate, total_rows in found:
         assert (estimate, total_rows) == (pytest.approx(counts[name], abs=0.001 * n), n)
 
@@ -107,5 +116,6 @@ def test_frequent_values_in_a_tail_far_beyond_the_size_of_the_sketch(spark):
     value = """CASE WHEN id % 1000 < 333 THEN 'third' WHEN id % 1000 < 338 THEN 'just enough'
         WHEN id % 1000 < 341 THEN 'too rare' ELSE string(id) END AS value"""
     rows = spark.range(1_000_000, numPartitions=16).selectExpr(value)
-    found = estimated_frequent_values(rows, "value", 0.005, 0.001).drop("total_rows").collect()
-    assert dict(found) == pytest.approx({"third": 333_000, "just enough": 5_000}, abs=1_000)
+    found = sketches.estimated_frequent_values(rows, "value", 0.005, 0.001)
+    counts = {row.value: row.approx_rows for row in found.collect()}
+    assert counts == pytest.approx({"third": 333_000, "just enough": 5_000}, abs=1_000)

@@ -29,8 +29,11 @@ NESTED = {
     3: replace(SMALL, min_samples_split=40),
     4: ForestSettings(5, 4, 15),
 }
-GRID = [ForestSettings(2, 1), ForestSettings(20, 6, 5, 2), ForestSettings(20, 6, 5, 2)] + [
-    ForestSettings(20, None, 10**6)
+GRID = [
+    ForestSettings(2, 1),
+    ForestSettings(20, 6, 5, 2),
+    ForestSettings(20, 6, 5, 2),
+    ForestSettings(20, None, 10**6),
 ]
 
 
@@ -117,7 +120,8 @@ def test_a_forest_does_not_depend_on_row_order(examples, grown):
 def test_class_weights_even_out_the_classes(spark, balanced, confidence):
     rows = items(spark, quadrant=["common"] * 450 + ["rare"] * 50)
     model = QuadrantModel.fit(training.labelled_examples(rows), balanced=balanced)
-    assert model.predict(rows, ["item_id"]).first().confidence == pytest.approx(confidence, abs=0.02)
+    predicted = model.predict(rows, ["item_id"]).first()
+    assert predicted.confidence == pytest.approx(confidence, abs=0.02)
 
 
 def test_one_class_and_null_features_are_no_obstacle(spark):
@@ -152,6 +156,12 @@ def test_baseline_forest(spark, sample_tables):
     assert all(0.25 <= row.confidence <= 1 for row in rows)
 
 
+def test_the_standard_grid_stands_in_for_a_missing_one(spark, sample_tables):
+    assert training.read_grid(spark, {}) == training.read_grid(spark, sample_tables)
+    with pytest.raises(FileNotFoundError):
+        training.read_grid(spark, {"grid_candidates": f"{sample_tables}/misspelt.parquet"})
+
+
 def test_grid_search(spark, with_small_grid, tmp_path):
     rows = sorted(training.grid_search_forest(spark, with_small_grid, str(tmp_path)).collect())
     assert [row.rank_test_score for row in rows] == [3, 1, 1, 4]
@@ -159,7 +169,8 @@ def test_grid_search(spark, with_small_grid, tmp_path):
     assert rows[1].mean_test_score > 0.8
     for row in rows:
         folds = [row[f"split{fold}_test_score"] for fold in range(4)]
-        assert (row.mean_test_score, row.std_test_score) == pytest.approx((fmean(folds), pstdev(folds)))
+        assert row.mean_test_score == pytest.approx(fmean(folds))
+        assert row.std_test_score == pytest.approx(pstdev(folds))
     written = read_csv_rows(tmp_path / "cv_results.csv")
     assert [row["candidate_id"] for row in written] == ["1", "2", "0", "3"]
     assert all(float(row["mean_fit_time"]) > 0 < float(row["mean_score_time"]) for row in written)
@@ -224,7 +235,8 @@ def test_new_items_are_scored_much_as_the_matrix_places_them(spark, sample_table
     latest = common_sql.first_rows(common_sql.UPDATES, "changed_at DESC NULLS LAST, update_id DESC")
     expected = run_sql(
         f"""SELECT update_id, quadrant FROM ({portfolio_sql.SEGMENTED_UPDATES})
-        SEMI JOIN {latest} USING (update_id) WHERE item_id NOT IN (SELECT item_id FROM item_master)""",
+        SEMI JOIN {latest} USING (update_id)
+        WHERE item_id NOT IN (SELECT item_id FROM item_master)""",
         sample_tables,
     ).to_pydict()
     placed = dict(zip(*expected.values(), strict=True))

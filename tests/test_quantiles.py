@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendgrid.operators.quantiles import Quantile, _with_brackets, aggregate_quantiles
+from spendgrid.operators import sketches
+from spendgrid.operators.quantiles import (
+    Quantile,
+    _with_brackets,
+    aggregate_quantiles,
+    table_quantiles,
+)
 from spendgrid.sources.tables import small_table
 from tests.support import without_broadcasts
 
@@ -61,7 +67,8 @@ def test_brackets_hold_no_more_than_the_buffer(values):
     bracketed = _with_brackets(values, [Quantile("value")], ["shape"], max_buffered=5)
     inside = bracketed.where("value > _low_0 AND value < _high_0").groupBy("shape").count()
     assert all(n_values <= 5 for _, n_values in inside.collect())
-    assert {row.shape for row in bracketed.where("_low_0 IS NULL").collect()} == {"single", "all null"}
+    unbracketed = {row.shape for row in bracketed.where("_low_0 IS NULL").collect()}
+    assert unbracketed == {"single", "all null"}
 
 
 @pytest.mark.parametrize("condition", ["false", "shape = 'all null'"])
@@ -76,7 +83,8 @@ def test_other_aggregates_see_all_values(spark):
     assert tuple(found.first()) == (50.5, 5050)
 
 
-def test_estimates_keep_their_rank_error(spark):
+def test_estimates_keep_their_rank_error(spark, monkeypatch):
     rows = spark.range(200_000, numPartitions=40).selectExpr("pmod(id * 7919, 200000) AS value")
-    found = aggregate_quantiles(rows, QUANTILES, rank_error=0.001).first()
-    assert list(found) == pytest.approx([p * 200_000 for p in PS.values()], abs=200)
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
+    found = table_quantiles(rows, list(QUANTILES.values()), rank_error=0.001)
+    assert found == pytest.approx([p * 200_000 for p in PS.values()], abs=200)

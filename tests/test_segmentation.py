@@ -32,12 +32,14 @@ from tests.support import (
 )
 def test_zscores(spark, spends, expected):
     rows = items(spark, annual_spend_usd=spends)
-    assert column(rows.withColumn("z", Scale.fit(rows).zscore(SPEND)), "z") == pytest.approx(expected)
+    scaled = rows.withColumn("z", F.expr(Scale.fit(rows).zscore(SPEND)))
+    assert column(scaled, "z") == pytest.approx(expected)
 
 
 def test_each_corner_has_its_name(spark):
     rows = items(spark, num_qualified_suppliers=[1, 1, 9, 9], annual_spend_usd=[9.0, 1.0, 9.0, 1.0])
-    assert column(segment(rows), "quadrant") == ["Strategic", "Bottleneck", "Leverage", "Non-Critical"]
+    names = column(segment(rows), "quadrant")
+    assert names == ["Strategic", "Bottleneck", "Leverage", "Non-Critical"]
 
 
 def test_a_score_on_the_median_is_low(spark):
@@ -52,7 +54,8 @@ def test_an_unknown_driver_leaves_the_quadrant_unknown(spark):
 
 def test_the_only_item_of_a_category_has_no_peers(spark):
     rows = items(spark, category=["a", "a", "b"], annual_spend_usd=[1.0, 2.0, 3.0])
-    assert column(segment_within(rows, "category"), "quadrant") == ["Non-Critical", "Leverage", None]
+    placed = segment_within(rows, "category")
+    assert column(placed, "quadrant") == ["Non-Critical", "Leverage", None]
 
 
 def test_categories_need_not_fit_a_broadcast(spark, awkward_tables):

@@ -65,7 +65,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, max_pending):
         table.upsert(table_of(spark, *changes.items()), remove_if=F.col("value") < 0)
         table.initialize(table_of(spark, ("ignored", 0)))
         expected = {key: value for key, value in (expected | changes).items() if value >= 0}
-        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
+        rows = table.read().collect()
+        assert (dict(rows), len(rows)) == (expected, len(expected))
 
 
 def test_an_unfinished_upsert_leaves_the_table_as_it_was(spark, tmp_path):

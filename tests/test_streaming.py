@@ -93,7 +93,8 @@ def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, awkward_
 
 
 def test_streamed_predictions_equal_those_of_one_batch(spark, awkward_tables, tmp_path):
-    landing, output = Landing(awkward_tables, "item_updates", tmp_path / "in"), str(tmp_path / "out")
+    landing = Landing(awkward_tables, "item_updates", tmp_path / "in")
+    output = str(tmp_path / "out")
     portfolio.stream_score_updates(spark, landing.deliver(0), output)
     forget_last_commit(output)
     with stop_at(QuadrantModel, "fit"):
@@ -107,12 +108,12 @@ def test_streamed_predictions_equal_those_of_one_batch(spark, awkward_tables, tm
 
 
 def test_csv_files_are_loaded_as_they_are_dropped(spark, tmp_path):
-    inbox = tmp_path / "inbox"
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     # The cut-off line is made up for the test.
     for name in ("a.csv", "b.csv"):
         (inbox / name).write_text(f"{HEADER}\nITM-1,x,x,x,x,x{',1' * 9},Leverage\nITM-2,cut\n")
-        lines = ingestion.stream_ingest_csv(spark, {"extract_lines": str(inbox)}, str(tmp_path / "out"))
+        lines = ingestion.stream_ingest_csv(spark, {"extract_lines": str(inbox)}, output)
     assert sorted(lines.select("file_name", "line_id", "status", "item_id").collect()) == [
         ("a.csv", 2, "accepted", "ITM-1"),
         ("a.csv", 3, "bad_shape", None),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendgrid.functions.draws import Draws
-from spendgrid.operators.synthesis import CATALOGUE, invent_items, make_dirty
+from spendgrid.operators.synthesis import CATALOGUE, Dirt, invent_items, make_dirty
 from spendgrid.operators.validation import validate
 from spendgrid.plans import features, synthesis
 from spendgrid.schema import SPEND
@@ -83,11 +83,12 @@ def test_dirt_changes_only_what_it_says(spark, sample_tables):
     inflated = extract[SPEND] != stored[SPEND]
     assert inflated.sum() == 8
     assert extract[SPEND][inflated].equals(stored[SPEND][inflated] * 100)
-    untouched = ["item_name", "supplier_name", "contract_type", "market_volatility_index", "quadrant"]
+    untouched = stored.columns.difference([SPEND, *Dirt().missing_shares, *Dirt().misspelt_columns])
     assert extract[untouched].equals(stored[untouched])
     assert len(extract.drop(columns=["row_id", SPEND]).drop_duplicates()) == len(portfolio)
 
-    spellings = (stored.category.str.upper(), stored.category.str.lower(), " " + stored.category + " ")
+    category = stored.category
+    spellings = (category.str.upper(), category.str.lower(), " " + category + " ")
     shares = [(extract.category == spelling).mean() for spelling in spellings]
     assert shares == pytest.approx([0.15, 0.15, 0.05], abs=0.02)
     assert abs(extract.row_id.corr(extract.item_id.rank())) < 0.06
