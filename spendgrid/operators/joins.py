@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendgrid.operators.sizing import fits_broadcast
 from spendgrid.sources.scratch import stage_summary
 
 # A key is spread over one task for each of this many rows.
@@ -16,17 +17,6 @@ MAX_HOT_KEYS = 1_000
 _PROBE_FRACTION = 0.001
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's size estimate, which for a plain scan comes from the sizes of its files."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other. The left side's key columns are kept."""
     renamed = {key: f"_right_{key}" for key in on}

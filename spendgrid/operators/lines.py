@@ -79,9 +79,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def infer_file_types(lines: DataFrame) -> DataFrame:
     """The type of every column in every file, judged by all of its well-formed lines."""
+    # Before a plain explode Spark would insert a filter that splits every line two more times.
     fields = (
         _with_fields(lines.where(~is_skipped(F.col("line_text"))))
-        .select("file_name", F.posexplode("_fields").alias("column_name", "field"))
+        .select("file_name", F.posexplode_outer("_fields").alias("column_name", "field"))
+        .where("column_name IS NOT NULL")
     )
     name = F.get(F.lit(list(LABELLED_ITEM_COLUMNS)), "column_name")
     return infer_types(fields, ["file_name", "column_name"]).withColumn("column_name", name)

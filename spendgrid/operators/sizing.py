@@ -1,0 +1,31 @@
+"""Decisions that depend on how large a table is."""
+
+from pyspark.sql import DataFrame
+
+# By default Spark does not split files more finely than this.
+_MIN_BYTES_PER_SPLIT = 4 * 2**20
+_MIN_BYTES_PER_TASK = 100_000
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's size estimate, which for a plain scan comes from the sizes of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Divide a small table among the cores, by its first column, ahead of costly work per row.
+
+    A table too small to be scanned in as many tasks as there are cores would otherwise have all of
+    that work done by a few. A larger table, or a stream, is returned as it is.
+    """
+    if table.isStreaming:
+        return table
+    cores, n_bytes = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    if not 2 * _MIN_BYTES_PER_TASK <= n_bytes < cores * _MIN_BYTES_PER_SPLIT:
+        return table
+    return table.repartition(min(cores, n_bytes // _MIN_BYTES_PER_TASK), table.columns[0])

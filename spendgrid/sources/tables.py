@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spendgrid.operators.joins import estimated_bytes
 from spendgrid.schema import TABLES, check_schema, ddl
 from spendgrid.sources.csv import read_csv, read_lines
 from spendgrid.sources.files import exists, first_data_file
@@ -15,10 +14,6 @@ from spendgrid.sources.files import exists, first_data_file
 # A folder that holds <table>.parquet or <table>.csv, or a mapping from table names to locations.
 Source = str | Mapping[str, str]
 
-# Spark does not split files more finely than this by default.
-_MIN_BYTES_PER_SPLIT = 4 * 2**20
-_MIN_BYTES_PER_TASK = 200_000
-
 
 def tables_in(spark: SparkSession, folder: str, names: Iterable[str] = TABLES) -> dict[str, str]:
     """The locations of those of the named tables that ``folder`` holds. Parquet wins over CSV."""
@@ -56,19 +51,6 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return read_csv(spark, path, types, order_as="row_id" if "row_id" in types else None)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Divide a small table among the cores, ahead of work that is costly per row.
-
-    A table that is too small to be scanned in as many tasks as there are cores would otherwise have
-    all of that work done by a few. A larger table is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = estimated_bytes(scan)
-    if not 2 * _MIN_BYTES_PER_TASK <= n_bytes < cores * _MIN_BYTES_PER_SPLIT:
-        return scan
-    return scan.repartition(min(cores, n_bytes // _MIN_BYTES_PER_TASK), scan.columns[0])
-
-
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """The declared columns of table ``name``. NaN, which Spark takes for huge, becomes null."""
     types = TABLES[name]

@@ -11,10 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendgrid.operators.sizing import spread
 from spendgrid.sources.files import is_folder
 from spendgrid.sources.output import Output
 from spendgrid.sources.scratch import scratch_scope
-from spendgrid.sources.tables import Source, conform, holds_csv, read_table, spread, table_path
+from spendgrid.sources.tables import Source, conform, holds_csv, read_table, table_path
 
 # A backlog is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
