@@ -5,14 +5,15 @@ A job's options and help text come from its function's signature and docstring.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.jobs import JOBS
+from spendgrid.runtime.session import build_session
 from spendgrid.schema import TABLES, SchemaError
-from spendgrid.session import build_session
 from spendgrid.sources.output import Output
 from spendgrid.sources.tables import Source, tables_in
 
@@ -41,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "input" in options and not (options["input"] or options["table"]):
         parser.error(f"{job.__name__} needs --input or --table")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("spendgrid").setLevel(logging.INFO)
     spark = build_session(f"spendgrid {job.__name__}")
     try:
         if "input" in options:

@@ -1 +1 @@
-"""DataFrame transformations. They take and return DataFrames and know no table locations."""
+"""DataFrame transformations, and the statistics they fit. None knows where a table is kept."""

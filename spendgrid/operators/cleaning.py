@@ -15,6 +15,9 @@ from spendgrid.functions.numbers import double, upper_fence
 from spendgrid.functions.text import standard_form
 from spendgrid.operators.duplicates import keep_first
 from spendgrid.operators.quantiles import Quantile, medians, table_quantiles
+from spendgrid.runtime.files import Folder
+from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.session import concurrently, small_table
 from spendgrid.schema import (
     CATEGORICALS,
     LABELLED_ITEM_COLUMNS,
@@ -23,10 +26,6 @@ from spendgrid.schema import (
     SPEND,
     present,
 )
-from spendgrid.session import concurrently
-from spendgrid.sources.output import Output
-from spendgrid.sources.scratch import stage
-from spendgrid.sources.tables import small_table
 
 # Whether an item has a single source is a fact that no average can stand in for.
 IMPUTED_MEASURES = tuple(name for name in MEASURES if name != "single_source_flag")
@@ -84,11 +83,11 @@ class CleaningStatistics:
         return cls({SPEND: median, **other_medians}, commonest, q1, q3, rank_error)
 
     @classmethod
-    def load(cls, folder: Output) -> "CleaningStatistics":
+    def load(cls, folder: Folder) -> "CleaningStatistics":
         """Read statistics that ``save`` wrote."""
         return cls(**folder.read_json("cleaning_statistics"))
 
-    def save(self, folder: Output) -> None:
+    def save(self, folder: Folder) -> None:
         """Write the statistics as ``cleaning_statistics.json``."""
         folder.write_json("cleaning_statistics", asdict(self))
 

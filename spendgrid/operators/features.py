@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.functions.quadrants import class_code
+from spendgrid.runtime.files import Folder
+from spendgrid.runtime.session import small_table
 from spendgrid.schema import LABEL, MEASURES, present, quoted, require_columns
-from spendgrid.sources.output import Output
-from spendgrid.sources.tables import small_table
 
 # The categories, in standard form, that usually carry much of the spend.
 HIGH_VALUE_CATEGORIES = ("Raw Materials", "Electronics", "It Hardware", "Professional Services")
@@ -77,11 +77,11 @@ class Vocabulary:
         return cls(levels, class_sizes)
 
     @classmethod
-    def load(cls, folder: Output) -> "Vocabulary":
+    def load(cls, folder: Folder) -> "Vocabulary":
         """Read a vocabulary that ``save`` wrote."""
         return cls(folder.read_json("features")["levels"], folder.read_json("classes")["sizes"])
 
-    def save(self, folder: Output) -> None:
+    def save(self, folder: Folder) -> None:
         """Write the ordered names as ``features.json`` and ``classes.json``."""
         folder.write_json("features", {"names": self.feature_names, "levels": self.levels})
         folder.write_json("classes", {"names": self.classes, "sizes": self.class_sizes})

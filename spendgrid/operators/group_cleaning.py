@@ -14,9 +14,9 @@ from spendgrid.operators.cleaning import IMPUTED_MEASURES, SPEND_QUARTILES
 from spendgrid.operators.joins import attach
 from spendgrid.operators.quantiles import Quantile, aggregate_quantiles, interpolation, medians
 from spendgrid.operators.ranking import with_running_count
+from spendgrid.runtime.scratch import stage, stage_summary
+from spendgrid.runtime.session import concurrently
 from spendgrid.schema import SPEND
-from spendgrid.session import concurrently
-from spendgrid.sources.scratch import stage, stage_summary
 
 
 def impute_within(rows: DataFrame, group: str, row_id: str) -> tuple[DataFrame, DataFrame]:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendgrid.operators.sizing import fits_broadcast
-from spendgrid.sources.scratch import stage_summary
+from spendgrid.runtime.scratch import stage_summary
+from spendgrid.runtime.sizing import fits_broadcast
 
 # A key is spread over one task for each of this many rows.
 ROWS_PER_SALT = 250_000

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.csv_fields import decimal_number, is_skipped, split_fields, whole_number
 from spendgrid.operators.ranking import number_rows
+from spendgrid.runtime.scratch import stage, stage_summary
 from spendgrid.schema import LABELLED_ITEM_COLUMNS, MEASURES
-from spendgrid.sources.scratch import stage, stage_summary
 
 # Measures are all read as doubles, because a fractional count still takes part in the medians.
 RECORD_TYPES = {

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendgrid.functions.numbers import double
 from spendgrid.operators.joins import attach
 from spendgrid.operators.sketches import estimated_quantiles
-from spendgrid.sources.scratch import stage_summary
+from spendgrid.runtime.scratch import stage_summary
 
 MAX_BUFFERED_VALUES = 250_000
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendgrid.functions.numbers import double
 from spendgrid.operators.joins import attach, join_null_safe
 from spendgrid.operators.sketches import estimated_quantiles
-from spendgrid.sources.scratch import stage, stage_summary
+from spendgrid.runtime.scratch import stage, stage_summary
 
 # Up to this many distinct values of a column are ranked in one task, and their ranks broadcast.
 MAX_BROADCAST_VALUES = 1_000_000

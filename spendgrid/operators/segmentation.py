@@ -20,9 +20,9 @@ from spendgrid.functions.quadrants import (
 from spendgrid.operators.joins import attach
 from spendgrid.operators.quantiles import Quantile, aggregate_quantiles, medians
 from spendgrid.operators.ranking import with_estimated_percentile_ranks, with_percentile_ranks
+from spendgrid.runtime.files import Folder
+from spendgrid.runtime.scratch import stage_summary
 from spendgrid.schema import LABEL
-from spendgrid.sources.output import Output
-from spendgrid.sources.scratch import stage_summary
 
 SCORES = ("risk_score", "impact_score")
 PROXIES = ("risk_proxy", "impact_proxy")
@@ -78,12 +78,12 @@ class Segmentation:
         return cls(scale, *medians(scale.score(items), SCORES, rank_error).values())
 
     @classmethod
-    def load(cls, folder: Output) -> "Segmentation":
+    def load(cls, folder: Folder) -> "Segmentation":
         """Read a matrix that ``save`` wrote."""
         saved = folder.read_json("segmentation")
         return cls(Scale(**saved["scale"]), saved["risk_cut"], saved["impact_cut"])
 
-    def save(self, folder: Output) -> None:
+    def save(self, folder: Folder) -> None:
         """Write the matrix as ``segmentation.json``."""
         folder.write_json("segmentation", asdict(self))
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spendgrid.sources.scratch import stage
+from spendgrid.runtime.scratch import stage
 
 # The share of a group by which the rank of an estimated quantile may be off.
 DEFAULT_RANK_ERROR = 0.001

@@ -15,8 +15,8 @@ from spendgrid.operators.features import HIGH_VALUE_CATEGORIES
 from spendgrid.operators.ranking import number_rows
 from spendgrid.operators.sampling import Quota, independent_samples
 from spendgrid.operators.segmentation import label_with_judgment
+from spendgrid.runtime.scratch import stage
 from spendgrid.schema import ITEM_COLUMNS, LABELLED_ITEM_COLUMNS, MEASURE_TYPES, SPEND
-from spendgrid.sources.scratch import stage
 
 # The categories of invented items with the goods in each, and their regions and contract types.
 CATALOGUE = {

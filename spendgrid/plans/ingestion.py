@@ -11,12 +11,12 @@ from spendgrid.operators.lines import (
     rejected_lines,
     without_accepted_text,
 )
-from spendgrid.operators.sizing import spread
+from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.session import concurrently
+from spendgrid.runtime.sizing import spread
 from spendgrid.schema import LABELLED_ITEM_COLUMNS, TABLES
-from spendgrid.session import concurrently
 from spendgrid.sources.csv import read_csv
 from spendgrid.sources.output import job_output
-from spendgrid.sources.scratch import stage
 from spendgrid.sources.tables import Source, read_table
 
 

@@ -20,9 +20,9 @@ from spendgrid.operators.segmentation import (
     segment,
     with_chart_coordinates,
 )
+from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.session import concurrently
 from spendgrid.schema import LABEL, SPEND
-from spendgrid.session import concurrently
-from spendgrid.sources.scratch import stage
 from spendgrid.sources.tables import Source, read_table
 
 

@@ -8,10 +8,10 @@ from spendgrid.operators.cleaning import standardize_text
 from spendgrid.operators.merging import distinct_updates
 from spendgrid.operators.segmentation import Scale
 from spendgrid.operators.validation import validate
+from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.session import concurrently
 from spendgrid.schema import CATEGORICALS, LABEL, MEASURES
-from spendgrid.session import concurrently
 from spendgrid.sources.output import job_output
-from spendgrid.sources.scratch import stage
 from spendgrid.sources.tables import Source, read_table
 
 

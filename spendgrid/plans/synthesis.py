@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.functions.draws import DEFAULT_SEED
 from spendgrid.operators.profiling import class_distribution, key_profile, null_profile
-from spendgrid.operators.sizing import spread
 from spendgrid.operators.synthesis import invent_attributes, invent_items, make_dirty
+from spendgrid.runtime.session import concurrently
+from spendgrid.runtime.sizing import spread
 from spendgrid.schema import LABEL
-from spendgrid.session import concurrently
 from spendgrid.sources.output import Output, job_output
 from spendgrid.sources.tables import Source, read_table
 

@@ -18,11 +18,11 @@ from spendgrid.operators.merging import latest_updates
 from spendgrid.operators.metrics import in_rank_order
 from spendgrid.operators.splits import N_FOLDS, with_folds, with_split
 from spendgrid.plans.features import write_sides
+from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.session import concurrently, small_table
 from spendgrid.schema import LABEL, SPEND
-from spendgrid.session import concurrently
 from spendgrid.sources.output import Output, job_output
-from spendgrid.sources.scratch import stage
-from spendgrid.sources.tables import Source, has_table, read_table, small_table
+from spendgrid.sources.tables import Source, has_table, read_table
 
 # A label that a forest contradicts is suspect if the forest gives it less than this probability.
 SUSPECT_PROBABILITY = 0.1

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.operators.cleaning import CleaningStatistics
-from spendgrid.operators.merging import StoredPortfolio, distinct_updates
+from spendgrid.operators.merging import distinct_updates
 from spendgrid.schema import ITEM_COLUMNS
 from spendgrid.sources.output import Output, job_output
+from spendgrid.sources.stored_portfolio import StoredPortfolio
 from spendgrid.sources.tables import Source, read_table
 
 
@@ -21,7 +22,7 @@ def clean_updates_frozen(
     with job_output(spark, output) as out:
         if fitted is None:
             CleaningStatistics.fit(read_table(spark, source, "item_master")).save(out)
-        statistics = CleaningStatistics.load(Output(spark, fitted or out.folder))
+        statistics = CleaningStatistics.load(Output(spark, fitted or out.location))
         return out.write_table("clean_updates", statistics.clean(distinct_updates(updates)))
 
 

@@ -1,7 +1,9 @@
 """Small files on any file system that Spark can reach: JSON documents and completion markers."""
 
 import json
-from typing import Any
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -9,6 +11,39 @@ from pyspark.sql import SparkSession
 _FINISHED_MARKER = "_FINISHED"
 
 
+@dataclass(frozen=True)
+class Folder:
+    """A folder that holds JSON documents, such as fitted statistics."""
+
+    spark: SparkSession
+    location: str
+
+    def path(self, name: str) -> str:
+        """The location of the entry ``name``."""
+        return f"{self.location}/{name}"
+
+    def subfolder(self, name: str) -> Self:
+        """The folder ``name`` inside this one."""
+        return replace(self, location=self.path(name))
+
+    def once(self, name: str, fill: Callable[[Self], object]) -> Self:
+        """The folder ``name``, which ``fill`` writes unless an earlier run has completed it."""
+        folder = self.subfolder(name)
+        if not is_finished(self.spark, folder.location):
+            fill(folder)
+            mark_finished(self.spark, folder.location)
+        return folder
+
+    def write_json(self, name: str, document: Any) -> None:
+        """Write the small document ``<name>.json``. Floating-point numbers keep every digit."""
+        text = json.dumps(document, indent=2, ensure_ascii=False)
+        write_text(self.spark, self.path(f"{name}.json"), text + "\n")
+
+    def read_json(self, name: str) -> Any:
+        """Read the document ``<name>.json``."""
+        return json.loads(read_text(self.spark, self.path(f"{name}.json")))
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -66,16 +101,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a JSON document. Floating-point numbers keep every digit."""
-    write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
-
-
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a JSON document."""
-    return json.loads(read_text(spark, path))
-
-
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare that everything in ``folder`` has been written."""
     write_text(spark, f"{folder}/{_FINISHED_MARKER}", "")

@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.sources.files import locate
+from spendgrid.runtime.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

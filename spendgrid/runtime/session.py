@@ -1,12 +1,17 @@
-"""Starting a Spark session, and running independent jobs on it side by side."""
+"""Starting a Spark session, handing it small tables, and running jobs on it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from spendgrid.schema import ddl
 
 T = TypeVar("T")
 
@@ -28,6 +33,15 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]
+) -> DataFrame:
+    """A DataFrame of a few fitted values. Passing them as Arrow starts no Python workers."""
+    schema = StructType.fromDDL(ddl(types))
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = 10
 ) -> list[T]:

@@ -1,6 +1,9 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+BROADCAST_SETTING = "spark.spendgrid.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
 
 # By default Spark does not split files more finely than this.
 _MIN_BYTES_PER_SPLIT = 4 * 2**20
@@ -12,9 +15,20 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def count_files(scan: DataFrame) -> int:
+    """How many files a scan reads. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    """The memory of the application's own JVM, as opposed to that of its executors."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``table`` is small enough to be sent to every executor."""
+    limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return estimated_bytes(table) <= int(limit)
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Reading inputs, writing outputs and keeping intermediate tables on shared storage."""
+"""Reading the input tables and writing the results."""

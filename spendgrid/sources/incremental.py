@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from spendgrid.operators.duplicates import keep_last
 from spendgrid.operators.joins import join_null_safe
+from spendgrid.runtime.files import is_finished, list_names, mark_finished
+from spendgrid.runtime.session import small_table
 from spendgrid.schema import ddl
-from spendgrid.sources.files import is_finished, list_names, mark_finished
-from spendgrid.sources.tables import small_table
 
 
 @dataclass(frozen=True)

@@ -1,43 +1,24 @@
 """The folder that a job delivers its results to."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.session import concurrently
+from spendgrid.runtime.files import Folder
+from spendgrid.runtime.scratch import scratch_path, scratch_scope
+from spendgrid.runtime.session import concurrently
 from spendgrid.sources.csv import write_csv
-from spendgrid.sources.files import is_finished, mark_finished, read_json, write_json
-from spendgrid.sources.scratch import scratch_path, scratch_scope
 
 
 @dataclass(frozen=True)
-class Output:
+class Output(Folder):
     """Named results inside one folder. Writing a name again replaces that result and no other."""
 
-    spark: SparkSession
-    folder: str
     is_scratch: bool = False
 
-    def path(self, name: str) -> str:
-        """The location of the entry ``name``."""
-        return f"{self.folder}/{name}"
-
-    def subfolder(self, name: str) -> "Output":
-        """The folder ``name`` inside this one."""
-        return replace(self, folder=self.path(name))
-
-    def once(self, name: str, fill: Callable[["Output"], object]) -> "Output":
-        """The folder ``name``, which ``fill`` writes unless an earlier run has completed it."""
-        folder = self.subfolder(name)
-        if not is_finished(self.spark, folder.folder):
-            fill(folder)
-            mark_finished(self.spark, folder.folder)
-        return folder
-
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return a scan of it."""
         path = self.path(f"{name}.parquet")
@@ -59,14 +40,6 @@ class Output:
         write_csv(rows, path)
         return path
 
-    def write_json(self, name: str, document: Any) -> None:
-        """Write the small document ``<name>.json``."""
-        write_json(self.spark, self.path(f"{name}.json"), document)
-
-    def read_json(self, name: str) -> Any:
-        """Read the document ``<name>.json``."""
-        return read_json(self.spark, self.path(f"{name}.json"))
-
 
 @contextmanager
 def job_output(spark: SparkSession, folder: str | None) -> Iterator[Output]:

@@ -1,15 +1,12 @@
 """Finding and reading the input tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spendgrid.schema import TABLES, check_schema, ddl
+from spendgrid.runtime.files import exists, first_data_file
+from spendgrid.schema import TABLES, check_schema
 from spendgrid.sources.csv import read_csv, read_lines
-from spendgrid.sources.files import exists, first_data_file
 
 # A folder that holds <table>.parquet or <table>.csv, or a mapping from table names to locations.
 Source = str | Mapping[str, str]
@@ -63,14 +60,5 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]
-) -> DataFrame:
-    """A DataFrame of a few fitted values. Passing them as Arrow starts no Python workers."""
-    schema = StructType.fromDDL(ddl(types))
-    records = [dict(zip(types, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def _locations(spark: SparkSession, source: Source, name: str) -> Mapping[str, str]:
     return source if isinstance(source, Mapping) else tables_in(spark, source, [name])

@@ -4,6 +4,7 @@ A job takes in whatever has arrived and then ends. Started again with the same o
 continues from its checkpoint with the files that are new.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,12 +12,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendgrid.operators.sizing import spread
-from spendgrid.sources.files import is_folder
+from spendgrid.runtime.files import first_data_file, is_folder
+from spendgrid.runtime.scratch import scratch_scope
+from spendgrid.runtime.sizing import count_files, spread
+from spendgrid.schema import TABLES, ddl
 from spendgrid.sources.output import Output
-from spendgrid.sources.scratch import scratch_scope
 from spendgrid.sources.tables import Source, conform, holds_csv, read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 # A backlog is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
@@ -41,10 +45,10 @@ def open_feed(
     """
     spark = out.spark
     path = table_path(spark, source, name)
-    if _is_backlog(path, out):
+    if _is_backlog(path, name, out):
         backlog = out.once("backlog", lambda to: _cut_up(read_table(spark, source, name), name, to))
         path = backlog.path(f"{name}.parquet")
-    arrived = spark.read.parquet(path)
+    arrived = _scan(spark, path, name)
     reader = spark.readStream.schema(arrived.schema)
     limit = files_per_batch or default_files_per_batch(arrived)
     return conform(reader.option("maxFilesPerTrigger", limit).parquet(path), name)
@@ -52,7 +56,7 @@ def open_feed(
 
 def default_files_per_batch(arrived: DataFrame) -> int:
     """A batch size for a stream over the files of the scan ``arrived``."""
-    n_files = _count_files(arrived)
+    n_files = count_files(arrived)
     even, largest_allowed = math.ceil(n_files / MIN_BATCHES), (n_files - 1) // (MIN_BATCHES - 1)
     return max(min(even, largest_allowed, MAX_FILES_PER_BATCH), 1)
 
@@ -89,6 +93,7 @@ def run_stream(
     def handle_and_tidy_up(batch: DataFrame, number: int) -> None:
         with scratch_scope(out.spark):
             handle(batch, number)
+        logger.info("stored batch %d in %s", number, out.location)
 
     writer = (
         rows.writeStream.outputMode(mode)
@@ -117,16 +122,18 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _is_backlog(path: str, out: Output) -> bool:
+def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """What has arrived so far. A folder that is still empty has the declared schema."""
+    reader = spark.read if first_data_file(spark, path) else spark.read.schema(ddl(TABLES[name]))
+    return reader.parquet(path)
+
+
+def _is_backlog(path: str, name: str, out: Output) -> bool:
     """Whether no files can be added to the table, or none that a later run would pick up."""
     spark = out.spark
     if holds_csv(spark, path) or not is_folder(spark, path):
         return True
-    return out.is_scratch and _count_files(spark.read.parquet(path)) < MIN_BATCHES
-
-
-def _count_files(scan: DataFrame) -> int:
-    return len(scan._jdf.inputFiles())
+    return out.is_scratch and count_files(_scan(spark, path, name)) < MIN_BATCHES
 
 
 def _cut_up(rows: DataFrame, name: str, folder: Output) -> None:

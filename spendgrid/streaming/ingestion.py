@@ -12,13 +12,13 @@ from spendgrid.operators.lines import (
     rejected_lines,
     without_accepted_text,
 )
+from spendgrid.runtime.files import is_folder
+from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.session import concurrently
 from spendgrid.schema import LABELLED_ITEM_COLUMNS, LABELLED_ITEM_TYPES
-from spendgrid.session import concurrently
 from spendgrid.sources.csv import locate_lines, number_lines
-from spendgrid.sources.files import is_folder
 from spendgrid.sources.incremental import BatchLog, KeyedTable
 from spendgrid.sources.output import job_output
-from spendgrid.sources.scratch import stage
 from spendgrid.sources.tables import Source, holds_csv, table_path
 from spendgrid.streaming.feed import default_files_per_batch, open_feed, run_stream
 

@@ -8,8 +8,8 @@ from spendgrid.functions.quadrants import QUADRANTS
 from spendgrid.functions.scores import accuracy, is_usable, macro_f1
 from spendgrid.functions.text import is_missing_text
 from spendgrid.operators.cleaning import CleaningStatistics
+from spendgrid.runtime.session import concurrently
 from spendgrid.schema import CATEGORICALS, MEASURES, SPEND
-from spendgrid.session import concurrently
 from spendgrid.sources.incremental import BatchLog
 from spendgrid.sources.output import Output, job_output
 from spendgrid.sources.tables import Source, read_table

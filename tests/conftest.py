@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from spendgrid.session import build_session
+from spendgrid.runtime.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
 

@@ -10,8 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from spendgrid.runtime.session import small_table
+from spendgrid.runtime.sizing import BROADCAST_SETTING
 from spendgrid.schema import TABLES
-from spendgrid.sources.tables import small_table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -125,9 +126,14 @@ def setting(spark, key, value):
         spark.conf.unset(key)
 
 
+@contextmanager
 def without_broadcasts(spark):
-    """Make every lookup table count as too large to broadcast."""
-    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Make every table count as too large to broadcast, for the library and for Spark."""
+    with (
+        setting(spark, BROADCAST_SETTING, "-1"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
 
 
 class Stopped(Exception):

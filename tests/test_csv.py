@@ -13,9 +13,10 @@ from pyspark.errors import PySparkException
 from spendgrid.functions.csv_fields import decimal_number, split_fields
 from spendgrid.functions.text import MISSING_TOKENS
 from spendgrid.plans import ingestion, ingestion_sql
+from spendgrid.runtime.session import small_table
 from spendgrid.schema import LABELLED_ITEM_TYPES, SchemaError
 from spendgrid.sources.csv import read_csv, read_lines, write_csv
-from spendgrid.sources.tables import read_table, small_table
+from spendgrid.sources.tables import read_table
 from tests.support import assert_matches_sql, column, evaluate, item_records, read_rows, setting
 
 TRICKY_TEXT = st.text("a ,\"\\\t\r\n#'é工😀\0\N{BOM}\N{LINE SEPARATOR}", max_size=8)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendgrid.operators.joins import attach
-from spendgrid.sources.scratch import stage
+from spendgrid.runtime.scratch import stage
 from tests.support import physical_plan, setting, without_broadcasts
 
 N_ROWS = 90_000

@@ -11,7 +11,7 @@ from spendgrid.operators.quantiles import (
     aggregate_quantiles,
     table_quantiles,
 )
-from spendgrid.sources.tables import small_table
+from spendgrid.runtime.session import small_table
 from tests.support import without_broadcasts
 
 RNG = np.random.default_rng(3)

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendgrid.plans import updates, updates_sql
+from spendgrid.runtime.scratch import scratch_path, scratch_scope, stage, stage_summary
+from spendgrid.runtime.session import small_table
 from spendgrid.sources import incremental
 from spendgrid.sources.incremental import BatchLog, KeyedTable
-from spendgrid.sources.scratch import scratch_path, scratch_scope, stage, stage_summary
-from spendgrid.sources.tables import small_table
 from tests.support import Stopped, assert_matches_sql, read_rows, stop_at, write_tables
 
 TYPES = {"key": "string", "value": "int"}

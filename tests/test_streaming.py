@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.operators.cleaning import CleaningStatistics
-from spendgrid.operators.merging import StoredPortfolio, distinct_updates
+from spendgrid.operators.merging import distinct_updates
 from spendgrid.plans import updates_sql
 from spendgrid.sources import incremental
 from spendgrid.sources.output import Output
+from spendgrid.sources.stored_portfolio import StoredPortfolio
 from spendgrid.sources.tables import read_table
 from spendgrid.streaming import (
     ingestion,
@@ -79,6 +80,14 @@ def test_tables_are_current_after_every_run_despite_stops(spark, awkward_tables,
         assert_matches_sql(job(spark, source, output, files_per_batch=1), sql, awkward_tables)
 
 
+def test_a_feed_may_start_out_empty(spark, awkward_tables, tmp_path):
+    landing = Landing(awkward_tables, "holdout_predictions", tmp_path / "in")
+    output = str(tmp_path / "out")
+    assert monitoring.stream_model_metrics(spark, landing.deliver(), output).isEmpty()
+    report = monitoring.stream_model_metrics(spark, landing.deliver(0, 1, 2, 3), output, 4)
+    assert_matches_sql(report, monitoring_sql.DAILY_MODEL_METRICS, awkward_tables)
+
+
 def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, awkward_tables, tmp_path):
     for _ in range(2):
         result = portfolio.stream_upsert_master(spark, awkward_tables, str(tmp_path))
