@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         else:
             output = Output(spark, options.pop("output"))
             result = output.write_table(job.__name__, job(spark, **options))
-    except (FileNotFoundError, SchemaError) as problem:
+    except (FileExistsError, FileNotFoundError, SchemaError) as problem:
         parser.exit(1, f"{job.__name__}: {problem}\n")
     result.show(_PREVIEW_ROWS)
 

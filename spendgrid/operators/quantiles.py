@@ -17,6 +17,7 @@ from spendgrid.functions.numbers import double
 from spendgrid.operators.joins import attach
 from spendgrid.operators.sketches import estimated_quantiles
 from spendgrid.runtime.scratch import stage_summary
+from spendgrid.runtime.sizing import has_at_most
 
 MAX_BUFFERED_VALUES = 250_000
 
@@ -75,7 +76,7 @@ def aggregate_quantiles(
     more than once and should be cheap to read.
     """
     wanted = list(quantiles.values())
-    if rows.count() <= max_buffered:
+    if has_at_most(rows, max_buffered):
         contents = [_whole_content(quantile) for quantile in wanted]
     else:
         rows = _sifted(_with_brackets(rows, wanted, by, max_buffered), wanted)

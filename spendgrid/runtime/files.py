@@ -26,6 +26,19 @@ class Folder:
         """The folder ``name`` inside this one."""
         return replace(self, location=self.path(name))
 
+    def claim(self, name: str) -> str:
+        """The location of an entry that is about to be written or replaced.
+
+        A hidden marker records that the entry is this library's. Anything else of that name, such
+        as an input table in a folder that was also given as the output, is refused, not replaced.
+        """
+        marker = self.path(f".{name}.spendgrid")
+        if not exists(self.spark, marker):
+            if exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} exists and is not an earlier result")
+            write_text(self.spark, marker, "")
+        return self.path(name)
+
     def once(self, name: str, fill: Callable[[Self], object]) -> Self:
         """The folder ``name``, which ``fill`` writes unless an earlier run has completed it."""
         folder = self.subfolder(name)
@@ -37,7 +50,7 @@ class Folder:
     def write_json(self, name: str, document: Any) -> None:
         """Write the small document ``<name>.json``. Floating-point numbers keep every digit."""
         text = json.dumps(document, indent=2, ensure_ascii=False)
-        write_text(self.spark, self.path(f"{name}.json"), text + "\n")
+        write_text(self.spark, self.claim(f"{name}.json"), text + "\n")
 
     def read_json(self, name: str) -> Any:
         """Read the document ``<name>.json``."""

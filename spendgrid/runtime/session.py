@@ -55,4 +55,7 @@ def concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

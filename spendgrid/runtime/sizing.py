@@ -9,12 +9,19 @@ DEFAULT_BROADCAST_BYTES = 10 * 2**20
 _MIN_BYTES_PER_SPLIT = 4 * 2**20
 _MIN_BYTES_PER_TASK = 100_000
 
+_GENEROUS_ROW_BYTES = 1_000
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's size estimate, which for a plain scan comes from the sizes of its files."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def has_at_most(table: DataFrame, n_rows: int) -> bool:
+    """Whether ``table`` is known to be this short. One that is clearly larger is not counted."""
+    return estimated_bytes(table) <= n_rows * _GENEROUS_ROW_BYTES and table.count() <= n_rows
+
+
 def count_files(scan: DataFrame) -> int:
     """How many files a scan reads. Their names stay in the JVM."""
     return len(scan._jdf.inputFiles())

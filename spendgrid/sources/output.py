@@ -21,7 +21,7 @@ class Output(Folder):
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return a scan of it."""
-        path = self.path(f"{name}.parquet")
+        path = self.claim(f"{name}.parquet")
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -36,7 +36,7 @@ class Output(Folder):
 
     def write_csv(self, name: str, rows: DataFrame) -> str:
         """Write the folder ``<name>.csv`` and return its location."""
-        path = self.path(f"{name}.csv")
+        path = self.claim(f"{name}.csv")
         write_csv(rows, path)
         return path
 

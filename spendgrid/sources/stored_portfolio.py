@@ -26,9 +26,9 @@ class StoredPortfolio:
     def __init__(self, folder: Folder, starting_items: DataFrame) -> None:
         """Open the portfolio in ``folder``; only the first run there reads ``starting_items``."""
         self._spark = spark = folder.spark
-        self._items = KeyedTable(spark, folder.path("portfolio"), "item_id", STORED_TYPES)
+        self._items = KeyedTable(spark, folder.claim("portfolio"), "item_id", STORED_TYPES)
         self._quarantine = KeyedTable(
-            spark, folder.path("updates_without_id"), "update_id", TABLES["item_updates"]
+            spark, folder.claim("updates_without_id"), "update_id", TABLES["item_updates"]
         )
         untouched = starting_items.selectExpr(
             "*",

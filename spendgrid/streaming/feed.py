@@ -142,4 +142,4 @@ def _cut_up(rows: DataFrame, name: str, folder: Output) -> None:
     rows_per_batch = max(math.ceil(n_rows / MIN_BATCHES), 1)
     rows_per_file = max(math.ceil(rows_per_batch / cores), min(rows_per_batch, _MIN_ROWS_PER_FILE))
     writer = spread(rows).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(folder.path(f"{name}.parquet"))
+    writer.parquet(folder.claim(f"{name}.parquet"))

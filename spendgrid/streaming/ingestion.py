@@ -37,8 +37,8 @@ def stream_ingest_csv(
     path = table_path(spark, source, "extract_lines")
     from_files = holds_csv(spark, path) and is_folder(spark, path)
     with job_output(spark, output) as out:
-        records = BatchLog(spark, out.path("records"), RECORD_TYPES)
-        rejects = BatchLog(spark, out.path("rejected_lines"), REJECT_TYPES)
+        records = BatchLog(spark, out.claim("records"), RECORD_TYPES)
+        rejects = BatchLog(spark, out.claim("rejected_lines"), REJECT_TYPES)
 
         def load(batch: DataFrame, number: int) -> None:
             lines = number_lines(batch) if from_files else batch
@@ -74,7 +74,7 @@ def stream_first_seen_items(
     """
     types = {**LABELLED_ITEM_TYPES, "row_id": "bigint", "n_copies": "bigint"}
     with job_output(spark, output) as out:
-        table = KeyedTable(spark, out.path("first_seen_items"), "item_id", types)
+        table = KeyedTable(spark, out.claim("first_seen_items"), "item_id", types)
         rows = open_feed(source, "raw_extract", out, files_per_batch)
         first_rows = keep_first_counted(rows, ["item_id"], ["row_id"])
         run_stream(first_rows, out, "update", lambda changed, _: table.upsert(changed))

@@ -53,7 +53,7 @@ def stream_daily_quality(
                 lambda: open_feed(source, "item_updates", out, files_per_batch),
             ],
         )
-        editions = BatchLog(spark, out.path("daily_quality"), QUALITY_TYPES)
+        editions = BatchLog(spark, out.claim("daily_quality"), QUALITY_TYPES)
 
         def add_to_report(tallies: DataFrame, number: int) -> None:
             editions.append(number, _next_edition(editions.latest(before=number), tallies))
@@ -79,7 +79,7 @@ def stream_model_metrics(
     to_date = Window.partitionBy("model_name").orderBy("scored_day")
     running = F.try_divide(F.sum("n_correct").over(to_date), F.sum("n_scored").over(to_date))
     with job_output(spark, output) as out:
-        editions = BatchLog(spark, out.path("model_metrics"), METRIC_TYPES)
+        editions = BatchLog(spark, out.claim("model_metrics"), METRIC_TYPES)
         daily = (
             open_feed(source, "holdout_predictions", out, files_per_batch)
             .withColumns({name: F.when(usable, F.col(name)) for name in ("target", "prediction")})

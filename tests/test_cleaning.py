@@ -79,6 +79,14 @@ def test_a_second_run_replaces_the_output_and_nothing_else(spark, tmp_path):
     assert (output / "notes.txt").exists()
 
 
+def test_a_table_that_no_job_wrote_is_not_replaced(spark, tmp_path):
+    source = write_tables(tmp_path, raw_extract=item_records(row_id=[1]))
+    (tmp_path / "clean_items.parquet").write_text("someone else's")
+    with pytest.raises(FileExistsError, match="clean_items.parquet exists"):
+        cleaning.clean_extract(spark, source, source)
+    assert (tmp_path / "clean_items.parquet").read_text() == "someone else's"
+
+
 def test_saved_statistics_clean_later_rows(spark, awkward_tables, tmp_path):
     extract = item_records(region=["oceania"], annual_spend_usd=[0.1 + 0.2])
     fitted = str(tmp_path / "fitted")
