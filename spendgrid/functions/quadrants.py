@@ -45,9 +45,11 @@ HIGH_RISK_QUADRANTS = (BOTTLENECK, STRATEGIC)
 NEW, UNSCORED, UNLABELLED = "New", "Unscored", "Unlabelled"
 
 
-def axis_position(axis: str, scaled: Callable[[Driver], str]) -> Column:
+def axis_position(
+    axis: str, scaled: Callable[[Driver], str], drivers: Sequence[Driver] = DRIVERS
+) -> Column:
     """The weighted sum of an axis's drivers; ``scaled`` gives SQL for one on a common scale."""
-    terms = [f"{driver.weight}D * {scaled(driver)}" for driver in DRIVERS if driver.axis == axis]
+    terms = [f"{driver.weight}D * {scaled(driver)}" for driver in drivers if driver.axis == axis]
     return F.expr(" + ".join(terms))
 
 

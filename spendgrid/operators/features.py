@@ -21,9 +21,9 @@ DERIVED_FEATURES = {
     "log_annual_spend": "log1p(annual_spend_usd)",
     "supplier_scarcity_score": "try_divide(1D, num_qualified_suppliers)",
     "risk_exposure_index": "(geopolitical_risk_index + market_volatility_index) / 2",
-    "high_value_category_flag": f"if(category IN {HIGH_VALUE_CATEGORIES}, 1, 0)",
 }
-NUMERIC_FEATURES = (*MEASURES, *DERIVED_FEATURES)
+HIGH_VALUE_FLAG = "high_value_category_flag"
+NUMERIC_FEATURES = (*MEASURES, *DERIVED_FEATURES, HIGH_VALUE_FLAG)
 
 # A bucket includes its upper edge, and an unknown lead time counts as slow.
 LEAD_TIME_BUCKET = """
@@ -50,14 +50,20 @@ class Vocabulary:
     """The values that have an indicator and the classes that have a code, with their frequencies.
 
     Both are sorted by code point and frozen at fitting, so that later rows get feature vectors of
-    the same width and order.
+    the same width and order. The categories that count as high in value are frozen with them.
     """
 
     levels: dict[str, dict[str, int]]
     class_sizes: dict[str, int]
+    high_value_categories: list[str]
 
     @classmethod
-    def fit(cls, items: DataFrame, max_size: int = MAX_VOCABULARY_SIZE) -> "Vocabulary":
+    def fit(
+        cls,
+        items: DataFrame,
+        high_value_categories: Sequence[str] = HIGH_VALUE_CATEGORIES,
+        max_size: int = MAX_VOCABULARY_SIZE,
+    ) -> "Vocabulary":
         """Collect the values that occur in clean, labelled or partly labelled items."""
         groups = {**INDICATOR_GROUPS, "class": LABEL}
         counts = (
@@ -74,16 +80,22 @@ class Vocabulary:
         for group, value, n_items in sorted(counts):
             levels[group][value] = n_items
         class_sizes = levels.pop("class")
-        return cls(levels, class_sizes)
+        return cls(levels, class_sizes, list(high_value_categories))
 
     @classmethod
     def load(cls, folder: Folder) -> "Vocabulary":
         """Read a vocabulary that ``save`` wrote."""
-        return cls(folder.read_json("features")["levels"], folder.read_json("classes")["sizes"])
+        features, classes = folder.read_json("features"), folder.read_json("classes")
+        return cls(features["levels"], classes["sizes"], features["high_value_categories"])
 
     def save(self, folder: Folder) -> None:
         """Write the ordered names as ``features.json`` and ``classes.json``."""
-        folder.write_json("features", {"names": self.feature_names, "levels": self.levels})
+        features = {
+            "names": self.feature_names,
+            "levels": self.levels,
+            "high_value_categories": self.high_value_categories,
+        }
+        folder.write_json("features", features)
         folder.write_json("classes", {"names": self.classes, "sizes": self.class_sizes})
 
     @property
@@ -122,10 +134,14 @@ class Vocabulary:
             for code in range(len(values))
         )
         label = F.col(LABEL) if present(items, [LABEL]) else F.lit(None).cast("string")
-        return items.withColumns({**codes, "target": class_code(label, self.classes)}).selectExpr(
+        is_high_value = F.col("category").isin(self.high_value_categories)
+        codes[HIGH_VALUE_FLAG] = F.when(is_high_value, 1).otherwise(0)
+        codes["target"] = class_code(label, self.classes)
+        return items.withColumns(codes).selectExpr(
             *keep,
             *MEASURES,
             *[f"{formula} AS {name}" for name, formula in DERIVED_FEATURES.items()],
+            HIGH_VALUE_FLAG,
             f"cast(array({indicators}) AS array<int>) AS indicators",
             "target",
         )

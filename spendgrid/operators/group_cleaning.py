@@ -114,4 +114,4 @@ def _fence() -> Column:
 
 
 def _with_spend(rows: DataFrame, group: str) -> DataFrame:
-    return rows.select(group, SPEND).where(F.col(group).isNotNull() & F.col(SPEND).isNotNull())
+    return rows.where(F.col(group).isNotNull() & F.col(SPEND).isNotNull())

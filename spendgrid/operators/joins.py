@@ -36,7 +36,8 @@ def attach(
 
     ``lookup`` should be a stored or staged table, so that its size is known. A small one is
     broadcast and ``rows`` is not shuffled. Otherwise both sides are shuffled, the rows of a hot key
-    are spread over many tasks, and its lookup row is repeated for each of them.
+    are spread over many tasks, and its lookup row is repeated for each of them. Rows are spread by
+    a hash of their content, which a retried task repeats, so they should carry their id.
 
     Hot keys are found in a sample of ``rows`` unless ``key_counts``, the key columns with their
     ``n_rows``, is at hand. Either way they affect only the balance of the join, never its result.

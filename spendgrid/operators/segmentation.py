@@ -58,30 +58,35 @@ class Scale:
         """SQL for the z-score of column ``name``, or of another ``value`` on the same scale."""
         return zscore(value or name, constant(self.means[name]), constant(self.deviations[name]))
 
-    def score(self, items: DataFrame) -> DataFrame:
+    def score(self, items: DataFrame, drivers: Sequence[Driver] = DRIVERS) -> DataFrame:
         """Add ``risk_score`` and ``impact_score``; a null driver makes its score null."""
-        return _with_scores(items, self.zscore)
+        return _with_scores(items, self.zscore, drivers)
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """A fitted matrix: the scale of the drivers and the dividing line on each axis."""
+    """A fitted matrix: its weighted drivers, their scale, and the dividing line on each axis."""
 
+    drivers: tuple[Driver, ...]
     scale: Scale
     risk_cut: float | None
     impact_cut: float | None
 
     @classmethod
-    def fit(cls, items: DataFrame, rank_error: float | None = None) -> "Segmentation":
+    def fit(
+        cls, items: DataFrame, rank_error: float | None = None, drivers: Sequence[Driver] = DRIVERS
+    ) -> "Segmentation":
         """Divide each axis at the median score, which is exact unless ``rank_error`` is given."""
-        scale = Scale.fit(items)
-        return cls(scale, *medians(scale.score(items), SCORES, rank_error).values())
+        scale = Scale.fit(items, [driver.column for driver in drivers])
+        cuts = medians(scale.score(items, drivers), SCORES, rank_error)
+        return cls(tuple(drivers), scale, *cuts.values())
 
     @classmethod
     def load(cls, folder: Folder) -> "Segmentation":
         """Read a matrix that ``save`` wrote."""
         saved = folder.read_json("segmentation")
-        return cls(Scale(**saved["scale"]), saved["risk_cut"], saved["impact_cut"])
+        drivers = tuple(Driver(*fields) for fields in saved["drivers"])
+        return cls(drivers, Scale(**saved["scale"]), saved["risk_cut"], saved["impact_cut"])
 
     def save(self, folder: Folder) -> None:
         """Write the matrix as ``segmentation.json``."""
@@ -89,7 +94,8 @@ class Segmentation:
 
     def apply(self, items: DataFrame) -> DataFrame:
         """Add both scores and set ``quadrant``, row by row. A score on a dividing line is low."""
-        return self.scale.score(items).withColumn(LABEL, quadrant_of(*self._is_high()))
+        scored = self.scale.score(items, self.drivers)
+        return scored.withColumn(LABEL, quadrant_of(*self._is_high()))
 
     def borderline(self, items: DataFrame, margin: float = JUDGMENT_NOISE) -> DataFrame:
         """The items within ``margin`` of a dividing line, with the ``other_quadrant`` beyond it."""
@@ -181,8 +187,11 @@ def _moments(columns: Sequence[str]) -> list[Column]:
     return means + [F.expr(f"stddev_samp({name}) AS _deviation_{name}") for name in columns]
 
 
-def _with_scores(items: DataFrame, zscore_of: Callable[[str], str]) -> DataFrame:
+def _with_scores(
+    items: DataFrame, zscore_of: Callable[[str], str], drivers: Sequence[Driver] = DRIVERS
+) -> DataFrame:
     def scaled(driver: Driver) -> str:
         return driver.oriented(zscore_of(driver.column))
 
-    return items.withColumns({f"{axis}_score": axis_position(axis, scaled) for axis in AXES})
+    scores = {f"{axis}_score": axis_position(axis, scaled, drivers) for axis in AXES}
+    return items.withColumns(scores)

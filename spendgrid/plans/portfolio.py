@@ -113,7 +113,7 @@ def quadrant_migration(spark: SparkSession, source: Source) -> DataFrame:
 def segmentation_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-tabulate each item's quadrant by the analyst, by its scores and on the chart."""
     analyst = F.coalesce(LABEL, F.lit(UNLABELLED)).alias("analyst_quadrant")
-    items = read_table(spark, source, "item_master").select(analyst, *DRIVER_COLUMNS)
+    items = read_table(spark, source, "item_master").select("item_id", analyst, *DRIVER_COLUMNS)
     matrix, charted = concurrently(
         spark, [lambda: Segmentation.fit(items), lambda: with_chart_coordinates(items)]
     )

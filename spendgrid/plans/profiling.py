@@ -51,7 +51,7 @@ def measure_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each week's incoming measures with the portfolio that everything was fitted on."""
     updates = read_table(spark, source, "item_updates")
     week = F.trunc(F.to_date("extracted_at"), "week").alias("week_start")
-    weekly = distinct_updates(updates.select("update_id", week, *MEASURES)).drop("update_id")
+    weekly = distinct_updates(updates.select("update_id", week, *MEASURES))
     staged, baseline = concurrently(
         spark,
         [

@@ -7,8 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendgrid.functions.draws import Draws
-from spendgrid.operators.segmentation import Scale, label_with_judgment, segment, segment_within
+from spendgrid.functions.quadrants import Driver
+from spendgrid.operators.segmentation import (
+    Scale,
+    Segmentation,
+    label_with_judgment,
+    segment,
+    segment_within,
+)
 from spendgrid.plans import segmentation, segmentation_sql
+from spendgrid.runtime.files import Folder
 from spendgrid.schema import SPEND
 from spendgrid.sources.tables import read_table
 from tests.support import (
@@ -42,6 +50,17 @@ def test_each_corner_has_its_name(spark):
     assert names == ["Strategic", "Bottleneck", "Leverage", "Non-Critical"]
 
 
+def test_a_matrix_with_other_drivers_survives_saving(spark, tmp_path):
+    drivers = [
+        Driver("quality_defect_rate_pct", "defects", "risk", 1.0),
+        Driver(SPEND, "spend", "impact", 1.0, inverted=True),
+    ]
+    rows = items(spark, quality_defect_rate_pct=[9.0, 1.0], annual_spend_usd=[9.0, 1.0])
+    folder = Folder(spark, str(tmp_path))
+    Segmentation.fit(rows, drivers=drivers).save(folder)
+    assert column(Segmentation.load(folder).apply(rows), "quadrant") == ["Bottleneck", "Leverage"]
+
+
 def test_a_score_on_the_median_is_low(spark):
     placed = segment(items(spark, annual_spend_usd=[1.0, 2.0, 2.0, 3.0]))
     assert column(placed, "quadrant") == ["Non-Critical"] * 3 + ["Leverage"]
