@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendgrid.functions.draws import DEFAULT_SEED, Draws
 from spendgrid.functions.scores import accuracy, macro_f1
 from spendgrid.learning import search
-from spendgrid.learning.forest import UNTUNED, Examples, ForestSettings
+from spendgrid.learning.forest import UNTUNED, Examples, ForestSettings, fits_at_once
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.operators.cleaning import CleaningStatistics, standardize_text
 from spendgrid.operators.duplicates import keep_first
@@ -237,19 +237,19 @@ def tune(
         raise ValueError("there are no candidate settings to choose from")
     best = _search_and_report(training, candidates, out, seed).where("is_best").first()
     winner = candidates[best.candidate_id]
+    at_once = min(fits_at_once(training, settings, n_fits=2) for settings in (UNTUNED, winner))
 
     def fit_and_test(settings: ForestSettings, is_tuned: bool) -> Row:
         model = QuadrantModel.fit(
-            training, settings, balanced=is_tuned, seed=seed, concurrent_fits=2
+            training, settings, balanced=is_tuned, seed=seed, concurrent_fits=at_once
         )
         if is_tuned:
             model.cleaning_with(statistics).save(out.subfolder("model"))
         f1 = macro_f1(len(training.vocabulary.classes)).alias("f1")
         return model.predict_features(test).agg(accuracy().alias("accuracy"), f1).first()
 
-    baseline, tuned = concurrently(
-        out.spark, [partial(fit_and_test, UNTUNED, False), partial(fit_and_test, winner, True)]
-    )
+    fits = [partial(fit_and_test, UNTUNED, False), partial(fit_and_test, winner, True)]
+    baseline, tuned = concurrently(out.spark, fits, at_once)
     summary = {
         "n_train": training.rows.count(),
         "n_test": test.count(),

@@ -10,7 +10,7 @@ from statistics import fmean, pstdev
 import pytest
 
 from spendgrid.functions.quadrants import DRIVER_COLUMNS
-from spendgrid.learning.forest import ForestSettings, grow_forest
+from spendgrid.learning.forest import ForestSettings, fits_at_once, grow_forest
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.learning.pruning import nested_predictions
 from spendgrid.operators.features import DERIVED_FEATURES, Vocabulary, feature_array
@@ -132,6 +132,12 @@ def test_one_class_and_null_features_are_no_obstacle(spark):
         model.predict(rows.drop("region"), ["item_id"])
 
 
+@pytest.mark.parametrize(("gigabytes", "expected"), [(0.1, 1), (3, 4), (100, 8)])
+def test_memory_decides_how_many_forests_grow_at_once(examples, monkeypatch, gigabytes, expected):
+    monkeypatch.setattr("spendgrid.learning.forest.heap_bytes", lambda spark: gigabytes * 10**9)
+    assert fits_at_once(examples, ForestSettings(), n_fits=8) == expected
+
+
 def test_there_must_be_labels_to_learn_from(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         QuadrantModel.fit(training.labelled_examples(items(spark, quadrant=[None])))
