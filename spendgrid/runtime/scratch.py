@@ -4,17 +4,21 @@ A staged table cuts lineage, survives the loss of any executor, lets later passe
 columns they need, and has a known size, which is what broadcast decisions are based on.
 """
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from spendgrid.runtime.files import locate
+from spendgrid.runtime.files import locate, qualified, write_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,6 +26,8 @@ MAX_SUMMARY_ROWS = 20_000
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+_contexts_with_package: WeakSet[SparkContext] = WeakSet()
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A location on shared storage that nothing has used yet."""
@@ -71,6 +77,21 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{_application_folder(spark)}/checkpoints")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package. One that was submitted as a zip file is already there."""
+    package = Path(__file__).parents[1]
+    if spark.sparkContext in _contexts_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{_application_folder(spark)}/{package.name}-{uuid4().hex[:12]}.zip"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(qualified(spark, path))
+    _contexts_with_package.add(spark.sparkContext)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
