@@ -3,11 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendgrid.llm.capture_index import CaptureIndex
 from spendgrid.llm.corpus import read_corpus_table
 from spendgrid.llm.decontamination import find_contamination
+from spendgrid.llm.html_extraction import extract_main_text
+from spendgrid.llm.language_id import LanguageModel
 from spendgrid.llm.license_templates import BASE_PHRASES
 from spendgrid.llm.licenses import LicenseIndex
+from spendgrid.llm.near_duplicates import ChosenPaths, find_near_duplicates
+from spendgrid.llm.quality_classifier import QualityClassifier
 from spendgrid.llm.quality_rules import QualityRules
+from spendgrid.llm.sentence_pieces import PieceTokenizer
+from spendgrid.llm.sharding import write_shards
+from spendgrid.llm.warc import ARCHIVES, read_records, write_archives
+from spendgrid.sources.output import job_output
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +25,52 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return QualityRules.fit(docs, read_corpus_table(spark, folder, "labels")).judge(docs)
 
 
+def sentence_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Each document's token ids under the SentencePiece ``model``, and whether they decode to it."""
+    return PieceTokenizer.load(model).encode(read_corpus_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, by a model that has not seen the ``held_out`` third."""
+    docs = read_corpus_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the documents as shards of at most 32 MiB of text, and read back where each one lies."""
+    with job_output(spark, output) as out:
+        written = write_shards(read_corpus_table(spark, folder, "documents"), out)
+    return written.select("document.doc_id", "shard", "n_bytes")
+
+
+def archive_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive and index the pages, then find every one by its address and read its record."""
+    pages = read_corpus_table(spark, folder, "pages")
+    with job_output(spark, output) as out:
+        index = CaptureIndex.build(write_archives(pages, out), out)
+    records = read_records(index.look_up(pages), out.path(ARCHIVES))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, as plain text."""
+    return extract_main_text(read_corpus_table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probabilities of being sound and of not being toxic, and its verdict."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return QualityClassifier.fit(docs, read_corpus_table(spark, folder, "labels")).judge(docs)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share at least 80% of their word pairs."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_near_duplicates(docs, ChosenPaths(shingle_words=2))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of ``benchmark``, and of what items.
 
