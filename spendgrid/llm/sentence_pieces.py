@@ -93,12 +93,14 @@ class PieceTokenizer:
     def decode_batch(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         ids = id_lists.flatten().fill_null(NO_PIECE).to_numpy()
-        is_known = (ids >= 0) & (ids < len(self._surfaces))
-        surfaces = self._surfaces.take(np.where(is_known, ids, self._lattice.unknown))
-        joined = _binary(offsets_of(surfaces)[offsets_of(id_lists)], bytes_of(surfaces))
-        prefix = b" " * self._adds_space
-        texts = [text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()]
-        return pa.array(texts, pa.string())
+        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._lattice.unknown)
+        surfaces = self._surfaces.take(ids)
+        offsets = offsets_of(surfaces)[offsets_of(id_lists)]
+        first_ids = np.append(ids, NO_PIECE)[offsets_of(surfaces).searchsorted(offsets, "right") - 1]
+        has_prefix = (first_ids[:-1] != self._lattice.unknown) & self._adds_space
+        joined = zip(_binary(offsets, bytes_of(surfaces)).tolist(), has_prefix.tolist(), strict=True)
+        texts = [text.removeprefix(b" " * prefixed) for text, prefixed in joined]
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self._normalizer:

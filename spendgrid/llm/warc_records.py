@@ -5,6 +5,7 @@ import hashlib
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple, Self
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -60,7 +61,7 @@ def write_members(folder: str, suffix: str, members: Iterable[bytes]) -> tuple[s
     The file gets its name, a digest of its content, only once it is complete. A task that is lost
     leaves no visible file, and one that is repeated replaces its file with the same bytes.
     """
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     file_system.create_dir(path)
     unfinished, digest, offsets = f"{path}/.{uuid4().hex}", hashlib.sha1(), [0]
     with file_system.open_output_stream(unfinished, compression=None) as stream:
@@ -76,7 +77,7 @@ def write_members(folder: str, suffix: str, members: Iterable[bytes]) -> tuple[s
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """A file that can be read in ranges."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     return file_system.open_input_file(f"{path}/{name}")
 
 
@@ -98,3 +99,9 @@ def scan_members(file: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
         end = file.tell() - len(unread)
         yield offset, end - offset, b"".join(parts)
         offset = end
+
+
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a location as Hadoop writes it."""
+    scheme, _, rest = folder.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
