@@ -39,15 +39,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job = options.pop("job")
-    if "input" in options and not (options["input"] or options["table"]):
+    if not (options["input"] or options["table"]):
         parser.error(f"{job.__name__} needs --input or --table")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spendgrid").setLevel(logging.INFO)
     spark = build_session(f"spendgrid {job.__name__}")
     try:
-        if "input" in options:
-            options["source"] = _source(spark, options.pop("input"), options.pop("table"))
+        options["source"] = _source(spark, options.pop("input"), options.pop("table"))
         if "output" in inspect.signature(job).parameters:
             result = job(spark, **options)
         else:
@@ -59,19 +58,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    parameters = inspect.signature(job).parameters
-    if "source" in parameters:
-        command.add_argument("--input", metavar="FOLDER", help="holds <table>.parquet or .csv")
-        command.add_argument(
-            "--table",
-            action="append",
-            default=[],
-            type=_table_location,
-            metavar="NAME=PATH",
-            help="the location of one table; may be repeated, and overrides --input",
-        )
+    command.add_argument("--input", metavar="FOLDER", help="holds <table>.parquet or .csv")
+    command.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_table_location,
+        metavar="NAME=PATH",
+        help="the location of one table; may be repeated, and overrides --input",
+    )
     command.add_argument("--output", metavar="FOLDER", required=True, help="receives the results")
-    for name, parameter in parameters.items():
+    for name, parameter in inspect.signature(job).parameters.items():
         if name not in ("spark", "source", "output"):
             value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
             command.add_argument(

@@ -5,7 +5,6 @@ cluster changes its values. These draws never change. Different tags give indepe
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 
 _UNIFORM_BITS = 52
-_GAMMA_ATTEMPTS = 6
 
 
 @dataclass(frozen=True)
@@ -24,50 +22,12 @@ class Draws:
     key: str
     seed: int = DEFAULT_SEED
 
-    def uniform(self, tag: str, *nth: Column) -> Column:
-        """Uniform on the open interval (0, 1). ``nth`` tells several draws under one tag apart."""
-        hashed = F.xxhash64(F.lit(f"{self.seed}:{tag}"), self.key, *nth)
+    def uniform(self, tag: str) -> Column:
+        """Uniform on the open interval (0, 1)."""
+        hashed = F.xxhash64(F.lit(f"{self.seed}:{tag}"), self.key)
         return (F.shiftrightunsigned(hashed, 64 - _UNIFORM_BITS) + 0.5) / 2.0**_UNIFORM_BITS
 
-    def index(self, tag: str, size: int | Column) -> Column:
-        """A uniform integer from 0 to ``size - 1``."""
-        return F.floor(self.uniform(tag) * size).cast("int")
-
-    def choice(self, tag: str, options: Sequence[str]) -> Column:
-        """One of ``options``, all equally likely."""
-        return F.get(F.lit(list(options)), self.index(tag, len(options)))
-
-    def normal(self, tag: str, *nth: Column) -> Column:
+    def normal(self, tag: str) -> Column:
         """Standard normal, by the Box-Muller transform."""
-        radius = F.sqrt(-2.0 * F.log(self.uniform(f"{tag}:radius", *nth)))
-        return radius * F.cos(math.tau * self.uniform(f"{tag}:angle", *nth))
-
-    def exponential(self, tag: str) -> Column:
-        """Exponential with mean 1."""
-        return -F.log(self.uniform(tag))
-
-    def beta(self, tag: str, a: int, b: int) -> Column:
-        """Beta with whole parameters: the ``a``-th smallest of ``a + b - 1`` uniform draws."""
-        uniforms = F.transform(_one_to(a + b - 1), lambda nth: self.uniform(tag, nth))
-        return F.get(F.sort_array(uniforms), a - 1)
-
-    def gamma(self, tag: str, shape: float) -> Column:
-        """Gamma with scale 1 and ``shape`` of at least 1 (Marsaglia and Tsang, 2000).
-
-        The method accepts over 95% of its attempts. The fewer than one in 50 million rows for
-        which all of them fail get the mean.
-        """
-        d = shape - 1 / 3
-
-        def first_accepted(accepted: Column, nth: Column) -> Column:
-            x = self.normal(tag, nth)
-            v = F.pow(1 + x / math.sqrt(9 * d), 3)
-            bound = F.pow(x, 2) / 2 + d * (1 - v + F.log(v))
-            return F.coalesce(accepted, F.when(F.log(self.uniform(tag, nth)) < bound, d * v))
-
-        found = F.aggregate(_one_to(_GAMMA_ATTEMPTS), F.lit(None).cast("double"), first_accepted)
-        return F.coalesce(found, F.lit(shape))
-
-
-def _one_to(n: int) -> Column:
-    return F.sequence(F.lit(1), F.lit(n))
+        radius = F.sqrt(-2.0 * F.log(self.uniform(f"{tag}:radius")))
+        return radius * F.cos(math.tau * self.uniform(f"{tag}:angle"))

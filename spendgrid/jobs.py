@@ -84,9 +84,7 @@ JOBS = (
     evaluation.cv_results,
     evaluation.training_summary,
     stages.run_all_stages,
-    synthesis.generate_extract,
     synthesis.make_dirty_extract,
-    synthesis.synthesize_portfolio,
     live_ingestion.stream_ingest_csv,
     live_ingestion.stream_first_seen_items,
     live_portfolio.stream_upsert_master,

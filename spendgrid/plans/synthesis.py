@@ -1,12 +1,11 @@
-"""Making extracts with known flaws, to try cleaning and training without real purchasing data."""
+"""Making extracts with known flaws, to see how cleaning and training cope with them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.functions.draws import DEFAULT_SEED
 from spendgrid.operators.profiling import class_distribution, key_profile, null_profile
-from spendgrid.operators.synthesis import invent_attributes, invent_items, make_dirty
+from spendgrid.operators.synthesis import make_dirty
 from spendgrid.runtime.session import concurrently
-from spendgrid.runtime.sizing import spread
 from spendgrid.schema import LABEL
 from spendgrid.sources.output import Output, job_output
 from spendgrid.sources.tables import Source, read_table
@@ -24,27 +23,6 @@ def make_dirty_extract(
         return _write_extract(make_dirty(read_table(spark, source, "item_master"), seed=seed), out)
 
 
-def generate_extract(
-    spark: SparkSession, output: str | None = None, n_items: int = 5200, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Invent ``n_items`` labelled items and deliver them as ``make_dirty_extract`` does."""
-    with job_output(spark, output) as out:
-        return _write_extract(make_dirty(invent_items(spark, n_items, seed), seed=seed), out)
-
-
-def synthesize_portfolio(
-    spark: SparkSession, source: Source, output: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Make a stand-in for the portfolio that can be shared: its ids and categories, nothing else.
-
-    Suppliers, terms and measures are drawn to suit each item's category, and the labels follow from
-    them. Writes ``synthetic_items.parquet``.
-    """
-    with job_output(spark, output) as out:
-        items = invent_attributes(spread(read_table(spark, source, "item_master")), seed)
-        return out.write_table("synthetic_items", items)
-
-
 def _write_extract(rows: DataFrame, out: Output) -> DataFrame:
     extract = out.write_table("raw_extract", rows)
     writes = [

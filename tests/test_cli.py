@@ -19,13 +19,14 @@ def test_every_job_explains_itself(capsys):
         assert "--output" in capsys.readouterr().out
 
 
-def test_one_job_feeds_the_next(spark, tmp_path):
+def test_one_job_feeds_the_next(spark, small_tables, tmp_path):
     raw, clean, placed = (str(tmp_path / name) for name in ("raw", "clean", "placed"))
-    cli.main(["generate_extract", "--n-items", "300", "--output", raw])
+    cli.main(["make_dirty_extract", "--input", small_tables, "--output", raw])
     cli.main(["clean_extract", "--input", raw, "--output", clean])
     portfolio = f"item_master={clean}/clean_items.parquet"
     cli.main(["segment_items", "--table", portfolio, "--output", placed])
-    assert len(read_rows(spark, placed, "segmented_items")) == 300
+    n_items = len(read_rows(spark, small_tables, "item_master"))
+    assert len(read_rows(spark, placed, "segmented_items")) == n_items
 
 
 def test_a_report_is_written_under_the_name_of_its_job(spark, awkward_tables, tmp_path):

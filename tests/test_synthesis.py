@@ -1,4 +1,4 @@
-"""Invented items follow their distributions, and dirt comes in exactly the stated amounts."""
+"""Draws follow their distributions, and dirt comes in exactly the stated amounts."""
 
 import math
 
@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendgrid.functions.draws import Draws
-from spendgrid.operators.synthesis import CATALOGUE, Dirt, invent_items, make_dirty
-from spendgrid.operators.validation import validate
+from spendgrid.operators.features import Vocabulary
+from spendgrid.operators.synthesis import Dirt, make_dirty
 from spendgrid.plans import features, synthesis
-from spendgrid.schema import SPEND
+from spendgrid.schema import MEASURES, SPEND
 from spendgrid.sources.tables import read_table
 from tests.support import assert_same_rows, column, items, read_document, read_rows
 
@@ -19,9 +19,6 @@ from tests.support import assert_same_rows, column, items, read_document, read_r
     [
         (lambda draws: draws.uniform("t"), 1 / 2, 1 / 12),
         (lambda draws: draws.normal("t"), 0, 1),
-        (lambda draws: draws.exponential("t"), 1, 1),
-        (lambda draws: draws.beta("t", 3, 7), 0.3, 21 / 1100),
-        (lambda draws: draws.gamma("t", 3.2), 3.2, 3.2),
     ],
 )
 def test_moments_of_the_draws(spark, draw, mean, variance):
@@ -32,30 +29,11 @@ def test_moments_of_the_draws(spark, draw, mean, variance):
     assert found_variance == pytest.approx(variance, rel=0.03)
 
 
-def test_invented_items_are_valid_and_suit_their_category(spark):
-    invented = invent_items(spark, 20_000)
-    assert validate(invented)[1].isEmpty()
-    table = invented.toArrow().to_pandas()
-    groups = table.groupby("category")
-    assert groups.item_name.agg(set).to_dict() == {name: set(of) for name, of in CATALOGUE.items()}
-    assert table.supplier_name.nunique() == 250
-
-    risky, costly = groups.get_group("Chemicals"), groups.get_group("IT Hardware")
-    means = {
-        "avg_lead_time_days": (57.5, 12.8),
-        "geopolitical_risk_index": (72, 16.1),
-        "market_volatility_index": (70, 16.2),
-        "num_qualified_suppliers": (1.47, 9.74),
-        "pct_of_total_category_spend": (0.21, 0.72),
-        "switching_cost_score": (2.3, 8),
-        SPEND: (math.exp(9.2 + 0.65**2 / 2), math.exp(12.1 + 0.65**2 / 2)),
-    }
-    for name, expected in means.items():
-        assert (risky[name].mean(), costly[name].mean()) == pytest.approx(expected, rel=0.06)
-
-
-def test_a_generated_extract_has_its_known_flaws_and_cleans_up(spark, tmp_path):
-    extract = synthesis.generate_extract(spark, str(tmp_path)).toArrow().to_pandas()
+def test_a_dirty_extract_has_its_known_flaws_and_cleans_up(spark, sample_tables, tmp_path):
+    portfolio = read_table(spark, sample_tables, "item_master").orderBy("item_id").limit(5200)
+    source = {"item_master": str(tmp_path / "portfolio.parquet")}
+    portfolio.write.parquet(source["item_master"])
+    extract = synthesis.make_dirty_extract(spark, source, str(tmp_path)).toArrow().to_pandas()
     assert sorted(extract.row_id) == list(range(5260))
     assert tuple(read_rows(spark, tmp_path, "key_profile")[0]) == (5260, 5200, 60, 60, 2, 0)
 
@@ -67,12 +45,12 @@ def test_a_generated_extract_has_its_known_flaws_and_cleans_up(spark, tmp_path):
         "region": 52,
         "geopolitical_risk_index": 78,
     }
-    assert unique.quadrant.isin(["Strategic", "Bottleneck"]).sum() == 2600
 
     from_csv = {"raw_extract": str(tmp_path / "raw_extract.csv")}
     prepared = features.prepare_raw_to_features(spark, from_csv, str(tmp_path / "prepared"))
-    assert prepared.dropna().count() == 5200
-    assert len(read_document(tmp_path / "prepared", "features")["names"]) == 38
+    assert prepared.dropna(subset=MEASURES).count() == 5200
+    names = read_document(tmp_path / "prepared", "features")["names"]
+    assert names == Vocabulary.fit(portfolio).feature_names
 
 
 def test_dirt_changes_only_what_it_says(spark, sample_tables):
@@ -103,13 +81,3 @@ def test_dirt_does_not_depend_on_row_order(spark, awkward_tables):
 def test_a_tiny_table_is_duplicated_and_inflated_throughout(spark):
     extract = make_dirty(items(spark, annual_spend_usd=[1.0, 1.0]).drop("row_id"))
     assert column(extract, SPEND) == [100.0] * 4
-
-
-def test_a_stand_in_keeps_only_ids_and_categories(spark, awkward_tables):
-    real = read_rows(spark, awkward_tables, "item_master")
-    stand_in = synthesis.synthesize_portfolio(spark, awkward_tables)
-    assert validate(stand_in)[1].isEmpty()
-    rows = stand_in.dropna().collect()
-    assert {(r.item_id, r.category) for r in rows} == {(r.item_id, r.category) for r in real}
-    for name in ("supplier_name", SPEND):
-        assert not {row[name] for row in rows} & {row[name] for row in real}
