@@ -1,4 +1,8 @@
-"""Dividing labelled rows for training while keeping the proportions of the classes exact."""
+"""Dividing labelled rows for training while keeping the proportions of the classes exact.
+
+The sizes of a few classes are applied as constants, so the rows are not shuffled. Those of many
+classes stay a table that is joined to the rows. Both ways give the same result.
+"""
 
 import math
 from collections.abc import Hashable, Mapping, Sequence
@@ -9,23 +13,24 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.draws import Draws
 from spendgrid.functions.numbers import look_up
+from spendgrid.operators.joins import attach
 from spendgrid.operators.ranking import number_rows
 from spendgrid.operators.sampling import Quota, stratified_sample
+from spendgrid.runtime.scratch import stage
 from spendgrid.schema import LABEL
 
 TEST_SHARE = Fraction(1, 5)
 N_FOLDS = 4
 
-# Class sizes are applied as constants. A column with more values than this is not a label.
-MAX_CLASSES = 10_000
+MAX_INLINE_CLASSES = 100
 
 
-def class_sizes(rows: DataFrame, label: str = LABEL) -> dict[Hashable, int]:
-    """The number of rows of each non-null class, in the order of the classes."""
-    sizes = rows.where(F.col(label).isNotNull()).groupBy(label).count().take(MAX_CLASSES + 1)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-    return dict(sorted(sizes))
+def class_sizes(
+    rows: DataFrame, label: str = LABEL, at_most: int = MAX_INLINE_CLASSES
+) -> dict[Hashable, int] | None:
+    """The number of rows of each non-null class, in order; ``None`` if there are more classes."""
+    sizes = _size_table(rows, label).take(at_most + 1)
+    return dict(sorted(sizes)) if len(sizes) <= at_most else None
 
 
 def proportional_quotas(sizes: Mapping[Hashable, int], share: Fraction) -> dict[Hashable, Quota]:
@@ -51,28 +56,39 @@ def with_split(
     the seed. Splitting a side of an earlier split again needs another ``tag``.
     """
     sizes = class_sizes(rows, label)
-    quotas = proportional_quotas(sizes, test_share)
-    is_test = stratified_sample(rows, draws, tag, label, quotas)
-    test_sizes = {name: quota.size for name, quota in quotas.items()}
+    if sizes is None:
+        quota_table = _quota_table(stage(_size_table(rows, label), "classes"), label, test_share)
+        marked = _with_class_rank(_with_class_columns(rows, quota_table, label), draws, tag, label)
+        is_test = F.col("_rank") <= F.col("class_test_size")
+    else:
+        quotas = proportional_quotas(sizes, test_share)
+        test_sizes = {name: quota.size for name, quota in quotas.items()}
+        per_class = {"class_size": sizes, "class_test_size": test_sizes}
+        marked = rows.withColumns(
+            {name: look_up(of, F.col(label)).cast("bigint") for name, of in per_class.items()}
+        )
+        is_test = stratified_sample(rows, draws, tag, label, quotas)
     split = F.when(F.col(label).isNull(), "unlabelled").when(is_test, "test").otherwise("train")
-    return rows.withColumns(
-        {
-            "split": split,
-            "class_size": look_up(sizes, F.col(label)).cast("bigint"),
-            "class_test_size": look_up(test_sizes, F.col(label)).cast("bigint"),
-        }
-    )
+    columns = dict.fromkeys([*rows.columns, "split", "class_size", "class_test_size"])
+    return marked.withColumn("split", split).select(*columns)
 
 
 def stratified_subset(
-    rows: DataFrame, draws: Draws, share: Fraction, label: str = LABEL
+    rows: DataFrame, draws: Draws, share: Fraction, label: str = LABEL, tag: str = "subset"
 ) -> DataFrame:
-    """A random ``share`` of each class, rounded up. A larger share includes every smaller one."""
+    """A random ``share`` of each class, rounded up. A larger share includes every smaller one.
+
+    A subset of a subset needs another ``tag``.
+    """
     if share == 1:
         return rows
     sizes = class_sizes(rows, label)
+    if sizes is None:
+        is_chosen = f"(_rank - 1BD) * {share.denominator} < _size * {share.numerator}BD"
+        ranked = _with_class_rank(rows.where(F.col(label).isNotNull()), draws, tag, label)
+        return ranked.where(is_chosen).select(*rows.columns)
     quotas = {name: Quota(math.ceil(share * size), size) for name, size in sizes.items()}
-    return rows.where(stratified_sample(rows, draws, "subset", label, quotas))
+    return rows.where(stratified_sample(rows, draws, tag, label, quotas))
 
 
 def with_folds(
@@ -93,10 +109,33 @@ def balanced_weights(sizes: Mapping[Hashable, int]) -> dict[Hashable, float]:
 
 def with_balanced_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The labelled rows with their ``class_size`` and balanced ``weight``."""
-    sizes = class_sizes(rows, label)
-    return rows.where(F.col(label).isNotNull()).withColumns(
-        {
-            "class_size": look_up(sizes, F.col(label)).cast("bigint"),
-            "weight": look_up(balanced_weights(sizes), F.col(label)).cast("double"),
-        }
-    )
+    labelled, sizes = rows.where(F.col(label).isNotNull()), stage(_size_table(rows, label), "classes")
+    n_classes, n_rows = sizes.agg(F.count("*"), F.sum("class_size")).first()
+    weight = F.lit(float(n_rows or 0)) / (n_classes * F.col("class_size"))
+    return _with_class_columns(labelled, sizes, label).withColumn("weight", weight)
+
+
+def _size_table(rows: DataFrame, label: str) -> DataFrame:
+    return rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("class_size"))
+
+
+def _quota_table(sizes: DataFrame, label: str, share: Fraction) -> DataFrame:
+    """``proportional_quotas`` as the column ``class_test_size`` of a table of class sizes."""
+    n_rows = sizes.agg(F.sum("class_size")).first()[0]
+    places = math.ceil(share * n_rows)
+    whole, remainder = (F.expr(f"class_size * {places}BD {how} {n_rows}") for how in ("DIV", "%"))
+    n_favoured = places - sizes.agg(F.sum(whole)).first()[0]
+    ordered = number_rows(sizes.withColumn("_claim", -remainder), ["_claim", label], "_place")
+    quota = whole + (F.col("_place") <= n_favoured).cast("int")
+    return stage(ordered.select(label, "class_size", quota.alias("class_test_size")), "quotas")
+
+
+def _with_class_columns(rows: DataFrame, per_class: DataFrame, label: str) -> DataFrame:
+    counts = per_class.select(label, F.col("class_size").alias("n_rows"))
+    return attach(rows.drop(*per_class.drop(label).columns), per_class, [label], key_counts=counts)
+
+
+def _with_class_rank(rows: DataFrame, draws: Draws, tag: str, label: str) -> DataFrame:
+    """Add ``_rank``, a row's place in the random order of its class, and that class's ``_size``."""
+    drawn = rows.withColumn("_draw", draws.uniform(tag))
+    return number_rows(drawn, ["_draw", draws.key], "_rank", by=[label], size_as="_size")
