@@ -1,4 +1,8 @@
-"""Training, tuning and applying forests that predict an item's quadrant."""
+"""Training, tuning and applying forests that predict an item's quadrant.
+
+Every forest learns from at most ``max_training_rows`` rows, a seeded sample with the same class
+proportions, which bounds its size. All rows are still split, validated and predicted.
+"""
 
 from dataclasses import asdict
 from functools import partial, reduce
@@ -9,7 +13,13 @@ from pyspark.sql import functions as F
 from spendgrid.functions.draws import DEFAULT_SEED, Draws
 from spendgrid.functions.scores import accuracy, macro_f1
 from spendgrid.learning import search
-from spendgrid.learning.forest import UNTUNED, Examples, ForestSettings, fits_at_once
+from spendgrid.learning.forest import (
+    MAX_TRAINING_ROWS,
+    UNTUNED,
+    Examples,
+    ForestSettings,
+    fits_at_once,
+)
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.operators.cleaning import CleaningStatistics, standardize_text
 from spendgrid.operators.duplicates import keep_first
@@ -44,38 +54,54 @@ SUMMARY_TYPES = {
 
 
 def train_baseline_forest(
-    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: Source,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Fit the untuned forest on the training side, and predict every labelled item with it."""
-    examples = split_portfolio(spark, source, seed)
+    examples = split_portfolio(spark, source, seed, max_training_rows)
     model = QuadrantModel.fit(examples.where("split = 'train'"), UNTUNED, balanced=False, seed=seed)
     predicted = model.predict_features(examples.rows)
     return predicted.select("item_id", LABEL, "split", "predicted_quadrant", "confidence")
 
 
 def grid_search_forest(
-    spark: SparkSession, source: Source, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Rank all ``grid_candidates`` by cross-validated macro-F1 on the training side.
 
-    Writes ``cv_results.csv``, best first, with fit and score times.
+    Writes ``cv_results.csv``, best first, with the fit and score times of the shared forests.
     """
     candidates = read_grid(spark, source)
-    training = split_portfolio(spark, source, seed).where("split = 'train'")
+    training = split_portfolio(spark, source, seed, max_training_rows).where("split = 'train'")
     with job_output(spark, output) as out:
         results = _search_and_report(training, candidates, out, seed)
-    return results.drop("mean_fit_time", "std_fit_time", "mean_score_time", "std_score_time")
+    return results.drop(*search.COST_COLUMNS)
 
 
-def halving_search(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
+def halving_search(
+    spark: SparkSession,
+    source: Source,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Pick among ``grid_candidates`` more cheaply than the full search, by dropping losers."""
     candidates = read_grid(spark, source)
-    training = split_portfolio(spark, source, seed).where("split = 'train'")
+    training = split_portfolio(spark, source, seed, max_training_rows).where("split = 'train'")
     return search.halving_search(training, candidates, seed)
 
 
 def train_and_tune(
-    spark: SparkSession, source: Source, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Tune a forest on the portfolio's training side and compare it with the untuned one.
 
@@ -83,33 +109,42 @@ def train_and_tune(
     ``training_summary.json``.
     """
     candidates = read_grid(spark, source)
-    examples = split_portfolio(spark, source, seed)
+    examples = split_portfolio(spark, source, seed, max_training_rows)
     with job_output(spark, output) as out:
         train, test = write_sides(examples.rows, out)
         return tune(examples.with_rows(train), test, candidates, out, seed)
 
 
 def top_feature_importances(
-    spark: SparkSession, source: Source, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Name the features that a forest fitted on the training side relies on most.
 
     Writes ``feature_importances.csv``.
     """
-    training = split_portfolio(spark, source, seed).where("split = 'train'")
+    training = split_portfolio(spark, source, seed, max_training_rows).where("split = 'train'")
     importances = QuadrantModel.fit(training, seed=seed).top_importances(spark)
     with job_output(spark, output) as out:
         out.write_csv("feature_importances", importances.coalesce(1))
     return importances
 
 
-def model_save_reload(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def model_save_reload(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Fit a forest on the portfolio, save it, and check item by item that the copy predicts alike.
 
     The copy gets the items without labels and with their columns reversed. Writes ``model``.
     """
     items = read_table(spark, source, "item_master")
-    fitted = QuadrantModel.fit(labelled_examples(items))
+    fitted = QuadrantModel.fit(labelled_examples(items, "item_id", max_training_rows))
     with job_output(spark, output) as out:
         fitted.save(out.subfolder("model"))
     loaded = QuadrantModel.load(out.subfolder("model"))
@@ -128,7 +163,11 @@ def model_save_reload(spark: SparkSession, source: Source, output: str | None =
 
 
 def score_new_items(
-    spark: SparkSession, source: Source, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    model: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Predict the quadrant of each item that is in the change feed but not yet in the portfolio.
 
@@ -139,7 +178,7 @@ def score_new_items(
     latest = latest_updates(read_table(spark, source, "item_updates"))
     with job_output(spark, output) as out:
         if model is None:
-            save_scoring_model(items, out.subfolder("model"))
+            save_scoring_model(items, out.subfolder("model"), max_training_rows)
         scorer = QuadrantModel.load(Output(spark, model or out.path("model")))
         new_items = latest.join(items, "item_id", "left_anti")
         predicted = scorer.predict_raw(new_items, ["item_id", "update_id"])
@@ -148,15 +187,19 @@ def score_new_items(
 
 
 def out_of_fold_label_check(
-    spark: SparkSession, source: Source, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: Source,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Find labels that are probably slips: predict each item with a forest that never saw it."""
-    examples = labelled_examples(read_table(spark, source, "item_master"))
+    items = read_table(spark, source, "item_master")
+    examples = labelled_examples(items, "item_id", max_training_rows)
     folds = examples.with_rows(with_folds(examples.rows, ["item_id"]))
 
     def predict_fold(fold: int) -> DataFrame:
         others = folds.where(f"fold != {fold}")
-        model = QuadrantModel.fit(others, seed=seed, concurrent_fits=N_FOLDS)
+        model = QuadrantModel.fit(others, seed=seed)
         predicted = model.predict_features(folds.rows.where(f"fold = {fold}"))
         verdict = ["predicted_quadrant", "probabilities[target] AS label_probability"]
         return stage(predicted.selectExpr("item_id", LABEL, "fold", *verdict), "fold-predictions")
@@ -168,7 +211,11 @@ def out_of_fold_label_check(
 
 
 def train_without_leakage(
-    spark: SparkSession, source: Source, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Train from a raw extract that is split before cleaning, so test rows shape no statistic.
 
@@ -182,7 +229,7 @@ def train_without_leakage(
 
         statistics = CleaningStatistics.fit(rows.where("split = 'train'"))
         clean = statistics.repair(rows)
-        examples = labelled_examples(clean.where("split = 'train'"), "row_id")
+        examples = labelled_examples(clean.where("split = 'train'"), "row_id", max_training_rows)
         model = QuadrantModel.fit(examples, seed=seed)
         model.cleaning_with(statistics).save(out.subfolder("model"))
 
@@ -198,26 +245,31 @@ def read_grid(spark: SparkSession, source: Source) -> search.Candidates:
     return search.read_candidates(read_table(spark, source, "grid_candidates"))
 
 
-def labelled_examples(items: DataFrame, key: str = "item_id") -> Examples:
+def labelled_examples(
+    items: DataFrame, key: str = "item_id", max_training_rows: int = MAX_TRAINING_ROWS
+) -> Examples:
     """The features of the labelled ones among clean items, with a vocabulary fitted on them all."""
     vocabulary = Vocabulary.fit(items)
     labelled = items.where(F.col(LABEL).isNotNull())
-    return Examples(vocabulary.encode(labelled, [key, LABEL]), key, vocabulary)
+    return Examples(vocabulary.encode(labelled, [key, LABEL]), key, vocabulary, max_training_rows)
 
 
-def split_portfolio(spark: SparkSession, source: Source, seed: int) -> Examples:
+def split_portfolio(
+    spark: SparkSession, source: Source, seed: int, max_training_rows: int = MAX_TRAINING_ROWS
+) -> Examples:
     """The portfolio's labelled features with the ``split`` that ``stratified_split`` gives them."""
-    examples = labelled_examples(read_table(spark, source, "item_master"))
+    items = read_table(spark, source, "item_master")
+    examples = labelled_examples(items, "item_id", max_training_rows)
     split = with_split(examples.rows, Draws("item_id", seed))
     return examples.with_rows(split.drop("class_size", "class_test_size"))
 
 
-def save_scoring_model(items: DataFrame, folder: Output) -> None:
+def save_scoring_model(items: DataFrame, folder: Output, max_training_rows: int) -> None:
     """Fit a model on all labelled items and save it with the statistics for cleaning raw rows."""
     model, statistics = concurrently(
         folder.spark,
         [
-            lambda: QuadrantModel.fit(labelled_examples(items)),
+            lambda: QuadrantModel.fit(labelled_examples(items, "item_id", max_training_rows)),
             lambda: CleaningStatistics.fit(items),
         ],
     )
@@ -240,9 +292,7 @@ def tune(
     at_once = min(fits_at_once(training, settings, n_fits=2) for settings in (UNTUNED, winner))
 
     def fit_and_test(settings: ForestSettings, is_tuned: bool) -> Row:
-        model = QuadrantModel.fit(
-            training, settings, balanced=is_tuned, seed=seed, concurrent_fits=at_once
-        )
+        model = QuadrantModel.fit(training, settings, balanced=is_tuned, seed=seed)
         if is_tuned:
             model.cleaning_with(statistics).save(out.subfolder("model"))
         f1 = macro_f1(len(training.vocabulary.classes)).alias("f1")

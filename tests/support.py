@@ -119,11 +119,14 @@ def physical_plan(rows):
 
 @contextmanager
 def setting(spark, key, value):
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.unset(key)
+        if before is not None:
+            spark.conf.set(key, before)
 
 
 @contextmanager

@@ -8,8 +8,11 @@ from pathlib import Path
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark import SparkContext
 
 from spendgrid.functions.quadrants import DRIVER_COLUMNS
+from spendgrid.functions.scores import macro_f1
+from spendgrid.learning import pruning, search
 from spendgrid.learning.forest import ForestSettings, fits_at_once, grow_forest
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.learning.pruning import nested_predictions
@@ -19,7 +22,16 @@ from spendgrid.schema import SPEND, SchemaError
 from spendgrid.sources.output import Output
 from spendgrid.sources.tables import read_table
 from spendgrid.streaming import portfolio_sql
-from tests.support import Stopped, items, read_document, read_rows, run_sql, stop_at, write_tables
+from tests.support import (
+    Stopped,
+    items,
+    read_document,
+    read_rows,
+    run_sql,
+    setting,
+    stop_at,
+    write_tables,
+)
 
 SMALL = ForestSettings(n_estimators=8)
 NESTED = {
@@ -35,6 +47,23 @@ GRID = [
     ForestSettings(20, 6, 5, 2),
     ForestSettings(20, None, 10**6),
 ]
+LIMITED = dict(enumerate(ForestSettings(40, depth) for depth in (2, 5, 10)))
+
+
+@pytest.fixture(scope="module")
+def sides(spark, sample_tables):
+    split = training.split_portfolio(spark, sample_tables, seed=42)
+    return split.where("split = 'train'"), split.where("split = 'test'")
+
+
+@pytest.fixture(scope="module")
+def scores(sides):
+    return {each.candidate_id: each.score for each in search.score_candidates([sides], LIMITED)}
+
+
+@pytest.fixture(scope="module")
+def baseline(spark, sample_tables):
+    return training.train_baseline_forest(spark, sample_tables).collect()
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +145,42 @@ def test_a_forest_does_not_depend_on_row_order(examples, grown):
     assert grown.getFeatureSubsetStrategy() == str(math.isqrt(grown.numFeatures))
 
 
+@pytest.mark.parametrize(("cores", "gigabytes"), [(1, 0.1), (1_000, 100)])
+def test_a_search_does_not_depend_on_the_machine(spark, sides, scores, monkeypatch, cores, gigabytes):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    monkeypatch.setattr("spendgrid.learning.forest.heap_bytes", lambda spark: gigabytes * 10**9)
+    with setting(spark, "spark.sql.shuffle.partitions", str(min(cores, 13))):
+        again = search.score_candidates([sides], LIMITED)
+    assert {each.candidate_id: each.score for each in again} == scores
+
+
+@pytest.mark.parametrize("candidate_id", [0, 1])
+def test_a_cut_back_forest_scores_like_one_grown_with_the_limit(sides, scores, candidate_id):
+    train, test = sides
+    predicted = QuadrantModel.fit(train, LIMITED[candidate_id]).predict_features(test.rows)
+    assert predicted.agg(macro_f1(4)).first()[0] == pytest.approx(scores[candidate_id], abs=0.025)
+    assert scores[2] - scores[0] > 0.04
+
+
+def test_a_change_in_the_saved_format_is_reported(spark, grown, monkeypatch):
+    monkeypatch.setitem(pruning._NODE_TYPES, "renamedField", "int")
+    with pytest.raises(SchemaError, match="cannot be cut back.*renamedField"):
+        pruning.prune(spark, grown, min_samples_split=40)
+
+
+def test_a_forest_stops_growing_at_the_bound_and_still_predicts_every_row(sides):
+    train, test = sides
+    bounded = replace(train, max_training_rows=800)
+    half, whole, unbounded = (
+        QuadrantModel.fit(each, SMALL) for each in (bounded.where("hash(item_id) > 0"), bounded, train)
+    )
+    assert whole.forest.totalNumNodes == pytest.approx(half.forest.totalNumNodes, rel=0.2)
+    assert whole.forest.totalNumNodes < unbounded.forest.totalNumNodes / 2
+    predicted = whole.predict_features(test.rows).collect()
+    assert len(predicted) == test.rows.count() > 800
+    assert share_right(predicted) > 0.75
+
+
 @pytest.mark.parametrize(("balanced", "confidence"), [(False, 0.9), (True, 0.5)])
 def test_class_weights_even_out_the_classes(spark, balanced, confidence):
     rows = items(spark, quadrant=["common"] * 450 + ["rare"] * 50)
@@ -154,12 +219,11 @@ def test_a_half_replaced_model_cannot_be_loaded(spark, examples, grown, tmp_path
     assert QuadrantModel.load(folder).vocabulary == examples.vocabulary
 
 
-def test_baseline_forest(spark, sample_tables):
-    rows = training.train_baseline_forest(spark, sample_tables).collect()
+def test_baseline_forest(spark, sample_tables, baseline):
     split = features.stratified_split(spark, sample_tables).select("item_id", "split").collect()
-    assert {row.item_id: row.split for row in rows} == dict(split)
-    assert share_right(row for row in rows if row.split == "test") > 0.85
-    assert all(0.25 <= row.confidence <= 1 for row in rows)
+    assert {row.item_id: row.split for row in baseline} == dict(split)
+    assert share_right(row for row in baseline if row.split == "test") > 0.85
+    assert all(0.25 <= row.confidence <= 1 for row in baseline)
 
 
 def test_the_standard_grid_stands_in_for_a_missing_one(spark, sample_tables):
@@ -179,7 +243,9 @@ def test_grid_search(spark, with_small_grid, tmp_path):
         assert row.std_test_score == pytest.approx(pstdev(folds))
     written = read_csv_rows(tmp_path / "cv_results.csv")
     assert [row["candidate_id"] for row in written] == ["1", "2", "0", "3"]
-    assert all(float(row["mean_fit_time"]) > 0 < float(row["mean_score_time"]) for row in written)
+    assert all(row["candidates_per_fit"] == "2" for row in written)
+    for time in ("mean_joint_fit_time", "mean_joint_score_time"):
+        assert float(written[0][time]) == float(written[1][time]) > 0
 
 
 def test_halving_search(spark, with_small_grid):
@@ -190,13 +256,26 @@ def test_halving_search(spark, with_small_grid):
     assert rows[1].round3_score > 0.8
 
 
-def test_a_tuned_model_is_evaluated_from_its_files(spark, with_small_grid, tmp_path):
+def test_halving_narrows_24_candidates_to_8_and_then_3(examples):
+    grid = dict(enumerate(ForestSettings(n, depth) for n in (2, 4, 6, 8) for depth in range(1, 7)))
+    rows = search.halving_search(examples, grid).collect()
+    assert Counter(row.last_round for row in rows) == {1: 16, 2: 5, 3: 3}
+    for number, score in ((1, "round1_score"), (2, "round2_score")):
+        dropped = max(row[score] for row in rows if row.last_round == number)
+        assert all(row[score] >= dropped for row in rows if row.last_round > number)
+    (best,) = [row for row in rows if row.is_best]
+    assert best.round3_score == max(row.round3_score or 0 for row in rows)
+
+
+def test_a_tuned_model_is_evaluated_from_its_files(spark, with_small_grid, baseline, tmp_path):
     trained, judged = tmp_path / "trained", tmp_path / "judged"
     summary = training.train_and_tune(spark, with_small_grid, str(trained)).first()
     assert summary.asDict() == read_document(trained, "training_summary")
     assert ForestSettings(*summary[-4:]) == GRID[1]
     assert summary.n_test == math.ceil((summary.n_train + summary.n_test) / 5)
     assert min(summary.baseline_accuracy, summary.tuned_accuracy, summary.tuned_f1_macro) > 0.8
+    untuned = share_right(row for row in baseline if row.split == "test")
+    assert summary.baseline_accuracy == round(untuned, 4)
 
     with stop_at(QuadrantModel, "fit"):
         report = evaluation.evaluate_saved_model(spark, {}, str(judged), str(trained)).collect()
@@ -236,6 +315,11 @@ def test_a_reloaded_model_predicts_the_same(spark, awkward_tables):
     assert all(row.same and row.predicted_before == row.predicted_after for row in rows)
 
 
+def test_a_reloaded_model_knows_most_labels(spark, sample_tables):
+    rows = training.model_save_reload(spark, sample_tables).where("quadrant IS NOT NULL").collect()
+    assert fmean(row.predicted_after == row.quadrant for row in rows) >= 0.8
+
+
 def test_new_items_are_scored_much_as_the_matrix_places_them(spark, sample_tables):
     rows = training.score_new_items(spark, sample_tables).collect()
     latest = common_sql.first_rows(common_sql.UPDATES, "changed_at DESC NULLS LAST, update_id DESC")
