@@ -100,6 +100,14 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def describe_files(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A location with a digest of its files' names, sizes and times. No file is read."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    summary = files.selectExpr("count(*) AS n_files", "sum(length) AS n_bytes", digest).first()
+    return {"location": qualified(spark, path), **summary.asDict()}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file."""
     write_bytes(spark, path, text.encode())
