@@ -22,6 +22,7 @@ REJECT_TYPES = {
     "reason": "string",
     "bad_column": "string",
     "line_text": "string",
+    "line_number": "bigint",
 }
 
 _FIRST_MEASURE = LABELLED_ITEM_COLUMNS.index(MEASURES[0])
@@ -72,7 +73,12 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that should have been records, each with its place, reason and text."""
+    """The parsed lines that should have been records, each with its place, reason and text.
+
+    ``line_number``, the place in its file, is known only for lines that were read from files.
+    """
+    if "line_number" not in parsed.columns:
+        parsed = parsed.withColumn("line_number", F.lit(None).cast("bigint"))
     rejected = parsed.where("status IN ('bad_shape', 'bad_number')")
     return rejected.withColumnRenamed("status", "reason").select(*REJECT_TYPES)
 

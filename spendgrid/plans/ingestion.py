@@ -25,8 +25,8 @@ def read_extract_csv(spark: SparkSession, source: Source, output: str | None = N
 
     Writes ``records.parquet``. A line that cannot be read is left out, never repaired.
     """
-    parsed = parse_lines(_lines(spark, source))
     with job_output(spark, output) as out:
+        parsed = parse_lines(_lines(spark, source))
         return out.write_table("records", accepted_records(parsed))
 
 
@@ -35,11 +35,11 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """List the lines that cannot be loaded, with place and reason, for their sender to correct.
 
-    Writes ``rejected_lines.parquet``.
+    Writes ``rejected_lines.parquet``, which also has each line's ``line_number`` in its file.
     """
-    parsed = parse_lines(_lines(spark, source))
     with job_output(spark, output) as out:
-        return out.write_table("rejected_lines", rejected_lines(parsed))
+        parsed = parse_lines(_lines(spark, source))
+        return out.write_table("rejected_lines", rejected_lines(parsed)).drop("line_number")
 
 
 def infer_csv_types(spark: SparkSession, source: Source) -> DataFrame:

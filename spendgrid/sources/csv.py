@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from spendgrid.functions.csv_fields import decimal_number
 from spendgrid.functions.text import MISSING_TOKENS
+from spendgrid.operators.joins import attach
 from spendgrid.operators.lines import infer_types
-from spendgrid.operators.ranking import number_blocks
-from spendgrid.schema import quoted, require_columns
+from spendgrid.operators.ranking import number_blocks, with_running_count
+from spendgrid.runtime.files import first_data_file
+from spendgrid.runtime.scratch import stage
+from spendgrid.schema import ddl, quoted, require_columns
 
 # Quotes are doubled rather than escaped with a backslash, and padding is part of a value.
 _DIALECT = {
@@ -25,6 +28,9 @@ _DIALECT = {
 # A file whose values may hold line breaks is read by a single task, so files are kept small.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+# Set to false if no value holds a line break; a large file is then read by many tasks.
+MULTI_LINE_SETTING = "spark.spendgrid.csv.multiLine"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing an earlier one."""
@@ -44,27 +50,30 @@ def read_csv(
     A value that does not fit its declared type fails the read. If the files lack the column
     ``order_as``, it is made by numbering the records in file order.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    records = reader.csv(path)
+    records = spark.read.options(**_read_options(spark)).csv(path)
     if order_as and order_as not in records.columns:
         records = _number_records(records, order_as)
-    text = records.selectExpr(
-        *[
-            f"if({name} IN {MISSING_TOKENS}, NULL, {name}) AS {name}"
-            for name in map(quoted, records.columns)
-        ]
-    )
-    if types is None:
-        types = _inferred_types(text)
-    require_columns(text, types, path)
-    return text.select([_typed(name, data_type).alias(name) for name, data_type in types.items()])
+    text = _without_missing_tokens(records)
+    return _with_types(text, _inferred_types(text) if types is None else types, path)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_id, file_name, line_text)`` for a folder of text files; large files are split.
+def follow_csv(
+    spark: SparkSession, folder: str, types: Mapping[str, str], files_per_batch: int
+) -> DataFrame:
+    """``read_csv`` as a stream over a folder that gains files, all with the same header.
 
-    ``line_id`` is the line's number in its file, counted from 1.
+    Files arrive in any order, so they must carry every column, also one that numbers the rows.
     """
+    options = _read_options(spark)
+    has_files = first_data_file(spark, folder) is not None
+    header = spark.read.options(**options).csv(folder).columns if has_files else types
+    reader = spark.readStream.schema(ddl(dict.fromkeys(header, "string")))
+    records = reader.options(**options, maxFilesPerTrigger=files_per_batch).csv(folder)
+    return _with_types(_without_missing_tokens(records), types, f"the feed in {folder}")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of a folder of text files; large files are split."""
     return number_lines(locate_lines(spark.read.text(folder)))
 
 
@@ -78,17 +87,40 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Give the output of ``locate_lines``, still in scan order, its line numbers."""
+def number_lines(located: DataFrame, n_earlier: int = 0) -> DataFrame:
+    """Number the output of ``locate_lines``, which must still be in scan order.
+
+    ``line_number`` counts from 1 in each file. ``line_id`` counts through all files in the order of
+    their names, after ``n_earlier`` lines.
+    """
     blocks = located.withColumn("_serial", F.monotonically_increasing_id())
-    numbered = number_blocks(blocks, "line_id", by=["file_name"])
-    return numbered.select("line_id", "file_name", "line_text")
+    numbered = number_blocks(blocks, "line_number", by=["file_name"])
+    sizes = numbered.groupBy("file_name").agg(F.count("*").alias("n_rows"))
+    files = stage(with_running_count(sizes, "file_name"), "files")
+    line_id = f"{n_earlier} + n_through - n_rows + line_number AS line_id"
+    placed = attach(numbered, files, ["file_name"], key_counts=files)
+    return placed.selectExpr(line_id, "file_name", "line_text", "line_number")
+
+
+def _read_options(spark: SparkSession) -> dict:
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    return {**_DIALECT, "multiLine": multi_line, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def _number_records(scan: DataFrame, name: str) -> DataFrame:
-    place = ["_metadata.file_path AS _block", "monotonically_increasing_id() AS _serial"]
-    numbered = number_blocks(scan.selectExpr("*", *place), name)
-    return numbered.withColumn(name, F.col(name).cast("string"))
+    block = "format_string('%s %020d', _metadata.file_path, _metadata.file_block_start) AS _block"
+    placed = scan.selectExpr("*", block, "monotonically_increasing_id() AS _serial")
+    return number_blocks(placed, name).withColumn(name, F.col(name).cast("string"))
+
+
+def _without_missing_tokens(records: DataFrame) -> DataFrame:
+    names = map(quoted, records.columns)
+    return records.selectExpr(*[f"if({n} IN {MISSING_TOKENS}, NULL, {n}) AS {n}" for n in names])
+
+
+def _with_types(text: DataFrame, types: Mapping[str, str], subject: str) -> DataFrame:
+    require_columns(text, types, subject)
+    return text.select([_typed(name, data_type).alias(name) for name, data_type in types.items()])
 
 
 def _inferred_types(text: DataFrame) -> dict[str, str]:

@@ -17,8 +17,6 @@ from spendgrid.sources.csv import write_csv
 class Output(Folder):
     """Named results inside one folder. Writing a name again replaces that result and no other."""
 
-    is_scratch: bool = False
-
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return a scan of it."""
         path = self.claim(f"{name}.parquet")
@@ -48,6 +46,6 @@ def job_output(spark: SparkSession, folder: str | None) -> Iterator[Output]:
     The job's intermediate tables are freed when the block ends, so what it returns has to be read
     from the output folder or from the inputs.
     """
-    output = Output(spark, folder or scratch_path(spark, "output"), is_scratch=not folder)
+    output = Output(spark, folder or scratch_path(spark, "output"))
     with scratch_scope(spark):
         yield output

@@ -16,6 +16,7 @@ from spendgrid.runtime.files import first_data_file, is_folder
 from spendgrid.runtime.scratch import scratch_scope
 from spendgrid.runtime.sizing import count_files, spread
 from spendgrid.schema import TABLES, ddl
+from spendgrid.sources.csv import follow_csv
 from spendgrid.sources.output import Output
 from spendgrid.sources.tables import Source, conform, holds_csv, read_table, table_path
 
@@ -40,23 +41,25 @@ def open_feed(
 ) -> DataFrame:
     """The table ``name`` as a stream, checked against its declared schema and with NaN as null.
 
-    A folder of Parquet files is followed where it lies. A single file or a CSV table is a finished
-    backlog; it is cut into several files in the output folder, once, and those are followed.
+    A folder of Parquet or CSV files is followed where it lies. A single file is a finished backlog;
+    it is cut into several files in the output folder, once, and those are followed.
     """
-    spark = out.spark
+    spark, types = out.spark, TABLES[name]
     path = table_path(spark, source, name)
-    if _is_backlog(path, name, out):
+    if not is_folder(spark, path):
         backlog = out.once("backlog", lambda to: _cut_up(read_table(spark, source, name), name, to))
         path = backlog.path(f"{name}.parquet")
-    arrived = _scan(spark, path, name)
-    reader = spark.readStream.schema(arrived.schema)
-    limit = files_per_batch or default_files_per_batch(arrived)
-    return conform(reader.option("maxFilesPerTrigger", limit).parquet(path), name)
+    limit = files_per_batch or default_files_per_batch(spark, path)
+    if holds_csv(spark, path):
+        return follow_csv(spark, path, types, limit)
+    schema = spark.read.parquet(path).schema if first_data_file(spark, path) else ddl(types)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", limit)
+    return conform(reader.parquet(path), name)
 
 
-def default_files_per_batch(arrived: DataFrame) -> int:
-    """A batch size for a stream over the files of the scan ``arrived``."""
-    n_files = count_files(arrived)
+def default_files_per_batch(spark: SparkSession, folder: str) -> int:
+    """A batch size for a stream over the files that ``folder`` holds now."""
+    n_files = count_files(spark.read.format("binaryFile").load(folder))
     even, largest_allowed = math.ceil(n_files / MIN_BATCHES), (n_files - 1) // (MIN_BATCHES - 1)
     return max(min(even, largest_allowed, MAX_FILES_PER_BATCH), 1)
 
@@ -122,20 +125,6 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """What has arrived so far. A folder that is still empty has the declared schema."""
-    reader = spark.read if first_data_file(spark, path) else spark.read.schema(ddl(TABLES[name]))
-    return reader.parquet(path)
-
-
-def _is_backlog(path: str, name: str, out: Output) -> bool:
-    """Whether no files can be added to the table, or none that a later run would pick up."""
-    spark = out.spark
-    if holds_csv(spark, path) or not is_folder(spark, path):
-        return True
-    return out.is_scratch and count_files(_scan(spark, path, name)) < MIN_BATCHES
-
-
 def _cut_up(rows: DataFrame, name: str, folder: Output) -> None:
     """Write enough files for several batches, each of which can occupy all cores."""
     n_rows, cores = rows.count(), folder.spark.sparkContext.defaultParallelism

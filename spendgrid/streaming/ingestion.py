@@ -39,9 +39,10 @@ def stream_ingest_csv(
     with job_output(spark, output) as out:
         records = BatchLog(spark, out.claim("records"), RECORD_TYPES)
         rejects = BatchLog(spark, out.claim("rejected_lines"), REJECT_TYPES)
+        totals = BatchLog(spark, out.claim("lines_loaded"), {"n_lines": "bigint"})
 
         def load(batch: DataFrame, number: int) -> None:
-            lines = number_lines(batch) if from_files else batch
+            lines = _numbered_on(batch, number, totals) if from_files else batch
             parsed = stage(without_accepted_text(parse_lines(lines)), "parsed-lines", spark)
             appends = [
                 lambda: records.append(number, accepted_records(parsed)),
@@ -50,7 +51,7 @@ def stream_ingest_csv(
             concurrently(spark, appends)
 
         if from_files:
-            limit = files_per_batch or default_files_per_batch(spark.read.text(path))
+            limit = files_per_batch or default_files_per_batch(spark, path)
             feed = locate_lines(spark.readStream.option("maxFilesPerTrigger", limit).text(path))
         else:
             feed = open_feed(source, "extract_lines", out, files_per_batch)
@@ -79,3 +80,11 @@ def stream_first_seen_items(
         first_rows = keep_first_counted(rows, ["item_id"], ["row_id"])
         run_stream(first_rows, out, "update", lambda changed, _: table.upsert(changed))
     return table.read()
+
+
+def _numbered_on(batch: DataFrame, number: int, totals: BatchLog) -> DataFrame:
+    """Number a batch's lines from where the batch before it ended. A replay gets the same ids."""
+    (n_earlier,) = totals.latest(before=number).first() or [0]
+    lines = number_lines(batch, n_earlier)
+    totals.append(number, lines.agg((F.count("*") + n_earlier).alias("n_lines")))
+    return lines

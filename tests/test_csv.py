@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,7 @@ from spendgrid.functions.text import MISSING_TOKENS
 from spendgrid.plans import ingestion, ingestion_sql
 from spendgrid.runtime.session import small_table
 from spendgrid.schema import LABELLED_ITEM_TYPES, SchemaError
-from spendgrid.sources.csv import read_csv, read_lines, write_csv
+from spendgrid.sources.csv import MULTI_LINE_SETTING, read_csv, read_lines, write_csv
 from spendgrid.sources.tables import read_table
 from tests.support import assert_matches_sql, column, evaluate, item_records, read_rows, setting
 
@@ -113,7 +114,21 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
         lines = read_lines(spark, str(tmp_path)).collect()
     assert len(lines) == 3004
     assert {line.file_name for line in lines} == {"large.csv", "windows file.csv", "packed.csv.gz"}
-    assert all(line.line_text == f"line {line.line_id}" for line in lines)
+    assert all(line.line_text == f"line {line.line_number}" for line in lines)
+    in_order = sorted(lines, key=lambda line: (line.file_name, line.line_number))
+    assert [line.line_id for line in in_order] == list(range(1, 3005))
+
+
+def test_a_file_with_one_line_per_record_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n\n" + "".join(f"{i}\n" for i in range(1, 3001)))
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "1000"),
+        setting(spark, MULTI_LINE_SETTING, "false"),
+    ):
+        tasks = read_csv(spark, str(tmp_path), {"n": "int"}).selectExpr("spark_partition_id()")
+        assert tasks.distinct().count() > 10
+        rows = read_csv(spark, str(tmp_path), {"n": "int", "place": "int"}, order_as="place")
+        assert sorted(rows.collect()) == [(i, i) for i in range(1, 3001)]
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +147,16 @@ def test_files_are_audited_like_their_lines(spark, awkward_tables, exports):
     assert_matches_sql(audit, ingestion_sql.FILE_ACCOUNTS, awkward_tables)
 
 
+def test_line_ids_are_unique_across_files(spark, exports, tmp_path):
+    accepted = ingestion.read_extract_csv(spark, exports).collect()
+    rejected = ingestion.quarantine_bad_lines(spark, exports, str(tmp_path)).collect()
+    assert len({row.file_name for row in accepted}) > 1
+    assert len({row.line_id for row in accepted + rejected}) == len(accepted + rejected)
+    for row in read_rows(spark, tmp_path, "rejected_lines"):
+        lines = Path(exports["extract_lines"], row.file_name).read_text("utf-8").split("\n")
+        assert lines[row.line_number - 1] == row.line_text
+
+
 def test_cleaning_from_files_to_files(spark, awkward_tables, exports, tmp_path):
     items = ingestion.clean_csv_files(spark, exports, str(tmp_path))
     assert_matches_sql(items, ingestion_sql.CLEAN_CSV_ITEMS, awkward_tables)
