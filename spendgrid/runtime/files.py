@@ -1,6 +1,7 @@
 """Small files on any file system that Spark can reach: JSON documents and completion markers."""
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any, Self
@@ -81,12 +82,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the entries of ``folder``; empty if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def numbered_folders(spark: SparkSession, parent: str, name: str, finished: bool = False) -> list[int]:
+    """The numbers of the folders ``<name>=<number>``, in order, fetched from the JVM in one piece."""
+    marker = f"/{_FINISHED_MARKER}" if finished else ""
+    literal_parent = re.sub(r"[*?\[\]{}]", r"\\\g<0>", parent)
+    file_system, glob = locate(spark, f"{literal_parent}/{name}=*{marker}")
+    found = file_system.globStatus(glob)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(rf"/{name}=(\d+){marker}[,}}]", listing)))
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:

@@ -4,18 +4,26 @@ Every step is a folder of its own and counts only once it is marked finished. A
 way therefore leaves the table as it was. One job at a time may write to a table.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.operators.duplicates import keep_last
 from spendgrid.operators.joins import join_null_safe
-from spendgrid.runtime.files import is_finished, list_names, mark_finished
+from spendgrid.runtime.files import Folder, is_finished, locate, mark_finished, numbered_folders
 from spendgrid.runtime.session import small_table
+from spendgrid.runtime.sizing import estimated_bytes
 from spendgrid.schema import ddl
 
+BUCKET_SETTING = "spark.spendgrid.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 2**20
+
+# Bounds the list of a table's buckets. Beyond it they grow in size rather than in number.
+MAX_BUCKETS = 2**16
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -32,22 +40,23 @@ class BatchLog:
             # A stateful stream saves its state only if the replayed batch is computed in full.
             writer.format("noop").save()
         else:
-            writer.parquet(self._path(batch))
-            mark_finished(self.spark, self._path(batch))
+            writer.parquet(self.path(batch))
+            mark_finished(self.spark, self.path(batch))
 
     def batches(self, since: int = 0) -> list[int]:
         """The numbers of the finished batches from ``since`` on, in order."""
-        return [batch for batch in self._begun() if batch >= since and self._is_finished(batch)]
+        finished = numbered_folders(self.spark, self.folder, "batch", finished=True)
+        return [batch for batch in finished if batch >= since]
+
+    def begun(self) -> list[int]:
+        """The numbers of all batches, finished or not, in order."""
+        return numbered_folders(self.spark, self.folder, "batch")
 
     def newest(self, before: int | None = None) -> int | None:
         """The number of the last finished batch, if there is one."""
-        earlier = [batch for batch in self._begun() if before is None or batch < before]
+        earlier = [batch for batch in self.begun() if before is None or batch < before]
         return next(filter(self._is_finished, reversed(earlier)), None)
 
-    def next_batch(self) -> int:
-        """A number above those of all batches begun so far, finished or not."""
-        return max(self._begun(), default=-1) + 1
-
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all finished ones, with their ``batch``."""
         types = {**self.types, "batch": "bigint"}
@@ -55,69 +64,155 @@ class BatchLog:
         if not chosen:
             return small_table(self.spark, [], types)
         reader = self.spark.read.schema(ddl(types)).option("basePath", self.folder)
-        return reader.parquet(*map(self._path, chosen))
+        return reader.parquet(*map(self.path, chosen))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest batch, for logs in which each batch is a whole new edition of a report."""
         newest = self.newest(before)
         return self.read([] if newest is None else [newest]).drop("batch")
 
-    def _path(self, batch: int) -> str:
+    def path(self, batch: int) -> str:
+        """The folder of a batch."""
         return f"{self.folder}/batch={batch}"
 
-    def _begun(self) -> list[int]:
-        names = (name.partition("=") for name in list_names(self.spark, self.folder))
-        return sorted(int(number) for prefix, _, number in names if prefix == "batch")
-
     def _is_finished(self, batch: int) -> bool:
-        return is_finished(self.spark, self._path(batch))
+        return is_finished(self.spark, self.path(batch))
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot plus the changes made since.
+class _Layout:
+    """Snapshot ``number`` includes all changes below it; ``homes`` says which one has each bucket."""
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. After
-    ``max_pending`` upserts they are folded into a new snapshot. Superseded folders are left in
-    place for readers that still use them.
-    """
+    number: int = 0
+    n_buckets: int = 1
+    n_bytes: int = 0
+    homes: Mapping[int, int] = field(default_factory=dict)
 
-    spark: SparkSession
-    folder: str
-    key: str
-    types: Mapping[str, str]
-    max_pending: int = 50
 
-    @property
-    def _snapshots(self) -> BatchLog:
-        """Snapshot ``n`` includes all changes numbered below ``n``."""
-        return BatchLog(self.spark, f"{self.folder}/snapshots", self.types)
+class KeyedTable:
+    """A table with one row per key, kept as a snapshot in sorted buckets plus the changes since.
+
+    An upsert writes only the changed rows, and a lookup reads only the buckets that the hash of
+    ``bucket_by``, by default the key, points to. After ``max_pending`` upserts, the buckets that they
+    touched are written anew. All of them are when the table has outgrown its number of buckets.
+
+    Folders that this object wrote are removed one compaction after they were superseded, so a scan
+    that is under way can finish. Those of earlier runs are only listed, by ``superseded``.
+    """
 
-    @property
-    def _changes(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/changes", {**self.types, "removed": "boolean"})
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        types: Mapping[str, str],
+        max_pending: int = 16,
+        bucket_by: str | None = None,
+    ) -> None:
+        self.spark, self.key, self.types, self.max_pending = spark, key, types, max_pending
+        self.bucket_by = bucket_by or key
+        self._snapshots = BatchLog(spark, f"{folder}/snapshots", types)
+        self._changes = BatchLog(spark, f"{folder}/changes", {**types, "removed": "boolean"})
+        self._written: set[str] = set()
 
     def initialize(self, rows: DataFrame) -> None:
-        """Give a new table its first content; do nothing if the table exists."""
+        """Give a new table the rows of a stored one; do nothing if the table exists."""
         if self._snapshots.newest() is None and self._changes.newest() is None:
-            self._snapshots.append(0, rows)
+            self._write_snapshot(rows, _Layout(0, self._n_buckets_for(estimated_bytes(rows))))
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``remove_if`` are removed."""
-        batch = self._changes.next_batch()
+        layout = self._layout()
+        batch = max([layout.number - 1, *self._changes.begun()]) + 1
         removed = F.lit(False) if remove_if is None else remove_if
         self._changes.append(batch, rows.withColumn("removed", removed))
-        if batch + 1 - (self._snapshots.newest() or 0) >= self.max_pending:
-            self._snapshots.append(batch + 1, self.read())
+        self._written.add(self._changes.path(batch))
+        if batch + 1 - layout.number >= self.max_pending:
+            self._expire()
+            self._compact(layout, batch + 1)
 
     def read(self) -> DataFrame:
         """The current content."""
+        layout = self._layout()
+        return self._merged(self._buckets(layout, layout.homes), self._pending(layout))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose ``bucket_by`` value occurs in the stored table ``wanted``."""
+        layout = self._layout()
+        parts = self._buckets(layout, self._buckets_of(wanted, layout)), self._pending(layout)
+        values = wanted.select(self.bucket_by)
+        return self._merged(*[join_null_safe(p, values, values.columns, "left_semi") for p in parts])
+
+    def superseded(self) -> list[str]:
+        """The folders that the current content no longer needs."""
+        layout = self._layout()
+        unused = set(self._snapshots.begun()) - set(layout.homes.values())
+        logs = (self._snapshots, sorted(unused)), (self._changes, self._changes.begun())
+        return [log.path(n) for log, numbers in logs for n in numbers if n < layout.number]
+
+    def _layout(self) -> _Layout:
         newest = self._snapshots.newest()
-        snapshot = self._snapshots.read([] if newest is None else [newest]).drop("batch")
-        pending = self._changes.batches(since=newest or 0)
-        if not pending:
-            return snapshot
-        changes = self._changes.read(pending)
-        latest = keep_last(changes, [self.key], ["batch"]) if len(pending) > 1 else changes
+        if newest is None:
+            return _Layout()
+        saved = Folder(self.spark, self._snapshots.path(newest)).read_json("_layout")
+        return _Layout(newest, saved["n_buckets"], saved["n_bytes"], dict(saved["homes"]))
+
+    def _pending(self, layout: _Layout) -> DataFrame:
+        return self._changes.read(self._changes.batches(since=layout.number))
+
+    def _bucket(self, layout: _Layout) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(layout.n_buckets)).alias("bucket")
+
+    def _buckets_of(self, rows: DataFrame, layout: _Layout) -> set[int]:
+        if layout.n_buckets == 1:
+            return {0}
+        return {row.bucket for row in rows.select(self._bucket(layout)).distinct().collect()}
+
+    def _buckets(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        homes = {bucket: layout.homes[bucket] for bucket in buckets if bucket in layout.homes}
+        paths = [f"{self._snapshots.path(home)}/bucket={bucket}" for bucket, home in homes.items()]
+        if not paths:
+            return small_table(self.spark, [], self.types)
+        return self.spark.read.schema(ddl(self.types)).parquet(*paths, recursiveFileLookup=True)
+
+    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = keep_last(changes, [self.key], ["batch"])
         untouched = join_null_safe(snapshot, changes.select(self.key), [self.key], "left_anti")
         return untouched.unionByName(latest.where("NOT removed").select(*self.types))
+
+    def _n_buckets_for(self, n_bytes: int) -> int:
+        bucket_bytes = int(self.spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        return min(n_bytes // bucket_bytes + 1, MAX_BUCKETS)
+
+    def _compact(self, old: _Layout, number: int) -> None:
+        changes = self._pending(old)
+        n_buckets = self._n_buckets_for(old.n_bytes + estimated_bytes(changes))
+        if n_buckets > 2 * old.n_buckets:
+            touched = set(old.homes)
+        else:
+            n_buckets, touched = old.n_buckets, self._buckets_of(changes, old)
+        stale = self._buckets(old, touched)
+        homes = {bucket: home for bucket, home in old.homes.items() if bucket not in touched}
+        rest = _Layout(number, n_buckets, old.n_bytes - estimated_bytes(stale), homes)
+        self._write_snapshot(self._merged(stale, changes), rest)
+
+    def _write_snapshot(self, rows: DataFrame, rest: _Layout) -> None:
+        """Store ``rows`` as the buckets that ``rest`` lacks. Rebalancing splits a hot bucket."""
+        folder = Folder(self.spark, self._snapshots.path(rest.number))
+        bucketed = rows.select(*self.types, self._bucket(rest)).hint("rebalance", "bucket")
+        ordered = bucketed.sortWithinPartitions("bucket", self.bucket_by)
+        ordered.write.mode("overwrite").partitionBy("bucket").parquet(folder.location)
+        self._written.add(folder.location)
+
+        buckets = numbered_folders(self.spark, folder.location, "bucket")
+        homes = {**rest.homes, **dict.fromkeys(buckets, rest.number)}
+        n_bytes = estimated_bytes(self.spark.read.schema(ddl(self.types)).parquet(folder.location))
+        layout = {"n_buckets": rest.n_buckets, "n_bytes": rest.n_bytes + n_bytes}
+        folder.write_json("_layout", {**layout, "homes": sorted(homes.items())})
+        mark_finished(self.spark, folder.location)
+
+    def _expire(self) -> None:
+        for path in self._written.intersection(self.superseded()):
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)

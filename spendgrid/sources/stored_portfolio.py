@@ -62,4 +62,4 @@ class StoredPortfolio:
 
     def _apply(self, updates: DataFrame) -> None:
         latest = stage(self._statistics.clean(latest_updates(updates)), "latest", self._spark)
-        self._items.upsert(effective_changes(self._items.read(), latest))
+        self._items.upsert(effective_changes(self._items.look_up(latest), latest))

@@ -1,5 +1,6 @@
 """Scratch space, and tables that change in steps."""
 
+import hashlib
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,8 +12,8 @@ from spendgrid.plans import updates, updates_sql
 from spendgrid.runtime.scratch import scratch_path, scratch_scope, stage, stage_summary
 from spendgrid.runtime.session import small_table
 from spendgrid.sources import incremental
-from spendgrid.sources.incremental import BatchLog, KeyedTable
-from tests.support import Stopped, assert_matches_sql, read_rows, stop_at, write_tables
+from spendgrid.sources.incremental import BUCKET_SETTING, BatchLog, KeyedTable
+from tests.support import Stopped, assert_matches_sql, read_rows, setting, stop_at, write_tables
 
 TYPES = {"key": "string", "value": "int"}
 
@@ -69,6 +70,32 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, max_pending):
         assert (dict(rows), len(rows)) == (expected, len(expected))
 
 
+def test_a_small_batch_reads_and_rewrites_little_of_a_table_that_has_grown(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key", TYPES, max_pending=1)
+    key = hashlib.md5(b"7").hexdigest()
+    with setting(spark, BUCKET_SETTING, "50000"):
+        table.upsert(spark.range(20_000).selectExpr("md5(string(id)) AS key", "int(id) AS value"))
+        before = set(table.read().inputFiles())
+        table.upsert(table_of(spark, (key, -7)))
+    found = table.look_up(table_of(spark, (key, 0)))
+    assert found.collect() == [(key, -7)]
+    assert len(before) > 10
+    assert len(found.inputFiles()) == len(before - set(table.read().inputFiles())) == 1
+    assert table.read().count() == 20_000
+
+
+def test_a_table_removes_only_the_old_folders_that_it_wrote_itself(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "key", TYPES).initialize(table_of(spark, ("a", 0)))
+    table = KeyedTable(spark, str(tmp_path), "key", TYPES, max_pending=1)
+    for value in range(1, 5):
+        earlier = table.read()
+        table.upsert(table_of(spark, ("a", value)))
+        assert earlier.collect() == [("a", value - 1)]
+    left = [Path(path).relative_to(tmp_path).as_posix() for path in table.superseded()]
+    assert left == ["snapshots/batch=0", "snapshots/batch=3", "changes/batch=3"]
+    assert table.read().collect() == [("a", 4)]
+
+
 def test_an_unfinished_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key", TYPES)
     table.upsert(table_of(spark, ("a", 1)))

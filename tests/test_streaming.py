@@ -1,17 +1,22 @@
 """Streams end up with the same tables whatever the batches, their order and the stops between."""
 
 import random
+import tempfile
 from pathlib import Path
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 from pyspark.errors import StreamingQueryException
 
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.operators.cleaning import CleaningStatistics
 from spendgrid.operators.merging import distinct_updates
 from spendgrid.plans import updates_sql
+from spendgrid.schema import SchemaError
 from spendgrid.sources import incremental
+from spendgrid.sources.incremental import KeyedTable
 from spendgrid.sources.output import Output
 from spendgrid.sources.stored_portfolio import StoredPortfolio
 from spendgrid.sources.tables import read_table
@@ -24,7 +29,14 @@ from spendgrid.streaming import (
     portfolio_sql,
 )
 from tests.awkward_tables import HEADER
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stop_at
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    item_records,
+    run_sql,
+    stop_at,
+)
 
 FEEDS = {
     ingestion.stream_ingest_csv: ("extract_lines", ingestion_sql.LOADED_LINES),
@@ -38,21 +50,35 @@ FEEDS = {
 
 
 class Landing:
-    """A folder into which a shuffled table is delivered file by file."""
+    """A folder into which a shuffled table is delivered file by file, as Parquet and as CSV."""
 
-    def __init__(self, tables, name, folder):
+    def __init__(self, tables, name, folder, kind="parquet"):
         table = pq.read_table(f"{tables}/{name}.parquet")
         self.rows = table.take(random.Random(1).sample(range(len(table)), len(table)))
         self.folder = Path(folder)
-        self.feed = self.folder / f"{name}.parquet"
-        self.feed.mkdir(parents=True)
+        self.feeds = {"parquet": self.folder / f"{name}.parquet", "csv": self.folder / "inbox"}
+        for feed in self.feeds.values():
+            feed.mkdir(parents=True)
         (self.folder / "item_master.parquet").symlink_to(f"{tables}/item_master.parquet")
+        self.source = {"item_master": f"{tables}/item_master.parquet", name: str(self.feeds[kind])}
 
     def deliver(self, *quarters):
         for quarter in quarters:
             rows = self.rows.take(list(range(quarter, len(self.rows), 4)))
-            pq.write_table(rows, self.feed / f"delivery-{quarter}.parquet")
-        return str(self.folder)
+            pq.write_table(rows, self.feeds["parquet"] / f"delivery-{quarter}.parquet")
+            csv.write_csv(rows, self.feeds["csv"] / f"delivery-{quarter}.csv")
+        return self.source
+
+    def assert_current(self, result, sql):
+        """The result equals ``sql`` over what has arrived. CSV cannot tell some texts from null."""
+        tables = self.folder
+        for name in [name for name, path in self.source.items() if path == str(self.feeds["csv"])]:
+            tables = Path(tempfile.mkdtemp(dir=self.folder))
+            (tables / "item_master.parquet").symlink_to(self.source["item_master"])
+            as_read = read_table(result.sparkSession, self.source, name).toArrow()
+            assert len(as_read) == len(pq.read_table(self.feeds["parquet"]))
+            pq.write_table(as_read, tables / f"{name}.parquet")
+        assert_matches_sql(result, sql, tables)
 
 
 def forget_last_commit(output):
@@ -63,13 +89,17 @@ def forget_last_commit(output):
         path.unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
-def test_tables_are_current_after_every_run_despite_stops(spark, awkward_tables, tmp_path, job):
+# Dropped CSV files are the lines themselves for the loading job, and have a test of their own.
+DELIVERIES = [(job, "parquet") for job in FEEDS] + [(job, "csv") for job in list(FEEDS)[1:]]
+
+
+@pytest.mark.parametrize(("job", "kind"), DELIVERIES)
+def test_tables_are_current_after_every_run_despite_stops(spark, awkward_tables, tmp_path, job, kind):
     name, sql = FEEDS[job]
-    landing, output = Landing(awkward_tables, name, tmp_path / "in"), str(tmp_path / "out")
+    landing, output = Landing(awkward_tables, name, tmp_path / "in", kind), str(tmp_path / "out")
 
     source = landing.deliver(0, 1)
-    assert_matches_sql(job(spark, source, output, files_per_batch=1), sql, source)
+    landing.assert_current(job(spark, source, output, files_per_batch=1), sql)
 
     forget_last_commit(output)
     landing.deliver(2, 3)
@@ -77,17 +107,49 @@ def test_tables_are_current_after_every_run_despite_stops(spark, awkward_tables,
         half_written = stop_at(incremental, "mark_finished", lambda _, to: to.endswith("batch=3"))
         with half_written, pytest.raises(StreamingQueryException, match="Stopped"):
             job(spark, source, output, files_per_batch=1)
-        assert_matches_sql(job(spark, source, output, files_per_batch=1), sql, awkward_tables)
+        landing.assert_current(job(spark, source, output, files_per_batch=1), sql)
 
 
-def test_a_feed_may_start_out_empty(spark, awkward_tables, tmp_path):
-    landing = Landing(awkward_tables, "holdout_predictions", tmp_path / "in")
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_a_feed_may_start_out_empty(spark, awkward_tables, tmp_path, kind):
+    landing = Landing(awkward_tables, "holdout_predictions", tmp_path / "in", kind)
     output = str(tmp_path / "out")
     assert monitoring.stream_model_metrics(spark, landing.deliver(), output).isEmpty()
     report = monitoring.stream_model_metrics(spark, landing.deliver(0, 1, 2, 3), output, 4)
     assert_matches_sql(report, monitoring_sql.DAILY_MODEL_METRICS, awkward_tables)
 
 
+def test_a_csv_feed_without_row_ids_is_refused(spark, tmp_path):
+    (tmp_path / "extract.csv").write_text(f"{HEADER}\n")
+    with pytest.raises(SchemaError, match="the feed in .* lacks the column.* row_id"):
+        ingestion.stream_first_seen_items(spark, {"raw_extract": str(tmp_path)})
+
+
+def test_only_a_late_change_reads_its_items_past(spark, awkward_tables, tmp_path, monkeypatch):
+    feed, output, look_up, n_read = tmp_path / "feed", str(tmp_path / "out"), KeyedTable.look_up, []
+    source = {"item_master": f"{awkward_tables}/item_master.parquet", "item_updates": str(feed)}
+    feed.mkdir()
+
+    def counting(table, wanted):
+        found = look_up(table, wanted)
+        n_read.extend([found.count()] if table.key == "update_id" else [])
+        return found
+
+    monkeypatch.setattr(KeyedTable, "look_up", counting)
+    for update_ids, item_ids in (([10, 11], "ab"), ([20, 21], "ab"), ([15], "a")):
+        rows = arrow_table("item_updates", item_records(update_id=update_ids, item_id=item_ids))
+        pq.write_table(rows, feed / f"{update_ids[0]}.parquet")
+        portfolio.stream_quadrant_changes(spark, source, output)
+    assert n_read == [0, 0, 2]
+
+
+def test_streamed_predictions_mostly_agree_with_the_matrix(spark, sample_tables):
+    placed = run_sql(portfolio_sql.SEGMENTED_UPDATES, sample_tables).to_pydict()
+    quadrants = dict(zip(placed["update_id"], placed["quadrant"], strict=True))
+    rows = portfolio.stream_score_updates(spark, sample_tables).collect()
+    assert fmean(row.predicted_quadrant == quadrants[row.update_id] for row in rows) >= 0.8
+
+
 def test_a_single_file_is_taken_in_several_batches_and_only_once(spark, awkward_tables, tmp_path):
     for _ in range(2):
         result = portfolio.stream_upsert_master(spark, awkward_tables, str(tmp_path))
@@ -120,12 +182,18 @@ def test_csv_files_are_loaded_as_they_are_dropped(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     # The cut-off line is made up for the test.
-    for name in ("a.csv", "b.csv"):
-        (inbox / name).write_text(f"{HEADER}\nITM-1,x,x,x,x,x{',1' * 9},Leverage\nITM-2,cut\n")
-        lines = ingestion.stream_ingest_csv(spark, {"extract_lines": str(inbox)}, output)
-    assert sorted(lines.select("file_name", "line_id", "status", "item_id").collect()) == [
-        ("a.csv", 2, "accepted", "ITM-1"),
-        ("a.csv", 3, "bad_shape", None),
-        ("b.csv", 2, "accepted", "ITM-1"),
-        ("b.csv", 3, "bad_shape", None),
+    source, text = {"extract_lines": str(inbox)}, f"ITM-1,x,x,x,x,x{',1' * 9},Leverage\nITM-2,cut\n"
+    for name in ("b.csv", "a.csv"):
+        (inbox / name).write_text(f"{HEADER}\n{text}")
+        ingestion.stream_ingest_csv(spark, source, output)
+    forget_last_commit(output)
+    (inbox / "c.csv").write_text(text)
+    lines = ingestion.stream_ingest_csv(spark, source, output)
+    assert sorted(lines.select("line_id", "file_name", "status", "item_id").collect()) == [
+        (2, "b.csv", "accepted", "ITM-1"),
+        (3, "b.csv", "bad_shape", None),
+        (5, "a.csv", "accepted", "ITM-1"),
+        (6, "a.csv", "bad_shape", None),
+        (7, "c.csv", "accepted", "ITM-1"),
+        (8, "c.csv", "bad_shape", None),
     ]
