@@ -37,6 +37,6 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def upper_fence(q1: Number, q3: Number) -> Number:
+def upper_fence(q1: Number, q3: Number, width: float = FENCE_WIDTH) -> Number:
     """The limit above which a value counts as an outlier, from the first and third quartile."""
-    return q3 + FENCE_WIDTH * (q3 - q1)
+    return q3 + width * (q3 - q1)

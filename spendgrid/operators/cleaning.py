@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendgrid.functions.moments import constant
-from spendgrid.functions.numbers import double, upper_fence
+from spendgrid.functions.numbers import FENCE_WIDTH, double, upper_fence
 from spendgrid.functions.text import standard_form
 from spendgrid.operators.duplicates import keep_first
-from spendgrid.operators.quantiles import Quantile, medians, table_quantiles
+from spendgrid.operators.quantiles import (
+    Quantile,
+    median_filled_quantiles,
+    medians,
+    table_quantiles,
+)
 from spendgrid.runtime.files import Folder
 from spendgrid.runtime.scratch import stage
 from spendgrid.runtime.session import concurrently, small_table
@@ -66,9 +71,12 @@ class CleaningStatistics:
     q1: float | None
     q3: float | None
     rank_error: float | None = None
+    fence_width: float = FENCE_WIDTH
 
     @classmethod
-    def fit(cls, rows: DataFrame, rank_error: float | None = None) -> "CleaningStatistics":
+    def fit(
+        cls, rows: DataFrame, rank_error: float | None = None, fence_width: float = FENCE_WIDTH
+    ) -> "CleaningStatistics":
         """Learn from rows that are already unique and standardized; exact unless told otherwise."""
         others = [name for name in present(rows, IMPUTED_MEASURES) if name != SPEND]
         spend, other_medians, commonest = concurrently(
@@ -80,7 +88,7 @@ class CleaningStatistics:
             ],
         )
         median, q1, q3 = spend
-        return cls({SPEND: median, **other_medians}, commonest, q1, q3, rank_error)
+        return cls({SPEND: median, **other_medians}, commonest, q1, q3, rank_error, fence_width)
 
     @classmethod
     def load(cls, folder: Folder) -> "CleaningStatistics":
@@ -93,8 +101,8 @@ class CleaningStatistics:
 
     @property
     def fence(self) -> float | None:
-        """The highest spend that is left as it is."""
-        return None if self.q1 is None else upper_fence(self.q1, self.q3)
+        """The highest spend that is left as it is: ``fence_width`` quartile ranges above q3."""
+        return None if self.q1 is None else upper_fence(self.q1, self.q3, self.fence_width)
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Clean raw rows, each on its own, so that this works on a stream as well."""
@@ -194,7 +202,10 @@ class CleanedExtract:
 
 
 def clean_items(
-    raw: DataFrame, order_by: Sequence[str] = ("row_id",), rank_error: float | None = None
+    raw: DataFrame,
+    order_by: Sequence[str] = ("row_id",),
+    rank_error: float | None = None,
+    fence_width: float = FENCE_WIDTH,
 ) -> CleanedExtract:
     """Clean an extract with statistics fitted on the extract itself.
 
@@ -204,7 +215,7 @@ def clean_items(
     first = keep_first(raw, ["item_id"], order_by)
     raw_text = [f"{name} AS _raw_{name}" for name in present(raw, CATEGORICALS)]
     kept = stage(standardize_text(first.selectExpr("*", *raw_text)), "kept-items")
-    return CleanedExtract(raw, kept, CleaningStatistics.fit(kept, rank_error))
+    return CleanedExtract(raw, kept, CleaningStatistics.fit(kept, rank_error, fence_width))
 
 
 def _change(name: str) -> str:
@@ -221,8 +232,10 @@ def _change(name: str) -> str:
         double({numbers[0]}) AS old_number, double({numbers[1]}) AS new_number))"""
 
 
-def _spend_statistics(rows: DataFrame, rank_error: float | None) -> tuple[float | None, ...]:
+def _spend_statistics(rows: DataFrame, rank_error: float | None) -> Sequence[float | None]:
     """The median of spend, and its quartiles once the gaps hold that median."""
+    if rank_error is None:
+        return median_filled_quantiles(rows, SPEND, [each.p for each in SPEND_QUARTILES.values()])
     median = medians(rows, [SPEND], rank_error)[SPEND]
     filled = rows.select(F.coalesce(SPEND, double(median)).alias(SPEND))
     return median, *table_quantiles(filled, list(SPEND_QUARTILES.values()), rank_error)

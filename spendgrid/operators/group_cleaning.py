@@ -99,7 +99,7 @@ def _refit(ranked: DataFrame, remaining: DataFrame, group: str) -> DataFrame:
         return f"min(if(n_through > {rank}, {SPEND}, NULL))"
 
     quartiles = [
-        F.expr(interpolation(quartile.p, "n", value_at)).alias(name)
+        F.expr(interpolation(quartile, "n", value_at)).alias(name)
         for name, quartile in SPEND_QUARTILES.items()
     ]
     fitted = attach(ranked, remaining, [group], "inner").groupBy(group, "n").agg(*quartiles)

@@ -7,7 +7,9 @@ shrinks the bracket a few thousand times. Values outside the bracket are then me
 only the few inside it are sorted.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,10 +29,15 @@ _SMALLEST_EXPONENT = -1075
 
 
 class Quantile(NamedTuple):
-    """The quantile ``p`` of a column's non-null values."""
+    """The quantile ``p`` of a column's non-null values, or the one at a zero-based ``rank``."""
 
     column: str
     p: float = 0.5
+    rank: int | None = None
+
+    def position(self, n: str) -> str:
+        """SQL for its zero-based position among ``n`` values."""
+        return f"({self.p!r}D * ({n} - 1))" if self.rank is None else f"({self.rank}D)"
 
     @property
     def value(self) -> str:
@@ -50,9 +57,9 @@ def table_quantiles(
     if rank_error is None:
         named = {f"q{i}": quantile for i, quantile in enumerate(quantiles)}
         return list(aggregate_quantiles(rows, named).first())
-    columns, ps = (sorted(set(parts)) for parts in zip(*quantiles, strict=True))
+    columns, ps = sorted({q.column for q in quantiles}), sorted({q.p for q in quantiles})
     found = estimated_quantiles(rows, columns, ps, rank_error).first()
-    return [found[column].at[ps.index(p)] if found[column].at else None for column, p in quantiles]
+    return [found[q.column].at[ps.index(q.p)] if found[q.column].at else None for q in quantiles]
 
 
 def medians(
@@ -63,6 +70,35 @@ def medians(
     return dict(zip(columns, values, strict=True))
 
 
+def median_filled_quantiles(
+    rows: DataFrame, column: str, ps: Sequence[float]
+) -> list[float | None]:
+    """A column's median, then its quantiles ``ps`` once its nulls hold that median, in one search.
+
+    Filling inserts a known number of copies in the middle, so it only shifts the upper ranks.
+    """
+    n_rows, n_values = rows.agg(F.count("*"), F.count(column)).first()
+    if not n_values:
+        return [None] * (1 + len(ps))
+    median, n_filled = Quantile(column), n_rows - n_values
+
+    def unfilled(rank: int) -> Quantile:
+        if n_values // 2 <= rank < n_values // 2 + n_filled:
+            return median
+        return Quantile(column, rank=rank if rank < n_values // 2 else rank - n_filled)
+
+    positions = [p * (n_rows - 1) for p in ps]
+    ends = [(unfilled(math.floor(at)), unfilled(math.ceil(at))) for at in positions]
+    wanted = list(dict.fromkeys(chain([median], *ends)))
+    found = dict(zip(wanted, table_quantiles(rows, wanted), strict=True))
+
+    def between(lower: float, upper: float, fraction: float) -> float:
+        return lower if lower == upper else (1 - fraction) * lower + fraction * upper
+
+    pairs = zip(positions, ends, strict=True)
+    return [found[median], *[between(found[a], found[b], at % 1) for at, (a, b) in pairs]]
+
+
 def aggregate_quantiles(
     rows: DataFrame,
     quantiles: Mapping[str, Quantile],
@@ -83,12 +119,12 @@ def aggregate_quantiles(
         contents = [_bracket_content(i) for i in range(len(wanted))]
     named = [content.alias(name) for content, name in zip(contents, quantiles, strict=True)]
     buffered = rows.groupBy(*by).agg(*named, *also)
-    return buffered.withColumns({name: _interpolate(name, p) for name, (_, p) in quantiles.items()})
+    return buffered.withColumns({name: _interpolate(name, q) for name, q in quantiles.items()})
 
 
-def interpolation(p: float, n: str, value_at: Callable[[str], str]) -> str:
-    """SQL for the quantile ``p`` of ``n`` values, given SQL for the value at a zero-based rank."""
-    position = f"({p!r}D * ({n} - 1))"
+def interpolation(quantile: Quantile, n: str, value_at: Callable[[str], str]) -> str:
+    """SQL for a quantile of ``n`` values, given SQL for the value at a zero-based rank."""
+    position = quantile.position(n)
     lower, upper = value_at(f"floor{position}"), value_at(f"ceil{position}")
     fraction = f"({position} - floor{position})"
     return f"if({lower} = {upper}, {lower}, (1 - {fraction}) * {lower} + {fraction} * {upper})"
@@ -121,12 +157,12 @@ def _bracket_content(i: int) -> Column:
     )
 
 
-def _interpolate(content: str, p: float) -> Column:
+def _interpolate(content: str, quantile: Quantile) -> Column:
     def value_at(rank: str) -> str:
         inside = f"get({content}.inside, int({rank} - {content}.n_low))"
         return f"if({rank} < {content}.n_low, {content}.low, coalesce({inside}, {content}.high))"
 
-    return F.expr(interpolation(p, f"{content}.n", value_at))
+    return F.expr(interpolation(quantile, f"{content}.n", value_at))
 
 
 def _with_brackets(
@@ -164,14 +200,14 @@ def _narrow(bracketed: DataFrame, quantiles: Sequence[Quantile], by: Sequence[st
     )
 
     buckets = Window.partitionBy(*by, "_quantile")
-    ps = ", ".join(f"{quantile.p!r}D" for quantile in quantiles)
+    positions = ", ".join(quantile.position("_total") for quantile in quantiles)
     located = histogram.select(
         "*",
         F.sum("_n").over(buckets.orderBy("_bucket")).alias("_through"),
         F.sum("_n").over(buckets).alias("_total"),
     )
     has_lower, has_upper = (
-        f"{rounded}(array({ps})[_quantile] * (_total - 1)) BETWEEN _through - _n AND _through - 1"
+        f"{rounded}(array({positions})[_quantile]) BETWEEN _through - _n AND _through - 1"
         for rounded in ("floor", "ceil")
     )
 

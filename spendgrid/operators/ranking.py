@@ -83,6 +83,22 @@ def with_previous(
     return join_null_safe(numbered, predecessors, ["_position", *by], "left").drop("_position")
 
 
+def with_running_totals(
+    rows: DataFrame, order_by: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add, under each name, the sum of its amount up to and including the row in a unique order."""
+    ranged = rows.withColumns(amounts).repartitionByRange(*order_by)
+    blocks = stage(ranged.withColumn("_block", F.spark_partition_id()), "blocks")
+    totals = blocks.groupBy("_block").agg(*[F.sum(name).alias(name) for name in amounts])
+    before = {name: F.sum(name).over(Window.orderBy("_block")) - F.col(name) for name in amounts}
+    offsets = totals.select("_block", *[of.alias(f"_before_{name}") for name, of in before.items()])
+    so_far = Window.partitionBy("_block").orderBy(*order_by)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    running = [(F.col(f"_before_{n}") + F.sum(n).over(so_far)).alias(n) for n in amounts]
+    located = attach(blocks, stage_summary(offsets, "offsets"), ["_block"])
+    return located.select(*rows.columns, *running)
+
+
 def with_running_count(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """To a table of ``n_rows`` per group and value, add ``n_through``, the rows up to the value."""
     ranged = counts.repartitionByRange(*by, value).withColumn("_block", F.spark_partition_id())
@@ -98,12 +114,16 @@ def with_running_count(counts: DataFrame, value: str, by: Sequence[str] = ()) ->
 
 
 def with_percentile_ranks(
-    rows: DataFrame, ranked: Mapping[str, Column], max_broadcast: int = MAX_BROADCAST_VALUES
+    rows: DataFrame,
+    ranked: Mapping[str, Column],
+    max_broadcast: int = MAX_BROADCAST_VALUES,
+    key: str | None = None,
 ) -> DataFrame:
     """Add, under each name of ``ranked``, 100 x the value's rank / the number of non-null values.
 
     Equal values share the mean of their ranks, and null stays null. Only distinct values are
-    sorted, so a value held by a third of the rows costs no more than any other.
+    sorted, so a value held by a third of the rows costs no more than any other. A column with
+    many values costs a shuffle; given a unique ``key``, the other columns are spared those.
     """
     values = [value.cast("double") for value in ranked.values()]
     counts = stage(
@@ -115,10 +135,14 @@ def with_percentile_ranks(
     known = counts.where("_value IS NOT NULL")
     sizes = dict(known.groupBy("_column").agg(F.struct(F.count("*"), F.sum("n_rows"))).collect())
 
+    n_shuffles = sum(n_distinct > max_broadcast for n_distinct, _ in sizes.values())
+    joins_back = key is not None and n_shuffles > 1
+    columns = [key] if joins_back else rows.columns
+    whole, rows = rows, rows.select(*columns, *[v.alias(f"_{i}") for i, v in enumerate(values)])
     for i, name in enumerate(ranked):
         n_distinct, n_values = sizes.get(i, (0, 1))
         own = known.where(f"_column = {i}")
-        keyed = rows.withColumn("_value", values[i])
+        keyed = rows.drop("_value").withColumnRenamed(f"_{i}", "_value")
         rank = f"100 * (n_through - (n_rows - 1) / 2) / {n_values} AS `{name}`"
         if n_distinct <= max_broadcast:
             running = own.withColumn("n_through", _running_count(["_column"], "_value"))
@@ -126,7 +150,8 @@ def with_percentile_ranks(
         else:
             lookup = stage(with_running_count(own, "_value").selectExpr("_value", rank), "ranks")
             rows = attach(keyed, lookup, ["_value"], key_counts=counts.where(f"_column = {i}"))
-    return rows.drop("_value")
+    rows = rows.select(*columns, *ranked)
+    return join_null_safe(whole, rows, [key], "inner") if joins_back else rows
 
 
 def with_estimated_percentile_ranks(

@@ -148,29 +148,45 @@ def label_with_judgment(items: DataFrame, draws: Draws, noise: float = JUDGMENT_
     return scored.withColumn(LABEL, quadrant_of(*is_high))
 
 
-def with_driver_ranks(items: DataFrame, max_error: float | None = None) -> DataFrame:
+def with_driver_ranks(
+    items: DataFrame,
+    max_error: float | None = None,
+    drivers: Sequence[Driver] = DRIVERS,
+    key: str | None = None,
+) -> DataFrame:
     """Add each driver's percentile rank as ``rank_<short name>``; higher means more risk or impact.
 
-    Ranks are exact unless ``max_error``, in percentile points, allows an estimate.
+    Ranks are exact unless ``max_error``, in percentile points, allows an estimate. Naming a unique
+    ``key`` keeps the other columns of a wide table out of the shuffles.
     """
-    ranked = {_rank_name(driver): F.expr(driver.oriented(driver.column)) for driver in DRIVERS}
+    ranked = {_rank_name(driver): F.expr(driver.oriented(driver.column)) for driver in drivers}
     if max_error is None:
-        return with_percentile_ranks(items, ranked)
+        return with_percentile_ranks(items, ranked, key=key)
     return with_estimated_percentile_ranks(items, ranked, max_error)
 
 
-def with_chart_coordinates(items: DataFrame, max_error: float | None = None) -> DataFrame:
+def with_chart_coordinates(
+    items: DataFrame,
+    max_error: float | None = None,
+    drivers: Sequence[Driver] = DRIVERS,
+    key: str | None = None,
+) -> DataFrame:
     """Add ``risk_proxy`` and ``impact_proxy``, the weighted percentile ranks among ``items``.
 
     Unlike the scores they run from 0 to 100, and a long tail of spend does not stretch them.
     """
-    proxies = [axis_position(axis, _rank_name).alias(f"{axis}_proxy") for axis in AXES]
-    return with_driver_ranks(items, max_error).select(*items.columns, *proxies)
+    proxies = [proxy.alias(name) for proxy, name in zip(chart_axes(drivers), PROXIES, strict=True)]
+    return with_driver_ranks(items, max_error, drivers, key).select(*items.columns, *proxies)
+
+
+def chart_axes(drivers: Sequence[Driver] = DRIVERS) -> list[Column]:
+    """Both chart coordinates of a row that has the ranks of ``drivers``."""
+    return [axis_position(axis, _rank_name, drivers) for axis in AXES]
 
 
-def chart_quadrant() -> Column:
+def chart_quadrant(proxies: Sequence[Column | str] = PROXIES) -> Column:
     """The quadrant in which the chart shows an item; its dividing lines are at 50."""
-    return quadrant_of(*[F.round(proxy, PROXY_DECIMALS) > 50 for proxy in PROXIES])
+    return quadrant_of(*[F.round(proxy, PROXY_DECIMALS) > 50 for proxy in proxies])
 
 
 def chart_cell(proxy: str, cells_per_axis: int) -> Column:

@@ -9,6 +9,7 @@ from spendgrid.operators.quantiles import (
     Quantile,
     _with_brackets,
     aggregate_quantiles,
+    median_filled_quantiles,
     table_quantiles,
 )
 from spendgrid.runtime.session import small_table
@@ -88,3 +89,18 @@ def test_estimates_keep_their_rank_error(spark, monkeypatch):
     monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 3)
     found = table_quantiles(rows, list(QUANTILES.values()), rank_error=0.001)
     assert found == pytest.approx([p * 200_000 for p in PS.values()], abs=200)
+
+
+@pytest.mark.parametrize(("n_values", "n_gaps"), [(1, 0), (2, 1), (4, 3), (5, 2), (6, 5), (3, 40)])
+def test_quartiles_of_a_column_whose_gaps_hold_its_median(spark, n_values, n_gaps):
+    values = SHAPES["long tail"][:n_values].tolist()
+    rows = small_table(spark, zip([*values, *[None] * n_gaps]), {"value": "double"})
+    filled = [*values, *[np.median(values)] * n_gaps]
+    expected = np.quantile(filled, [0.5, 0.25, 0.75])
+    assert median_filled_quantiles(rows, "value", [0.25, 0.75]) == pytest.approx(expected)
+
+
+def test_a_rank_is_found_by_narrowing_too(spark):
+    rows = small_table(spark, zip(SHAPES["both signs"]), {"value": "double"})
+    found = aggregate_quantiles(rows, {"found": Quantile("value", rank=777)}, max_buffered=10)
+    assert found.first().found == np.sort(SHAPES["both signs"])[777]

@@ -81,6 +81,12 @@ def test_percentile_ranks_with_too_many_values_to_broadcast(spark, rows, frame):
         assert_ranks(with_percentile_ranks(rows, ranked(), max_broadcast=1), frame, 1e-10)
 
 
+def test_percentile_ranks_that_are_joined_back_by_key(rows, frame):
+    result = with_percentile_ranks(rows, ranked(), max_broadcast=1, key=rows.columns[0])
+    assert result.columns == [*rows.columns, *ranked()]
+    assert_ranks(result, frame, 1e-10)
+
+
 def test_estimated_ranks_stay_within_their_error(rows, frame):
     assert_ranks(with_estimated_percentile_ranks(rows, ranked(), 0.5), frame, 0.5)
 
