@@ -73,7 +73,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
             command.add_argument(
                 "--" + name.replace("_", "-"),
-                type=value_type,
+                **({"action": "store_true"} if value_type is bool else {"type": value_type}),
                 default=parameter.default,
                 help=None if parameter.default is None else "default: %(default)s",
             )

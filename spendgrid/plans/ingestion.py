@@ -11,7 +11,7 @@ from spendgrid.operators.lines import (
     rejected_lines,
     without_accepted_text,
 )
-from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.scratch import frees_scratch, stage
 from spendgrid.runtime.session import concurrently
 from spendgrid.runtime.sizing import spread
 from spendgrid.schema import LABELLED_ITEM_COLUMNS, TABLES
@@ -42,11 +42,13 @@ def quarantine_bad_lines(
         return out.write_table("rejected_lines", rejected_lines(parsed)).drop("line_number")
 
 
+@frees_scratch
 def infer_csv_types(spark: SparkSession, source: Source) -> DataFrame:
     """Tell the type of each column in each export, to find files that depart from the schema."""
     return infer_file_types(_lines(spark, source))
 
 
+@frees_scratch
 def file_load_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every line of every export, and name the files that were delivered twice."""
     return audit_files(_lines(spark, source))

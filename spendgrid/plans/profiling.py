@@ -8,7 +8,7 @@ from spendgrid.operators.cleaning import standardize_text
 from spendgrid.operators.merging import distinct_updates
 from spendgrid.operators.segmentation import Scale
 from spendgrid.operators.validation import validate
-from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.scratch import frees_scratch, stage
 from spendgrid.runtime.session import concurrently
 from spendgrid.schema import CATEGORICALS, LABEL, MEASURES
 from spendgrid.sources.output import job_output
@@ -47,6 +47,7 @@ def validate_item_rows(spark: SparkSession, source: Source, output: str | None =
     return violations.select("row_id", "column_name", "item_id", "rule", "value")
 
 
+@frees_scratch
 def measure_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each week's incoming measures with the portfolio that everything was fitted on."""
     updates = read_table(spark, source, "item_updates")

@@ -28,7 +28,7 @@ from spendgrid.operators.merging import latest_updates
 from spendgrid.operators.metrics import in_rank_order
 from spendgrid.operators.splits import N_FOLDS, with_folds, with_split
 from spendgrid.plans.features import write_sides
-from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.scratch import frees_scratch, stage
 from spendgrid.runtime.session import concurrently, small_table
 from spendgrid.schema import LABEL, SPEND
 from spendgrid.sources.output import Output, job_output
@@ -84,6 +84,7 @@ def grid_search_forest(
     return results.drop(*search.COST_COLUMNS)
 
 
+@frees_scratch
 def halving_search(
     spark: SparkSession,
     source: Source,
@@ -186,6 +187,7 @@ def score_new_items(
         return out.write_table("predictions", predicted.select(*columns))
 
 
+@frees_scratch
 def out_of_fold_label_check(
     spark: SparkSession,
     source: Source,

@@ -7,11 +7,12 @@ columns they need, and has a known size, which is what broadcast decisions are b
 import io
 import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
 from pathlib import Path
+from typing import Concatenate
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -71,6 +72,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def frees_scratch[**P](
+    job: Callable[Concatenate[SparkSession, P], DataFrame],
+) -> Callable[Concatenate[SparkSession, P], DataFrame]:
+    """Make a job without an output folder keep its result and free all else that it staged."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer_scope = copy_context()
+        with scratch_scope(spark):
+            return outer_scope.run(stage, job(spark, *arguments, **options), job.__name__)
+
+    return run
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give iterative MLlib fits a place on shared storage where they can cut their lineage."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -78,7 +93,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let Python tasks import this package. One that was submitted as a zip file is already there."""
+    """Let Python tasks import this package, unless it was submitted as a zip file anyway."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _contexts_with_package or not package.is_dir():
         return
