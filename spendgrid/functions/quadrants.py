@@ -1,5 +1,6 @@
 """The sourcing matrix: its two axes, the drivers behind them, and its four quadrants."""
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -70,4 +71,5 @@ def class_code(name: Column, classes: Sequence[str] = QUADRANTS) -> Column:
 
 
 def _name_array(classes: Sequence[str]) -> Column:
-    return F.lit(list(classes)).cast("array<string>")
+    """One constant, however many names there are."""
+    return F.from_json(F.lit(json.dumps(list(classes))), "array<string>")

@@ -4,11 +4,13 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendgrid.functions.quadrants import class_code
-from spendgrid.runtime.files import Folder
+from spendgrid.functions.numbers import look_up
+from spendgrid.functions.quadrants import class_code, class_name
+from spendgrid.operators.ranking import number_rows
+from spendgrid.runtime.files import Folder, exists
 from spendgrid.runtime.session import small_table
 from spendgrid.schema import LABEL, MEASURES, present, quoted, require_columns
 
@@ -25,24 +27,53 @@ DERIVED_FEATURES = {
 HIGH_VALUE_FLAG = "high_value_category_flag"
 NUMERIC_FEATURES = (*MEASURES, *DERIVED_FEATURES, HIGH_VALUE_FLAG)
 
-# A bucket includes its upper edge, and an unknown lead time counts as slow.
-LEAD_TIME_BUCKET = """
-    CASE WHEN avg_lead_time_days <= 15 THEN 'Fast'
-         WHEN avg_lead_time_days <= 35 THEN 'Medium'
-         ELSE 'Slow' END"""
-
-# The prefix of each group of indicators and the value it encodes. There are too many suppliers for
-# a model to learn anything from their names.
-INDICATOR_GROUPS = {
-    "cat": "category",
-    "region": "region",
-    "contract": "contract_type",
-    "leadtime": LEAD_TIME_BUCKET,
-}
-REQUIRED_COLUMNS = (*MEASURES, "category", "region", "contract_type")
+# The most days that count as a fast and as a medium lead time. An unknown one counts as slow.
+LEAD_TIME_EDGES = (15.0, 35.0)
+
+# The prefix of each group of indicators. There are too many suppliers for a model to learn anything
+# from their names.
+_STORED_GROUPS = {"cat": "category", "region": "region", "contract": "contract_type"}
+INDICATOR_GROUPS = (*_STORED_GROUPS, "leadtime")
+REQUIRED_COLUMNS = (*MEASURES, *_STORED_GROUPS.values())
+
+# Every value takes a place in every feature vector, so the values that a model takes have a limit.
+VOCABULARY_SETTING = "spark.spendgrid.maxVocabularySize"
+DEFAULT_VOCABULARY_SIZE = 100_000
+
+_COUNT_TYPES = "group string, value string, n_items bigint"
 
-# Every value becomes a column of every row, so more than this many points to a wrong input.
-MAX_VOCABULARY_SIZE = 10_000
+
+def value_counts(items: DataFrame, lead_time_edges: Sequence[float] = LEAD_TIME_EDGES) -> DataFrame:
+    """``(group, value, n_items)`` for every value of each indicator group, and for every class."""
+    groups = {**_grouped_values(lead_time_edges), "class": F.col(LABEL)}
+    return (
+        items.select(*[value.alias(group) for group, value in groups.items()])
+        .unpivot([], None, "group", "value")
+        .where("value IS NOT NULL")
+        .groupBy("group", "value")
+        .agg(F.count("*").alias("n_items"))
+    )
+
+
+def vocabulary_table(counts: DataFrame) -> DataFrame:
+    """``value_counts`` and the numeric features with ``kind``, ``position`` and ``name``.
+
+    This is the order of a ``Vocabulary``, as a table of any size.
+    """
+    numeric = [("feature", name, i) for i, name in enumerate(NUMERIC_FEATURES)]
+    types = {"kind": "string", "name": "string", "order": "int"}
+    is_class = F.col("group") == "class"
+    orders = {group: len(numeric) + i for i, group in enumerate(INDICATOR_GROUPS)}
+    named = counts.select(
+        F.when(is_class, "class").otherwise("feature").alias("kind"),
+        F.concat_ws("_", F.when(~is_class, F.col("group")), "value").alias("name"),
+        look_up(orders, F.col("group")).alias("order"),
+        "*",
+    )
+    fixed = small_table(counts.sparkSession, numeric, types)
+    entries = fixed.unionByName(named, allowMissingColumns=True)
+    numbered = number_rows(entries, ["order", "value"], "position", by=["kind"])
+    return numbered.selectExpr("kind", "int(position - 1) AS position", "name", *counts.columns)
 
 
 @dataclass(frozen=True)
@@ -50,43 +81,39 @@ class Vocabulary:
     """The values that have an indicator and the classes that have a code, with their frequencies.
 
     Both are sorted by code point and frozen at fitting, so that later rows get feature vectors of
-    the same width and order. The categories that count as high in value are frozen with them.
+    the same width and order. The high-value categories and lead-time edges are frozen with them.
     """
 
     levels: dict[str, dict[str, int]]
     class_sizes: dict[str, int]
     high_value_categories: list[str]
+    lead_time_edges: list[float]
 
     @classmethod
     def fit(
         cls,
         items: DataFrame,
         high_value_categories: Sequence[str] = HIGH_VALUE_CATEGORIES,
-        max_size: int = MAX_VOCABULARY_SIZE,
+        max_size: int | None = None,
+        lead_time_edges: Sequence[float] = LEAD_TIME_EDGES,
     ) -> "Vocabulary":
-        """Collect the values that occur in clean, labelled or partly labelled items."""
-        groups = {**INDICATOR_GROUPS, "class": LABEL}
-        counts = (
-            items.selectExpr(*[f"{value} AS {group}" for group, value in groups.items()])
-            .unpivot([], None, "kind", "value")
-            .where("value IS NOT NULL")
-            .groupBy("kind", "value")
-            .count()
-            .take(max_size + 1)
-        )
-        if len(counts) > max_size:
-            raise ValueError(f"cannot encode more than {max_size} distinct categorical values")
-        levels = {group: {} for group in groups}
-        for group, value, n_items in sorted(counts):
-            levels[group][value] = n_items
-        class_sizes = levels.pop("class")
-        return cls(levels, class_sizes, list(high_value_categories))
+        """Collect the values that occur in clean, labelled or partly labelled items.
+
+        More than ``max_size`` values, by default ``spark.spendgrid.maxVocabularySize``, are an
+        error.
+        """
+        levels, class_sizes = _collected(value_counts(items, lead_time_edges), max_size)
+        return cls(levels, class_sizes, list(high_value_categories), list(lead_time_edges))
 
     @classmethod
     def load(cls, folder: Folder) -> "Vocabulary":
-        """Read a vocabulary that ``save`` wrote."""
+        """Read what ``save`` wrote, or else a ``vocabulary_table`` in ``vocabulary.json``."""
+        if not exists(folder.spark, folder.path("features.json")):
+            counts = folder.spark.read.schema(_COUNT_TYPES).json(folder.path("vocabulary.json"))
+            return cls(*_collected(counts), list(HIGH_VALUE_CATEGORIES), list(LEAD_TIME_EDGES))
         features, classes = folder.read_json("features"), folder.read_json("classes")
-        return cls(features["levels"], classes["sizes"], features["high_value_categories"])
+        edges = features.get("lead_time_edges", list(LEAD_TIME_EDGES))
+        return cls(features["levels"], classes["sizes"], features["high_value_categories"], edges)
 
     def save(self, folder: Folder) -> None:
         """Write the ordered names as ``features.json`` and ``classes.json``."""
@@ -94,6 +121,7 @@ class Vocabulary:
             "names": self.feature_names,
             "levels": self.levels,
             "high_value_categories": self.high_value_categories,
+            "lead_time_edges": self.lead_time_edges,
         }
         folder.write_json("features", features)
         folder.write_json("classes", {"names": self.classes, "sizes": self.class_sizes})
@@ -125,14 +153,10 @@ class Vocabulary:
         """
         require_columns(items, [*keep, *REQUIRED_COLUMNS], "the table to encode")
         codes = {
-            f"_{group}": class_code(F.expr(INDICATOR_GROUPS[group]), list(values))
-            for group, values in self.levels.items()
+            f"_{group}": class_code(value, list(self.levels[group]))
+            for group, value in _grouped_values(self.lead_time_edges).items()
         }
-        indicators = ", ".join(
-            f"int(_{group} <=> {code})"
-            for group, values in self.levels.items()
-            for code in range(len(values))
-        )
+        indicators = ", ".join(_one_hot(f"_{group}", len(of)) for group, of in self.levels.items())
         label = F.col(LABEL) if present(items, [LABEL]) else F.lit(None).cast("string")
         is_high_value = F.col("category").isin(self.high_value_categories)
         codes[HIGH_VALUE_FLAG] = F.when(is_high_value, 1).otherwise(0)
@@ -142,27 +166,25 @@ class Vocabulary:
             *MEASURES,
             *[f"{formula} AS {name}" for name, formula in DERIVED_FEATURES.items()],
             HIGH_VALUE_FLAG,
-            f"cast(array({indicators}) AS array<int>) AS indicators",
+            f"concat({indicators}) AS indicators",
             "target",
         )
 
+    def with_categoricals(self, features: DataFrame) -> DataFrame:
+        """Give a feature table back the categoricals that its indicators stand for."""
+        restored, start = {}, 1
+        for group, column in _STORED_GROUPS.items():
+            values = list(self.levels[group])
+            position = F.array_position(F.slice("indicators", start, len(values)), 1) - 1
+            restored[column], start = class_name(position.cast("int"), values), start + len(values)
+        return features.withColumns(restored)
+
     def spread_indicators(self, features: DataFrame) -> DataFrame:
         """Replace the ``indicators`` array by one named column each, for people and other tools."""
         spread = [f"indicators[{i}] AS {name}" for i, name in enumerate(self._column_names())]
         at = features.columns.index("indicators")
         return features.selectExpr(*features.columns[:at], *spread, *features.columns[at + 1 :])
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """The features and classes as rows of ``(kind, position, name, n_items)``."""
-        features = dict.fromkeys(NUMERIC_FEATURES) | self.indicator_sizes
-        rows = [
-            (kind, position, name, n_items)
-            for kind, sizes in (("feature", features), ("class", self.class_sizes))
-            for position, (name, n_items) in enumerate(sizes.items())
-        ]
-        types = {"kind": "string", "position": "int", "name": "string", "n_items": "bigint"}
-        return small_table(spark, rows, types)
-
     def _column_names(self) -> list[str]:
         """Quoted column names. Spark ignores case in them, so case variants are numbered."""
         seen, names = Counter(), []
@@ -183,3 +205,36 @@ def feature_array(missing: float | None = None) -> Column:
 def unseen_groups() -> Column:
     """In how many groups a feature table's row has no indicator set."""
     return len(INDICATOR_GROUPS) - F.size(F.array_remove("indicators", 0))
+
+
+def lead_time_bucket(edges: Sequence[float] = LEAD_TIME_EDGES) -> Column:
+    """``Fast``, ``Medium`` or ``Slow``. A bucket includes its upper edge."""
+    (fast, medium), days = edges, F.col("avg_lead_time_days")
+    return F.when(days <= fast, "Fast").when(days <= medium, "Medium").otherwise("Slow")
+
+
+def _grouped_values(lead_time_edges: Sequence[float]) -> dict[str, Column]:
+    stored = map(F.col, _STORED_GROUPS.values())
+    return dict(zip(INDICATOR_GROUPS, [*stored, lead_time_bucket(lead_time_edges)], strict=True))
+
+
+def _one_hot(position: str, width: int) -> str:
+    """SQL for ``width`` zeros with a one at ``position``, unless that is null."""
+    around = f"array_repeat(0, {position}), array(1), array_repeat(0, {width - 1} - {position})"
+    return f"coalesce(concat({around}), array_repeat(0, {width}))"
+
+
+def _collected(counts: DataFrame, max_size: int | None = None) -> tuple[dict, dict[str, int]]:
+    """The sorted values of each indicator group, and the sorted classes, with their counts."""
+    configured = counts.sparkSession.conf.get(VOCABULARY_SETTING, str(DEFAULT_VOCABULARY_SIZE))
+    max_size = max_size or int(configured)
+    rows = counts.where("value IS NOT NULL").take(max_size + 1)
+    if len(rows) > max_size:
+        raise ValueError(
+            f"cannot encode more than {max_size} distinct categorical values; "
+            f"raise max_size or {VOCABULARY_SETTING}"
+        )
+    levels = {group: {} for group in (*INDICATOR_GROUPS, "class")}
+    for group, value, n_items in sorted(rows):
+        levels[group][value] = n_items
+    return levels, levels.pop("class")

@@ -32,6 +32,12 @@ class Output(Folder):
         """Scan ``<name>.parquet``."""
         return self.spark.read.parquet(self.path(f"{name}.parquet"))
 
+    def write_json_lines(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the folder ``<name>.json``, with one object per row, and return a scan of it."""
+        path = self.claim(f"{name}.json")
+        rows.write.mode("overwrite").json(path)
+        return self.spark.read.schema(rows.schema).json(path)
+
     def write_csv(self, name: str, rows: DataFrame) -> str:
         """Write the folder ``<name>.csv`` and return its location."""
         path = self.claim(f"{name}.csv")

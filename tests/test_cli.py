@@ -4,7 +4,9 @@ import pytest
 
 from spendgrid import cli
 from spendgrid.jobs import JOBS
-from tests.support import read_rows
+from spendgrid.schema import SPEND
+from spendgrid.sources.csv import read_csv
+from tests.support import item_records, read_rows, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +31,29 @@ def test_one_job_feeds_the_next(spark, small_tables, tmp_path):
     assert len(read_rows(spark, placed, "segmented_items")) == n_items
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("clean_extract", "clean_items"),
+        ("build_features", "features"),
+        ("stratified_split", "test"),
+    ],
+)
+def test_main_results_can_also_be_had_as_csv(spark, awkward_tables, tmp_path, job, table):
+    cli.main([job, "--input", awkward_tables, "--output", str(tmp_path), "--also-csv"])
+    stored = spark.read.parquet(f"{tmp_path}/{table}.parquet")
+    exported = read_csv(spark, f"{tmp_path}/{table}.csv", dict(stored.dtypes))
+    assert sorted(exported.select(SPEND).collect()) == sorted(stored.select(SPEND).collect())
+
+
+def test_the_fence_width_can_be_chosen(spark, tmp_path):
+    extract = item_records(annual_spend_usd=[10.0, 20.0, 30.0, 40.0, 1_000.0])
+    source = write_tables(tmp_path / "in", raw_extract=extract)
+    locations = ["--input", source, "--output", str(tmp_path)]
+    cli.main(["clean_extract", *locations, "--fence-width", "1.5"])
+    assert max(row[SPEND] for row in read_rows(spark, tmp_path, "clean_items")) == 70
+
+
 def test_a_report_is_written_under_the_name_of_its_job(spark, awkward_tables, tmp_path):
     locations = ["--input", awkward_tables, "--output", str(tmp_path)]
     cli.main(["top_items_per_quadrant", *locations, "--n-items", "2"])
