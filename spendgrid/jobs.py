@@ -7,6 +7,7 @@ from spendgrid.plans import (
     ingestion,
     portfolio,
     profiling,
+    promotion,
     segmentation,
     stages,
     synthesis,
@@ -44,6 +45,7 @@ JOBS = (
     cleaning.iterated_spend_fence,
     updates.clean_updates_frozen,
     updates.upsert_item_master,
+    updates.item_version_history,
     segmentation.segment_items,
     segmentation.approx_segment_items,
     segmentation.segment_within_category,
@@ -57,6 +59,8 @@ JOBS = (
     portfolio.top_items_per_quadrant,
     portfolio.quadrant_migration,
     portfolio.segmentation_agreement,
+    portfolio.spend_pareto_classes,
+    portfolio.settings_sensitivity,
     features.build_features,
     features.prepare_raw_to_features,
     features.feature_vocabulary,
@@ -64,6 +68,7 @@ JOBS = (
     features.stratified_split,
     features.stratified_folds,
     features.balanced_class_weights,
+    features.export_training_files,
     training.train_baseline_forest,
     training.grid_search_forest,
     training.halving_search,
@@ -73,7 +78,9 @@ JOBS = (
     training.score_new_items,
     training.out_of_fold_label_check,
     training.train_without_leakage,
+    promotion.retrain_and_promote,
     evaluation.evaluate_saved_model,
+    evaluation.permutation_importance,
     evaluation.classification_report,
     evaluation.confusion_matrix,
     evaluation.metrics_by_slice,

@@ -109,7 +109,8 @@ def balanced_weights(sizes: Mapping[Hashable, int]) -> dict[Hashable, float]:
 
 def with_balanced_weights(rows: DataFrame, label: str = LABEL) -> DataFrame:
     """The labelled rows with their ``class_size`` and balanced ``weight``."""
-    labelled, sizes = rows.where(F.col(label).isNotNull()), stage(_size_table(rows, label), "classes")
+    labelled = rows.where(F.col(label).isNotNull())
+    sizes = stage(_size_table(rows, label), "classes")
     n_classes, n_rows = sizes.agg(F.count("*"), F.sum("class_size")).first()
     weight = F.lit(float(n_rows or 0)) / (n_classes * F.col("class_size"))
     return _with_class_columns(labelled, sizes, label).withColumn("weight", weight)

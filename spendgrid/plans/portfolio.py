@@ -1,31 +1,41 @@
 """Reports for buyers on where the items, the suppliers and the money lie in the matrix."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendgrid.functions.numbers import FENCE_WIDTH
 from spendgrid.functions.quadrants import (
     DRIVER_COLUMNS,
+    DRIVERS,
     HIGH_RISK_QUADRANTS,
     NEW,
     QUADRANTS,
     UNLABELLED,
     UNSCORED,
+    Driver,
 )
 from spendgrid.operators.cleaning import CleaningStatistics, clean_items
+from spendgrid.operators.features import LEAD_TIME_EDGES
 from spendgrid.operators.merging import CHANGE_ORDER, latest_updates
 from spendgrid.operators.quantiles import Quantile, aggregate_quantiles
+from spendgrid.operators.ranking import with_running_totals
 from spendgrid.operators.segmentation import (
     Segmentation,
     chart_quadrant,
     segment,
     with_chart_coordinates,
 )
-from spendgrid.runtime.scratch import stage
+from spendgrid.operators.sensitivity import Settings, count_moves
+from spendgrid.runtime.scratch import frees_scratch, stage
 from spendgrid.runtime.session import concurrently
 from spendgrid.schema import LABEL, SPEND
+from spendgrid.sources.output import job_output
 from spendgrid.sources.tables import Source, read_table
 
 
+@frees_scratch
 def quadrant_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Clean and segment a raw extract, and count the items, suppliers and spend per quadrant."""
     per_quadrant = (
@@ -47,6 +57,7 @@ def quadrant_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@frees_scratch
 def supplier_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Show how each supplier's items spread over the quadrants, and how much spend is at risk."""
     per_quadrant = {name: f"n_{name.lower().replace('-', '_')}" for name in QUADRANTS}
@@ -78,6 +89,7 @@ def top_items_per_quadrant(spark: SparkSession, source: Source, n_items: int = 1
     return top.where(F.col("position") <= n_items).join(sizes, group)
 
 
+@frees_scratch
 def quadrant_migration(spark: SparkSession, source: Source) -> DataFrame:
     """Count the items and spend that move between quadrants once the changes are merged.
 
@@ -110,6 +122,7 @@ def quadrant_migration(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@frees_scratch
 def segmentation_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-tabulate each item's quadrant by the analyst, by its scores and on the chart."""
     analyst = F.coalesce(LABEL, F.lit(UNLABELLED)).alias("analyst_quadrant")
@@ -128,6 +141,51 @@ def segmentation_agreement(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@frees_scratch
+def spend_pareto_classes(
+    spark: SparkSession, source: Source, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
+    """Class the items A, B or C by cumulative spend, to show which few hold most of the money.
+
+    With the largest first, an item is A while those before it hold less than ``a_percent`` of all
+    spend, and B while less than ``b_percent``. Sums are in whole cents; negative spend counts as 0.
+    """
+    items = segment(read_table(spark, source, "item_master")).select("item_id", SPEND, LABEL)
+    cents = (F.greatest(SPEND, F.lit(0.0)) * 100).cast("decimal(24)")
+    total = F.lit(items.agg(F.sum(cents)).first()[0]).cast("decimal(34)")
+    amounts = {"position": F.lit(1), "through": cents}
+    ordered = with_running_totals(items, [F.desc(SPEND), "item_id"], amounts)
+    before = 100 * (F.col("through") - cents)
+    spend_class = F.when(before < a_percent * total, "A").when(before < b_percent * total, "B")
+    return ordered.select(
+        *items.columns,
+        "position",
+        F.try_divide(F.col("through").cast("double"), total).alias("cumulative_share"),
+        spend_class.otherwise("C").alias("spend_class"),
+    )
+
+
+def settings_sensitivity(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    fence_width: float = FENCE_WIDTH,
+    fast_days: float = LEAD_TIME_EDGES[0],
+    medium_days: float = LEAD_TIME_EDGES[1],
+    *,
+    drivers: Sequence[Driver] = DRIVERS,
+) -> DataFrame:
+    """Halve and double each setting in turn, and count the extract's items that move.
+
+    Writes ``settings_sensitivity.parquet``.
+    """
+    base = Settings(fence_width, (fast_days, medium_days), tuple(drivers))
+    needed = {"row_id", "item_id", SPEND, "avg_lead_time_days", *[each.column for each in drivers]}
+    with job_output(spark, output) as out:
+        cleaned = clean_items(read_table(spark, source, "raw_extract").select(*sorted(needed)))
+        return out.write_table("settings_sensitivity", count_moves(cleaned, base))
+
+
 def _segmented_extract(spark: SparkSession, source: Source) -> DataFrame:
     raw = read_table(spark, source, "raw_extract")
     needed = raw.select("row_id", "item_id", "supplier_name", *DRIVER_COLUMNS)

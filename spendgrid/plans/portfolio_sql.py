@@ -43,3 +43,15 @@ QUADRANT_AGREEMENT = f"""
         {quadrant("round(risk_proxy, 9) > 50", "round(impact_proxy, 9) > 50")} AS chart_quadrant,
         count(*) AS n_items, sum(annual_spend_usd) AS total_spend
     FROM {charted(segmented("item_master"))} GROUP BY ALL"""
+
+SPEND_CLASSES = f"""
+    SELECT item_id, annual_spend_usd, placed AS quadrant, position,
+        through / nullif(total, 0) AS cumulative_share,
+        CASE WHEN 100 * (through - cents) < 80 * total THEN 'A'
+            WHEN 100 * (through - cents) < 95 * total THEN 'B' ELSE 'C' END AS spend_class
+    FROM (
+        SELECT *, round(greatest(annual_spend_usd, 0) * 100)::HUGEINT AS cents,
+            row_number() OVER largest AS position, sum(cents) OVER largest AS through,
+            sum(cents) OVER () AS total
+        FROM {segmented("item_master")}
+        WINDOW largest AS (ORDER BY annual_spend_usd DESC, item_id))"""

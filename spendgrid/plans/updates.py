@@ -1,9 +1,11 @@
 """Bringing the change feed into the stored portfolio, one batch of files at a time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendgrid.operators.cleaning import CleaningStatistics
-from spendgrid.operators.merging import distinct_updates
+from spendgrid.operators.merging import as_of, distinct_updates, version_history
 from spendgrid.schema import ITEM_COLUMNS
 from spendgrid.sources.output import Output, job_output
 from spendgrid.sources.stored_portfolio import StoredPortfolio
@@ -37,3 +39,23 @@ def upsert_item_master(spark: SparkSession, source: Source, output: str | None =
         portfolio = StoredPortfolio(out, read_table(spark, source, "item_master"))
         portfolio.merge(read_table(spark, source, "item_updates"))
     return portfolio.items()
+
+
+def item_version_history(
+    spark: SparkSession, source: Source, output: str | None = None, at: str | None = None
+) -> DataFrame:
+    """Turn the portfolio and its change feed into a history of item versions.
+
+    Writes ``item_versions.parquet``. Given a time ``at``, such as 2026-02-01T12:00, the portfolio
+    as it stood then is returned in place of the whole history.
+    """
+    with job_output(spark, output) as out:
+        items = read_table(spark, source, "item_master")
+        updates = CleaningStatistics.fit(items).clean(read_table(spark, source, "item_updates"))
+        history = out.write_table("item_versions", version_history(items, updates))
+    return portfolio_as_of(spark, out.location, datetime.fromisoformat(at)) if at else history
+
+
+def portfolio_as_of(spark: SparkSession, folder: str, moment: datetime) -> DataFrame:
+    """The items as they stood at ``moment``, from the history that was written to ``folder``."""
+    return as_of(Output(spark, folder).read_table("item_versions"), moment)

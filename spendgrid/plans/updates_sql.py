@@ -13,3 +13,15 @@ MERGED_PORTFOLIO = f"""
         if(item_master.item_id IS NULL, 'inserted', 'updated') AS action
     FROM winners LEFT JOIN item_master ON winners.item_id = item_master.item_id
     UNION ALL SELECT *, NULL, 'kept' FROM item_master ANTI JOIN winners USING (item_id)"""
+
+ITEM_VERSIONS = f"""
+    WITH states AS (
+        FROM (FROM {CLEAN_UPDATES} WHERE item_id NOT NULL UNION ALL BY NAME FROM item_master)
+        QUALIFY row_number() OVER (
+            PARTITION BY item_id, changed_at ORDER BY update_id DESC NULLS LAST) = 1),
+    starts AS (
+        FROM states WINDOW life AS (PARTITION BY item_id ORDER BY changed_at NULLS FIRST)
+        QUALIFY {each("(@ IS DISTINCT FROM lag(@) OVER life)", ITEM_COLUMNS, " OR ")})
+    SELECT {", ".join(ITEM_COLUMNS)}, row_number() OVER life AS version, update_id,
+        changed_at AS valid_from, lead(changed_at) OVER life AS valid_to
+    FROM starts WINDOW life AS (PARTITION BY item_id ORDER BY changed_at NULLS FIRST)"""

@@ -82,8 +82,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def numbered_folders(spark: SparkSession, parent: str, name: str, finished: bool = False) -> list[int]:
-    """The numbers of the folders ``<name>=<number>``, in order, fetched from the JVM in one piece."""
+def numbered_folders(
+    spark: SparkSession, parent: str, name: str, finished: bool = False
+) -> list[int]:
+    """The numbers of the folders ``<name>=<number>``, in order, fetched from the JVM at once."""
     marker = f"/{_FINISHED_MARKER}" if finished else ""
     literal_parent = re.sub(r"[*?\[\]{}]", r"\\\g<0>", parent)
     file_system, glob = locate(spark, f"{literal_parent}/{name}=*{marker}")

@@ -4,7 +4,6 @@ Every step is a folder of its own and counts only once it is marked finished. A
 way therefore leaves the table as it was. One job at a time may write to a table.
 """
 
-import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -81,7 +80,7 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class _Layout:
-    """Snapshot ``number`` includes all changes below it; ``homes`` says which one has each bucket."""
+    """Snapshot ``number`` has all changes below it; ``homes`` says which one has each bucket."""
 
     number: int = 0
     n_buckets: int = 1
@@ -93,8 +92,9 @@ class KeyedTable:
     """A table with one row per key, kept as a snapshot in sorted buckets plus the changes since.
 
     An upsert writes only the changed rows, and a lookup reads only the buckets that the hash of
-    ``bucket_by``, by default the key, points to. After ``max_pending`` upserts, the buckets that they
-    touched are written anew. All of them are when the table has outgrown its number of buckets.
+    ``bucket_by``, by default the key, points to. After ``max_pending`` upserts, the buckets that
+    they touched are written anew. All of them are when the table has outgrown its number of
+    buckets.
 
     Folders that this object wrote are removed one compaction after they were superseded, so a scan
     that is under way can finish. Those of earlier runs are only listed, by ``superseded``.
@@ -141,7 +141,8 @@ class KeyedTable:
         layout = self._layout()
         parts = self._buckets(layout, self._buckets_of(wanted, layout)), self._pending(layout)
         values = wanted.select(self.bucket_by)
-        return self._merged(*[join_null_safe(p, values, values.columns, "left_semi") for p in parts])
+        matching = [join_null_safe(part, values, values.columns, "left_semi") for part in parts]
+        return self._merged(*matching)
 
     def superseded(self) -> list[str]:
         """The folders that the current content no longer needs."""

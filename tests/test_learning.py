@@ -17,13 +17,14 @@ from spendgrid.learning.forest import ForestSettings, fits_at_once, grow_forest
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.learning.pruning import nested_predictions
 from spendgrid.operators.features import DERIVED_FEATURES, Vocabulary, feature_array
-from spendgrid.plans import common_sql, evaluation, features, training
+from spendgrid.plans import common_sql, evaluation, features, promotion, training
 from spendgrid.schema import SPEND, SchemaError
 from spendgrid.sources.output import Output
 from spendgrid.sources.tables import read_table
 from spendgrid.streaming import portfolio_sql
 from tests.support import (
     Stopped,
+    item_records,
     items,
     read_document,
     read_rows,
@@ -146,7 +147,7 @@ def test_a_forest_does_not_depend_on_row_order(examples, grown):
 
 
 @pytest.mark.parametrize(("cores", "gigabytes"), [(1, 0.1), (1_000, 100)])
-def test_a_search_does_not_depend_on_the_machine(spark, sides, scores, monkeypatch, cores, gigabytes):
+def test_a_search_is_the_same_on_any_machine(spark, sides, scores, monkeypatch, cores, gigabytes):
     monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
     monkeypatch.setattr("spendgrid.learning.forest.heap_bytes", lambda spark: gigabytes * 10**9)
     with setting(spark, "spark.sql.shuffle.partitions", str(min(cores, 13))):
@@ -172,7 +173,8 @@ def test_a_forest_stops_growing_at_the_bound_and_still_predicts_every_row(sides)
     train, test = sides
     bounded = replace(train, max_training_rows=800)
     half, whole, unbounded = (
-        QuadrantModel.fit(each, SMALL) for each in (bounded.where("hash(item_id) > 0"), bounded, train)
+        QuadrantModel.fit(each, SMALL)
+        for each in (bounded.where("hash(item_id) > 0"), bounded, train)
     )
     assert whole.forest.totalNumNodes == pytest.approx(half.forest.totalNumNodes, rel=0.2)
     assert whole.forest.totalNumNodes < unbounded.forest.totalNumNodes / 2
@@ -357,3 +359,48 @@ def test_test_rows_shape_no_statistic(spark, small_tables, tmp_path):
         assert [row[name] for row in sorted(rows)] == pytest.approx(expected[name].to_pylist())
     assert share_right(row for row in rows if row.split == "test") > 0.8
     assert QuadrantModel.load(Output(spark, str(tmp_path / "model"))).statistics is not None
+
+
+def test_shuffling_a_driver_costs_accuracy_and_shuffling_noise_does_not(spark, sample_tables):
+    result = evaluation.permutation_importance(spark, sample_tables)
+    rows = {row.column_name: row for row in result.collect()}
+    largest = max(rows.values(), key=lambda row: row.mean_drop)
+    assert len(rows) == 12
+    assert largest.column_name in DRIVER_COLUMNS
+    assert largest.mean_drop > 0.02 and largest.base_accuracy > 0.85 and len(set(largest.drops)) > 1
+    assert all(abs(rows[n].mean_drop) < 0.02 for n in ("quality_defect_rate_pct", "contract_type"))
+    for row in rows.values():
+        assert len(row.drops) == 5
+        assert row[-2:] == pytest.approx((fmean(row.drops), pstdev(row.drops)))
+
+
+def test_a_successor_is_used_only_once_it_has_won(spark, tmp_path):
+    labels = {"East": "Leverage", "West": "Strategic", "North": "Strategic", "South": "Leverage"}
+
+    def records(prefix, *regions):
+        ids = [f"{prefix}-{i}" for i in range(40 * len(regions))]
+        quadrants = [labels[region] for region in regions] * 40
+        return item_records(item_id=ids, region=regions * 40, quadrant=quadrants)
+
+    def retrain(*regions):
+        tables = {"item_master": records("old", "East", "West")}
+        tables["raw_extract"] = records("new", *regions)
+        source = write_tables(tmp_path / "-".join(regions), **tables)
+        return promotion.retrain_and_promote(spark, source, str(tmp_path)).collect()
+
+    def regions_known(folder="models"):
+        model = QuadrantModel.load(Output(spark, f"{tmp_path}/{folder}"))
+        return len(model.vocabulary.levels["region"])
+
+    assert {row[-3:] for row in retrain("East", "West")} == {(1.0, 1.0, False)}
+    with stop_at(promotion, "mark_finished"), pytest.raises(Stopped):
+        retrain("North", "South")
+    assert regions_known() == 2
+
+    rows = retrain("North", "South")
+    assert Counter((row.split, row.successor_prediction == row.quadrant) for row in rows) == {
+        ("train", False): 64,
+        ("test", True): 16,
+    }
+    assert read_document(tmp_path / "models/version=4", "decision")["promoted"] and rows[0].promoted
+    assert (regions_known(), regions_known("models/version=1")) == (4, 2)

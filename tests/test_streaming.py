@@ -94,7 +94,9 @@ DELIVERIES = [(job, "parquet") for job in FEEDS] + [(job, "csv") for job in list
 
 
 @pytest.mark.parametrize(("job", "kind"), DELIVERIES)
-def test_tables_are_current_after_every_run_despite_stops(spark, awkward_tables, tmp_path, job, kind):
+def test_tables_are_current_after_every_run_despite_stops(
+    spark, awkward_tables, tmp_path, job, kind
+):
     name, sql = FEEDS[job]
     landing, output = Landing(awkward_tables, name, tmp_path / "in", kind), str(tmp_path / "out")
 
