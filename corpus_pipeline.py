@@ -35,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Take ``documents`` through all stages. Each writes ``<name>.parquet``, which the next reads."""
+    """Take ``documents`` through all stages. Each writes ``<name>.parquet`` for the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     with job_output(spark, output) as out:
         for name, apply in STAGES:
