@@ -1,10 +1,10 @@
 """A two-level index from addresses to the records of web archives.
 
-Captures are sorted by a key that reverses the host, so a page, a site and a domain are each one range
-of keys. They are stored in compressed blocks, and a sparse directory keeps only the first and last
-key of each block. A lookup is a binary search of the directory, a range read of a block, and a binary
-search of that block. The index is cut into parts with a directory each; only the list of parts, whose
-length is capped, is sent to every task.
+Captures are sorted by a key that reverses the host, so a page, a site and a domain are each one
+range of keys. They are stored in compressed blocks, and a sparse directory keeps only the first and
+last key of each block. A lookup is a binary search of the directory, a range read of a block, and a
+binary search of that block. The index is cut into parts with a directory each; only the list of
+parts, whose length is capped, is sent to every task.
 """
 
 import json
@@ -97,8 +97,8 @@ class CaptureIndex:
     ) -> DataFrame:
         """Every capture, once, whose key matches that of a ``url``.
 
-        ``prefix`` also finds longer paths, and ``domain`` the whole host with its subdomains. A null
-        address finds the pages that were archived without one.
+        ``prefix`` also finds longer paths, and ``domain`` the whole host with its subdomains. A
+        null address finds the pages that were archived without one.
         """
         key = url_key(target_uri(F.col("url")))
         host = F.substring_index(key, ")", 1)
@@ -112,7 +112,9 @@ class CaptureIndex:
 
         def route(batches: Batches) -> Iterator[pa.RecordBatch]:
             routes = (
-                (part, *keys) for keys in _rows(batches) for part in _overlapping(parts.value, *keys)
+                (part, *keys)
+                for keys in _rows(batches)
+                for part in _overlapping(parts.value, *keys)
             )
             return _batches(routes, _ROUTES)
 
@@ -125,7 +127,7 @@ class CaptureIndex:
 
 
 def _write_part(location: str, batches: Batches, block_size: int) -> Iterator[pa.RecordBatch]:
-    """Write sorted entries as a file of blocks and one with their directory; describe the latter."""
+    """Write sorted entries as a file of blocks and a directory, and say where the latter is."""
     blocks, bounds = batched(_rows(batches), block_size), []
     if not (first_block := next(blocks, None)):
         return

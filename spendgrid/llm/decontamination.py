@@ -1,9 +1,10 @@
 """Finding benchmark passages in a corpus by a prefix-filtered set join.
 
 Benchmark items are cut into windows, and a window is a set of word shingles. A stretch of text that
-holds ``needed`` of a window's ``n`` shingles must hold one of its ``n - needed + 1`` rarest, so only
-that prefix is joined with the corpus (Chaudhuri et al., 2006; Xiao et al., 2008). Bounds on length
-and position then leave a few window-sized stretches, which are verified on the words themselves.
+holds ``needed`` of a window's ``n`` shingles must hold one of its ``n - needed + 1`` rarest, so
+only that prefix is joined with the corpus (Chaudhuri et al., 2006; Xiao et al., 2008). Bounds on
+length and position then leave a few window-sized stretches, which are verified on the words
+themselves.
 
 The corpus is scanned twice. Its shingles are never shuffled: a bitmap of fixed size first removes
 those that are not in the benchmark.
@@ -37,9 +38,9 @@ class Overlap:
     """What counts as an occurrence of benchmark text.
 
     A window is ``window_words`` consecutive words of an item, or the whole item if it is shorter or
-    ``window_words`` is None. It occurs in a stretch of as many document words, or in a whole shorter
-    document, that holds ``containment_percent`` of its distinct shingles. At 100 the stretch must
-    equal the window word for word, and ``shingle_words`` affects only the speed.
+    ``window_words`` is None. It occurs in a stretch of as many document words, or in a whole
+    shorter document, that holds ``containment_percent`` of its distinct shingles. At 100 the
+    stretch must equal the window word for word, and ``shingle_words`` affects only the speed.
     """
 
     window_words: int | None = 10
@@ -64,9 +65,10 @@ def find_contamination(
     """One row per row of ``docs``, with the ``benchmark`` (``item_id``, ``text``) found in it.
 
     ``spans`` are the maximal runs of words inside occurrences, from ``start`` up to but excluding
-    ``end``; ``n_hit`` is their total length; ``item_ids`` are the distinct items that occur, sorted.
-    A null or wordless text, in either table, matches nothing. An item without an id hits words but
-    is not listed. Rows with a null or repeated ``doc_id`` are each judged by their own text.
+    ``end``; ``n_hit`` is their total length; ``item_ids`` are the distinct items that occur,
+    sorted. A null or wordless text, in either table, matches nothing. An item without an id hits
+    words but is not listed. Rows with a null or repeated ``doc_id`` are each judged by their own
+    text.
     """
     texts = texts_of(docs, text_hash())
     found = stage(_occurrences(texts, benchmark, overlap), "contamination")

@@ -18,6 +18,7 @@ from spendgrid.runtime.scratch import ship_package
 
 # Changes are added up as multiples of this, because a sum of integers ignores their order.
 _UNIT = 2.0**-32
+_CHANGES = "cell bigint, z bigint, n bigint"
 
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
@@ -46,7 +47,7 @@ class Ftrl:
             shared = context.broadcast(state)
             changes = (
                 examples.groupBy("shard")
-                .applyInArrow(lambda rows: self._pass(shared.value, rows), "cell long, z long, n long")
+                .applyInArrow(lambda rows: self._pass(shared.value, rows), _CHANGES)
                 .groupBy("cell")
                 .agg(F.sum("z"), F.sum("n"))
                 .toArrow()

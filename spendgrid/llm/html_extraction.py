@@ -1,9 +1,9 @@
 """Extracting the main text of web pages by tag-path ratios (Wu et al., 2013).
 
 An article's paragraphs share a path of tags and have long, punctuated text; what surrounds them has
-other paths and little of either. A task only parses a page. Spark expressions then aggregate text and
-punctuation per path, fuse the ratios, smooth them over the tree and apply the threshold, all within
-the page's row, so nothing is shuffled.
+other paths and little of either. A task only parses a page. Spark expressions then aggregate text
+and punctuation per path, fuse the ratios, smooth them over the tree and apply the threshold, all
+within the page's row, so nothing is shuffled.
 """
 
 from dataclasses import dataclass
@@ -80,11 +80,12 @@ def _with_ratios(path: Column) -> Column:
     n_marks = F.regexp_count(F.concat_ws("", path.blocks.text), F.lit(_PUNCTUATION))
     link_chars = total(path.blocks.link_chars)
     fused = (n_chars - link_chars) * (n_marks + 1) / n_blocks
-    return path.withField("fused", path.weight * fused).withField("link_share", link_chars / n_chars)
+    rated = path.withField("fused", path.weight * fused)
+    return rated.withField("link_share", link_chars / n_chars)
 
 
 def _smoothed(path: Column) -> Column:
-    """A path's ratio averaged with its surroundings', which lifts an article's headings and lists."""
+    """A path's ratio averaged with its surroundings', which lifts headings and lists."""
     positions = path.blocks.position
     is_inside = (F.array_min(positions) < F.col("end")) & (F.array_max(positions) >= F.col("start"))
     surroundings = F.when(is_inside, F.col("peak")).otherwise(path.fused)

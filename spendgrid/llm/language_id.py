@@ -1,8 +1,8 @@
 """Identifying a text's language from TF-IDF weights of its character n-grams.
 
-The n-grams are hashed to a fixed number of features, which bounds the model however large the corpus
-is. Document frequencies are counted over all labelled texts; the regression learns from a bounded
-sample, and a part of that sample which it has not seen calibrates its probabilities.
+The n-grams are hashed to a fixed number of features, which bounds the model however large the
+corpus is. Document frequencies are counted over all labelled texts; the regression learns from a
+bounded sample, and a part of that sample which it has not seen calibrates its probabilities.
 """
 
 from collections.abc import Iterator
@@ -60,7 +60,8 @@ class LanguageModel:
         language where there are enough. Without any, the model calls every text undetermined.
         """
         labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
-        sizes = dict(sorted(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()))
+        n_texts = F.count_distinct(F.xxhash64("text"))
+        sizes = dict(sorted(labelled.groupBy("lang").agg(n_texts).collect()))
         n_languages = max(len(sizes), 1)
         model = cls(
             tuple(sizes),
@@ -120,7 +121,8 @@ class LanguageModel:
                 yield pa.record_batch({"label": batch["label"], "logits": rows.tolist()})
 
         rows = sorted(map_batches(held_out, logits, "label int, logits array<double>").collect())
-        return fit_temperature(np.array([r.logits for r in rows]), np.array([r.label for r in rows]))
+        labels = np.array([row.label for row in rows])
+        return fit_temperature(np.array([row.logits for row in rows]), labels)
 
 
 def _has_letter() -> Column:

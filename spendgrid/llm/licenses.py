@@ -57,8 +57,8 @@ class LicenseIndex:
         """``doc_id``, ``n_words`` and ``notices`` for every row, repeats and null ids included.
 
         A notice has the ``start`` and exclusive ``end`` of its words, the position of its
-        ``template`` in the index, its ``label``, and a ``score``: the share of the template's weight
-        found within ``drift`` words of its place. It needs ``min_score`` and every mandatory
+        ``template`` in the index, its ``label``, and a ``score``: the share of the template's
+        weight found within ``drift`` words of its place. It needs ``min_score`` and every mandatory
         phrase. All notices are listed, in order of ``start``; a null or empty text has none.
         """
         words, by_anchor = F.col("words"), self._entries_by_anchor()

@@ -92,7 +92,8 @@ class ChosenPaths:
         found = (agreement >= self.min_agreement).astype(float)
         for _ in range(self.max_depth):
             found = 1 - (1 - per_branch * found) ** self.n_branches
-        return next(n for n in count(1) if self._agreement_odds @ (1 - found) ** n <= 1 - self.recall)
+        odds = self._agreement_odds
+        return next(n for n in count(1) if odds @ (1 - found) ** n <= 1 - self.recall)
 
     @cached_property
     def _agreement_odds(self) -> np.ndarray:
@@ -116,7 +117,8 @@ def find_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
         sketched = stage(map_column(texts, "text", sketch, columns), "sketches")
         distinct, copies = _collapse_equal_sets(sketched)
 
-        crowds = connected_components(_links(_crowded_blocks(distinct, paths), distinct, texts, paths))
+        blocks = _crowded_blocks(distinct, paths)
+        crowds = connected_components(_links(blocks, distinct, texts, paths))
         labelled = _with_components(distinct, crowds)
         links = _links(_leaves(labelled, paths), labelled, texts, paths)
         smallest = connected_components(links.union(crowds).union(copies)).toDF("doc_id", "other")
@@ -130,7 +132,7 @@ def find_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
-    """One row of ``docs`` per group. Of rows that share the kept id, the first text in order stays."""
+    """One row of ``docs`` per group. Of rows that share the kept id, the smallest text stays."""
     per_id = (
         find_near_duplicates(docs, paths)
         .where(F.col("doc_id").isNotNull())
@@ -194,7 +196,8 @@ def _branch(members: DataFrame, paths: ChosenPaths) -> DataFrame:
         F.xxhash64("node", F.lit(i), *[token(i, slot) for slot in range(paths.tokens_per_branch)])
         for i in range(paths.n_branches)
     ]
-    return members.select(F.explode(F.array(*children)).alias("node"), "doc_id", "component", "weight")
+    child = F.explode(F.array(*children)).alias("node")
+    return members.select(child, "doc_id", "component", "weight")
 
 
 def _n_blocks(weight: str, paths: ChosenPaths) -> Column:
@@ -267,17 +270,20 @@ def _tiles(placed: DataFrame, paths: ChosenPaths) -> DataFrame:
     )
 
 
-def _links(leaves: DataFrame, distinct: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
+def _links(
+    leaves: DataFrame, distinct: DataFrame, texts: DataFrame, paths: ChosenPaths
+) -> DataFrame:
     """Edges that connect all linked pairs of each leaf. Only suspects' texts are shingled again."""
     percent = paths.similarity_percent
-    signed = leaves.join(distinct, "doc_id").withColumn("component", F.coalesce("component", "doc_id"))
+    signed = leaves.join(distinct, "doc_id")
+    signed = signed.withColumn("component", F.coalesce("component", "doc_id"))
     screen = partial(suspects, percent=percent, min_agreement=paths.min_agreement)
     bundles = map_batches(_grouped(signed, "leaf"), screen, "bundle bigint, doc_id bigint")
     bundles = broadcast_if_small(stage(bundles.distinct(), "bundles"))
 
     wanted = texts.join(bundles, "doc_id", "left_semi").distinct()
     sets = map_column(
-        wanted, "text", lambda some: [shingle_sets(some, paths.shingle_words)], "shingles array<long>"
+        wanted, "text", lambda of: [shingle_sets(of, paths.shingle_words)], "shingles array<long>"
     )
     bundled = _grouped(sets.join(bundles, "doc_id"), "bundle")
     return map_batches(bundled, partial(confirmed_links, percent=percent), EDGES)

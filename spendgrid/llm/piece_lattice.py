@@ -130,7 +130,7 @@ class _Neighbours:
         return verdicts & 1 == 1
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Interleave both pieces' merges by priority; fail where one across the border comes first."""
+        """Interleave both pieces' merges by priority; fail if one across the border comes first."""
         lattice, apart = self._lattice, self._is_reachable[right]
         state = np.array([np.arange(len(left)), left, right, 0 * left, 0 * right])
         while state.size:

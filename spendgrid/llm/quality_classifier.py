@@ -83,10 +83,10 @@ class QualityClassifier:
         """One row per row of ``docs``, repeated rows and null ids included.
 
         Each label has the text's ``<label>_evidence`` in log odds, the posterior ``_host_rate`` and
-        ``_path_rate``, and ``_score``, the probability that the document is wanted. ``rejected_for``
-        is the first label that scores too low, or ``empty`` for a null or wordless text; without
-        such a reason a document is ``kept``. A null host gets the corpus's rate, and a null path
-        is a path like any other.
+        ``_path_rate``, and ``_score``, the probability that the document is wanted.
+        ``rejected_for`` is the first label that scores too low, or ``empty`` for a null or wordless
+        text; without such a reason a document is ``kept``. A null host gets the corpus's rate, and
+        a null path is a path like any other.
         """
         return self._verdicts(docs, sites).drop("text_hash")
 
@@ -103,7 +103,8 @@ class QualityClassifier:
         for name in priors:
             reason = reason.when(F.col(f"{name}_score") < self.min_score, name)
         scored = with_site_posteriors(evidence, priors)
-        return scored.withColumns({"rejected_for": reason, "kept": reason.isNull()}).drop("has_words")
+        verdict = {"rejected_for": reason, "kept": reason.isNull()}
+        return scored.withColumns(verdict).drop("has_words")
 
 
 def with_site_posteriors(evidence: DataFrame, priors: Mapping[str, float]) -> DataFrame:

@@ -26,7 +26,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Each document's token ids under the SentencePiece ``model``, and whether they decode to it."""
+    """Each document's ids under the SentencePiece ``model``, and whether they decode to it."""
     return PieceTokenizer.load(model).encode(read_corpus_table(spark, folder, "documents"))
 
 
@@ -39,7 +39,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the documents as shards of at most 32 MiB of text, and read back where each one lies."""
+    """Write the documents as shards of at most 32 MiB of text; read back where each one lies."""
     with job_output(spark, output) as out:
         written = write_shards(read_corpus_table(spark, folder, "documents"), out)
     return written.select("document.doc_id", "shard", "n_bytes")

@@ -86,7 +86,8 @@ class PieceTokenizer:
         ids = per_word.flatten().to_numpy()
         if self._byte_ids.size:
             return lists(offsets, ids)
-        continues_unknown = np.append((ids == self._lattice.unknown) & (ids == np.roll(ids, 1)), False)
+        is_unknown = ids == self._lattice.unknown
+        continues_unknown = np.append(is_unknown & np.roll(is_unknown, 1), False)
         continues_unknown[offsets] = False
         return lists(offsets, ids, ~continues_unknown[:-1])
 
@@ -96,15 +97,18 @@ class PieceTokenizer:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._lattice.unknown)
         surfaces = self._surfaces.take(ids)
         offsets = offsets_of(surfaces)[offsets_of(id_lists)]
-        first_ids = np.append(ids, NO_PIECE)[offsets_of(surfaces).searchsorted(offsets, "right") - 1]
+        firsts = offsets_of(surfaces).searchsorted(offsets, "right") - 1
+        first_ids = np.append(ids, NO_PIECE)[firsts]
         has_prefix = (first_ids[:-1] != self._lattice.unknown) & self._adds_space
-        joined = zip(_binary(offsets, bytes_of(surfaces)).tolist(), has_prefix.tolist(), strict=True)
+        contents = _binary(offsets, bytes_of(surfaces)).tolist()
+        joined = zip(contents, has_prefix.tolist(), strict=True)
         texts = [text.removeprefix(b" " * prefixed) for text, prefixed in joined]
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self._normalizer:
-            rewritten = SentencePieceProcessor(model_proto=self._normalizer).normalize(texts.tolist())
+            processor = SentencePieceProcessor(model_proto=self._normalizer)
+            rewritten = processor.normalize(texts.tolist())
             return pc.replace_substring(pa.array(rewritten, pa.string()), SPACE_MARKER, " ")
         prefixed = pc.binary_replace_slice(texts, 0, 0, " " * self._adds_space)
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)

@@ -1,15 +1,14 @@
 """Dealing documents into shards of a bounded size by extendible hashing (Fagin et al., 1979).
 
 A shard holds the documents whose key's hash begins with its prefix. Only a bucket that is over the
-limit splits on the next bit, so a growing corpus leaves the other shards as they were. The directory
-from leading bits to shards is a table, built from sums of sizes without moving any text. It is kept
-in pages of a few bits, so that one deep bucket does not double all of it.
+limit splits on the next bit, so a growing corpus leaves the other shards as they were. The
+directory from leading bits to shards is a table, built from sums of sizes without moving any text.
+It is kept in pages of a few bits, so that one deep bucket does not double all of it.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -116,7 +115,7 @@ def _slot(bits: int) -> Column:
 
 
 def _slots(sizes: DataFrame, first_depth: int, bits: int, max_bytes: int) -> DataFrame:
-    """Point each occupied slot to its shortest prefix that needs no split; null if there is none."""
+    """Point each occupied slot to its shortest prefix that needs no split, if there is one."""
     per_slot = sizes.groupBy(_slot(bits).alias("slot")).agg(
         F.count("*").alias("n_rows"),
         F.sum("n_bytes").alias("n_bytes"),

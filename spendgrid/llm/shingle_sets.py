@@ -54,7 +54,7 @@ def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
 
 
 def sketches(texts: pa.Array, width: int, seed: int) -> list[pa.Array]:
-    """Per text: the size of its set, a 128-bit fingerprint of the set, and its MinHash signature."""
+    """Per text: its set's size, a 128-bit fingerprint of the set, and its MinHash signature."""
     sets = shingle_sets(texts, width)
     offsets, shingles = offsets_of(sets), sets.flatten().to_numpy()
     sizes = np.diff(offsets).astype(np.int64)

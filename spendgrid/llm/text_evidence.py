@@ -64,9 +64,10 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, sample: DataFrame, labels: list[str]) -> Self:
-        """Learn from a staged, bounded ``sample`` of ``text`` and boolean ``labels``; true is wanted."""
+        """Learn from a staged, bounded ``sample`` of ``text`` and ``labels``, true if wanted."""
         sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS)))
-        counts = {name: n for name, n in _word_counts(sample, labels).items() if n[..., -1].sum(1).all()}
+        counts = _word_counts(sample, labels)
+        counts = {name: n for name, n in counts.items() if n[0].any() and n[1].any()}
         odds = {name: _log_odds(n.sum(axis=1, keepdims=True) - n) for name, n in counts.items()}
         shared = sample.sparkSession.sparkContext.broadcast(odds)
 

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from spendgrid.llm.corpus import read_corpus_table
 from spendgrid.llm.sentence_pieces import PieceTokenizer
 from tests.llm.support import bag, docs_table, odd_rows
 from tests.llm.test_decontamination import verbatim_hits
@@ -12,7 +13,7 @@ from tests.llm.test_quality_rules import statistics
 
 def test_the_sample_corpus(spark, sample_tables, documents, labels, sample_texts, tmp_path):
     tokens = corpus_pipeline.run(spark, sample_tables, str(tmp_path))
-    stages = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name, _ in corpus_pipeline.STAGES]
+    stages = [read_corpus_table(spark, tmp_path, name) for name, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == documents.dtypes for stage in stages[:-1])
     ruled, sound, unique, clean = (dict(s.select("doc_id", "text").collect()) for s in stages[:-1])
 
@@ -23,7 +24,8 @@ def test_the_sample_corpus(spark, sample_tables, documents, labels, sample_texts
     assert len(good & sound.keys()) >= 0.98 * len(good)
     assert not {i for i, row in verdicts.items() if not row.quality} & sound.keys()
 
-    assert unique.keys() == {i for i, *_, kept in brute_force(sound.items(), 5) if kept} < sound.keys()
+    originals = {i for i, *_, kept in brute_force(sound.items(), 5) if kept}
+    assert unique.keys() == originals < sound.keys()
     items = spark.read.parquet(f"{sample_tables}/benchmark.parquet").collect()
     found = zip(unique, verbatim_hits(unique.values(), items), strict=True)
     assert clean.keys() == {i for i, (_, hits, _) in found if not hits} < unique.keys()

@@ -89,7 +89,8 @@ def test_only_contaminated_rows_are_removed(spark):
     clean = decontaminate(docs, benchmark_table(spark, ITEMS))
     verdicts = zip(DOCS, verbatim_hits([text for _, text in DOCS], ITEMS), strict=True)
     assert clean.columns == docs.columns
-    assert bag(clean, "doc_id", "text") == Counter(row for row, (_, hits, _) in verdicts if not hits)
+    expected = Counter(row for row, (_, hits, _) in verdicts if not hits)
+    assert bag(clean, "doc_id", "text") == expected
 
 
 def test_partial_containment_of_whole_items_equals_brute_force(spark):

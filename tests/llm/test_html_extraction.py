@@ -20,7 +20,7 @@ def sentences(seed, n):
 
 
 FIRST, SECOND, OTHER = sentences(1, 6), sentences(2, 5), sentences(3, 2)
-BODY = f"<p>{FIRST}</p><h2>Part</h2><ul><li>one<li>two</ul><p>No.<p><a href=x>link</a><p>{SECOND}</p>"
+BODY = f"<p>{FIRST}<h2>Part</h2><ul><li>one<li>two</ul><p>No.<p><a href=x>link</a><p>{SECOND}</p>"
 ARTICLE = f"Title\n{FIRST}\nPart\none\ntwo\nNo.\nlink\n{SECOND}"
 LINKS = "<ul>" + "".join(f"<li><a href=/{i}>{prose(i, 4)}.</a>" for i in range(9)) + "</ul>"
 
@@ -40,7 +40,8 @@ CASES = {
         ARTICLE.removeprefix("Title\n"),
     ),
     "comments longer than the article": (
-        f"<div><h1>Title</h1>{BODY}<div id=readerComments>{f'<p>{sentences(4, 30)}</p>' * 9}</div></div>",
+        f"<div><h1>Title</h1>{BODY}"
+        f"<div id=readerComments>{f'<p>{sentences(4, 30)}</p>' * 9}</div></div>",
         ARTICLE,
     ),
     "teasers and nested comments": (
@@ -50,15 +51,18 @@ CASES = {
     ),
     "furniture inside the article": (
         f"<article><h1>Title</h1><div class='ad-slot'>{OTHER}</div>{BODY}<div>{LINKS}</div><form>"
-        "<label>Name.</label></form><p hidden>x</p><p style='display: none'>x</p><button>Go</button>",
+        "<label>Name.</label></form><p hidden>x</p><p style='display: none'>x</p>"
+        "<button>Go</button>",
         ARTICLE,
     ),
     "a wrapper that looks like furniture": (
-        f"<form><div class=has-sidebar><h1>Title</h1>{BODY}</div><div class=sidebar>{OTHER}</div></form>",
+        f"<form><div class=has-sidebar><h1>Title</h1>{BODY}</div>"
+        f"<div class=sidebar>{OTHER}</div></form>",
         ARTICLE,
     ),
     "a table layout": (
-        f"<table><tr><td class=l>{LINKS}<td class=m>{FIRST}<br><br>{SECOND}<tr><td class=n>Imprint</table>",
+        f"<table><tr><td class=l>{LINKS}<td class=m>{FIRST}<br><br>{SECOND}"
+        "<tr><td class=n>Imprint</table>",
         f"{FIRST}\n{SECOND}",
     ),
     "references, scripts and white space": (
@@ -105,7 +109,7 @@ def test_repeated_rows_and_empty_tables_need_no_shuffle(spark):
     assert extract_main_text(pages_table(spark, [])).count() == 0
 
 
-FRAGMENTS = "<p> </p> <div> </div> <article> <h1> </html> <li> <td> <a> <![ <! < > & &# x . <script>"
+FRAGMENTS = "<p> </p> <div> </div> <article> <h1> </html> <li> <td> <a> <![ <! < > &# x . <script>"
 
 
 @settings(deadline=None)

@@ -20,7 +20,8 @@ SYLLABLES = {"aa": "ba de ki lo mu na re si to vu", "bb": "ст ор ни ка 
 def labelled(spark):
     rows = [(prose(i, 30, parts), lang) for lang, parts in SYLLABLES.items() for i in range(20)]
     odd = [(None, "dd"), ("123", "ee"), ("unlabelled", None), *[rows[0]] * 30]
-    return with_clashing_columns(small_table(spark, rows + odd, {"text": "string", "lang": "string"}))
+    table = small_table(spark, rows + odd, {"text": "string", "lang": "string"})
+    return with_clashing_columns(table)
 
 
 @pytest.fixture(scope="module")

@@ -55,7 +55,9 @@ def test_every_template_finds_its_own_wording(spark):
 
 
 def test_reworded_notices_need_their_key_phrases_near_their_place(spark):
-    wording = "under the {} of the GNU General Public License as {} by the Free Software Foundation, {}"
+    wording = (
+        "under the {} of the GNU General Public License as {} by the Free Software Foundation, {}"
+    )
     texts = [
         wording.format("conditions", "first published", "either version 3 of the License"),
         wording.format("terms", "published", "either version 2 of the License"),
@@ -64,13 +66,15 @@ def test_reworded_notices_need_their_key_phrases_near_their_place(spark):
         "License Public General GNU, version 3",
     ]
     found = notices(spark, texts)
-    assert [[notice.label for notice in each] for each in found] == [["gpl-3"], ["gpl-2"], [], [], []]
+    labels = [[notice.label for notice in each] for each in found]
+    assert labels == [["gpl-3"], ["gpl-2"], [], [], []]
     assert 0.6 < found[0][0].score < found[1][0].score == 1
 
 
 def test_a_missing_rare_word_costs_more_than_a_missing_common_one(spark):
     texts = ["rare key phrase", "key phrase common", *["common"] * 20]
-    lacks_common, lacks_rare, *_ = notices(spark, texts, [Template("own", "rare [key phrase] common")])
+    template = Template("own", "rare [key phrase] common")
+    lacks_common, lacks_rare, *_ = notices(spark, texts, [template])
     assert lacks_common[0].score > lacks_rare[0].score
 
 

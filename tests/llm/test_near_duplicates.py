@@ -33,7 +33,8 @@ def smallest_reachable(edges):
 
 def brute_force(rows, width):
     sets = [(doc_id, shingles(text, width)) for doc_id, text in rows]
-    linkable = sorted((row for row in sets if row[0] is not None and row[1]), key=lambda r: len(r[1]))
+    linkable = [(doc_id, own) for doc_id, own in sets if doc_id is not None and own]
+    linkable.sort(key=lambda row: len(row[1]))
     smallest = smallest_reachable(
         (i, j)
         for (i, a), (j, b) in combinations(linkable, 2)
@@ -47,7 +48,8 @@ def numbered(prefix, first, end):
 
 
 def test_the_query_equals_brute_force(spark, sample_tables, sample_texts):
-    assert bag(queries.near_duplicates(spark, sample_tables)) == brute_force(sample_texts.items(), 2)
+    result = queries.near_duplicates(spark, sample_tables)
+    assert bag(result) == brute_force(sample_texts.items(), 2)
 
 
 def test_odd_rows_chains_and_pairs_at_the_threshold(spark):

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 from collections import Counter
 from datetime import UTC, datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -27,7 +28,7 @@ PAGES = [
     (None, "http://example.org/a/b", "same"),
     (2, None, None),
     (3, "", ""),
-    (4, "http://example.net/x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (4, "http://example.net/\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n"),
     (5, "http://sub.example.org/é 梦", "é梦🙂\x00"),
     (6, "http://example-shop.org/", prose(6, 50_000)),
     (7, "http://example.net/twice", "a repeated row"),
@@ -51,7 +52,8 @@ def expected_records(pages, min_bytes=0):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     out = Output(spark, str(tmp_path_factory.mktemp("crawl") / "a folder"))
-    CaptureIndex.build(write_archives(pages_table(spark, PAGES), out, max_archive_bytes=2_000), out, 3)
+    captures = write_archives(pages_table(spark, PAGES), out, max_archive_bytes=2_000)
+    CaptureIndex.build(captures, out, captures_per_block=3)
     return out
 
 
@@ -67,7 +69,7 @@ def test_the_query_reads_back_every_page(spark, sample_tables):
 
 def test_odd_pages_come_back_through_the_index(archive):
     records = found(archive, [url for _, url, _ in PAGES]).collect()
-    assert Counter(tuple(row[name] for name in COLUMNS) for row in records) == expected_records(PAGES)
+    assert Counter(map(itemgetter(*COLUMNS), records)) == expected_records(PAGES)
     stored = {row.page_id: row.payload for row in records if row.record_type == "response"}
     restored = {row.page_id: stored[row.refers_to or row.page_id].decode() for row in records}
     assert restored == {page_id: html or "" for page_id, _, html in PAGES}
