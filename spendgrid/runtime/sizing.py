@@ -38,15 +38,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= int(limit)
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, round_robin: bool = False) -> DataFrame:
     """Divide a small table among the cores, by its first column, ahead of costly work per row.
 
     A table too small to be scanned in as many tasks as there are cores would otherwise have all of
-    that work done by a few. A larger table, or a stream, is returned as it is.
+    that work done by a few. A larger table, or a stream, is returned as it is. A table whose first
+    column may hold a hot value is dealt ``round_robin`` instead.
     """
     if table.isStreaming:
         return table
     cores, n_bytes = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     if not 2 * _MIN_BYTES_PER_TASK <= n_bytes < cores * _MIN_BYTES_PER_SPLIT:
         return table
-    return table.repartition(min(cores, n_bytes // _MIN_BYTES_PER_TASK), table.columns[0])
+    keys = [] if round_robin else table.columns[:1]
+    return table.repartition(min(cores, n_bytes // _MIN_BYTES_PER_TASK), *keys)
