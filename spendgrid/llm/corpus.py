@@ -18,7 +18,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, ``text`` with null as empty, and ``others``, spread over the cores."""
-    return spread(docs.select("doc_id", text_or_empty().alias("text"), *others))
+    return spread(docs.select("doc_id", text_or_empty().alias("text"), *others), round_robin=True)
 
 
 def text_hash() -> Column:

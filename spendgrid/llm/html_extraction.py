@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, thresholds: Thresholds = Thresholds()) -
     def parse(htmls: pa.Array) -> list[pa.Array]:
         return [pa.array([tag_paths(html) for html in htmls.to_pylist()], paths_type)]
 
-    markup = spread(pages.select("page_id", "url", text_or_empty("html").alias("html")))
-    parsed = map_column(markup, "html", parse, f"paths {_PATHS}")
+    markup = pages.select("page_id", "url", text_or_empty("html").alias("html"))
+    parsed = map_column(spread(markup, round_robin=True), "html", parse, f"paths {_PATHS}")
     rated = computed_once(parsed, rated=F.transform("paths", _with_ratios))
     rated = computed_once(rated, peak=F.array_max("rated.fused"))
 

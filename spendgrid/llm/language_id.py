@@ -65,7 +65,7 @@ class LanguageModel:
         n_languages = max(len(sizes), 1)
         model = cls(
             tuple(sizes),
-            _inverse_document_frequencies(spread(labelled.select("text"))),
+            _inverse_document_frequencies(spread(labelled.select("text"), round_robin=True)),
             np.zeros((N_FEATURES, n_languages), np.float32),
         )
         if not sizes:

@@ -14,15 +14,7 @@ from pyspark.sql import functions as F
 
 from spendgrid.llm.corpus import labelled_sample, texts_of
 from spendgrid.llm.decision_list import Covering, Rule, first_firing
-from spendgrid.llm.expressions import (
-    SPACED_WORD,
-    computed_once,
-    ratio,
-    spaced_words,
-    text_or_empty,
-    total,
-)
-from spendgrid.runtime.sizing import spread
+from spendgrid.llm.expressions import SPACED_WORD, computed_once, ratio, spaced_words, total
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -73,8 +65,8 @@ class QualityRules:
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that ``judge`` keeps."""
-        packed = docs.select(text_or_empty().alias("text"), F.struct("*").alias("document"))
-        return self._with_verdict(spread(packed)).where("kept").select("document.*")
+        packed = texts_of(docs, F.struct("*").alias("document"))
+        return self._with_verdict(packed).where("kept").select("document.*")
 
     def _with_verdict(self, texts: DataFrame) -> DataFrame:
         used = {condition.statistic for rule in self.rules for condition in rule.conditions}
