@@ -24,6 +24,8 @@ MAX_SHARD_BYTES = 32 * 2**20
 _HASH_BITS = 62
 _BITS_PER_PAGE = 8
 
+_ROW = ("n_bytes", "document")
+
 
 class Page(NamedTuple):
     """The ``slots`` of ``bits`` leading bits, each with the ``bucket`` that it points to."""
@@ -75,10 +77,15 @@ class ShardDirectory:
             slotted = rows.withColumn("slot", _slot(page.bits))
             rows = attach(slotted, buckets, ["slot"], key_counts=page.slots)
         bucket = F.coalesce(*[f"bucket_{number}" for number in range(len(self.pages))])
-        overflow = F.call_function("div", "serial", bucket.rows_per_overflow)
-        return rows.withColumn("serial", F.monotonically_increasing_id()).select(
-            F.concat_ws("-", bucket.prefix, overflow).alias("shard"), "n_bytes", "document"
-        )
+        overflows = bucket.rows_per_overflow.isNotNull()
+        regular = rows.where(~overflows).select(bucket.prefix.alias("shard"), *_ROW)
+        if all(page.slots.where("bucket.rows_per_overflow > 0").isEmpty() for page in self.pages):
+            return regular
+        # A repeated task could number its rows otherwise, so the numbers are stored before use.
+        numbered = rows.where(overflows).withColumn("serial", F.monotonically_increasing_id())
+        number = F.call_function("div", "serial", bucket.rows_per_overflow)
+        shard = F.concat_ws("-", bucket.prefix, number)
+        return regular.union(stage(numbered.select(shard.alias("shard"), *_ROW), "overflow"))
 
 
 def write_shards(
