@@ -98,6 +98,7 @@ class _Page(HTMLParser):
         self._paths: dict[tuple[int, str, str], int] = {}
         self._pending: list[str] = []
         self._link_chars = 0
+        # Some versions of the parser fail on a malformed marked section; this makes it a comment.
         self.feed(html.replace("<![", "<!"))
         self.close()
         while self._open:
@@ -105,16 +106,9 @@ class _Page(HTMLParser):
 
         self.containers = {self.root: self.root}
         for element in self._elements:
-            wraps_page = element.has_headline and 2 * element.n_chars > self.root.n_chars
-            element.is_furniture |= element.parent.is_furniture or element.is_suspect > wraps_page
-            outer = self.containers[element.parent]
-            is_container = element.tag in _CONTAINERS and outer.tag != "article"
-            self.containers[element] = element if is_container else outer
+            self._settle(element)
         self._content = [e for e in self._elements if not e.is_furniture and e.start < e.end]
-        headlines = [element for element in self._content if element.tag == "h1"]
-        in_articles = [h for h in headlines if self.containers[h].tag == "article"]
-        largest = max(in_articles, key=lambda h: self.containers[h].n_chars, default=None)
-        self.headline = largest or next(iter(headlines), None)
+        self.headline = self._find_headline()
 
     def main_region(self) -> tuple[_Element, float]:
         """Where the markup suggests that the article is, and the weight of text elsewhere."""
@@ -143,10 +137,11 @@ class _Page(HTMLParser):
         parent, in_article = self._open[-1], self._depths["article"] > 0
         path = self._paths.setdefault((parent.path, tag, words), len(self._paths) + 1)
         element = _Element(tag, parent, path, len(self.blocks), has_headline=tag in ("h1", "main"))
-        is_header = "header" in (tag, *words.split()) and not (in_article or self._depths["main"])
-        is_named = tag not in _HEADINGS and bool(_FURNITURE_WORDS.search(words))
-        element.is_furniture = tag in _FURNITURE or (tag == "article" and in_article)
-        element.is_suspect = tag == "form" or is_header or is_named
+        heads_site = "header" in (tag, *words.split()) and not (in_article or self._depths["main"])
+        is_comment = tag == "article" and in_article
+        is_named = tag != "h1" and bool(_FURNITURE_WORDS.search(words))
+        element.is_furniture = tag in _FURNITURE or is_comment or (heads_site and tag == "header")
+        element.is_suspect = tag == "form" or is_named or (heads_site and tag not in _HEADINGS)
         element.is_unseen = (
             parent.is_unseen
             or tag in _UNSEEN
@@ -170,6 +165,23 @@ class _Page(HTMLParser):
             self._pending.append(data)
             self._link_chars += len(data.strip()) if self._depths["a"] else 0
 
+    def _settle(self, element: _Element) -> None:
+        """Decide whether an element is furniture and what contains it. Parents come first."""
+        is_large = element.tag in ("article", "main") or 2 * element.n_chars > self.root.n_chars
+        holds_article = element.has_headline and is_large
+        if element.parent.is_furniture or (element.is_suspect and not holds_article):
+            element.is_furniture = True
+        outer = self.containers[element.parent]
+        is_container = element.tag in _CONTAINERS and outer.tag != "article"
+        self.containers[element] = element if is_container else outer
+
+    def _find_headline(self) -> _Element | None:
+        """The ``h1`` of the largest article that has one, or else the first of the page."""
+        headlines = [element for element in self._content if element.tag == "h1"]
+        in_articles = [h for h in headlines if self.containers[h].tag == "article"]
+        largest = max(in_articles, key=lambda h: self.containers[h].n_chars, default=None)
+        return largest or next(iter(headlines), None)
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             element = self._open_blocks[-1]
