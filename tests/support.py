@@ -92,11 +92,9 @@ def read_document(folder, name):
 def run_sql(sql, folder):
     """The result of DuckDB SQL over the tables in ``folder``, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(database.sql(sql))
 
 
