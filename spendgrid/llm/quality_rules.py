@@ -84,7 +84,8 @@ def _statistics() -> dict[str, Column]:
         "symbols_per_word": ratio(F.col("n_symbols"), n_words),
         "repeated_word_share": ratio(F.col("n_repeat_words"), n_words),
         "repeated_line_share": ratio(F.col("n_dup_lines"), F.size("lines")),
-        "distinct_word_share": ratio(F.size(F.array_distinct("words")), n_words),
+        # Unlike the share of distinct words, this hardly falls as a sound text gets longer.
+        "vocabulary_exponent": ratio(F.log(F.size(F.array_distinct("words"))), F.log(n_words)),
         "upper_case_share": ratio(_count_characters(r"\p{Lu}"), word_chars),
         "punctuation_share": ratio(_count_characters(r"\p{Punct}"), word_chars),
         "digit_share": ratio(_count_characters(r"\p{Nd}"), word_chars),

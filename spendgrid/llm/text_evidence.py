@@ -143,7 +143,7 @@ class BagsOfWords:
         return [
             np.log(n_words),
             np.log1p(np.diff(offsets) / n_words),
-            np.diff(self.offsets) / n_words,
+            np.log1p(np.diff(self.offsets)) / np.log1p(n_words),
             np.sqrt(sums(self.counts**2, self.offsets)) / n_words,
             *[np.sqrt(np.minimum(n_characters / n_words, 4)) for n_characters in kinds],
         ]
