@@ -38,7 +38,7 @@ def test_a_dirty_extract_has_its_known_flaws_and_cleans_up(spark, sample_tables,
     assert tuple(read_rows(spark, tmp_path, "key_profile")[0]) == (5260, 5200, 60, 60, 2, 0)
 
     unique = extract.drop_duplicates("item_id")
-    gaps = unique.isna().sum()
+    gaps = unique.isna().sum() - portfolio.toArrow().to_pandas().isna().sum()
     assert gaps[gaps > 0].to_dict() == {
         "avg_lead_time_days": 130,
         "quality_defect_rate_pct": 104,
