@@ -63,10 +63,12 @@ class Ftrl:
         return (np.clip(z, -self.l1, self.l1) - z) / stiffness
 
     def _pass(self, start: np.ndarray, shard: pa.Table) -> pa.Table:
-        shard, state = shard.sort_by("order"), start.copy()
+        """One pass over a shard, on a copy of the state of just the features that it has."""
+        shard = shard.sort_by("order")
         features, values = (shard[name].combine_chunks() for name in ("features", "values"))
         spans = (slice(*span) for span in pairwise(offsets_of(features)))
-        features, values = features.flatten().to_numpy(), values.flatten().to_numpy()
+        used, features = np.unique(features.flatten().to_numpy(), return_inverse=True)
+        state, values = start.take(used, axis=1), values.flatten().to_numpy()
         for label, span in zip(shard["label"].to_numpy(), spans, strict=True):
             z, n = state.take(features[span], axis=1)
             weights = self.weights(z, n)
@@ -76,10 +78,9 @@ class Ftrl:
             new_n = n + gradient**2
             new_z = z + gradient - (np.sqrt(new_n) - np.sqrt(n)) / self.alpha * weights
             state[:, features[span]] = new_z, new_n
-        changes = (state - start).reshape(2, -1)
-        cells = np.flatnonzero(changes.any(axis=0))
-        z, n = (changes[:, cells] / _UNIT).astype(np.int64)
-        return pa.table({"cell": cells, "z": z, "n": n})
+        z, n = ((state - start[:, used]).reshape(2, -1) / _UNIT).astype(np.int64)
+        cells = np.ravel_multi_index(np.ix_(used, range(start.shape[2])), start.shape[1:])
+        return pa.table({"cell": cells.ravel(), "z": z, "n": n})
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -58,6 +58,7 @@ class LanguageModel:
 
         The regression sees at most ``max_training_rows`` distinct whole texts, an equal number per
         language where there are enough. Without any, the model calls every text undetermined.
+        Training holds 2 MB of state per language, and the model 1 MB.
         """
         labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("text", "lang")
         n_texts = F.count_distinct(F.xxhash64("text"))
