@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Tags by the part they play. Any other one is inline.
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
@@ -43,6 +44,8 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # What text counts for outside the region that probably, but not certainly, holds the article.
 _OUTSIDE_WEIGHT = 0.05
 
+_PROSE_CHARS = 100
+
 
 @dataclass(slots=True, eq=False)
 class _Element:
@@ -60,6 +63,20 @@ class _Element:
     is_unseen: bool = False
 
 
+class _Block(NamedTuple):
+    """Text between two borders of block elements."""
+
+    element: _Element
+    position: int
+    text: str
+    link_chars: int
+
+    def is_prose(self) -> bool:
+        """Whether it could open an article, unlike a byline or a date."""
+        is_plain = not (self.element.is_furniture or self.element.tag in _HEADINGS)
+        return is_plain and (self.text[-1] in ".!?。" or len(self.text) >= _PROSE_CHARS)
+
+
 def tag_paths(html: str) -> list[dict]:
     """The page's paths with their ``blocks``, leaving out what its markup declares as furniture.
 
@@ -67,7 +84,7 @@ def tag_paths(html: str) -> list[dict]:
     ``weight`` is 1 in the region of the headline or the main landmark, and less outside.
     """
     page = _Page(html)
-    blocks = [block for block in page.blocks if not block[0].is_furniture]
+    blocks = [block for block in page.blocks if not block.element.is_furniture]
     region, outside_weight = page.main_region()
     groups = defaultdict(list)
     for element, position, text, link_chars in blocks:
@@ -92,12 +109,13 @@ class _Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__()
         self.root = _Element("html", None, 0, 0)
-        self.blocks: list[tuple[_Element, int, str, int]] = []
+        self.blocks: list[_Block] = []
         self._elements: list[_Element] = []
         self._open, self._open_blocks, self._depths = [self.root], [self.root], Counter()
         self._paths: dict[tuple[int, str, str], int] = {}
         self._pending: list[str] = []
         self._link_chars = 0
+        self._title = ""
         # Some versions of the parser fail on a malformed marked section; this makes it a comment.
         self.feed(html.replace("<![", "<!"))
         self.close()
@@ -119,7 +137,9 @@ class _Page(HTMLParser):
             if largest.has_headline or not self.headline:
                 return largest, _OUTSIDE_WEIGHT
         region = self.headline or self.root
-        while region.parent and region.end - region.start < 3:
+        prose = (block.position for block in self.blocks[region.end :] if block.is_prose())
+        first_prose = next(prose, len(self.blocks))
+        while region.parent and region.end <= first_prose:
             region = region.parent
         return region, _OUTSIDE_WEIGHT
 
@@ -161,7 +181,9 @@ class _Page(HTMLParser):
             self._end_innermost()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        if self._open[-1].tag == "title":
+            self._title += data
+        elif not self._open[-1].is_unseen:
             self._pending.append(data)
             self._link_chars += len(data.strip()) if self._depths["a"] else 0
 
@@ -176,17 +198,22 @@ class _Page(HTMLParser):
         self.containers[element] = element if is_container else outer
 
     def _find_headline(self) -> _Element | None:
-        """The ``h1`` of the largest article that has one, or else the first of the page."""
+        """The ``h1`` of the largest article, a heading that the title repeats, or any ``h1``."""
         headlines = [element for element in self._content if element.tag == "h1"]
-        in_articles = [h for h in headlines if self.containers[h].tag == "article"]
-        largest = max(in_articles, key=lambda h: self.containers[h].n_chars, default=None)
-        return largest or next(iter(headlines), None)
+        if in_articles := [h for h in headlines if self.containers[h].tag == "article"]:
+            return max(in_articles, key=lambda headline: self.containers[headline].n_chars)
+        title = " ".join(self._title.split())
+        headings = [element for element in self._content if element.tag in _HEADINGS]
+        repeated = [h for h in headings if self.blocks[h.start].text in title]
+        substantial = [h for h in repeated if 3 * h.n_chars > len(title)]
+        return max(substantial, key=lambda h: h.n_chars, default=next(iter(headlines), None))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             element = self._open_blocks[-1]
             element.n_chars += len(text)
-            self.blocks.append((element, len(self.blocks), text, min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self.blocks.append(_Block(element, len(self.blocks), text, link_chars))
         self._pending, self._link_chars = [], 0
 
     def _end_innermost(self) -> None:

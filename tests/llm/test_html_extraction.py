@@ -35,6 +35,15 @@ CASES = {
         f"<div class=d>{BODY}</div></div><div class=e><p>{OTHER}</p></div><div>© Site</div>",
         ARTICLE,
     ),
+    "one paragraph beside longer unnamed comments": (
+        f"<div class=a><h1>Title</h1><p>{OTHER}</p></div><div class=b><p>{SECOND[:150]}</p></div>",
+        f"Title\n{OTHER}",
+    ),
+    "a headline known from the title": (
+        f"<title>Title | Site</title><div class=a><h1>Site</h1>{LINKS}</div>"
+        f"<div class=b><h2>Title</h2>{BODY}</div><div class=c><p>{FIRST}<p>{SECOND}</div>",
+        ARTICLE,
+    ),
     "no headline": (
         f"<div class=a>{LINKS}</div><div class=b>{BODY}</div><div class=c><p>Buy now.</p></div>",
         ARTICLE.removeprefix("Title\n"),
