@@ -1,8 +1,8 @@
 """Connected components of a graph that is too large for one machine.
 
 Large-star and small-star steps (Kiveris et al., 2014) turn every component into a star around its
-smallest node. Both are a minimum per node, reduced before the shuffle, and a join that adaptive
-execution splits at hubs. Each task also contracts the edges it holds, which saves most steps.
+smallest node. Both are a minimum per node, reduced before the shuffle, and a lookup that is salted
+at hubs. Each task also contracts the edges it holds, which saves most steps.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.llm.batches import Batches, map_batches
+from spendgrid.operators.joins import attach
 from spendgrid.runtime.scratch import stage
 
 EDGES = "node bigint, other bigint"
@@ -57,20 +58,18 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where("node != other").select(*ends)
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "other")
-    joined = edges.join(lowest, "other", "left")
+    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest")).toDF("other", "lowest")
+    joined = attach(edges, stage(lowest, "lowest"), ["other"])
     return joined.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours to the smallest of them."""
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("n_rows"))
+    lowest = stage(lowest, "lowest")
+    joined = attach(edges, lowest, ["node"], key_counts=lowest)
     return joined.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
 
 
