@@ -174,10 +174,12 @@ def _collapse_equal_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_components(distinct: DataFrame, stars: DataFrame) -> DataFrame:
-    """Set ``component`` for the documents that are known to be connected with another."""
+    """Set ``component`` where a connection is known. Every level of the trees reads the result."""
+    if stars.isEmpty():
+        return distinct
     members = stars.union(stars.select("other", "other")).toDF("doc_id", "component").distinct()
     known = broadcast_if_small(stage(members, "crowds"))
-    return distinct.drop("component").join(known, "doc_id", "left")
+    return stage(distinct.drop("component").join(known, "doc_id", "left"), "labelled-sets")
 
 
 def _roots(distinct: DataFrame, n_trees: int, paths: ChosenPaths) -> DataFrame:
