@@ -16,15 +16,29 @@ from spendgrid.runtime.scratch import ship_package
 SLICE_SIZE = 2**21
 SLICE_ROWS = 2**12
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for a function of this package, with small batches and lean idle workers.
+
+    Unless the session has chosen a size for Arrow batches, it gets that of a few slices.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_SIZE)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_column(
