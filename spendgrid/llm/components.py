@@ -16,19 +16,24 @@ from pyspark.sql import functions as F
 from spendgrid.llm.batches import Batches, map_batches
 from spendgrid.operators.joins import attach
 from spendgrid.runtime.scratch import stage
+from spendgrid.runtime.sizing import estimated_bytes
 
 EDGES = "node bigint, other bigint"
 
 _BATCHES_PER_CONTRACTION = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, bytes_per_task: int = 2**23) -> DataFrame:
     """``(node, other)`` for all but the smallest node of each component, which ``other`` names.
 
-    ``edges`` has the same two columns, in any direction, with or without repeats and loops.
+    ``edges`` has the same two columns, in any direction, with or without repeats and loops. A task
+    contracts about ``bytes_per_task`` of stored edges; the more it sees, the fewer steps are
+    needed.
     """
     while True:
-        edges = stage(map_batches(_downward(edges).distinct(), _contract, EDGES), "edges")
+        stored = stage(_downward(edges).distinct(), "edges")
+        portions = stored.coalesce(1 + estimated_bytes(stored) // bytes_per_task)
+        edges = stage(map_batches(portions, _contract, EDGES), "contracted")
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

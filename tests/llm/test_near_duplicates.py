@@ -115,6 +115,7 @@ def test_components_that_span_partitions(spark):
     path = random.Random(0).sample(range(-100, 100), 60)
     edges = [*pairwise(path), *[(1_000, leaf) for leaf in range(500, 700)], (7_000, 7_000)]
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        stars = connected_components(small_table(spark, edges, {"node": "long", "other": "long"}))
+        table = small_table(spark, edges, {"node": "long", "other": "long"})
+        stars = connected_components(table, bytes_per_task=100)
     expected = [(node, root) for node, root in smallest_reachable(edges).items() if node != root]
     assert bag(stars) == Counter(expected)
