@@ -8,7 +8,9 @@ recall that is asked for.
 
 No group of copies meets in one task or is expanded into pairs. Equal sets descend once. Crowded
 nodes are first linked block by block, after which documents known to be connected are not compared
-again. Whatever is still crowded at the depth limit is compared completely, in tiles of two blocks.
+again. What is still crowded at the depth limit, such as documents that share a long passage,
+branches once more by its rarest shingles. Only pairs that common shingles alone could link remain,
+and are compared in tiles of two blocks.
 """
 
 import math
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 from spendgrid.functions.draws import DEFAULT_SEED
 from spendgrid.llm.batches import map_batches, map_column
 from spendgrid.llm.components import EDGES, connected_components
-from spendgrid.llm.corpus import broadcast_if_small, texts_of, without
+from spendgrid.llm.corpus import broadcast_if_small, text_hash, texts_of, without
 from spendgrid.llm.expressions import text_or_empty
+from spendgrid.llm.rare_shingles import rare_prefixes
 from spendgrid.llm.shingle_sets import (
     N_TOKENS,
     TOKEN_BYTES,
@@ -43,6 +46,12 @@ _SHINGLES_PER_WEIGHT = 4_096
 # The roots of this many trees are enough to connect most of a large group of near copies.
 _TREES_FOR_CROWDS = 2
 
+# At the depth limit, a node of up to this many blocks is cheaper to tile than to shingle again.
+_MAX_TILED_BLOCKS = 8
+
+# Stands in for a component: like those of one, these members need not meet each other.
+_FOLLOWERS = "followers"
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -120,7 +129,7 @@ def find_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
         blocks = _crowded_blocks(distinct, paths)
         crowds = connected_components(_links(blocks, distinct, texts, paths))
         labelled = _with_components(distinct, crowds)
-        links = _links(_leaves(labelled, paths), labelled, texts, paths)
+        links = _links(_leaves(labelled, texts, paths), labelled, texts, paths)
         smallest = connected_components(links.union(crowds).union(copies)).toDF("doc_id", "other")
         result = sketched.join(smallest, "doc_id", "left").select(
             "doc_id",
@@ -165,7 +174,7 @@ def _collapse_equal_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     originals = stage(originals, "originals")
     ids = linkable.select(F.col("doc_id").alias("node"), "fingerprint")
     copies = attach(ids, originals, ["fingerprint"], "inner", key_counts=originals)
-    weight = F.expr(f"1 + n_shingles DIV {_SHINGLES_PER_WEIGHT}").alias("weight")
+    weight = _weight(F.col("n_shingles"))
     unknown = F.lit(None).cast("long").alias("component")
     return (
         distinct.select("doc_id", "n_shingles", "signature", weight, unknown),
@@ -173,6 +182,10 @@ def _collapse_equal_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _weight(n_shingles: Column) -> Column:
+    return (1 + F.floor(n_shingles / _SHINGLES_PER_WEIGHT)).alias("weight")
+
+
 def _with_components(distinct: DataFrame, stars: DataFrame) -> DataFrame:
     """Set ``component`` where a connection is known. Every level of the trees reads the result."""
     if stars.isEmpty():
@@ -220,21 +233,45 @@ def _crowded_blocks(distinct: DataFrame, paths: ChosenPaths) -> DataFrame:
     return placed.select(block.alias("leaf"), "doc_id")
 
 
-def _leaves(distinct: DataFrame, paths: ChosenPaths) -> DataFrame:
+def _leaves(distinct: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """``(leaf, doc_id)`` for all trees, which descend one level per pass."""
     parents, leaves = _roots(distinct, paths.n_trees, paths), []
     for depth in range(1, paths.max_depth + 1):
-        members = _branch(parents, paths)
-        nodes = stage(_unsettled_nodes(members), "nodes")
-        placed = stage(members.join(nodes.hint("shuffle_hash"), "node"), "members")
-        splits = (F.col("other_weight") > paths.leaf_size) & F.lit(depth < paths.max_depth)
+        nodes, placed = _place(_branch(parents, paths))
+        max_blocks = 1 if depth < paths.max_depth else _MAX_TILED_BLOCKS
+        splits = F.col("other_weight") > max_blocks * paths.leaf_size
         leaves.append(_tiles(placed.where(~splits), paths))
         if nodes.where(splits).count() == 0:
             break
         parents = placed.where(splits).select("node", "doc_id").join(distinct, "doc_id")
+    else:
+        _, placed = _place(_branch_by_rarity(placed.where(splits), distinct, texts, paths))
+        leaves.append(_tiles(placed, paths))
     return reduce(DataFrame.union, leaves)
 
 
+def _branch_by_rarity(
+    members: DataFrame, distinct: DataFrame, texts: DataFrame, paths: ChosenPaths
+) -> DataFrame:
+    """Send members to their rarest shingles' nodes; those that common ones may link also stay."""
+    sets = _sets_of(members.select("doc_id").distinct(), texts.select("*", text_hash()), paths)
+    weighted = sets.select("*", _weight(F.size("shingles")))
+    prefixes = stage(rare_prefixes(weighted, paths.similarity_percent, paths.leaf_size), "prefixes")
+    roles = prefixes.where("may_follow").groupBy("doc_id").agg(F.max("may_lead").alias("may_lead"))
+
+    known = F.col("component").cast("string")
+    company = F.coalesce(known, F.when(~F.col("may_lead"), _FOLLOWERS)).alias("component")
+    staying = members.join(roles, "doc_id").select("node", "doc_id", company, "weight")
+    sent = prefixes.join(distinct, "doc_id").select(F.explode("prefix"), "doc_id", known, "weight")
+    return stage(staying.union(sent), "members-by-rarity")
+
+
+def _place(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unsettled nodes, and their members with the node's columns."""
+    nodes = stage(_unsettled_nodes(members), "nodes")
+    return nodes, stage(members.join(nodes.hint("shuffle_hash"), "node"), "members")
+
+
 def _unsettled_nodes(members: DataFrame) -> DataFrame:
     """The nodes with members that are not known to be connected.
 
@@ -283,12 +320,16 @@ def _links(
     bundles = map_batches(_grouped(signed, "leaf"), screen, "bundle bigint, doc_id bigint")
     bundles = broadcast_if_small(stage(bundles.distinct(), "bundles"))
 
-    wanted = texts.join(bundles, "doc_id", "left_semi").distinct()
-    sets = map_column(
+    bundled = _grouped(_sets_of(bundles, texts, paths).join(bundles, "doc_id"), "bundle")
+    return map_batches(bundled, partial(confirmed_links, percent=percent), EDGES)
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """The distinct ``texts`` of these documents, with ``shingles`` in place of ``text``."""
+    wanted = texts.join(ids, "doc_id", "left_semi").distinct()
+    return map_column(
         wanted, "text", lambda of: [shingle_sets(of, paths.shingle_words)], "shingles array<long>"
     )
-    bundled = _grouped(sets.join(bundles, "doc_id"), "bundle")
-    return map_batches(bundled, partial(confirmed_links, percent=percent), EDGES)
 
 
 def _grouped(rows: DataFrame, key: str) -> DataFrame:
