@@ -23,6 +23,9 @@ DEFAULT_BUCKET_BYTES = 64 * 2**20
 # Bounds the list of a table's buckets. Beyond it they grow in size rather than in number.
 MAX_BUCKETS = 2**16
 
+# Part of the stored layout of an ``AppendedTable``: merged folders must nest.
+FOLDERS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -35,7 +38,7 @@ class BatchLog:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, unless an earlier attempt already has."""
         writer = rows.select(*self.types).write.mode("overwrite")
-        if self._is_finished(batch):
+        if self.has(batch):
             # A stateful stream saves its state only if the replayed batch is computed in full.
             writer.format("noop").save()
         else:
@@ -54,7 +57,7 @@ class BatchLog:
     def newest(self, before: int | None = None) -> int | None:
         """The number of the last finished batch, if there is one."""
         earlier = [batch for batch in self.begun() if before is None or batch < before]
-        return next(filter(self._is_finished, reversed(earlier)), None)
+        return next(filter(self.has, reversed(earlier)), None)
 
     def read(self, batches: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all finished ones, with their ``batch``."""
@@ -74,10 +77,84 @@ class BatchLog:
         """The folder of a batch."""
         return f"{self.folder}/batch={batch}"
 
-    def _is_finished(self, batch: int) -> bool:
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
         return is_finished(self.spark, self.path(batch))
 
 
+class AppendedTable:
+    """A log of results whose small batches are merged, so that a scan opens few folders.
+
+    Each full run of ``FOLDERS_PER_MERGE`` batches becomes one folder, each such run of those one
+    again, and so on. Folders that are as large as a bucket on average are left alone.
+
+    Folders that this object wrote are removed one compaction after they were superseded, so a scan
+    that is under way can finish. Those of earlier runs are only listed, by ``superseded``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, types: Mapping[str, str]) -> None:
+        self.spark, self.folder, self.types = spark, folder, types
+        self._written: set[str] = set()
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as the next batch, unless it is there already, alone or merged."""
+        span = next((span for span in self._spans() if self._log(span).has(batch // span)), 1)
+        self._store(span, batch // span, rows)
+        if (batch + 1) % FOLDERS_PER_MERGE == 0:
+            _expire(self.spark, self._written, self.superseded())
+            self._compact(batch + 1)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        current, _ = self._parts()
+        return _scan(self.spark, map(self._path, current), self.types)
+
+    def superseded(self) -> list[str]:
+        """The folders that the current content no longer needs."""
+        _, covered = self._parts()
+        return [self._path(part) for part in covered]
+
+    def _spans(self) -> list[int]:
+        return [1, *numbered_folders(self.spark, f"{self.folder}/merged", "span")]
+
+    def _log(self, span: int) -> BatchLog:
+        """The folders that hold ``span`` batches each."""
+        folder = self.folder if span == 1 else f"{self.folder}/merged/span={span}"
+        return BatchLog(self.spark, folder, self.types)
+
+    def _path(self, part: range) -> str:
+        return self._log(len(part)).path(part.start // len(part))
+
+    def _parts(self) -> tuple[list[range], list[range]]:
+        """The batches of each finished folder: those in use, and those that a wider one covers."""
+        found = [
+            range(number * span, (number + 1) * span)
+            for span in self._spans()
+            for number in self._log(span).batches()
+        ]
+        current, covered = [], []
+        for part in sorted(found, key=lambda part: (part.start, -len(part))):
+            (covered if current and part.start in current[-1] else current).append(part)
+        return current, covered
+
+    def _store(self, span: int, number: int, rows: DataFrame) -> None:
+        log = self._log(span)
+        is_new = not log.has(number)
+        log.append(number, rows)
+        if is_new:
+            self._written.add(log.path(number))
+
+    def _compact(self, n_batches: int) -> None:
+        span = FOLDERS_PER_MERGE
+        while n_batches % span == 0:
+            current, _ = self._parts()
+            parts = [part for part in current if n_batches - span <= part.start < n_batches]
+            rows = _scan(self.spark, map(self._path, parts), self.types)
+            if len(parts) > 1 and estimated_bytes(rows) < len(parts) * _bucket_bytes(self.spark):
+                self._store(span, n_batches // span - 1, rows.hint("rebalance"))
+            span *= FOLDERS_PER_MERGE
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Snapshot ``number`` has all changes below it; ``homes`` says which one has each bucket."""
@@ -128,7 +205,7 @@ class KeyedTable:
         self._changes.append(batch, rows.withColumn("removed", removed))
         self._written.add(self._changes.path(batch))
         if batch + 1 - layout.number >= self.max_pending:
-            self._expire()
+            _expire(self.spark, self._written, self.superseded())
             self._compact(layout, batch + 1)
 
     def read(self) -> DataFrame:
@@ -172,9 +249,7 @@ class KeyedTable:
     def _buckets(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
         homes = {bucket: layout.homes[bucket] for bucket in buckets if bucket in layout.homes}
         paths = [f"{self._snapshots.path(home)}/bucket={bucket}" for bucket, home in homes.items()]
-        if not paths:
-            return small_table(self.spark, [], self.types)
-        return self.spark.read.schema(ddl(self.types)).parquet(*paths, recursiveFileLookup=True)
+        return _scan(self.spark, paths, self.types)
 
     def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         latest = keep_last(changes, [self.key], ["batch"])
@@ -182,8 +257,7 @@ class KeyedTable:
         return untouched.unionByName(latest.where("NOT removed").select(*self.types))
 
     def _n_buckets_for(self, n_bytes: int) -> int:
-        bucket_bytes = int(self.spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
-        return min(n_bytes // bucket_bytes + 1, MAX_BUCKETS)
+        return min(n_bytes // _bucket_bytes(self.spark) + 1, MAX_BUCKETS)
 
     def _compact(self, old: _Layout, number: int) -> None:
         changes = self._pending(old)
@@ -212,8 +286,20 @@ class KeyedTable:
         folder.write_json("_layout", {**layout, "homes": sorted(homes.items())})
         mark_finished(self.spark, folder.location)
 
-    def _expire(self) -> None:
-        for path in self._written.intersection(self.superseded()):
-            file_system, location = locate(self.spark, path)
-            file_system.delete(location, True)
-            self._written.remove(path)
+
+def _bucket_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
+
+def _scan(spark: SparkSession, folders: Iterable[str], types: Mapping[str, str]) -> DataFrame:
+    if not (paths := list(folders)):
+        return small_table(spark, [], types)
+    return spark.read.schema(ddl(types)).parquet(*paths, recursiveFileLookup=True)
+
+
+def _expire(spark: SparkSession, written: set[str], superseded: Iterable[str]) -> None:
+    """Remove the ``superseded`` folders that this run has ``written``, and forget them."""
+    for path in written.intersection(superseded):
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+        written.remove(path)

@@ -17,7 +17,7 @@ from spendgrid.runtime.scratch import stage
 from spendgrid.runtime.session import concurrently
 from spendgrid.schema import LABELLED_ITEM_COLUMNS, LABELLED_ITEM_TYPES
 from spendgrid.sources.csv import locate_lines, number_lines
-from spendgrid.sources.incremental import BatchLog, KeyedTable
+from spendgrid.sources.incremental import AppendedTable, BatchLog, KeyedTable
 from spendgrid.sources.output import job_output
 from spendgrid.sources.tables import Source, holds_csv, table_path
 from spendgrid.streaming.feed import default_files_per_batch, open_feed, run_stream
@@ -37,8 +37,8 @@ def stream_ingest_csv(
     path = table_path(spark, source, "extract_lines")
     from_files = holds_csv(spark, path) and is_folder(spark, path)
     with job_output(spark, output) as out:
-        records = BatchLog(spark, out.claim("records"), RECORD_TYPES)
-        rejects = BatchLog(spark, out.claim("rejected_lines"), REJECT_TYPES)
+        records = AppendedTable(spark, out.claim("records"), RECORD_TYPES)
+        rejects = AppendedTable(spark, out.claim("rejected_lines"), REJECT_TYPES)
         totals = BatchLog(spark, out.claim("lines_loaded"), {"n_lines": "bigint"})
 
         def load(batch: DataFrame, number: int) -> None:

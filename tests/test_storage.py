@@ -12,7 +12,7 @@ from spendgrid.plans import updates, updates_sql
 from spendgrid.runtime.scratch import scratch_path, scratch_scope, stage, stage_summary
 from spendgrid.runtime.session import small_table
 from spendgrid.sources import incremental
-from spendgrid.sources.incremental import BUCKET_SETTING, BatchLog, KeyedTable
+from spendgrid.sources.incremental import BUCKET_SETTING, AppendedTable, BatchLog, KeyedTable
 from tests.support import Stopped, assert_matches_sql, read_rows, setting, stop_at, write_tables
 
 TYPES = {"key": "string", "value": "int"}
@@ -58,6 +58,46 @@ def test_a_replayed_batch_is_not_stored_twice(spark, tmp_path):
     assert log.latest(before=10).collect() == [("a", 9)]
 
 
+@pytest.fixture
+def merged_in_pairs(monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDERS_PER_MERGE", 2)
+
+
+def append_numbers(table, *batches):
+    for batch in batches:
+        table.append(batch, table_of(table.spark, ("a", batch)))
+    return sorted(row.value for row in table.read().collect())
+
+
+def test_small_batches_are_merged_and_replays_change_nothing(spark, tmp_path, merged_in_pairs):
+    assert append_numbers(AppendedTable(spark, str(tmp_path), TYPES), 0) == [0]
+    table = AppendedTable(spark, str(tmp_path), TYPES)
+    assert append_numbers(table, 0, 1, 1, 2) == [0, 1, 2]
+    under_way = table.read()
+    assert append_numbers(table, 3) == [0, 1, 2, 3]
+    assert (len(table.read().inputFiles()), under_way.count()) == (1, 3)
+
+    assert append_numbers(table, 1, 3, 4) == [0, 1, 2, 3, 4]
+    assert len(table.read().inputFiles()) == 2
+    assert table.superseded() == [f"{tmp_path}/batch=0"]
+
+
+def test_an_unfinished_merge_is_ignored_and_done_again(spark, tmp_path, merged_in_pairs):
+    table = AppendedTable(spark, str(tmp_path), TYPES)
+    merging = stop_at(incremental, "mark_finished", lambda _, folder: "/span=" in folder)
+    with merging, pytest.raises(Stopped):
+        append_numbers(table, 0, 1)
+    assert (append_numbers(table), table.superseded()) == ([0, 1], [])
+    assert (append_numbers(table, 1), len(table.superseded())) == ([0, 1], 2)
+
+
+def test_large_batches_are_not_rewritten(spark, tmp_path, merged_in_pairs):
+    table = AppendedTable(spark, str(tmp_path), TYPES)
+    assert append_numbers(table) == []
+    with setting(spark, BUCKET_SETTING, "100"):
+        assert (append_numbers(table, 0, 1), table.superseded()) == ([0, 1], [])
+
+
 @pytest.mark.parametrize("max_pending", [2, 50])
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, max_pending):
     table, expected = KeyedTable(spark, str(tmp_path), "key", TYPES, max_pending), {"a": 1, None: 2}
