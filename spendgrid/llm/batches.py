@@ -128,18 +128,20 @@ def lists(offsets: np.ndarray, values: np.ndarray, keep: np.ndarray | None = Non
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def hashed_words(texts: pa.Array, trim: str = "") -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, trim: str = "", stem_letters: int = 0) -> tuple[np.ndarray, ...]:
     """Offsets per text and a 64-bit hash per word, with A-Z in lower case and ``trim`` cut off.
 
-    Words are what stands between ASCII white space. Each distinct one is hashed once.
+    Words are what stands between ASCII white space. Each distinct one is hashed once. With
+    ``stem_letters``, a third array hashes just so many first letters of each word.
     """
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = split.flatten().dictionary_encode()
-    distinct = pc.ascii_trim(words.dictionary, trim).cast(pa.large_binary()).to_numpy(False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    forms = [pc.ascii_trim(words.dictionary, trim)]
+    if stem_letters:
+        forms.append(pc.utf8_slice_codeunits(forms[0], 0, stem_letters))
     codes = words.indices.to_numpy()
     kept = np.flatnonzero((np.diff(offsets_of(words.dictionary)) > 0)[codes])
-    return np.searchsorted(kept, offsets_of(split)), hashes[codes[kept]]
+    return np.searchsorted(kept, offsets_of(split)), *[_hashes(form)[codes[kept]] for form in forms]
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -149,6 +151,11 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 31)
 
 
+def _hashes(strings: pa.Array) -> np.ndarray:
+    contents = strings.cast(pa.large_binary()).to_numpy(False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+
+
 def _raw_offsets(values: pa.Array) -> np.ndarray:
     is_large = values.type in (pa.large_string(), pa.large_binary())
     if not len(values):

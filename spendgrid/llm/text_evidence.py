@@ -1,8 +1,9 @@
 """A classifier that says how much a text alone speaks for keeping it.
 
-Each word gets shrunken log odds from the labelled documents that hold it. A logistic regression
-then weighs a summary of a text's word odds against the shape of the text. It is fitted on odds from
-the other folds, so it learns how far to trust them on texts they have not seen.
+Each word gets shrunken log odds from the labelled documents that hold it, and so does each stem,
+which speaks for the forms that no labelled document has. A logistic regression then weighs a
+summary of a text's odds against the shape of the text. It is fitted on odds from the other folds,
+so it learns how far to trust them on texts they have not seen.
 """
 
 from collections.abc import Mapping
@@ -21,6 +22,7 @@ from spendgrid.llm.batches import (
     hashed_words,
     lists,
     map_column,
+    mix,
     offsets_of,
     owners,
     run_starts,
@@ -31,7 +33,10 @@ _BUCKET_BITS = 19
 _N_FOLDS = 4
 
 # A word's rate is shrunk as if this many average documents also held it.
-_WORD_PRIOR_STRENGTH = 4
+_WORD_PRIOR_STRENGTH = 12
+
+# Words that begin with the same so many letters count as forms of one stem.
+_STEM_LETTERS = 5
 
 # Words count as evidence against a text at each of these log odds.
 _ADVERSE_LEVELS = (-1.0, -2.0, -3.0)
@@ -106,33 +111,42 @@ class TextClassifier:
         return map_column(texts, "text", weigh, ", ".join(columns))
 
 
-class BagsOfWords:
-    """The hashed words of a slice of texts, counted per text."""
+class _Bag:
+    """Hashed terms, one per word, counted per text."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        offsets, hashes = hashed_words(texts, trim=_SENTENCE_MARKS)
+    def __init__(self, offsets: np.ndarray, hashes: np.ndarray) -> None:
         buckets = (hashes >> 64 - _BUCKET_BITS).astype(np.uint32)
         keys = np.sort(owners(offsets) << _BUCKET_BITS | buckets)
         starts = run_starts(keys)
-        self.texts = texts
-        self.n_words = np.diff(offsets)
+        self.n_terms = np.maximum(np.diff(offsets), 1)
         self.offsets = np.searchsorted(starts, offsets)
         self.buckets = (keys[starts] % 2**_BUCKET_BITS).astype(np.int32)
         self.counts = np.diff(starts, append=len(keys))
 
+    def summary(self, word_odds: np.ndarray) -> list[np.ndarray]:
+        """The mean odds; per adverse level its share, and whether one term or several reach it."""
+        odds = word_odds[self.buckets]
+        columns = [sums(self.counts * odds, self.offsets) / self.n_terms]
+        for level in _ADVERSE_LEVELS:
+            n_adverse = sums(self.counts * (odds < level), self.offsets)
+            columns += [np.sqrt(n_adverse / self.n_terms), n_adverse > 0, n_adverse > 1]
+        return columns
+
+
+class BagsOfWords:
+    """The hashed words of a slice of texts, and their stems, without punctuation around them."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        offsets, words, stems = hashed_words(texts, punctuation, _STEM_LETTERS)
+        self.texts = texts
+        self.n_words = np.diff(offsets)
+        # Both share one table of odds; mixing keeps a short word apart from the stem that it is.
+        self.words, self.stems = _Bag(offsets, words), _Bag(offsets, mix(stems))
+
     def features(self, word_odds: np.ndarray) -> np.ndarray:
-        """One row per text: a constant, its shape, and what its words say."""
-        odds, n_words = word_odds[self.buckets], np.maximum(self.n_words, 1)
-        adverse = [sums(self.counts * (odds < level), self.offsets) for level in _ADVERSE_LEVELS]
-        return np.column_stack(
-            [
-                np.ones(len(n_words)),
-                *self._shape,
-                sums(self.counts * odds, self.offsets) / n_words,
-                *[np.sqrt(n_adverse / n_words) for n_adverse in adverse],
-                *[n_adverse > 0 for n_adverse in adverse],
-            ]
-        )
+        """One row per text: a constant, its shape, and what its words and stems say."""
+        said = *self.words.summary(word_odds), *self.stems.summary(word_odds)
+        return np.column_stack([np.ones(len(self.n_words)), *self._shape, *said])
 
     @cached_property
     def _shape(self) -> list[np.ndarray]:
@@ -143,8 +157,8 @@ class BagsOfWords:
         return [
             np.log(n_words),
             np.log1p(np.diff(offsets) / n_words),
-            np.log1p(np.diff(self.offsets)) / np.log1p(n_words),
-            np.sqrt(sums(self.counts**2, self.offsets)) / n_words,
+            np.log1p(np.diff(self.words.offsets)) / np.log1p(n_words),
+            np.sqrt(sums(self.words.counts**2, self.words.offsets)) / n_words,
             *[np.sqrt(np.minimum(n_characters / n_words, 4)) for n_characters in kinds],
         ]
 
@@ -154,11 +168,12 @@ def _word_counts(sample: DataFrame, labels: list[str]) -> dict[str, np.ndarray]:
 
     def buckets(texts: pa.Array) -> list[pa.Array]:
         bag = BagsOfWords(texts)
-        return [lists(bag.offsets, bag.buckets)]
+        return [lists(terms.offsets, terms.buckets) for terms in (bag.words, bag.stems)]
 
     tallies = [(name, wanted) for name in labels for wanted in (False, True)]
     table = (
-        map_column(sample, "text", buckets, "buckets array<int>")
+        map_column(sample, "text", buckets, "words array<int>, stems array<int>")
+        .withColumn("buckets", F.concat("words", "stems"))
         .withColumn("bucket", F.explode(F.array_append("buckets", 2**_BUCKET_BITS)))
         .groupBy("fold", "bucket")
         .agg(*[F.count_if(F.col(name) == wanted).cast("int") for name, wanted in tallies])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendgrid.llm import queries
 from spendgrid.llm.quality_classifier import QualityClassifier, Sites, with_site_posteriors
 from spendgrid.runtime.session import small_table
-from tests.llm.support import bag, docs_table, odd_rows
+from tests.llm.support import bag, docs_table, odd_rows, prose
 
 SOUND, JUNK, UNCLEAR = 8.0, -8.0, 0.0
 
@@ -36,6 +36,21 @@ def test_held_out_junk_and_abuse_go_and_clean_documents_stay(model, documents, l
     assert sum(toxic) >= 0.4 * len(toxic)
 
 
+def test_abuse_is_recognized_in_unseen_forms_and_inside_punctuation(spark):
+    # The insult "grumph" and its endings are made up for the test.
+    def abusive(seed):
+        return f"{prose(seed, 60)} grumph{prose(-seed, 1)} grumph"
+
+    rows = [(i, abusive(i) if i % 5 == 0 else prose(i, 62)) for i in range(300)]
+    verdicts = [(i, int(i % 5 == 0)) for i, _ in rows]
+    labels = small_table(spark, verdicts, {"doc_id": "bigint", "toxic": "int"})
+    model = QualityClassifier.fit(docs_table(spark, rows), labels, {"toxic": 0})
+
+    endings = {1: "grumphish grumphery", 2: '"Grumph!" (grumph)', 3: prose("more", 2)}
+    unseen = docs_table(spark, [(i, f"{prose('new', 60)} {end}") for i, end in endings.items()])
+    assert bag(model.filter(unseen), "doc_id") == Counter([(3,)])
+
+
 def test_an_unclear_document_follows_its_site_as_far_as_the_site_is_known(spark):
     sites = {
         ("good", "news"): [SOUND] * 200,
