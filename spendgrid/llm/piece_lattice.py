@@ -1,14 +1,16 @@
 """Splitting many words into pieces at once, by a Viterbi pass over NumPy arrays.
 
 Words of equal length advance together, one character per step. The hashes of all substrings that
-end there probe the sorted piece keys, and a maximum over them stores the best last piece.
+end there probe the sorted piece keys, and a maximum over them stores the best last piece. Long
+words are rare at any one length, so they are padded to that of a few others.
 
 A unigram model scores a path by the sum of its pieces. A BPE model has no such scores, but its
 result is the only path on which every two neighbours, merged on their own, would stay as they are
 (Berglund and van der Merwe, 2023). Allowing only those steps makes the same pass exact for BPE.
 """
 
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +22,15 @@ NO_PIECE = -1
 _BASE = 0x9E3779B97F4A7C15
 _SLOT_BITS = 20
 
+# Longer words advance with all others whose length rounds up to the same power of two.
+_MAX_UNPADDED_LETTERS = 32
+
+# A few words that are longer than this do not repay an array operation per letter.
+_LONG_RUN_LETTERS = 2**11
+_FEW_WORDS = 16
+
+_Steps = dict[tuple[int, int], float]
+
 
 class PieceLattice:
     """A model's pieces as arrays. Each has one more entry at the end, for ``NO_PIECE``."""
@@ -51,9 +62,14 @@ class PieceLattice:
     def split(self, letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each letter of the words between ``offsets``, the piece that ends with it, if any."""
         pieces, lengths = np.empty(len(letters), np.int32), np.diff(offsets)
-        for length in np.unique(lengths):
-            places = offsets[:-1][lengths == length] + np.arange(length)[:, None]
-            pieces[places] = self._follow(self._backpointers(letters[places]))
+        padded = np.where(lengths > _MAX_UNPADDED_LETTERS, 2 ** np.ceil(np.log2(lengths)), lengths)
+        for length in np.unique(padded):
+            starts, own = offsets[:-1][padded == length], lengths[padded == length]
+            steps = np.arange(own.max())[:, None]
+            places, inside = starts + np.minimum(steps, own - 1), steps < own
+            are_alone = length > _LONG_RUN_LETTERS and len(own) <= _FEW_WORDS
+            search = self._backpointers_one_by_one if are_alone else self._backpointers
+            pieces[places[inside]] = self._follow(search(letters[places]), own)[inside]
         return pieces
 
     def _backpointers(self, letters: np.ndarray) -> np.ndarray:
@@ -72,6 +88,48 @@ class PieceLattice:
             best[end], last[end] = totals[choices, words], pieces[choices, words]
         return last[1:]
 
+    def _backpointers_one_by_one(self, letters: np.ndarray) -> np.ndarray:
+        """The same recurrence for a few long runs, such as ruled lines or gene sequences.
+
+        Pieces are probed and scored for a whole stretch at once; only the maxima go by letter.
+        """
+        lengths, backpointers = self.lengths.tolist(), np.empty(letters.shape, np.int32)
+        for column, word in enumerate(letters.T):
+            best, last = deque([0.0], self.max_length), deque([NO_PIECE], self.max_length)
+            for end, (candidates, scores) in enumerate(self._steps_by_end(word)):
+                totals = {
+                    piece: best[-n] + scores[last[-n], piece]
+                    for piece in candidates
+                    if (n := lengths[piece])
+                }
+                chosen = backpointers[end, column] = max(totals, key=totals.get)
+                best.append(totals[chosen])
+                last.append(chosen)
+        return backpointers
+
+    def _steps_by_end(self, word: np.ndarray) -> Iterator[tuple[list[int], _Steps]]:
+        """Per letter, the pieces that end with it, longest first, and the scores of steps there."""
+        for start in range(0, len(word), _LONG_RUN_LETTERS):
+            overlap = min(start, 2 * self.max_length)
+            letters = word[start - overlap : start + _LONG_RUN_LETTERS]
+            pieces = np.full((len(letters), self.max_length), NO_PIECE, np.int32)
+            hashes = np.zeros(len(letters) + 1, np.uint64)
+            for n in range(1, self.max_length + 1):
+                hashes = (hashes[:-1] + (letters[n - 1 :] + 1)) * np.uint64(_BASE)
+                pieces[n - 1 :, -n] = self.find(hashes)
+            pieces[pieces[:, -1] == NO_PIECE, -1] = self.unknown
+            scores = self._all_step_scores(pieces)
+            yield from ((candidates, scores) for candidates in pieces[overlap:].tolist())
+
+    def _all_step_scores(self, pieces: np.ndarray) -> _Steps:
+        """The score of each piece after each that may precede it. A row is one last letter."""
+        ends, found = np.nonzero(pieces != NO_PIECE)[0], pieces[pieces != NO_PIECE]
+        preceding = np.insert(pieces, 0, NO_PIECE, axis=0)[ends + 1 - self.lengths[found]]
+        pairs = np.unique(preceding.astype(np.int64) * len(self.lengths) + found[:, None])
+        previous, following = np.divmod(pairs, len(self.lengths))
+        steps = zip(previous.tolist(), following.tolist(), strict=True)
+        return dict(zip(steps, self._step_scores(previous, following).tolist(), strict=True))
+
     def _step_scores(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         if self._neighbours is None:
             return self.scores[pieces]
@@ -79,11 +137,10 @@ class PieceLattice:
         allowed[allowed] = self._neighbours.stay_apart(previous[allowed], pieces[allowed])
         return np.where(allowed, 0.0, -np.inf)
 
-    def _follow(self, backpointers: np.ndarray) -> np.ndarray:
-        """Keep the backpointers that lie on the path from each word's end."""
-        length, n_words = backpointers.shape
+    def _follow(self, backpointers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Keep the backpointers that lie on the path from each word's own end."""
         chosen = np.full_like(backpointers, NO_PIECE)
-        at, words = np.full(n_words, length - 1), np.arange(n_words)
+        at, words = lengths - 1, np.arange(len(lengths))
         while words.size:
             pieces = chosen[at, words] = backpointers[at, words]
             at = at - self.lengths[pieces]

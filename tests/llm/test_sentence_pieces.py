@@ -1,6 +1,7 @@
 """Token ids against the sentencepiece library and against trying every split."""
 
 import os
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 from pathlib import Path
@@ -65,6 +66,20 @@ def test_every_piece_of_the_vocabulary_is_split_as_the_library_does(tokenizer, l
     assert tokenizer.encode_batch(pa.array(joined)).to_pylist() == library.encode(joined)
 
 
+@pytest.mark.parametrize("alphabet", ["a", "=", "ACGT", "aeinst"])
+def test_unbroken_runs_of_any_length_match_the_library(tokenizer, library, alphabet):
+    draw, lengths = random.Random(0), [*range(1, 140), 2_047, 2_048, 4_095, 4_096, 4_099, 9_000]
+    texts = ["".join(draw.choices(alphabet, k=length)) for length in lengths]
+    assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_a_long_run_is_split_alike_alone_and_in_company(unigram):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["abc", "abbc", "abbbc"], k=700)) for _ in range(20)]
+    alone = [unigram.encode_batch(pa.array([text]))[0].as_py() for text in texts]
+    assert unigram.encode_batch(pa.array(texts)).to_pylist() == alone
+
+
 def test_a_model_that_tidies_spaces_is_normalized_first(model_file):
     # A second normalizer message, which switches on the removal of extra spaces.
     tidying = model_file + b"\x1a\x02\x20\x01"
