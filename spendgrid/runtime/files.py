@@ -131,10 +131,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a binary file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
