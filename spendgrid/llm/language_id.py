@@ -30,6 +30,8 @@ from spendgrid.llm.batches import (
 )
 from spendgrid.llm.corpus import texts_of
 from spendgrid.llm.ftrl import Ftrl, fit_temperature, softmax
+from spendgrid.llm.model_files import read_arrays, write_arrays
+from spendgrid.runtime.files import Folder
 from spendgrid.runtime.scratch import scratch_scope, stage
 from spendgrid.runtime.sizing import spread
 
@@ -79,6 +81,17 @@ class LanguageModel:
             model = replace(model, weights=ftrl.fit(training, N_FEATURES, n_languages))
             return replace(model, temperature=model._temperature(examples.where("calibrates")))
 
+    def save(self, folder: Folder) -> None:
+        """Write ``language_model.npz``."""
+        write_arrays(folder, "language_model", **vars(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """The model that ``save`` left in ``folder``."""
+        saved = read_arrays(folder, "language_model")
+        languages = tuple(saved["languages"].tolist())
+        return cls(languages, saved["idf"], saved["weights"], saved["temperature"].item())
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and its calibrated probability ``score`` for every row.
 

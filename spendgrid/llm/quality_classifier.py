@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.llm.corpus import labelled_sample, text_hash, texts_of, without
-from spendgrid.llm.text_evidence import TextClassifier
+from spendgrid.llm.model_files import read_arrays, write_arrays
+from spendgrid.llm.text_evidence import Head, TextClassifier
 from spendgrid.operators.joins import attach
+from spendgrid.runtime.files import Folder
 from spendgrid.runtime.scratch import stage
 from spendgrid.runtime.sizing import spread
 
@@ -79,6 +81,27 @@ class QualityClassifier:
         with_words = stage(sample.where(F.col("text").rlike(r"\S")), "labelled")
         return cls(TextClassifier.fit(spread(with_words), list(wanted)))
 
+    def save(self, folder: Folder) -> None:
+        """Write ``quality_classifier.npz``. Sites' rates come anew from each corpus it judges."""
+        heads = self.classifier.heads
+        write_arrays(
+            folder,
+            "quality_classifier",
+            labels=list(heads),
+            priors=[head.prior for head in heads.values()],
+            word_odds=[head.word_odds for head in heads.values()],
+            weights=[head.weights for head in heads.values()],
+            min_score=self.min_score,
+        )
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """The classifier that ``save`` left in ``folder``."""
+        saved = read_arrays(folder, "quality_classifier")
+        heads = map(Head, saved["priors"].tolist(), saved["word_odds"], saved["weights"])
+        by_label = dict(zip(saved["labels"].tolist(), heads, strict=True))
+        return cls(TextClassifier(by_label), saved["min_score"].item())
+
     def judge(self, docs: DataFrame, sites: Sites = SOURCE_SECTIONS) -> DataFrame:
         """One row per row of ``docs``, repeated rows and null ids included.
 

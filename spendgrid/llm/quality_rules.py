@@ -5,7 +5,7 @@ without a shuffle. Only the statistics of a bounded labelled sample leave the cl
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendgrid.llm.corpus import labelled_sample, texts_of
-from spendgrid.llm.decision_list import Covering, Rule, first_firing
+from spendgrid.llm.decision_list import Condition, Covering, Rule, first_firing
 from spendgrid.llm.expressions import SPACED_WORD, computed_once, ratio, spaced_words, total
+from spendgrid.runtime.files import Folder
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -51,6 +52,16 @@ class QualityRules:
         examples = {name: np.array([row[name] for row in rows]) for name in [*names, "n_words"]}
         return cls(covering.learn(examples, np.array([row.bad for row in rows], bool)))
 
+    def save(self, folder: Folder) -> None:
+        """Write ``quality_rules.json``, a list of conditions per rule that may be hand-edited."""
+        folder.write_json("quality_rules", [asdict(rule)["conditions"] for rule in self.rules])
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """The rules that ``save`` left in ``folder``."""
+        saved = folder.read_json("quality_rules")
+        return cls(tuple(Rule(tuple(Condition(**each) for each in rule)) for rule in saved))
+
     def judge(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``, repeated rows and null ids included.
 

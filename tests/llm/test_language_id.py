@@ -9,6 +9,7 @@ import pytest
 from spendgrid.llm import queries
 from spendgrid.llm.ftrl import Ftrl, fit_temperature, softmax
 from spendgrid.llm.language_id import LanguageModel
+from spendgrid.runtime.files import Folder
 from spendgrid.runtime.session import small_table
 from tests.llm.support import bag, docs_table, odd_rows, prose, with_clashing_columns
 
@@ -61,6 +62,12 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
     assert again.temperature == model.temperature
 
 
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    folder, docs = Folder(spark, str(tmp_path)), docs_table(spark, odd_rows())
+    model.save(folder)
+    assert bag(LanguageModel.load(folder).predict(docs)) == bag(model.predict(docs))
+
+
 def test_a_larger_l1_penalty_leaves_fewer_weights(labelled, model):
     sparse = LanguageModel.fit(labelled, max_training_rows=45, ftrl=Ftrl(l1=0.3))
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2

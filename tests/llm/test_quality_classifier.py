@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from spendgrid.llm import queries
 from spendgrid.llm.quality_classifier import QualityClassifier, Sites, with_site_posteriors
+from spendgrid.llm.text_evidence import TextClassifier
+from spendgrid.runtime.files import Folder
 from spendgrid.runtime.session import small_table
 from tests.llm.support import bag, docs_table, odd_rows, prose
 
@@ -113,3 +115,14 @@ def test_the_query_scores_every_document(spark, small_tables):
     rows = queries.quality_scores(spark, small_tables).collect()
     assert len(rows) == spark.read.parquet(f"{small_tables}/documents.parquet").count()
     assert 0.6 < sum(row.kept for row in rows) / len(rows) < 0.95
+
+
+def test_a_saved_classifier_weighs_texts_alike(spark, model, documents, tmp_path):
+    folder, texts = Folder(spark, str(tmp_path)), documents.select("doc_id", "text")
+    model.save(folder)
+    reloaded = QualityClassifier.load(folder).classifier
+    assert bag(reloaded.with_evidence(texts)) == bag(model.classifier.with_evidence(texts))
+
+    untrained = QualityClassifier(TextClassifier({}), min_score=0.7)
+    untrained.save(folder)
+    assert QualityClassifier.load(folder) == untrained

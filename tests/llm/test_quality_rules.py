@@ -7,6 +7,7 @@ import numpy as np
 from spendgrid.llm import queries
 from spendgrid.llm.decision_list import Condition, Covering, Rule, first_firing
 from spendgrid.llm.quality_rules import COUNTS, QualityRules
+from spendgrid.runtime.files import Folder
 from tests.llm.support import bag, docs_table, odd_rows, prose, runs, spaced
 from tests.support import physical_plan
 
@@ -98,3 +99,11 @@ def test_the_first_rule_that_fires_is_named(spark):
     rules = [Rule((Condition("id", ">", 1.5),)), Rule((Condition("id", ">", 0.5),))]
     named = spark.range(3).select(first_firing(rules)).collect()
     assert [row[0] for row in named] == [None, "id > 0.5", "id > 1.5"]
+
+
+def test_saved_rules_come_back_in_order(spark, tmp_path):
+    short, shouting = Condition("n_words", "<", 50.5), Condition("upper_case_share", ">", 1 / 3)
+    folder = Folder(spark, str(tmp_path))
+    for model in (QualityRules((Rule((short, shouting)), Rule((shouting,)))), QualityRules()):
+        model.save(folder)
+        assert QualityRules.load(folder) == model
