@@ -134,12 +134,18 @@ class _Bag:
 
 
 class BagsOfWords:
-    """The hashed words of a slice of texts, and their stems, without punctuation around them."""
+    """The hashed words of a slice of texts, and their stems, without punctuation around them.
+
+    An echo is a word that repeats the one before it, as in keyword stuffing.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         offsets, words, stems = hashed_words(texts, punctuation, _STEM_LETTERS)
         self.texts = texts
         self.n_words = np.diff(offsets)
+        is_echo = np.append(words == np.roll(words, 1), False)
+        is_echo[offsets] = False
+        self.n_echoes = sums(is_echo[:-1], offsets)
         # Both share one table of odds; mixing keeps a short word apart from the stem that it is.
         self.words, self.stems = _Bag(offsets, words), _Bag(offsets, mix(stems))
 
@@ -159,6 +165,7 @@ class BagsOfWords:
             np.log1p(np.diff(offsets) / n_words),
             np.log1p(np.diff(self.words.offsets)) / np.log1p(n_words),
             np.sqrt(sums(self.words.counts**2, self.words.offsets)) / n_words,
+            self.n_echoes / n_words,
             *[np.sqrt(np.minimum(n_characters / n_words, 4)) for n_characters in kinds],
         ]
 

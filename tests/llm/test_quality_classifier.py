@@ -2,12 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spendgrid.llm import queries
 from spendgrid.llm.quality_classifier import QualityClassifier, Sites, with_site_posteriors
-from spendgrid.llm.text_evidence import TextClassifier
+from spendgrid.llm.text_evidence import BagsOfWords, TextClassifier
 from spendgrid.runtime.files import Folder
 from spendgrid.runtime.session import small_table
 from tests.llm.support import bag, docs_table, odd_rows, prose
@@ -53,6 +54,12 @@ def test_abuse_is_recognized_in_unseen_forms_and_inside_punctuation(spark):
     assert bag(model.filter(unseen), "doc_id") == Counter([(3,)])
 
 
+def test_echoes_are_counted_within_each_text():
+    texts = ["buy Buy, buy! now", "", "now", "now buy now", "buy"]
+    assert BagsOfWords(pa.array(texts)).n_echoes.tolist() == [2, 0, 0, 0, 0]
+    assert BagsOfWords(pa.array([""])).n_echoes.tolist() == [0]
+
+
 def test_an_unclear_document_follows_its_site_as_far_as_the_site_is_known(spark):
     sites = {
         ("good", "news"): [SOUND] * 200,
