@@ -12,8 +12,11 @@ from spendgrid.llm.near_duplicates import drop_near_duplicates
 from spendgrid.llm.quality_classifier import QualityClassifier
 from spendgrid.llm.quality_rules import QualityRules
 from spendgrid.llm.sentence_pieces import PieceTokenizer
+from spendgrid.runtime.files import describe_files, is_finished, mark_finished
 from spendgrid.runtime.scratch import scratch_scope
-from spendgrid.sources.output import job_output
+from spendgrid.sources.output import Output, job_output
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,15 +57,35 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Take ``documents`` through all stages. Each writes ``<name>.parquet`` for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Take ``documents`` through all stages. Each writes ``<name>.parquet`` for the next.
+
+    Run again with the same ``output``, it resumes at the first unfinished stage. An ``output`` that
+    was begun with other input tables is an error.
+    """
+    docs, resuming = read_corpus_table(spark, sf_dir, "documents"), output is not None
     with job_output(spark, output) as out:
+        if resuming:
+            _require_same_inputs(sf_dir, out)
         for name, apply in STAGES:
+            table = out.path(f"{name}.parquet")
+            resuming = resuming and is_finished(spark, table)
+            if resuming:
+                docs = out.read_table(name)
+                continue
             with scratch_scope(spark):
                 docs = out.write_table(name, apply(spark, docs, sf_dir))
+            mark_finished(spark, table)
     return docs
 
 
+def _require_same_inputs(folder: str, out: Output) -> None:
+    """Record the input files on the first run, and refuse others on any later one."""
+    given = {name: describe_files(out.spark, f"{folder}/{name}.parquet") for name in INPUT_TABLES}
+    record = out.once("pipeline_inputs", lambda to: to.write_json("tables", given))
+    if record.read_json("tables") != given:
+        raise ValueError(f"{out.location} was begun with other input; choose another output folder")
+
+
 def _training_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The unfiltered documents and their labels: what an earlier stage kept lacks bad examples."""
     return read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels")
