@@ -9,6 +9,7 @@ from tests.llm.support import bag, docs_table, odd_rows
 from tests.llm.test_decontamination import verbatim_hits
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_quality_rules import statistics
+from tests.support import Stopped, stop_at
 
 
 def test_the_sample_corpus(spark, sample_tables, documents, labels, sample_texts, tmp_path):
@@ -39,3 +40,28 @@ def test_a_filtering_stage_returns_some_of_its_rows_unchanged(spark, small_table
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, small_tables)
     assert kept.dtypes == docs.dtypes
     assert bag(kept) <= bag(docs)
+
+
+def test_a_stopped_run_resumes_but_not_with_other_input(
+    spark, small_tables, sample_tables, tmp_path, monkeypatch
+):
+    applied, output = [], str(tmp_path)
+
+    def without_multiples(of):
+        def apply(spark, docs, folder):
+            applied.append(of)
+            return docs.where(docs.doc_id % of != 0)
+
+        return f"without_{of}", apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without_multiples(n) for n in (2, 3, 5)])
+    half_written = stop_at(corpus_pipeline, "mark_finished", lambda _, to: "without_3" in to)
+    with half_written, pytest.raises(Stopped):
+        corpus_pipeline.run(spark, small_tables, output)
+    kept = corpus_pipeline.run(spark, small_tables, output)
+
+    ids = bag(read_corpus_table(spark, small_tables, "documents"), "doc_id")
+    assert bag(kept, "doc_id") == {(i,): 1 for (i,) in ids if i % 2 and i % 3 and i % 5}
+    assert applied == [2, 3, 3, 5]
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, sample_tables, output)
