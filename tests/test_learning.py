@@ -5,10 +5,12 @@ import math
 from collections import Counter
 from dataclasses import asdict, replace
 from pathlib import Path
+from random import Random
 from statistics import fmean, pstdev
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 
 from spendgrid.functions.quadrants import DRIVER_COLUMNS
 from spendgrid.functions.scores import macro_f1
@@ -114,6 +116,33 @@ def with_small_grid(sample_tables, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="module")
+def noisy_items(spark):
+    """Items whose label follows from spend and lead time, except for a tenth of them."""
+    draw, names = Random(1), ["Non-Critical", "Leverage", "Bottleneck", "Strategic"]
+    pairs = [(draw.uniform(1, 100), float(draw.randint(1, 60))) for _ in range(400)]
+    labels = [names[(spend > 50) + 2 * (days > 30)] for spend, days in pairs]
+    labels[::10] = draw.choices(names, k=40)
+    spends, days = zip(*pairs, strict=True)
+    days = [None if i % 50 == 0 else value for i, value in enumerate(days)]
+    return items(spark, annual_spend_usd=spends, avg_lead_time_days=days, quadrant=labels)
+
+
+@pytest.fixture
+def group_fits(monkeypatch):
+    """Make a forest of a few hundred nodes count as large; lists the trees and seed of each fit."""
+    fits, fit = [], RandomForestClassifier.fit
+
+    def recorded(estimator, rows):
+        fits.append((estimator.getNumTrees(), estimator.getSeed()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recorded)
+    monkeypatch.setattr("spendgrid.learning.forest._MAX_NODES_IN_ONE_FIT", 300)
+    monkeypatch.setattr("spendgrid.learning.forest._NODES_PER_GROUP", 300)
+    return fits
+
+
 def share_right(rows):
     return fmean(row.predicted_quadrant == row.quadrant for row in rows)
 
@@ -163,6 +192,21 @@ def test_a_cut_back_forest_scores_like_one_grown_with_the_limit(sides, scores, c
     assert scores[2] - scores[0] > 0.04
 
 
+def test_a_search_grows_large_forests_in_groups(noisy_items, group_fits, monkeypatch):
+    examples = training.labelled_examples(noisy_items)
+
+    def found(gigabytes):
+        monkeypatch.setattr("spendgrid.learning.forest.heap_bytes", lambda spark: gigabytes * 10**9)
+        scores = search.score_candidates([(examples, examples)], NESTED)
+        return {each.candidate_id: each.score for each in scores}
+
+    scores = found(100)
+    n_trees, seeds = zip(*sorted(group_fits), strict=True)
+    assert n_trees == (2, 3, 3) and len(set(seeds)) == 3
+    assert scores.keys() == NESTED.keys() and scores[0] > scores[2]
+    assert found(0.1) == scores
+
+
 def test_a_change_in_the_saved_format_is_reported(spark, grown, monkeypatch):
     monkeypatch.setitem(pruning._NODE_TYPES, "renamedField", "int")
     with pytest.raises(SchemaError, match="cannot be cut back.*renamedField"):
