@@ -10,12 +10,12 @@ from statistics import fmean, pstdev
 
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from spendgrid.functions.quadrants import DRIVER_COLUMNS
 from spendgrid.functions.scores import macro_f1
 from spendgrid.learning import pruning, search
-from spendgrid.learning.forest import ForestSettings, fits_at_once, grow_forest
+from spendgrid.learning.forest import ForestSettings, feature_vector, fits_at_once, grow_forest
 from spendgrid.learning.model import QuadrantModel
 from spendgrid.learning.pruning import nested_predictions
 from spendgrid.operators.features import DERIVED_FEATURES, Vocabulary, feature_array
@@ -161,6 +161,18 @@ def test_nested_candidates_predict_like_trees_that_stopped_early(examples, grown
         assert probabilities[row.prediction] == pytest.approx(max(probabilities))
 
 
+def test_validation_agrees_with_mllib_without_sending_its_forest_to_tasks(spark, noisy_items):
+    examples = training.labelled_examples(noisy_items)
+    forest = grow_forest(examples, SMALL)
+    expected = forest.transform(examples.rows.withColumn("_features", feature_vector()))
+    with (
+        stop_at(RandomForestClassificationModel, "transform"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
+        found = nested_predictions(forest, {0: SMALL}, examples).select("item_id", "prediction")
+        assert dict(found.collect()) == dict(expected.select("item_id", "_prediction").collect())
+
+
 def test_a_fitted_model_honours_min_samples_split(examples, walk):
     model = QuadrantModel.fit(examples, NESTED[3])
     expected = walk(NESTED[3])
