@@ -219,6 +219,18 @@ def test_a_search_grows_large_forests_in_groups(noisy_items, group_fits, monkeyp
     assert found(0.1) == scores
 
 
+def test_groups_of_trees_make_one_ordinary_model(spark, noisy_items, group_fits, tmp_path):
+    model = QuadrantModel.fit(training.labelled_examples(noisy_items), NESTED[3])
+    assert sorted(n_trees for n_trees, _ in group_fits) == [2, 3, 3]
+    model.save(Output(spark, str(tmp_path)))
+    loaded = QuadrantModel.load(Output(spark, str(tmp_path)))
+    shapes = {tree.toDebugString.partition("\n")[2] for tree in loaded.forest.trees}
+    assert loaded.forest.getNumTrees == len(loaded.forest.trees) == 8 and len(shapes) > 3
+    keep = ["item_id", "quadrant"]
+    before, after = (sorted(each.predict(noisy_items, keep).collect()) for each in (model, loaded))
+    assert before == after and share_right(after) > 0.8
+
+
 def test_a_change_in_the_saved_format_is_reported(spark, grown, monkeypatch):
     monkeypatch.setitem(pruning._NODE_TYPES, "renamedField", "int")
     with pytest.raises(SchemaError, match="cannot be cut back.*renamedField"):
