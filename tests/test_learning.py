@@ -173,6 +173,18 @@ def test_validation_agrees_with_mllib_without_sending_its_forest_to_tasks(spark,
         assert dict(found.collect()) == dict(expected.select("item_id", "_prediction").collect())
 
 
+def test_a_model_gives_mllibs_probabilities_from_trees_that_are_sent_once(noisy_items):
+    examples = training.labelled_examples(noisy_items)
+    model = QuadrantModel.fit(examples, SMALL)
+    by_mllib = model.forest.transform(examples.rows.withColumn("_features", feature_vector()))
+    expected = {row.item_id: list(row["_probabilities"]) for row in by_mllib.collect()}
+    with stop_at(RandomForestClassificationModel, "transform"):
+        assert model.predict_features(examples.rows.where("target < 0")).collect() == []
+        with stop_at(RandomForestClassificationModel, "write"):
+            found = model.predict_features(examples.rows).select("item_id", "probabilities")
+    assert dict(found.collect()) == expected
+
+
 def test_a_fitted_model_honours_min_samples_split(examples, walk):
     model = QuadrantModel.fit(examples, NESTED[3])
     expected = walk(NESTED[3])
