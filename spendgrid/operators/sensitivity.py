@@ -2,6 +2,7 @@
 
 Deduplication, fills and quartiles depend on no setting, and only spend depends on the fence. So
 each fence width becomes one more spend column, and a scenario is a choice of columns and weights.
+Capping keeps the order of spends, so they are ranked once for all widths.
 """
 
 from dataclasses import dataclass, replace
@@ -14,8 +15,9 @@ from spendgrid.functions.quadrants import AXES, Driver, axis_position, quadrant_
 from spendgrid.operators.cleaning import CleanedExtract
 from spendgrid.operators.features import lead_time_bucket
 from spendgrid.operators.quantiles import medians
-from spendgrid.operators.segmentation import Scale, chart_axes, chart_quadrant, with_driver_ranks
-from spendgrid.runtime.scratch import stage
+from spendgrid.operators.segmentation import Scale, is_high_on_chart, rank_name, with_driver_ranks
+from spendgrid.runtime.scratch import stage_summary
+from spendgrid.runtime.session import wide_expressions
 from spendgrid.schema import SPEND
 
 CHANGES = {"half": 0.5, "double": 2.0}
@@ -49,6 +51,11 @@ class Settings:
 
 def count_moves(cleaned: CleanedExtract, base: Settings) -> DataFrame:
     """Per ``setting`` and ``change``: the items capped, and those that leave their usual place."""
+    with wide_expressions(cleaned.kept.sparkSession):
+        return stage_summary(_moves(cleaned, base), "moves")
+
+
+def _moves(cleaned: CleanedExtract, base: Settings) -> DataFrame:
     scenarios = {
         (setting, change): settings
         for change, factor in CHANGES.items()
@@ -60,41 +67,73 @@ def count_moves(cleaned: CleanedExtract, base: Settings) -> DataFrame:
     drivers = {run: _on_spend(run.drivers, spends[run.fence_width]) for run in runs}
     measured = {each.column: each for of_run in drivers.values() for each in of_run}
 
-    items = stage(_with_capped_spends(cleaned, spends), "scenario-items")
-    scale = Scale.fit(items, list(measured))
+    items = replace(cleaned, statistics=replace(cleaned.statistics, q1=None)).items()
+    fences = {name: replace(cleaned.statistics, fence_width=w).fence for w, name in spends.items()}
+    capped = {name: F.least(SPEND, double(fence)) for name, fence in fences.items()}
+    scale = Scale.fit(items.withColumns(capped), list(measured))
     axes = dict.fromkeys(_on_axis(of_run, axis) for of_run in drivers.values() for axis in AXES)
     scores = {on_axis: f"score_{i}" for i, on_axis in enumerate(axes)}
-    scored = items.withColumns({name: _score(on_axis, scale) for on_axis, name in scores.items()})
-    cuts = medians(scored, list(scores.values()))
+    zscores = {f"z_{name}": F.expr(scale.zscore(name)) for name in measured}
+    formulas = {name: _score(on_axis) for on_axis, name in scores.items()}
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(capped).withColumns(zscores).withColumns(formulas)
+
+    # Items on the same side of every line are counted together before any scenario is looked at.
+    cuts = medians(scored(items), list(formulas))
+    buckets = {run.lead_time_edges: f"bucket_{i}" for i, run in enumerate(runs)}
+    sides = [
+        *[(F.col(name) < F.col(SPEND)).alias(f"lowered_{name}") for name in capped],
+        *[lead_time_bucket(edges).alias(name) for edges, name in buckets.items()],
+        *[(F.col(name) > double(cut)).alias(f"high_{name}") for name, cut in cuts.items()],
+        *[is_high_on_chart(_proxy(of)).alias(f"chart_{name}") for of, name in scores.items()],
+    ]
+    ranked = _with_ranks(items.drop("item_id"), base.drivers, fences)
+    patterns = scored(ranked).select(sides)
+    patterns = patterns.groupBy(patterns.columns).agg(F.count("*").alias("n_items"))
 
     def places(run: Settings) -> dict[str, Column]:
         own = [scores[_on_axis(drivers[run], axis)] for axis in AXES]
         return {
-            "n_bucket_moved": lead_time_bucket(run.lead_time_edges),
-            "n_quadrant_moved": quadrant_of(*[F.col(name) > double(cuts[name]) for name in own]),
-            "n_chart_moved": chart_quadrant(chart_axes(drivers[run])),
+            "n_bucket_moved": F.col(buckets[run.lead_time_edges]),
+            "n_quadrant_moved": quadrant_of(*[F.col(f"high_{name}") for name in own]),
+            "n_chart_moved": quadrant_of(*[F.col(f"chart_{name}") for name in own]),
         }
 
-    usual = places(base)
     outcomes = [
         F.struct(
             F.lit(setting).alias("setting"),
             F.lit(change).alias("change"),
-            F.count_if(F.col(spends[run.fence_width]) < F.col(SPEND)).alias("n_capped"),
-            *[F.count_if(~at.eqNullSafe(F.col(n))).alias(n) for n, at in places(run).items()],
+            _n_items(F.col(f"lowered_{spends[run.fence_width]}")).alias("n_capped"),
+            *[_n_items(~at.eqNullSafe(F.col(n))).alias(n) for n, at in places(run).items()],
         )
         for (setting, change), run in scenarios.items()
     ]
-    ranked = stage(with_driver_ranks(scored, drivers=list(measured.values())), "scenario-ranks")
-    counted = ranked.withColumns(usual).agg(F.array(*outcomes).alias("outcomes"))
+    counted = patterns.withColumns(places(base)).agg(F.array(*outcomes).alias("outcomes"))
     return counted.select(F.inline("outcomes"))
 
 
-def _with_capped_spends(cleaned: CleanedExtract, spends: dict[float, str]) -> DataFrame:
-    """The clean rows with their spend uncapped, and capped once for each fence width."""
-    items = replace(cleaned, statistics=replace(cleaned.statistics, q1=None)).items()
-    fences = {width: replace(cleaned.statistics, fence_width=width).fence for width in spends}
-    return items.withColumns({spends[w]: F.least(SPEND, double(at)) for w, at in fences.items()})
+def _n_items(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("n_items"))), F.lit(0))
+
+
+def _with_ranks(
+    items: DataFrame, drivers: tuple[Driver, ...], fences: dict[str, float | None]
+) -> DataFrame:
+    """Rows of uncapped spend with the ranks of ``drivers``, and of spend under each of ``fences``.
+
+    A spend below a fence keeps its rank. All others tie at that end of the order.
+    """
+    ranked = with_driver_ranks(items, drivers=drivers)
+    is_tied = {name: F.col(SPEND) >= double(fence) for name, fence in fences.items()}
+    n_values, *ties = items.agg(F.count(SPEND), *map(F.count_if, is_tied.values())).first()
+    for spend in (driver for driver in drivers if driver.column == SPEND):
+        for name, n_tied in zip(fences, ties, strict=True):
+            n_through = n_tied if spend.inverted else n_values
+            shared = 100 * (n_through - (n_tied - 1) / 2) / max(n_values, 1)
+            rank = F.when(is_tied[name], shared).otherwise(F.col(rank_name(spend)))
+            ranked = ranked.withColumn(rank_name(*_on_spend((spend,), name)), rank)
+    return ranked
 
 
 def _on_spend(drivers: tuple[Driver, ...], column: str) -> tuple[Driver, ...]:
@@ -106,5 +145,9 @@ def _on_axis(drivers: tuple[Driver, ...], axis: str) -> tuple[Driver, ...]:
     return tuple(driver for driver in drivers if driver.axis == axis)
 
 
-def _score(on_axis: tuple[Driver, ...], scale: Scale) -> Column:
-    return axis_position(on_axis[0].axis, lambda of: of.oriented(scale.zscore(of.column)), on_axis)
+def _score(on_axis: tuple[Driver, ...]) -> Column:
+    return axis_position(on_axis[0].axis, lambda of: of.oriented(f"z_{of.column}"), on_axis)
+
+
+def _proxy(on_axis: tuple[Driver, ...]) -> Column:
+    return axis_position(on_axis[0].axis, rank_name, on_axis)

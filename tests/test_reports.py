@@ -2,17 +2,20 @@
 
 import math
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendgrid.functions.quadrants import DRIVERS
+from spendgrid.operators import sensitivity
 from spendgrid.operators.cleaning import clean_items
 from spendgrid.operators.features import lead_time_bucket
 from spendgrid.operators.segmentation import Segmentation, chart_quadrant, with_chart_coordinates
 from spendgrid.plans import evaluation, portfolio, profiling, segmentation, updates
 from spendgrid.schema import SPEND
 from spendgrid.sources.tables import read_table
-from tests.support import item_records, write_tables
+from tests.support import evaluate, item_records, write_tables
 
 # Only lead time and spend vary, which puts one item in each quadrant: Non-Critical, Leverage,
 # Bottleneck and Strategic. On the chart, risk is 57.5 or 67.5 and impact is 51.25 or 73.75.
@@ -182,3 +185,36 @@ def test_scenarios_computed_together_equal_runs_of_their_own(spark, small_tables
         moved = [sum(a[i] != b[i] for a, b in zip(usual, places, strict=True)) for i in range(3)]
         assert any(moved)
         assert found[scenario] == (n_capped, *moved)
+
+
+@pytest.mark.parametrize("inverted", [False, True])
+def test_spend_is_ranked_once_for_all_fence_widths(spark, tmp_path, inverted):
+    spends = [float(i) for i in range(32)] + [35.0, 35.0, 40.0, 45.0, 50.0, 60.0, 70.0, 900.0]
+    costs = [10 - i % 7 for i in range(32)] + [5, 3, 5, 2, 4, 1, 2, 1]
+    records = item_records(annual_spend_usd=spends, switching_cost_score=costs)
+    source = write_tables(tmp_path, raw_extract=records)
+    impact = [DRIVERS[i]._replace(weight=0.5, inverted=inverted) for i in (5, 7)]
+    drivers = [DRIVERS[1], *impact]
+
+    def chart(fence_width):
+        cleaned = clean_items(read_table(spark, source, "raw_extract"), fence_width=fence_width)
+        charted = with_chart_coordinates(cleaned.items(), drivers=drivers)
+        return charted.orderBy("row_id").select(chart_quadrant()).collect()
+
+    with patch.object(sensitivity, "with_driver_ranks", wraps=sensitivity.with_driver_ranks) as spy:
+        result = portfolio.settings_sensitivity(spark, source, fence_width=0.5, drivers=drivers)
+    assert [len(call.kwargs["drivers"]) for call in spy.call_args_list] == [3]
+    found = result.where("setting = 'fence_width'").select("change", "n_chart_moved").collect()
+    usual = chart(0.5)
+    moved = {
+        change: sum(a != b for a, b in zip(usual, chart(width), strict=True))
+        for change, width in {"half": 0.25, "double": 1.0}.items()
+    }
+    assert dict(found) == moved and any(moved.values())
+
+
+def test_the_chart_divides_where_rounding_does(spark):
+    edge = 50.0000000005
+    proxies = [50.0, math.nextafter(edge, 0), edge, math.nextafter(edge, 99), 51.0, None]
+    is_high = evaluate(spark, lambda proxy: chart_quadrant([proxy, proxy]) == "Strategic", proxies)
+    assert is_high == evaluate(spark, lambda proxy: F.round(proxy, 9) > 50, proxies)
