@@ -165,3 +165,24 @@ def test_cleaning_from_files_to_files(spark, awkward_tables, exports, tmp_path):
     reasons = {row.reason for row in read_rows(spark, tmp_path, "rejected_lines")}
     assert reasons == {"bad_shape", "bad_number"}
     assert ("final_rows", "*", items.count()) in read_rows(spark, tmp_path, "quality_report")
+
+
+def test_own_export_reads_the_same_without_matching_patterns(spark, tmp_path):
+    types = {"id": "bigint", "a `b`.c ": "int", "amount": "double", "text": "string"}
+    amounts = [0.1 + 0.2, 1e-300, -1.5e22, float("nan"), None]
+    texts = ["NA", ' a,"b" ', "two\nlines", "", None]
+    rows = zip(range(2**62, 2**62 + 5), [0, 1, None, -7, 1], amounts, texts, strict=True)
+    write_csv(small_table(spark, rows, types), str(tmp_path))
+    table = read_csv(spark, str(tmp_path), types, own_export=True)
+    assert table.dtypes == list(types.items())
+    assert sorted(table.collect()) == sorted(read_csv(spark, str(tmp_path), types).collect())
+    assert [row.amount for row in sorted(table.collect())] == [*amounts[:3], None, None]
+    plan = table._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "rlike" not in plan and "regexp" not in plan
+
+
+def test_own_export_refuses_an_infinite_number_too(spark, tmp_path):
+    types = {"amount": "double"}
+    write_csv(small_table(spark, [[float("inf")]], types), str(tmp_path))
+    with pytest.raises(PySparkException, match="no double: Infinity"):
+        read_csv(spark, str(tmp_path), types, own_export=True).collect()
