@@ -216,5 +216,5 @@ def test_spend_is_ranked_once_for_all_fence_widths(spark, tmp_path, inverted):
 def test_the_chart_divides_where_rounding_does(spark):
     edge = 50.0000000005
     proxies = [50.0, math.nextafter(edge, 0), edge, math.nextafter(edge, 99), 51.0, None]
-    is_high = evaluate(spark, lambda proxy: chart_quadrant([proxy, proxy]) == "Strategic", proxies)
-    assert is_high == evaluate(spark, lambda proxy: F.round(proxy, 9) > 50, proxies)
+    is_high = evaluate(spark, lambda x: chart_quadrant([x, x]) == "Strategic", proxies, "double")
+    assert is_high == evaluate(spark, lambda x: F.round(x, 9) > 50, proxies, "double")
